@@ -1,0 +1,54 @@
+"""The selections of events on which the statistics build."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from seismicspark.functions.columns import present
+from seismicspark.functions.coordinates import LOCATION, located
+from seismicspark.functions.measures import plausible_magnitude
+from seismicspark.functions.sphere import point_columns
+from seismicspark.functions.text import is_any_case
+from seismicspark.functions.times import DAY_MS, epoch_ms, utc_month
+
+# This share of the events may carry stray times from before the catalog really begins.
+_STRAY_SHARE = 0.01
+
+
+def timed_points(events: DataFrame) -> DataFrame:
+    """`id`, `mag`, `time`, location and point of the events that have a magnitude, a time and an epicentre."""
+    return located(events.where(present("mag", "time"))).select("id", "mag", "time", *LOCATION, *point_columns())
+
+
+@dataclass(frozen=True)
+class Period:
+    start_ms: int
+    end_ms: int
+
+    @property
+    def days(self) -> float:
+        return max(self.end_ms - self.start_ms, 1) / DAY_MS
+
+    @property
+    def years(self) -> float:
+        return self.days / 365.25
+
+
+def observed_earthquakes(events: DataFrame, as_of: date) -> tuple[DataFrame, Period]:
+    """The `timed_points` of natural earthquakes while the catalog was being kept, and that period.
+
+    A rate divides by the period, and a single event misdated by decades must not stretch it. It therefore
+    starts with the month by whose end a hundredth of the earthquakes had happened.
+    """
+    end_ms = epoch_ms(as_of)
+    earthquakes = events.where(is_any_case("type", "earthquake") & plausible_magnitude() & (F.col("time") < end_ms))
+    months = earthquakes.groupBy(utc_month("time").alias("month")).count()
+    share_so_far = F.sum("count").over(Window.orderBy("month")) / F.sum("count").over(Window.partitionBy())
+    begun = months.withColumn("share", share_so_far).where(F.col("share") > _STRAY_SHARE)
+    first_day = begun.agg(F.unix_date(F.min("month"))).first()[0]
+    period = Period(end_ms if first_day is None else first_day * DAY_MS, end_ms)
+    return timed_points(earthquakes.where(F.col("time") >= period.start_ms)), period

@@ -1,0 +1,67 @@
+"""Single strong earthquakes and the sites around them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seismicspark.functions.coordinates import EPICENTRE, located, on_globe
+from seismicspark.functions.measures import plausible_magnitude
+from seismicspark.functions.sphere import POINT, PROBE, distance_m, point_columns
+from seismicspark.functions.times import utc_time
+from seismicspark.operators.neighbours import nearest, within
+from seismicspark.operators.proximity import Grid, search
+from seismicspark.operators.skew import salted_join
+from seismicspark.session import materialize
+from seismicspark.sites.positions import for_each_site, site_probes
+
+STRONG_MAGNITUDE = 4.5
+
+# How many kilometres an earthquake reaches from each magnitude up, strongest first.
+REACH_KM = {7: 1000, 6: 300, STRONG_MAGNITUDE: 100}
+
+
+def nearest_to_sites(
+    sites: DataFrame, events: DataFrame, count: int = 5, min_magnitude: float = STRONG_MAGNITUDE
+) -> DataFrame:
+    """The `count` strong events nearest to each valid site, however far away they are."""
+    strong = located(events.where(F.col("mag") >= min_magnitude)).select("id", "mag", "time", *point_columns())
+    return for_each_site(sites, nearest(site_probes(sites), strong, count, tie="id")).select(
+        "site_id",
+        "nearness",
+        "id",
+        "distance_m",
+        F.col("mag").alias("magnitude"),
+        utc_time("time").alias("event_time"),
+    )
+
+
+def impact_on_sites(events: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each strong event, the sites and different projects within its reach, and the nearest such site."""
+    reach = F.coalesce(*[F.when(F.col("mag") >= magnitude, km) for magnitude, km in REACH_KM.items()])
+    strong = located(events.where((F.col("mag") >= STRONG_MAGNITUDE) & plausible_magnitude()))
+    strong = materialize(strong.select("id", "mag", *EPICENTRE, reach.alias("reach_km")))
+    circle = [*EPICENTRE, "reach_km"]
+    circles = strong.select(*circle).distinct().select(*circle, *point_columns(PROBE))
+    plots = (
+        sites.where(on_globe())
+        .groupBy(*EPICENTRE, "project_id")
+        .agg(F.count("*").alias("sites"), F.min("site_id").alias("site_id"))
+        .select("project_id", "sites", "site_id", *point_columns(POINT))
+    )
+
+    grid, radius = Grid(sorted(2 * km for km in REACH_KM.values())), F.col("reach_km")
+    reached = search(grid, grid.cover(circles, radius), grid.place(plots), within(radius, plots.columns))
+    impact = reached.groupBy(*circle).agg(
+        F.sum("sites").alias("site_count"),
+        F.count_distinct("project_id").alias("project_count"),
+        F.min(F.struct(distance_m().alias("metres"), "site_id")).alias("nearest"),
+    )
+    return salted_join(strong, impact, circle, "left").select(
+        "id",
+        F.col("mag").alias("magnitude"),
+        "reach_km",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("site_count", "project_count")],
+        F.col("nearest.site_id").alias("nearest_site_id"),
+        F.col("nearest.metres").alias("nearest_m"),
+    )
