@@ -71,7 +71,7 @@ def smoothed_density(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), *[F.avg(axis).alias(axis) for axis in POINT])
     )
 
-    latitude, longitude = ((F.col(axis) + 0.5) * _DENSITY_DEGREES for axis in ("cell_y", "cell_x"))
+    latitude, longitude = (f"({axis} + 0.5D) * {_DENSITY_DEGREES}" for axis in ("cell_y", "cell_x"))
     centres = bins.groupBy("cell_y", "cell_x").agg(F.sum("events").alias("event_count"))
     centres = centres.select("*", *point_columns(PROBE, latitude, longitude))
     grid, outer_km = Grid([2 * (reach_km + 2 * bin_km)]), reach_km + 2 * bin_km

@@ -21,7 +21,6 @@ from seismicspark.models.dimensions import CALENDAR_START
 from seismicspark.models.facts import counted_events
 from seismicspark.operators.ordered import exact_percentiles, ordered_groups, previous, rank_by_count, top
 from seismicspark.operators.periods import fill_quiet_months
-from seismicspark.session import materialize
 
 
 def busiest(events: DataFrame, limit: int = 25) -> DataFrame:
@@ -48,7 +47,7 @@ def monthly_trend(events: DataFrame, run_date: date) -> DataFrame:
             "prior_year_count": F.lag("event_count", 12).over(months),
         }
     )
-    ranked = rank_by_count(materialize(trend), "month_start", "event_count", "month_rank")
+    ranked = rank_by_count(trend, "month_start", "event_count", "month_rank")
     return ranked.select(*trend.columns, F.col("month_rank").cast("int"))
 
 
@@ -103,8 +102,8 @@ def magnitude_distribution(events: DataFrame, min_events: int = 25) -> DataFrame
     maximum-likelihood slope above that bin, corrected for binning, and needs `min_events` events there.
     """
     earthquakes = in_regions(events.where(is_any_case("type", "earthquake") & plausible_magnitude()))
-    tenths = F.round(as_printed(F.col("mag")) * 10).cast("int")
-    bins = earthquakes.groupBy("region", tenths.alias("bin")).agg(F.count("*").alias("event_count"))
+    tenths = F.expr(f"int(round({as_printed('mag')} * 10)) AS bin")
+    bins = earthquakes.groupBy("region", tenths).agg(F.count("*").alias("event_count"))
 
     region, count, lowest = Window.partitionBy("region"), F.col("event_count"), F.col("completeness_bin")
     bins = bins.withColumns(

@@ -29,7 +29,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def present(*names: str) -> Column:
     """True where none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def first_that_applies(cases: dict[str, Column], otherwise: str | None = None) -> Column:
@@ -42,9 +42,10 @@ def descending(number: Column) -> Column:
     return F.struct(number.isNull().alias("missing"), (-number).alias("negated"))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
-    """The names of the true conditions, in alphabetical order and joined by commas."""
-    return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])
+def names_where(conditions: dict[str, str]) -> Column:
+    """The names of the true SQL conditions, in alphabetical order and joined by commas."""
+    names = [f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions)]
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
 def clamp(number: Column, lowest: float, highest: float) -> Column:

@@ -24,20 +24,14 @@ def coordinates_text(array: Column) -> Column:
     return F.coalesce(F.to_json(array), F.lit("[]"))
 
 
-def position_columns(array: Column) -> list[Column]:
-    """`longitude`, `latitude` and `depth` of a coordinate array. Adding zero turns -0.0 into 0.0."""
-    return [
-        (F.get(array, index).try_cast("double") + 0.0).alias(name) for index, name in enumerate(GEOJSON_ORDER)
-    ]
+def _position_sql(array: str) -> list[str]:
+    # Adding zero turns -0.0 into 0.0.
+    return [f"try_cast(get({array}, {index}) AS DOUBLE) + 0D AS {name}" for index, name in enumerate(GEOJSON_ORDER)]
 
 
-def _element_texts(text: Column) -> Column:
-    """The JSON text of the leading elements. A string keeps its quotes, so it never passes for a number."""
-    value = strict_json(text)
-    parsed = [F.to_json(F.try_variant_get(value, f"$[{index}]", "variant")) for index in range(3)]
-    # Nearly every value is a flat list of numbers, which splitting reads twice as fast as a JSON parser.
-    plain = F.split(F.btrim(text, F.lit("[]")), ",")
-    return F.when(text.rlike(_PLAIN_ARRAY), plain).otherwise(F.array(*parsed))
+def position_columns() -> list[Column]:
+    """`longitude`, `latitude` and `depth` of a feature's geometry; null where absent."""
+    return list(map(F.expr, _position_sql("geometry.coordinates")))
 
 
 def with_position(rows: DataFrame) -> DataFrame:
@@ -45,14 +39,17 @@ def with_position(rows: DataFrame) -> DataFrame:
 
     An element that is absent or not a number is null. Text that is not a JSON array gives three nulls.
     """
-    split = rows.withColumn("_elements", once(_element_texts(F.col("coordinates"))))
-    position = F.struct(*position_columns(F.col("_elements")))
-    return split.select(*rows.columns, F.inline(F.array(position)))
+    # Nearly every value is a flat list of numbers, which splitting reads twice as fast as a JSON parser. The
+    # rest are parsed and their elements written out again, so a string keeps its quotes and is no number.
+    parsed = ", ".join(f"to_json(try_variant_get({strict_json('coordinates')}, '$[{index}]'))" for index in range(3))
+    elements = f"if(coordinates RLIKE r'{_PLAIN_ARRAY}', split(btrim(coordinates, '[]'), ','), array({parsed}))"
+    position = f"inline(array(struct({', '.join(_position_sql('_elements'))})))"
+    return rows.withColumn("_elements", once(F.expr(elements))).selectExpr("* EXCEPT (_elements)", position)
 
 
 def on_globe() -> Column:
     """True where `latitude` and `longitude` name a point of the Earth. Depth plays no part."""
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
 
 
 def located(events: DataFrame) -> DataFrame:
@@ -63,8 +60,7 @@ def located(events: DataFrame) -> DataFrame:
 def map_cell(degrees: float) -> list[Column]:
     """`cell_y` and `cell_x` of a square map cell. The north pole joins the row below it, and 180° is -180°."""
     last_row = round(90 / degrees) - 1
-    longitude = F.when(F.col("longitude") == 180, -180.0).otherwise(F.col("longitude"))
     return [
-        F.least(F.floor(F.col("latitude") / degrees), F.lit(last_row)).cast("int").alias("cell_y"),
-        F.floor(longitude / degrees).cast("int").alias("cell_x"),
+        F.expr(f"int(least(floor(latitude / {degrees}D), {last_row})) AS cell_y"),
+        F.expr(f"int(floor(if(longitude = 180, -180, longitude) / {degrees}D)) AS cell_x"),
     ]

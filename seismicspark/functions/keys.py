@@ -10,18 +10,17 @@ from seismicspark.functions.coordinates import LOCATION
 SOURCE = ["net", "code"]
 
 
-def surrogate_key(*parts: Column) -> Column:
-    """A hash of `parts`. Each is prefixed with its length, so no two lists are hashed as the same text."""
-    texts = [part.cast("string") for part in parts]
-    framed = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.md5(F.concat(*framed))
+def surrogate_key(*parts: str) -> Column:
+    """A hash of columns or SQL expressions. Each is prefixed with its length, so no two lists read alike."""
+    framed = [f"coalesce(octet_length(string({part})) || ':' || string({part}), '-')" for part in parts]
+    return F.expr(f"md5(concat({', '.join(framed)}))")
 
 
 def location_key() -> Column:
     """The key of a row's coordinate triple. Adding zero gives -0.0 the key of 0.0."""
-    return surrogate_key(*[F.col(name) + 0.0 for name in LOCATION])
+    return surrogate_key(*[f"{name} + 0D" for name in LOCATION])
 
 
 def source_key() -> Column:
     """The key of a row's network and event code."""
-    return surrogate_key(*map(F.col, SOURCE))
+    return surrogate_key(*SOURCE)

@@ -10,16 +10,17 @@ MAGNITUDE_RANGE = (-2, 10)
 _RISK_UNITS = 10_000
 
 
-def as_printed(number: Column) -> Column:
-    """The decimal that a double prints as, so that 2.3 - 2.0 is 0.3. Null from a billion on."""
-    return number.try_cast("decimal(27,18)")
+def as_printed(number: str) -> str:
+    """SQL for the decimal that a double prints as, so that 2.3 - 2.0 is 0.3. Null from a billion on."""
+    return f"try_cast({number} AS DECIMAL(27, 18))"
 
 
-def risk_index(magnitude: str = "mag", significance: str = "sig") -> Column:
+_RISK_IN_UNITS = f"rint(10 * coalesce(double(round({as_printed('mag')} * sig, 1)), mag * sig))"
+
+
+def risk_index() -> Column:
     """Magnitude times significance over 1,000, to four places, halves away from zero."""
-    mag, sig = F.col(magnitude), F.col(significance)
-    product = F.coalesce(F.round(as_printed(mag) * sig, 1).cast("double"), mag * sig)
-    return F.rint(product * 10) / _RISK_UNITS
+    return F.expr(f"{_RISK_IN_UNITS} / {_RISK_UNITS}")
 
 
 def risk_units() -> Column:
@@ -27,7 +28,7 @@ def risk_units() -> Column:
 
     Whole numbers add up exactly in any order, and held as doubles they cannot overflow.
     """
-    return F.coalesce(F.rint(risk_index() * _RISK_UNITS), F.lit(0.0))
+    return F.expr(f"coalesce({_RISK_IN_UNITS}, 0)")
 
 
 def risk_from_units(units: Column) -> Column:
@@ -36,4 +37,5 @@ def risk_from_units(units: Column) -> Column:
 
 
 def plausible_magnitude(magnitude: str = "mag") -> Column:
-    return F.col(magnitude).between(*MAGNITUDE_RANGE)
+    lowest, highest = MAGNITUDE_RANGE
+    return F.expr(f"{magnitude} BETWEEN {lowest} AND {highest}")

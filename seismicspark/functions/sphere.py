@@ -21,15 +21,13 @@ PROBE = ("probe_x", "probe_y", "probe_z")
 
 
 def point_columns(
-    names: Sequence[str] = POINT, latitude: Column | None = None, longitude: Column | None = None
+    names: Sequence[str] = POINT, latitude: str = "latitude", longitude: str = "longitude"
 ) -> list[Column]:
     """The point of a latitude and longitude. Every spelling of a pole or of 180° gives the same point."""
-    latitude = F.col("latitude") if latitude is None else latitude
-    longitude = F.col("longitude") if longitude is None else longitude
-    east = F.radians(F.when(longitude == 180, -180.0).otherwise(longitude))
-    from_axis = F.when(F.abs(latitude) == 90, 0.0).otherwise(F.cos(F.radians(latitude)))
-    direction = [from_axis * F.cos(east), from_axis * F.sin(east), F.sin(F.radians(latitude))]
-    return [(EARTH_RADIUS_KM * part + 0.0).alias(name) for part, name in zip(direction, names)]
+    east = f"radians(if({longitude} = 180, -180, {longitude}))"
+    from_axis = f"if(abs({latitude}) = 90, 0, cos(radians({latitude})))"
+    direction = [f"{from_axis} * cos({east})", f"{from_axis} * sin({east})", f"sin(radians({latitude}))"]
+    return [F.expr(f"{EARTH_RADIUS_KM}D * {part} + 0D AS {name}") for part, name in zip(direction, names)]
 
 
 def as_probes(points: DataFrame) -> DataFrame:
@@ -45,18 +43,18 @@ def chord_km(distance_km: float | Column) -> float | Column:
     return 2 * EARTH_RADIUS_KM * math.sin(min(half_angle, math.pi / 2))
 
 
-def length(sides: Iterable[Column]) -> Column:
-    x, y, z = sides
-    return F.sqrt(x * x + y * y + z * z)
+def length(sides: Iterable[str]) -> Column:
+    """The length of a vector whose components are SQL expressions."""
+    return F.expr(f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})")
 
 
 def chord_between(first: Sequence[str] = PROBE, second: Sequence[str] = POINT) -> Column:
-    return length(F.col(a) - F.col(b) for a, b in zip(first, second))
+    return length(f"{a} - {b}" for a, b in zip(first, second))
 
 
 def distance_km() -> Column:
     """The great-circle distance from probe to point, precise from a metre to the antipode."""
-    to_antipode = length(F.col(a) + F.col(b) for a, b in zip(PROBE, POINT))
+    to_antipode = length(f"{a} + {b}" for a, b in zip(PROBE, POINT))
     return 2 * EARTH_RADIUS_KM * F.atan2(chord_between(), to_antipode)
 
 
@@ -67,24 +65,14 @@ def distance_m() -> Column:
 
 def extents(names: Iterable[str] = POINT) -> list[Column]:
     """Aggregates `min_<name>` and `max_<name>`; over a point's coordinates they span a group's box."""
-    return [
-        bound(name).alias(f"{label}_{name}")
-        for name in names
-        for label, bound in (("min", F.min), ("max", F.max))
-    ]
+    return [F.expr(f"{bound}({name}) AS {bound}_{name}") for name in names for bound in ("min", "max")]
 
 
 def chord_to_box() -> Column:
     """No point of the box is nearer to the probe than this."""
-    return length(
-        F.greatest(F.col(f"min_{axis}") - F.col(probe), F.col(probe) - F.col(f"max_{axis}"), F.lit(0.0))
-        for probe, axis in zip(PROBE, POINT)
-    )
+    return length(f"greatest(min_{axis} - {probe}, {probe} - max_{axis}, 0)" for probe, axis in zip(PROBE, POINT))
 
 
 def chord_across_box() -> Column:
     """No point of the box is farther from the probe than this."""
-    return length(
-        F.greatest(F.col(f"max_{axis}") - F.col(probe), F.col(probe) - F.col(f"min_{axis}"))
-        for probe, axis in zip(PROBE, POINT)
-    )
+    return length(f"greatest(max_{axis} - {probe}, {probe} - min_{axis})" for probe, axis in zip(PROBE, POINT))

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def region_of(place: Column | str = "place") -> Column:
+def region_of(place: str = "place") -> Column:
     """What follows the last comma of a place, without outer spaces. Null if nothing does."""
-    return F.nullif(F.trim(F.substring_index(place, ",", -1)), F.lit(""))
+    return F.expr(f"nullif(trim(substring_index({place}, ',', -1)), '')")
 
 
 def in_regions(events: DataFrame) -> DataFrame:
     """The events whose place names a region, with that `region`."""
-    return events.withColumn("region", region_of()).where(F.col("region").isNotNull())
+    return events.withColumn("region", region_of()).where("region IS NOT NULL")
 
 
 def list_items(text: Column | str) -> Column:
@@ -29,12 +29,11 @@ def is_any_case(name: str, *words: str) -> Column:
     return F.col(name).rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, words))})\z")
 
 
-def strict_json(text: Column) -> Column:
-    """`text` as a variant, or null unless all of it is one well-formed JSON value.
+def strict_json(text: str) -> str:
+    """SQL for the column `text` as a variant, which is null unless all of it is one well-formed JSON value.
 
     Spark's JSON readers stop after the first value and ignore the rest. Reading the text as the first of two
     array elements makes them look at all of it.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    complete = F.try_variant_get(pair, "$[1]", "string") == "end"
-    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+    pair = f"""try_parse_json('[' || {text} || ',"end"]')"""
+    return f"if(try_variant_get({pair}, '$[1]', 'string') = 'end', try_variant_get({pair}, '$[0]'), NULL)"

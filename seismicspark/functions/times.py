@@ -30,7 +30,7 @@ def epoch_ms(moment: date) -> int:
 
 
 def utc_literal(moment: date) -> Column:
-    return F.lit(_as_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{_as_utc(moment).isoformat()}'")
 
 
 def utc_time(milliseconds: Column | str) -> Column:
@@ -43,7 +43,7 @@ def to_epoch_ms(time: Column) -> Column:
 
 
 def utc_date(milliseconds: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.col(milliseconds) / DAY_MS).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor({milliseconds} / {DAY_MS})))")
 
 
 def utc_month(milliseconds: str) -> Column:
@@ -52,4 +52,4 @@ def utc_month(milliseconds: str) -> Column:
 
 def during(milliseconds: str, start: date, end: date) -> Column:
     """True from `start` up to but excluding `end`."""
-    return (F.col(milliseconds) >= epoch_ms(start)) & (F.col(milliseconds) < epoch_ms(end))
+    return F.expr(f"{milliseconds} >= {epoch_ms(start)} AND {milliseconds} < {epoch_ms(end)}")

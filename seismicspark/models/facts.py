@@ -29,41 +29,33 @@ def counted_events(events: DataFrame) -> DataFrame:
 
 def event_facts(staged: DataFrame) -> DataFrame:
     """One row per counted event. A key is null where a part of what it stands for is."""
-    return counted_events(staged).select(
-        "id",
-        "title",
-        F.col("mag").alias("magnitude"),
-        F.col("sig").alias("significance"),
-        F.col("tsunami").alias("tsunami_caused"),
-        risk_index().alias("risk_index"),
-        F.when(present(*LOCATION), location_key()).alias("location_id"),
-        F.when(present(*SOURCE), source_key()).alias("source_id"),
-        "event_time",
-    )
+    derived = {
+        "risk_index": risk_index(),
+        "location_id": F.when(present(*LOCATION), location_key()),
+        "source_id": F.when(present(*SOURCE), source_key()),
+    }
+    measures = {"mag": "magnitude", "sig": "significance", "tsunami": "tsunami_caused"}
+    return conform(counted_events(staged).withColumns(derived).withColumnsRenamed(measures), schemas.EVENT_FACTS)
 
 
 def _daily_groups(staged: DataFrame) -> DataFrame:
     events = counted_events(staged).where(present("event_time"))
-    groups = events.groupBy(
-        F.col("event_time").cast("date").alias("event_date"),
-        *[F.when(present(*LOCATION), F.col(name)).alias(name) for name in LOCATION],
-    ).agg(
-        F.count("*").alias("event_count"),
-        F.sum(as_printed(F.col("mag"))).alias("exact_sum"),
-        F.sum("mag").alias("float_sum"),
-        F.max("mag").alias("max_magnitude"),
-        F.min("mag").alias("min_magnitude"),
-        F.sum("sig").alias("total_significance"),
-        F.sum("tsunami").alias("tsunami_events"),
+    location = [F.when(present(*LOCATION), F.col(name)).alias(name) for name in LOCATION]
+    groups = events.groupBy(F.expr("date(event_time) AS event_date"), *location).agg(
+        F.expr("count(*) AS event_count"),
+        F.expr(f"sum({as_printed('mag')}) AS exact_sum"),
+        F.expr("sum(mag) AS float_sum"),
+        F.expr("max(mag) AS max_magnitude"),
+        F.expr("min(mag) AS min_magnitude"),
+        F.expr("sum(sig) AS total_significance"),
+        F.expr("sum(tsunami) AS tsunami_events"),
     )
-    count, exact, rough = F.col("event_count"), F.col("exact_sum"), F.col("float_sum")
     # A magnitude too absurd for a decimal is for the quality checks to find; it must not stop the build.
-    fits = F.greatest(F.col("max_magnitude"), -F.col("min_magnitude")) < 1e9
-    return groups.withColumns(
-        {
-            "avg_magnitude": F.when(fits, F.round(exact / count, 3)).otherwise(F.round(rough / count, 3)),
-            "activity_score": F.when(fits, F.round(exact, 2)).otherwise(F.round(rough, 2)),
-        }
+    fits = "greatest(max_magnitude, -min_magnitude) < 1e9"
+    return groups.selectExpr(
+        "* EXCEPT (exact_sum, float_sum)",
+        f"if({fits}, round(exact_sum / event_count, 3), round(float_sum / event_count, 3)) AS avg_magnitude",
+        f"if({fits}, round(exact_sum, 2), round(float_sum, 2)) AS activity_score",
     )
 
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from seismicspark.models import dimensions, facts
 
 
-def marts(staged: DataFrame, run_date: date) -> dict[str, DataFrame]:
-    """The five marts by table name. Each reads staging at most, so they can be computed side by side."""
+def mart_builders(staged: DataFrame, run_date: date) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each of the five marts. Each reads staging at most, so they can run side by side."""
     return {
-        "dim_date": dimensions.date_dimension(staged.sparkSession, run_date),
-        "dim_location": dimensions.location_dimension(staged),
-        "dim_source": dimensions.source_dimension(staged),
-        "fact_earthquakes": facts.event_facts(staged),
-        "fct_earthquake_daily_stats": facts.daily_stats(staged),
+        "dim_date": partial(dimensions.date_dimension, staged.sparkSession, run_date),
+        "dim_location": partial(dimensions.location_dimension, staged),
+        "dim_source": partial(dimensions.source_dimension, staged),
+        "fact_earthquakes": partial(facts.event_facts, staged),
+        "fct_earthquake_daily_stats": partial(facts.daily_stats, staged),
     }
+
+
+def marts(staged: DataFrame, run_date: date) -> dict[str, DataFrame]:
+    return {name: build() for name, build in mart_builders(staged, run_date).items()}

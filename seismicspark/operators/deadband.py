@@ -51,6 +51,11 @@ def _endings(values: Iterable[float], width: float) -> dict[float, float]:
     return {opening: endings[opening] for opening in openings}
 
 
+def _kept_after(endings: dict[float, float], kept: float | None, width: float) -> float | None:
+    """The last value kept after a block with these `_endings`, given the last one kept before it."""
+    return next((ending for opening, ending in endings.items() if _differs(opening, kept, width)), kept)
+
+
 def _starting_values(groups: OrderedGroups, value: str, width: float) -> DataFrame:
     """For each group at a block's edge, the last value kept in earlier blocks (`_kept`)."""
     keys, order = list(groups.keys), list(groups.order)
@@ -63,8 +68,7 @@ def _starting_values(groups: OrderedGroups, value: str, width: float) -> DataFra
     def chain(segments: pd.DataFrame) -> pd.DataFrame:
         segments, starts = segments.sort_values(BLOCK), [None]
         for openings, endings in zip(segments["openings"], segments["endings"]):
-            reached = (end for first, end in zip(openings.tolist(), endings.tolist()) if _differs(first, starts[-1], width))
-            starts.append(next(reached, starts[-1]))
+            starts.append(_kept_after(dict(zip(openings.tolist(), endings.tolist())), starts[-1], width))
         return segments[[BLOCK, *keys]].assign(_kept=pd.array(starts[:-1], dtype="Float64"))
 
     summaries = groups.rows_at_edges().groupBy(BLOCK, *keys).applyInPandas(
@@ -93,8 +97,10 @@ def deadband(groups: OrderedGroups, value: str, width: float) -> OrderedGroups:
                 kept = reading
         return block.select(columns).take(pa.array(chosen, pa.int64()))
 
+    rows = groups.one_block_per_task()
     if groups.block_count > 1:
-        rows = groups.blocks.join(F.broadcast(_starting_values(groups, value, width)), [BLOCK, *keys], "left")
+        rows = rows.join(F.broadcast(_starting_values(groups, value, width)), [BLOCK, *keys], "left")
     else:
-        rows = groups.blocks.withColumn("_kept", F.lit(None).cast("double"))
-    return replace(groups, blocks=materialize(rows.groupBy(BLOCK).applyInArrow(filter_block, groups.blocks.schema)))
+        rows = rows.withColumn("_kept", F.lit(None).cast("double"))
+    kept_rows = materialize(rows.groupBy(BLOCK).applyInArrow(filter_block, groups.blocks.schema))
+    return replace(groups, blocks=kept_rows, is_laid_out=False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,63 +17,63 @@ EDGES_PER_TASK = 250_000
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where(F.col("a") != F.col("b"))
-    undirected = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize_counted(undirected.distinct())
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> tuple[DataFrame, int]:
-    """Each node follows whichever of itself and its neighbours has the least hash in this step."""
-    a_leads = F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b")
-    leader = F.when(a_leads, F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
-    best = F.min_by("leader", F.xxhash64(F.lit(step), "leader"))
-    return materialize_counted(offers.groupBy("node").agg(best.alias("leader")))
-
-
-def _label_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over one task's worth of edges."""
+def _lead_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over one task's edges. Each node is led by the node of least hash that they connect it to."""
     frames = list(batches)
     if not frames:
         return
     edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(codes, 2)
+    ends = pd.DataFrame({"node": np.concatenate([edges["a"], edges["b"]])})
+    ends["hash"] = np.concatenate([edges["a_hash"], edges["b_hash"]])
+    nodes = ends.drop_duplicates("node").sort_values("hash", ignore_index=True)
+    a, b = np.split(pd.Index(nodes["node"]).get_indexer(ends["node"]), 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    yield nodes.assign(leader=nodes["node"].to_numpy()[root], hash=nodes["hash"].to_numpy()[root])
+
+
+def _choose_leaders(edges: DataFrame, tasks: int, step: int) -> tuple[DataFrame, int]:
+    """(`node`, `leader`) and its length, where the leader is the best that any of the tasks finds for the node."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    offers = shares.selectExpr("*", f"xxhash64({step}, a) AS a_hash", f"xxhash64({step}, b) AS b_hash").mapInPandas(
+        _lead_within_task, f"node {node_type}, hash bigint, leader {node_type}"
+    )
+    return materialize_counted(offers.groupBy("node").agg(F.expr("min_by(leader, hash) AS leader")))
 
 
 def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
     """Label the nodes of the undirected edges (`a`, `b`); returns (`node`, `component`) and its length.
 
-    A component is named after one of its nodes; a node without an edge to another has no row. The graph is
-    shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): each step merges every node into a
-    neighbour, which removes a constant share of them whatever the graph's shape. Only once the count of the
-    remaining edges is within `EDGES_PER_TASK` does a single task finish them.
+    A component is named after one of its nodes; a node without an edge to another has no row. This is
+    randomised contraction (Bögeholz, Brand and Todor, 2020). Each step deals the edges out evenly, in shares of
+    `EDGES_PER_TASK`, and merges every node into a leader picked by a fresh hash. On average that removes at
+    least a quarter of the nodes whatever the graph's shape, and usually nearly all of them.
     """
     edges, edge_count = _distinct_edges(edges)
     contractions = []
-    while edge_count > EDGES_PER_TASK:
-        leaders, node_count = _choose_leaders(edges, step=len(contractions))
+    while True:
+        tasks = math.ceil(edge_count / EDGES_PER_TASK)
+        leaders, node_count = _choose_leaders(edges, tasks, step=len(contractions))
+        if tasks <= 1:
+            break
         contractions.append(leaders)
+        merged = edges
         for end in ("a", "b"):
-            led = look_up(edges, leaders.withColumnRenamed("node", end), node_count, [end])
-            edges = led.drop(end).withColumnRenamed("leader", end)
-        edges, edge_count = _distinct_edges(edges)
+            merged = look_up(merged, leaders.toDF(end, f"{end}_leader"), node_count, [end], counted=edges)
+        edges, edge_count = _distinct_edges(merged.selectExpr("a_leader AS a", "b_leader AS b"))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    finished = edges.coalesce(1).mapInPandas(_label_edges, f"node {node_type}, component {node_type}")
-    labels, label_count = materialize_counted(finished)
-    for leaders in reversed(contractions):
-        led = look_up(leaders, labels.withColumnRenamed("node", "leader"), label_count, ["leader"], "left")
-        labels, label_count = materialize_counted(
-            led.select("node", F.coalesce("component", "leader").alias("component"))
-        )
-    return labels, label_count
+    for earlier in reversed(contractions):
+        led = look_up(earlier, leaders.toDF("leader", "next_leader"), node_count, ["leader"], "left")
+        leaders, node_count = materialize_counted(led.selectExpr("node", "coalesce(next_leader, leader) AS leader"))
+    return leaders.toDF("node", "component"), node_count
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -88,29 +89,24 @@ def trace_forest(nodes: DataFrame) -> DataFrame:
     By pointer doubling. Before the step with a given stride, a node knows its ancestor that many generations
     up, or its root if that is nearer, and how many nodes lie fewer than that many generations below it.
     """
-    walk = nodes.select(
-        "node",
-        F.coalesce("parent", "node").alias("root"),
-        F.col("parent").isNotNull().cast("long").alias("generation"),
-        F.lit(1).cast("long").alias("size"),
+    walk = nodes.selectExpr(
+        "node", "coalesce(parent, node) AS root", "bigint(parent IS NOT NULL) AS generation", "1L AS size"
     )
     stride = 1
     while True:
-        still_climbing = F.col("generation") == stride
-        counts = F.struct(F.count("*").alias("nodes"), F.count_if(still_climbing).alias("climbing"))
-        walk, (node_count, climbing_count) = materialize_measured(walk, counts)
-        if not climbing_count:
-            return walk.select("node", "root", "generation", (F.col("size") - 1).alias("descendant_count"))
-
-        climbing = walk.where(still_climbing).select("node", "size", F.col("root").alias("ancestor"))
-        ancestors = walk.select(F.col("node").alias("ancestor"), "root", "generation")
-        climbed = look_up(climbing, ancestors, node_count, ["ancestor"]).drop("ancestor")
-        handed_up = climbing.select(F.col("ancestor").alias("node"), "size")
+        is_climbing = f"generation = {stride}"
+        walk, (node_count, climbers) = materialize_measured(walk, F.expr(f"(count(*), count_if({is_climbing}))"))
+        if not climbers:
+            return walk.selectExpr("node", "root", "generation", "size - 1 AS descendant_count")
+
+        climbing = walk.where(is_climbing).selectExpr("node", "size", "root AS ancestor")
+        ancestors = walk.selectExpr("node AS ancestor", "root", "generation")
+        climbed = look_up(climbing, ancestors, node_count, ["ancestor"])
         walk = (
-            walk.where(~still_climbing)
-            .unionByName(climbed.withColumn("generation", F.col("generation") + stride))
-            .unionByName(handed_up, allowMissingColumns=True)
+            walk.where(f"NOT {is_climbing}")
+            .union(climbed.selectExpr("node", "root", f"generation + {stride}", "size"))
+            .union(climbing.selectExpr("ancestor", "NULL", "NULL", "size"))
             .groupBy("node")
-            .agg(F.max("root").alias("root"), F.max("generation").alias("generation"), F.sum("size").alias("size"))
+            .agg(F.expr("max(root) AS root"), F.expr("max(generation) AS generation"), F.expr("sum(size) AS size"))
         )
         stride *= 2

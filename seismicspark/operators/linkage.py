@@ -58,7 +58,7 @@ class Linkage:
                 "a_part",
                 "b_part",
                 self._surely_linked().alias("linked"),
-                (F.col("a_size").cast("double") * F.col("b_size")).alias("comparisons"),
+                F.expr("double(a_size) * b_size AS comparisons"),
             )
             undecided = ~F.col("linked")
             outcome, hardest = materialize_measured(outcome, F.max(F.when(undecided, F.col("comparisons"))))
@@ -85,11 +85,10 @@ class Linkage:
         cliques = materialize(cliques.withColumn("part", F.lit("")))
         corner_reach = self.radius_km + self._side_km
         grid = Grid([4 * corner_reach], [1])
-        periods = (F.col("a_period"), F.col("a_period") + (1 if self.gap_ms else 0))
+        periods = ("a_period", "a_period + 1" if self.gap_ms else "a_period")
         earlier = grid.cover(_side(cliques, "a"), corner_reach, periods, [f"a_min_{axis}" for axis in POINT])
         later = grid.place(_side(cliques, "b"), [f"b_min_{axis}" for axis in POINT], "b_period")
-        in_order = (F.col("a_period") < F.col("b_period")) | (F.col("a") < F.col("b"))
-        return earlier.join(later, grid.keys).where(in_order)
+        return earlier.join(later, grid.keys).where("a_period < b_period OR a < b")
 
     def _pairs_of_parts(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
         """Replace both sides of each pair by their parts."""
@@ -98,15 +97,8 @@ class Linkage:
         return pairs.join(_side(parts, "a"), ["a", "a_whole"]).join(_side(parts, "b"), ["b", "b_whole"])
 
     def _may_link(self) -> Column:
-        box_gap = length(
-            F.greatest(
-                F.col(f"a_min_{axis}") - F.col(f"b_max_{axis}"),
-                F.col(f"b_min_{axis}") - F.col(f"a_max_{axis}"),
-                F.lit(0.0),
-            )
-            for axis in POINT
-        )
-        in_time = F.col("b_first.time") - F.col("a_last.time") <= (self.gap_ms or 0)
+        box_gap = length(f"greatest(a_min_{axis} - b_max_{axis}, b_min_{axis} - a_max_{axis}, 0)" for axis in POINT)
+        in_time = F.expr(f"b_first.time - a_last.time <= {self.gap_ms or 0}")
         return in_time & (box_gap <= chord_km(self.radius_km))
 
     def _surely_linked(self) -> Column:

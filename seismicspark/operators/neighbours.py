@@ -81,7 +81,7 @@ def nearest(probes: DataFrame, points: DataFrame, count: int, tie: str) -> DataF
     bound = F.when(F.col("_size") >= count, chord_across_box() + _TIE_KM)
     placed = grid.place(materialize(first(points, POINT, tie).drop("nearness")))
 
-    around = grid.cover(probes.withColumn("_reach", F.explode(F.lit([side / 2 for side in grid.sides_km]))), reach)
+    around = grid.cover(probes.withColumn("_reach", F.explode(F.lit([side / 2 for side in grid.sides_km]))), "_reach")
     cells = salted_join(around, placed.groupBy(*grid.keys).agg(size, *extents()), grid.keys, "left")
     whole_earth = F.lit(2 * EARTH_RADIUS_KM + _TIE_KM)
     bounded = materialize(cells.groupBy(*probes.columns).agg(F.least(F.min(bound), whole_earth).alias("_reach")))
@@ -91,7 +91,7 @@ def nearest(probes: DataFrame, points: DataFrame, count: int, tie: str) -> DataF
         return boxes.withColumn("_reach", F.least(reach, tightest)).where(chord_to_box() <= reach)
 
     wanted = Search(points.columns, chord_between() <= reach, chord_to_box() <= reach, [size], narrow=tighten)
-    candidates = search(grid, grid.cover(bounded, reach), placed, wanted).drop("_reach")
+    candidates = search(grid, grid.cover(bounded, "_reach"), placed, wanted).drop("_reach")
     return first(candidates.withColumn("distance_m", distance_m()), probes.columns, "distance_m", tie)
 
 

@@ -13,8 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seismicspark.operators.skew import join_null_safe
-from seismicspark.session import materialize, materialize_measured
+from seismicspark.operators.skew import join_null_safe, look_up
+from seismicspark.session import materialize, materialize_counted, materialize_measured
 
 BLOCK = "_block"
 
@@ -98,6 +98,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     block_count: int
+    is_laid_out: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -107,14 +108,19 @@ class OrderedGroups:
         """Add one column for each scan. A later call may build on these columns."""
         window = Window.partitionBy(BLOCK, *self.keys).orderBy(*self.order)
         stitched = self.block_count > 1
-        rows = self.blocks
+        rows = self.one_block_per_task()
         if stitched:
             rows = join_null_safe(rows, F.broadcast(self._outside(scans)), [BLOCK, *self.keys], "left")
         results = {
             name: scan.combine(scan.inside(window), F.col(f"_outside_{name}") if stitched else F.lit(None))
             for name, scan in scans.items()
         }
-        return replace(self, blocks=rows.withColumns(results).drop(*[f"_outside_{name}" for name in scans]))
+        scanned = rows.withColumns(results).drop(*[f"_outside_{name}" for name in scans])
+        return replace(self, blocks=scanned, is_laid_out=True)
+
+    def one_block_per_task(self) -> DataFrame:
+        """Partitioning by a hash of the block number would give some tasks several blocks and others none."""
+        return self.blocks if self.is_laid_out else self.blocks.repartitionById(self.block_count, BLOCK)
 
     def rows_at_edges(self) -> DataFrame:
         """The rows of each block's first and last group; no other group can go on in another block."""
@@ -187,7 +193,7 @@ def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFra
     A rank depends only on how many rows have a greater count, so it is read off a histogram. Counts that add
     up to n take at most about sqrt(2n) different values, and no task has to sort a whole group.
     """
-    greater_first = Window.partitionBy(group).orderBy(F.desc(count))
-    histogram = rows.groupBy(group, count).agg(F.count("*").alias("_rows"))
-    ranks = histogram.select(group, count, (F.sum("_rows").over(greater_first) - F.col("_rows") + 1).alias(name))
-    return rows.join(ranks, [group, count])
+    rows = materialize(rows)
+    histogram = rows.groupBy(group, count).agg(F.expr("count(*) AS _rows"))
+    rank = f"sum(_rows) OVER (PARTITION BY {group} ORDER BY {count} DESC) - _rows + 1 AS {name}"
+    return look_up(rows, *materialize_counted(histogram.selectExpr(group, count, rank)), [group, count])

@@ -27,6 +27,7 @@ ROWS_PER_PART = 10_000
 _MAX_DEPTH = 8
 _ROWS_PER_TASK = 2_000_000
 _PAIRS_PER_ROW = 20
+_MARKS = ("_crowded", "_probe_parts", "_point_parts")
 
 # A cell's number packs its three indices and its grid's band into one long, which limits how small it can be.
 _AXIS_CELLS = 2**20
@@ -34,19 +35,24 @@ _BANDS = 8
 SMALLEST_SIDE_KM = 0.0125
 
 
-def _cell_number(indices: Sequence[Column], band: Column | int) -> Column:
+def _cell_number(indices: Sequence[str], band: str) -> Column:
     x, y, z = indices
-    return ((x * _AXIS_CELLS + y) * _AXIS_CELLS + z) * _BANDS + band
+    return F.expr(f"(({x} * {_AXIS_CELLS} + {y}) * {_AXIS_CELLS} + {z}) * {_BANDS} + {band}")
 
 
-def cell_of(point: Sequence[str], side_km: Column | float, band: Column | int = 0) -> Column:
-    """The number of the cube with the given side that holds `point`."""
-    side = F.greatest(F.lit(side_km), F.lit(SMALLEST_SIDE_KM))
-    return _cell_number([F.floor(F.col(axis) / side) for axis in point], band)
+def _index(coordinate: str, side_km: str | float) -> str:
+    return f"floor(({coordinate}) / greatest(double({side_km}), {SMALLEST_SIDE_KM}D))"
 
 
-def _of_band(sizes: Sequence[float], band: Column) -> Column:
-    return F.get(F.array(*map(F.lit, sizes)), band.cast("int"))
+def cell_of(point: Sequence[str], side_km: str | float, band: str = "0") -> Column:
+    """The number of the cube that holds `point`. Its side is a number or an SQL expression."""
+    return _cell_number([_index(axis, side_km) for axis in point], band)
+
+
+def _of_band(sizes: Sequence[float], band: str) -> str:
+    if len(sizes) == 1:
+        return f"{sizes[0]}D"
+    return f"array({', '.join(f'{size}D' for size in sizes)})[{band}]"
 
 
 @dataclass(frozen=True)
@@ -66,44 +72,44 @@ class Grid:
 
     def place(self, rows: DataFrame, point: Sequence[str] = POINT, time: str = "time") -> DataFrame:
         """Key each row by the cell that holds it, once for each band."""
-        band = F.col("_band")
-        rows = rows.withColumn("_band", every_part(F.lit(len(self.sides_km))))
-        rows = rows.withColumn("cell", cell_of(point, _of_band(self.sides_km, band), band))
-        if self.spans_ms:
-            rows = rows.withColumn("slot", F.floor(F.col(time) / _of_band(self.spans_ms, band)))
-        return rows.drop("_band")
+        rows = rows.withColumn("_band", every_part(str(len(self.sides_km))))
+        rows = rows.withColumn("cell", cell_of(point, _of_band(self.sides_km, "_band"), "_band"))
+        slot = [f"floor({time} / {_of_band(self.spans_ms, '_band')}) AS slot"] if self.spans_ms else []
+        return rows.selectExpr("* EXCEPT (_band)", *slot)
 
     def cover(
         self,
         rows: DataFrame,
-        reach_km: Column | float,
-        period: tuple[Column, Column] | None = None,
+        reach_km: str | float,
+        period: tuple[str, str] | None = None,
         point: Sequence[str] = PROBE,
     ) -> DataFrame:
-        """Repeat each row for the cells within its reach and its period, in the finest band that suits it."""
-        reach, band = F.lit(reach_km), F.col("_band")
-        suits = [2 * reach <= side for side in self.sides_km]
+        """Repeat each row for the cells within its reach and its period, in the finest band that suits it.
+
+        The reach and the first and last millisecond of the period are SQL expressions.
+        """
+        suits = [f"2 * {reach_km} <= {side}" for side in self.sides_km]
         if period:
-            suits = [fits & (period[1] - period[0] <= span) for fits, span in zip(suits, self.spans_ms)]
-        finest = F.coalesce(*[F.when(fits, index) for index, fits in enumerate(suits)], F.lit(len(suits) - 1))
-        covering = rows.withColumn("_band", finest)
+            suits = [f"{fits} AND {period[1]} - ({period[0]}) <= {span}" for fits, span in zip(suits, self.spans_ms)]
+        finest = " ".join(f"WHEN {fits} THEN {band}" for band, fits in enumerate(suits))
+        rows = rows.selectExpr("*", f"CASE {finest} ELSE {len(suits) - 1} END AS _band")
 
-        side = F.greatest(_of_band(self.sides_km, band), F.lit(SMALLEST_SIDE_KM))
-        ranges = {f"_{axis}": (F.col(axis) - reach, F.col(axis) + reach, side) for axis in point}
+        side = _of_band(self.sides_km, "_band")
+        ranges = {f"_{axis}": [_index(f"{axis} {sign} {reach_km}", side) for sign in "-+"] for axis in point}
+        indices = list(ranges)
         if period:
-            ranges["slot"] = (*period, _of_band(self.spans_ms, band))
-        for name, (low, high, size) in ranges.items():
-            covering = covering.withColumn(name, F.explode(F.sequence(F.floor(low / size), F.floor(high / size))))
-        cell = _cell_number([F.col(f"_{axis}") for axis in point], band)
-        return covering.withColumn("cell", cell).select(*rows.columns, *self.keys)
+            ranges["slot"] = [f"floor(({end}) / {_of_band(self.spans_ms, '_band')})" for end in period]
+        for name, (low, high) in ranges.items():
+            rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
+        return rows.withColumn("cell", _cell_number(indices, "_band")).drop("_band", *indices)
 
     def subdivisions(self, depth: int, space_split: int, time_split: int) -> dict[str, Column]:
         """Further keys that cut the points of a cell into the boxes of the given depth."""
-        band = F.pmod("cell", F.lit(_BANDS))
-        keys = {f"cell_{depth}": cell_of(POINT, _of_band(self.sides_km, band) / space_split**depth)}
+        band = f"int(pmod(cell, {_BANDS}))"
+        keys = {f"cell_{depth}": cell_of(POINT, f"{_of_band(self.sides_km, band)} / {space_split**depth}")}
         if self.spans_ms:
-            span = F.greatest(_of_band(self.spans_ms, band) / time_split**depth, F.lit(1.0))
-            keys[f"slot_{depth}"] = F.floor(F.col("time") / span)
+            span = f"greatest({_of_band(self.spans_ms, band)} / {time_split**depth}, 1)"
+            keys[f"slot_{depth}"] = F.expr(f"floor(time / {span})")
         return keys
 
 
@@ -140,7 +146,7 @@ class _Load:
     tasks: int | None
 
     def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add `_crowded`, `_probe_parts` and `_point_parts`."""
+        """Add the `_MARKS` of each row's cell."""
         marked = look_up(rows, self.special, self.special_count, keys, "left")
         return marked.withColumn("_crowded", F.coalesce("_crowded", F.lit(False)))
 
@@ -156,31 +162,27 @@ class _Load:
 
 
 def _dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-    rows = rows.withColumn(f"{own}_part", part_number(rows, F.col(f"{own}_parts")))
-    rows = rows.withColumn(f"{other}_part", every_part(F.col(f"{other}_parts")))
-    return rows.drop("_crowded", "_probe_parts", "_point_parts")
+    rows = rows.withColumn(f"{own}_part", part_number(f"{own}_parts"))
+    return rows.withColumn(f"{other}_part", every_part(f"{other}_parts")).drop(*_MARKS)
 
 
 def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subdivide: bool) -> _Load:
-    sides = probes.select(*keys, F.lit(True).alias("is_probe")).union(points.select(*keys, F.lit(False)))
-    cells = sides.groupBy(*keys).agg(
-        F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).alias("points")
-    )
     totals = Observation()
-    cells = cells.observe(
-        totals,
-        F.sum(F.col("probes") + F.col("points")).alias("rows"),
-        F.sum(F.col("probes").cast("double") * F.col("points")).alias("pairs"),
-    )
-    cells = cells.select(
-        *keys,
-        ((F.least("probes", "points") > LEAF_ROWS) & F.lit(may_subdivide)).alias("_crowded"),
-        F.ceil(F.col("probes") / ROWS_PER_PART).alias("_probe_parts"),
-        F.ceil(F.col("points") / ROWS_PER_PART).alias("_point_parts"),
+    cells = (
+        probes.selectExpr(*keys, "true AS is_probe")
+        .union(points.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS points"))
+        .observe(totals, F.expr("sum(probes + points) AS rows"), F.expr("sum(double(probes) * points) AS pairs"))
+        .selectExpr(
+            *keys,
+            f"{may_subdivide} AND least(probes, points) > {LEAF_ROWS} AS _crowded",
+            f"ceil(probes / {ROWS_PER_PART}) AS _probe_parts",
+            f"ceil(points / {ROWS_PER_PART}) AS _point_parts",
+        )
     )
     special, (special_count, crowded_count) = materialize_measured(
-        cells.where(F.col("_crowded") | (F.greatest("_probe_parts", "_point_parts") > 1)),
-        F.struct(F.count("*").alias("special"), F.count_if("_crowded").alias("crowded")),
+        cells.where("_crowded OR _probe_parts > 1 OR _point_parts > 1"), F.expr("(count(*), count_if(_crowded))")
     )
 
     # Spark sizes a join by its input bytes, which gives too few tasks to one that mostly compares.
@@ -223,4 +225,4 @@ def search(grid: Grid, probes: DataFrame, points: DataFrame, wanted: Search) ->
             met = materialize(met.select(*dict.fromkeys([*answer, *keys]), settled))
             found.append(met.where("_settled").select(*answer))
             probes = met.where(~F.col("_settled")).select(*probe_columns, *keys)
-        points = points.drop("_crowded", "_probe_parts", "_point_parts")
+        points = points.drop(*_MARKS)

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismicspark.functions.columns import all_of
-
 ROWS_PER_PART = 100_000
 BROADCAST_ROWS = 200_000
 
@@ -24,22 +22,21 @@ _SALTED_KEYS = 10_000
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` under which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def part_number(rows: DataFrame, parts: Column) -> Column:
-    """Deal a row to one of `parts` parts, the same one whenever its task is run again.
+def part_number(parts: str) -> Column:
+    """Deal a row to one of `parts` parts, the same one whenever its task is run again; null stands for one.
 
     The input partition enters the hash so that identical rows are spread as well.
     """
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
-    return F.when(parts > 1, dealt).otherwise(0).cast("int")
+    return F.expr(f"int(if({parts} > 1, pmod(xxhash64(spark_partition_id(), *), {parts}), 0))")
 
 
-def every_part(parts: Column) -> Column:
+def every_part(parts: str) -> Column:
     """Repeat a row for each of `parts` parts; null stands for one."""
-    return F.explode(F.sequence(F.lit(0), F.greatest(parts.cast("int") - 1, F.lit(0))))
+    return F.expr(f"explode(sequence(0, greatest(int({parts}) - 1, 0)))")
 
 
 def salted_join(
@@ -57,15 +54,20 @@ def salted_join(
         return rows.join(other, list(keys), how)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema))
-    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_part", part_number(rows, F.col("_parts")))
-    repeated = join_null_safe(other, hot, keys, "left").withColumn("_part", every_part(F.col("_parts")))
+    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_part", part_number("_parts"))
+    repeated = join_null_safe(other, hot, keys, "left").withColumn("_part", every_part("_parts"))
     return dealt.drop("_parts").join(repeated.drop("_parts"), [*keys, "_part"], how).drop("_part")
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    table_rows: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join against a narrow table of known length: broadcast if it is short, salted otherwise."""
+    """Join against a narrow table of at most `table_rows` rows: broadcast if that is few, and else salted."""
     if table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, counted)

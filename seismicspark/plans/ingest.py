@@ -80,6 +80,6 @@ def reload_snapshots(responses: DataFrame, table: StoredTable) -> int:
         "response_id",
         "id",
         *geojson.property_columns(),
-        *position_columns(F.col("geometry.coordinates")),
+        *position_columns(),
     )
     return table.merge(rows, cleared=chosen)

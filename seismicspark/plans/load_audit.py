@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark import schemas
-from seismicspark.functions.columns import any_of, first_that_applies, names_where
+from seismicspark.functions.columns import names_where
 from seismicspark.functions.coordinates import LOCATION, with_position
 from seismicspark.operators.ordered import ordered_groups, previous
 from seismicspark.plans.ingest import requested_features
@@ -54,14 +54,13 @@ def preview_upsert(batch: DataFrame, stored: DataFrame) -> DataFrame:
         .select("id", compared.alias("new"))
         .join(with_position(stored).select("id", compared.alias("old")), "id", "left")
     )
-    old, new = F.col("old"), F.col("new")
-    differs = {name: ~old[name].eqNullSafe(new[name]) for name in schemas.PROPERTY_COLUMNS}
-    differs["coordinates"] = any_of(~old[name].eqNullSafe(new[name]) for name in LOCATION)
-    pairs = pairs.withColumn("changed_columns", F.when(old.isNull(), "").otherwise(names_where(differs)))
-
-    change = first_that_applies({"insert": old.isNull(), "update": F.col("changed_columns") != ""}, "unchanged")
-    erased = sum((old[name].isNotNull() & new[name].isNull()).cast("int") for name in schemas.PROPERTY_COLUMNS)
-    goes_back = F.coalesce(new["updated"] < old["updated"], F.lit(False))
-    return pairs.select(
-        "id", change.alias("change"), "changed_columns", erased.alias("erased"), goes_back.alias("goes_back")
+    differs = {name: f"old.{name} IS DISTINCT FROM new.{name}" for name in schemas.PROPERTY_COLUMNS}
+    differs["coordinates"] = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in LOCATION)
+    erased = [f"int(old.{name} IS NOT NULL AND new.{name} IS NULL)" for name in schemas.PROPERTY_COLUMNS]
+    return pairs.withColumn("differing", names_where(differs)).selectExpr(
+        "id",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN differing <> '' THEN 'update' ELSE 'unchanged' END AS change",
+        "if(old IS NULL, '', differing) AS changed_columns",
+        f"{' + '.join(erased)} AS erased",
+        "coalesce(new.updated < old.updated, false) AS goes_back",
     )

@@ -28,10 +28,8 @@ _CURRENT_SOLUTIONS = "net string, code string, id string, mag double, time bigin
 
 
 def _working_copy(spark: SparkSession, data_dir: str) -> StoredTable:
-    """The stored events as a table that a job may change."""
-    table = raw_table(spark, scratch_folder(spark, "operational"))
-    table.overwrite(datasets.stored_earthquakes(spark, data_dir))
-    return table
+    """The stored events as a table that a job may change. The changes are kept outside the data folder."""
+    return raw_table(spark, scratch_folder(spark, "operational"), datasets.table_path(data_dir, "stored_earthquakes"))
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequest()) -> DataFrame:
@@ -81,18 +79,15 @@ def replicate_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's raw table after a sync of the stored events that are new or revised."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse[RAW_TABLE].overwrite(datasets.raw_earthquakes(spark, data_dir))
+    warehouse = Warehouse.temporary(spark, datasets.table_path(data_dir, RAW_TABLE))
     replication.sync_new_rows(datasets.stored_earthquakes(spark, data_dir), warehouse)
     return warehouse[RAW_TABLE].read()
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Build and store staging and the five marts, and describe the six tables."""
-    warehouse = Warehouse.temporary(spark)
-    raw_name = f"{warehouse.prefix}{RAW_TABLE}"
-    datasets.raw_earthquakes(spark, data_dir).createTempView(raw_name)
-    star_schema.build(warehouse, run_date, raw_name)
+    warehouse = Warehouse.temporary(spark, datasets.table_path(data_dir, RAW_TABLE))
+    star_schema.build(warehouse, run_date)
     return star_schema.describe_models(warehouse)
 
 

@@ -23,8 +23,12 @@ def build(warehouse: Warehouse, run_date: date, raw_name: str | None = None) ->
     if raw_name is None:
         warehouse[RAW_TABLE].publish()
     staging.overwrite(stage_events(spark.table(raw_name or warehouse[RAW_TABLE].name)))
-    marts = star.marts(staging.read(), run_date)
-    run_together(spark, *[partial(warehouse[name].overwrite, rows) for name, rows in marts.items()])
+    builders = star.mart_builders(staging.read(), run_date)
+
+    def store(mart: str) -> None:
+        warehouse[mart].overwrite(builders[mart]())
+
+    run_together(spark, *[partial(store, mart) for mart in builders])
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:

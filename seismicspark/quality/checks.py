@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismicspark.functions.columns import any_of
+from seismicspark.functions.columns import any_of, present
 from seismicspark.functions.times import utc_literal, utc_now
 from seismicspark.operators.skew import salted_join
 from seismicspark.quality import rules
@@ -72,12 +72,12 @@ def failing_rows(rows: DataFrame, checks: Mapping[str, Column], label: str) -> D
 
 
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("occurrences"))
+    return rows.where(present(column)).groupBy(column).agg(F.expr("count(*) AS occurrences"))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of `column` that occur more than once, with their `occurrences`."""
-    return _occurrences(rows, column).where(F.col("occurrences") > 1)
+    return _occurrences(rows, column).where("occurrences > 1")
 
 
 def orphaned_values(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
@@ -87,16 +87,13 @@ def orphaned_values(children: DataFrame, parents: DataFrame, column: str) -> Dat
 
 def _result_rows(source: DataFrame, table: str, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
     """One report row per (check, column), all from a single aggregation of `source`."""
+    counts = source.agg(*[count.alias(f"count_{index}") for index, count in enumerate(failures.values())])
     results = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(count, F.lit(0)).alias("failures"),
-        )
-        for (check, column), count in failures.items()
+        f"'{table}', '{check}', '{column}', coalesce(count_{index}, 0)" for index, (check, column) in enumerate(failures)
     ]
-    return source.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return counts.selectExpr(
+        f"stack({len(results)}, {', '.join(results)}) AS (table_name, check_name, column_name, failures)"
+    )
 
 
 def report(tables: Tables, as_of: date | None = None) -> DataFrame:
@@ -165,5 +162,5 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         failing_rows(versions, holding, "table_name")
         .groupBy("table_name", "id")
         .agg(F.sum("copies").alias("occurrences"), F.count("*").alias("versions"))
-        .where(F.col("occurrences") > 1)
+        .where("occurrences > 1")
     )

@@ -2,47 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
 
 
-def _cell(index: int, field: StructField) -> Column:
-    """A value in the one of three typed slots that keeps it exact."""
-    value = F.col(field.name)
+def _cell(index: int, field: StructField) -> str:
+    """SQL for a value in the one of three typed slots that keeps it exact."""
     is_whole = isinstance(field.dataType, IntegralType)
-    is_real = isinstance(field.dataType, (FloatType, DoubleType))
-    return F.struct(
-        F.lit(index).alias("index"),
-        (value if is_whole else F.lit(None)).cast("long").alias("whole"),
-        (value if is_real else F.lit(None)).cast("double").alias("real"),
-        (F.lit(None) if is_whole or is_real else value).cast("string").alias("text"),
-    )
+    own_slot = "whole" if is_whole else "real" if isinstance(field.dataType, (FloatType, DoubleType)) else "text"
+    slots = [
+        f"CAST({f'`{field.name}`' if slot == own_slot else 'NULL'} AS {kind}) AS {slot}"
+        for slot, kind in (("whole", "BIGINT"), ("real", "DOUBLE"), ("text", "STRING"))
+    ]
+    return f"struct({index} AS index, {', '.join(slots)})"
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: nulls, different values, the count of the most frequent one, and the range or length."""
-    fields = table.schema.fields
-    cells = table.select(F.inline(F.array(*[_cell(index, field) for index, field in enumerate(fields)])))
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
-    # A weightless entry per column keeps the columns of an empty table in the profile.
-    blanks = table.sparkSession.range(len(fields), numPartitions=1).select(
-        F.col("id").cast("int").alias("index"), F.lit(0).alias("rows")
-    )
-
-    number = F.coalesce(F.col("real"), F.col("whole").cast("double"))
-    is_null = number.isNull() & F.col("text").isNull()
-    is_text = F.get(F.lit([isinstance(field.dataType, StringType) for field in fields]), F.col("index"))
-    return (
-        values.unionByName(blanks, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(table.columns), F.col("index")).alias("column_name"))
+    fields = list(enumerate(table.schema))
+    profiles = (
+        table.selectExpr(f"inline(array({', '.join(_cell(*field) for field in fields)}))")
+        .groupBy("index", "whole", "real", "text")
+        .agg(F.expr("count(*) AS rows"))
+        .selectExpr("*", "coalesce(real, double(whole)) AS number", "number IS NULL AND text IS NULL AS is_null")
+        .groupBy("index")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.when(is_null, 0).otherwise(F.col("rows"))).alias("top_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            F.max(F.when(is_text, F.length("text"))).alias("max_length"),
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(if(is_null, rows, 0)) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.expr("max(if(is_null, 0, rows)) AS top_count"),
+            F.expr("min(number) AS min_value"),
+            F.expr("max(number) AS max_value"),
+            F.expr("max(length(text)) AS longest"),
         )
     )
+    described = [
+        {"index": index, "column_name": field.name, "is_text": isinstance(field.dataType, StringType)}
+        for index, field in fields
+    ]
+    counts = ["row_count", "null_count", "distinct_count", "top_count"]
+    return (
+        table.sparkSession.createDataFrame(pa.Table.from_pylist(described))
+        .join(profiles, "index", "left")
+        .fillna(0, counts)
+        .selectExpr("column_name", *counts, "min_value", "max_value", "if(is_text, longest, NULL) AS max_length")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismicspark.functions.columns import any_of, first_that_applies, names_where
+from seismicspark.functions.columns import names_where
 from seismicspark.operators.skew import salted_join
 
 
@@ -18,24 +18,18 @@ def reconcile(source: DataFrame, copy: DataFrame, key: str = "id") -> DataFrame:
     compared = [name for name in source.columns if name != key]
     copies = copy.where(F.col(key).isNotNull()).select(key, F.struct(*compared).alias("copy"))
     pairs = salted_join(copies, source.select(key, F.struct(*compared).alias("source")), [key], "left")
-    differs = {name: ~F.col("copy")[name].eqNullSafe(F.col("source")[name]) for name in compared}
+    differs = {name: f"copy.`{name}` IS DISTINCT FROM source.`{name}`" for name in compared}
     per_key = pairs.groupBy(key).agg(
-        F.count("*").alias("copy_rows"),
-        F.bool_and(F.col("source").isNull()).alias("is_extra"),
-        F.bool_and(any_of(differs.values())).alias("is_changed"),
-        names_where({name: F.bool_or(unequal) for name, unequal in differs.items()}).alias("changed_columns"),
+        F.expr("count(*) AS copy_rows"),
+        F.expr("every(source IS NULL) AS is_extra"),
+        F.expr(f"every({' OR '.join(differs.values())}) AS is_changed"),
+        names_where({name: f"any({unequal})" for name, unequal in differs.items()}).alias("differing"),
     )
-
-    finding = first_that_applies(
-        {"extra": F.col("is_extra"), "changed": F.col("is_changed"), "duplicated": F.col("copy_rows") > 1}
-    )
-    in_copy = per_key.select(
+    in_copy = per_key.where("is_extra OR is_changed OR copy_rows > 1").selectExpr(
         key,
-        finding.alias("finding"),
+        "CASE WHEN is_extra THEN 'extra' WHEN is_changed THEN 'changed' ELSE 'duplicated' END AS finding",
         "copy_rows",
-        F.when(~F.col("is_extra"), F.col("changed_columns")).alias("changed_columns"),
-    )
-    missing = source.join(copy.select(key).distinct(), key, "left_anti").select(
-        key, F.lit("missing").alias("finding"), F.lit(0).alias("copy_rows")
+        "if(is_extra, NULL, differing) AS changed_columns",
     )
-    return in_copy.where(F.col("finding").isNotNull()).unionByName(missing, allowMissingColumns=True)
+    missing = source.join(copy.select(key).distinct(), key, "left_anti")
+    return in_copy.union(missing.selectExpr(key, "'missing'", "0", "NULL"))

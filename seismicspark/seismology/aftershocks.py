@@ -42,25 +42,21 @@ def _chord_to(prefix: str) -> Column:
 
 def _mainshock_ranks(ranked: DataFrame) -> DataFrame:
     """For each event in the window of a greater, earlier one (Gardner and Knopoff, 1974), the best such rank."""
-    mag, probe_time = F.col("mag"), F.col("probe_time")
-    radius_km = F.pow(10.0, 0.1238 * mag + 0.983)
-    days = F.pow(10.0, F.when(mag >= 6.5, 0.032 * mag + 2.7389).otherwise(0.5409 * mag - 0.547))
+    radius_km = "pow(10, 0.1238 * mag + 0.983)"
+    days = "pow(10, if(mag >= 6.5, 0.032 * mag + 2.7389, 0.5409 * mag - 0.547))"
     shocks = ranked.select("rank", "mag", "time", *POINT)
-    windows = shocks.withColumns({"chord": chord_km(radius_km), "until": F.col("time") + F.floor(days * DAY_MS)})
-
-    def covers(prefix: str) -> Column:
-        in_time = (F.col(f"{prefix}time") < probe_time) & (probe_time <= F.col(f"{prefix}until"))
-        is_greater = F.col(f"{prefix}mag") > F.col("probe_mag")
-        return is_greater & in_time & (_chord_to(prefix) <= F.col(f"{prefix}chord"))
-
-    may_cover = (
-        (F.col("best.mag") > F.col("probe_mag"))
-        & (F.col("min_time") < probe_time)
-        & (probe_time <= F.col("max_until"))
-        & (chord_to_box() <= F.col("best.chord"))
+    windows = shocks.withColumns(
+        {"chord": chord_km(F.expr(radius_km)), "until": F.expr(f"time + floor({days} * {DAY_MS})")}
     )
+
+    def covers(its: str) -> Column:
+        is_inside = _chord_to(its) <= F.col(f"{its}chord")
+        return F.expr(f"{its}mag > probe_mag AND {its}time < probe_time AND probe_time <= {its}until") & is_inside
+
+    may_cover = F.expr("best.mag > probe_mag AND min_time < probe_time AND probe_time <= max_until")
+    may_cover &= chord_to_box() <= F.col("best.chord")
     probes = _WINDOW_GRID.place(as_probes(shocks), PROBE, "probe_time")
-    points = _WINDOW_GRID.cover(windows, radius_km, (F.col("time"), F.col("until")), POINT)
+    points = _WINDOW_GRID.cover(windows, radius_km, ("time", "until"), POINT)
     return best_ranked(_WINDOW_GRID, probes, points, covers, may_cover, ["time", "until"])
 
 
@@ -103,18 +99,14 @@ def trigger_trees(
     """Link each event to the latest earlier, nearby event that is at least as great, and walk those trees."""
     points = timed_points(events.where((F.col("mag") >= min_magnitude) & plausible_magnitude()))
     ranked = with_ordinal(points.select("id", "mag", "time", *POINT), "rank", F.desc("time"), "id")
-    earliest, latest = F.col("probe_time") - max_gap_ms, F.col("probe_time") - 1
+    earliest, latest, chord = f"probe_time - {max_gap_ms}", "probe_time - 1", chord_km(radius_km)
 
-    def triggers(prefix: str) -> Column:
-        is_as_great = F.col(f"{prefix}mag") >= F.col("probe_mag")
-        return F.col(f"{prefix}time").between(earliest, latest) & is_as_great & (_chord_to(prefix) <= chord_km(radius_km))
+    def triggers(its: str) -> Column:
+        is_near = _chord_to(its) <= chord
+        return F.expr(f"{its}mag >= probe_mag AND {its}time BETWEEN {earliest} AND {latest}") & is_near
 
-    may_trigger = (
-        (F.col("min_time") <= latest)
-        & (F.col("max_time") >= earliest)
-        & (F.col("max_mag") >= F.col("probe_mag"))
-        & (chord_to_box() <= chord_km(radius_km))
-    )
+    may_trigger = F.expr(f"max_mag >= probe_mag AND max_time >= {earliest} AND min_time <= {latest}")
+    may_trigger &= chord_to_box() <= chord
     grid, shocks = Grid([4 * radius_km], [max_gap_ms]), ranked.drop("id")
     probes = grid.cover(as_probes(shocks), radius_km, (earliest, latest))
     # The parent is nearly always recent, so boxes are cut mostly along time.
@@ -161,50 +153,39 @@ def decay_fits(
     """Fit Omori's exponent to the smaller events that follow each strong one nearby.
 
     The fit needs only the number of followers and the sum of their log delays. In a crowd, a box of followers
-    whose delays differ by under 1% supplies that sum from its mean and variance, to within 1e-6 per follower.
+    whose delays differ by under 1% supplies that sum from its mean and variance, to within 1e-7 per follower.
     """
     points = materialize(timed_points(events.where(plausible_magnitude())).select("id", "mag", "time", *POINT))
-    first, last = F.col("probe_time") + 1, F.col("probe_time") + days * DAY_MS
-    chord, probe_mag = chord_km(radius_km), F.col("probe_mag")
-    delay_ms = F.col("mean_time") - F.col("probe_time") + _OMORI_OFFSET_DAYS * DAY_MS
+    first, last, chord = "probe_time + 1", f"probe_time + {days * DAY_MS}", chord_km(radius_km)
+    delay_ms = f"(mean_time - probe_time + {_OMORI_OFFSET_DAYS * DAY_MS})"
+    all_follow = f"max_mag < probe_mag AND min_time >= {first} AND max_time <= {last}"
+    some_may_follow = f"min_mag < probe_mag AND max_time >= {first} AND min_time <= {last}"
+    moments = ["count(*) AS followers", "avg(time) AS mean_time", "var_pop(time) AS time_variance"]
     wanted = Search(
         values=["followers", "mean_time", "time_variance"],
-        matches=F.col("time").between(first, last) & (F.col("mag") < probe_mag) & (chord_between() <= chord),
-        may_match=(F.col("max_time") >= first)
-        & (F.col("min_time") <= last)
-        & (F.col("min_mag") < probe_mag)
-        & (chord_to_box() <= chord),
-        summary=[
-            F.count("*").alias("followers"),
-            F.avg("time").alias("mean_time"),
-            F.var_pop("time").alias("time_variance"),
-            *extents(["time", "mag"]),
-        ],
-        settled=(F.col("min_time") >= first)
-        & (F.col("max_time") <= last)
-        & (F.col("max_mag") < probe_mag)
-        & (chord_across_box() <= chord)
-        & (F.col("max_time") - F.col("min_time") < 0.01 * delay_ms),
+        matches=F.expr(f"mag < probe_mag AND time BETWEEN {first} AND {last}") & (chord_between() <= chord),
+        may_match=F.expr(some_may_follow) & (chord_to_box() <= chord),
+        summary=[*map(F.expr, moments), *extents(["time", "mag"])],
+        settled=F.expr(f"{all_follow} AND max_time - min_time < 0.01 * {delay_ms}") & (chord_across_box() <= chord),
         kept_apart=["size_class"],
         space_split=2,
         time_split=64,
     )
-    followers = points.drop("id").withColumns(
-        {
-            "followers": F.lit(1).cast("long"),
-            "mean_time": F.col("time").cast("double"),
-            "time_variance": F.lit(0.0),
-            "size_class": F.when(F.col("mag") < min_magnitude, -1).otherwise(F.floor(F.col("mag") * 10)),
-        }
+    followers = points.selectExpr(
+        "* EXCEPT (id)",
+        "1L AS followers",
+        "double(time) AS mean_time",
+        "0D AS time_variance",
+        f"if(mag < {min_magnitude}, -100, floor(mag * 10)) AS size_class",
     )
     grid = Grid([4 * radius_km], [days * DAY_MS])
     strong = grid.cover(as_probes(points.where(F.col("mag") >= min_magnitude)), radius_km, (first, last))
 
-    log_delay = F.log(delay_ms / DAY_MS) - F.col("time_variance") / (2 * delay_ms * delay_ms)
+    log_delay = f"ln({delay_ms} / {DAY_MS}) - time_variance / (2 * {delay_ms} * {delay_ms})"
     sums = (
         search(grid, strong, grid.place(followers), wanted)
-        .groupBy(F.col("probe_id").alias("id"), probe_mag.alias("magnitude"))
-        .agg(F.sum("followers").alias("follower_count"), F.sum(F.col("followers") * log_delay).alias("log_delays"))
+        .groupBy(F.expr("probe_id AS id"), F.expr("probe_mag AS magnitude"))
+        .agg(F.expr("sum(followers) AS follower_count"), F.expr(f"sum(followers * ({log_delay})) AS log_delays"))
         .where(F.col("follower_count") >= min_followers)
     )
     exponent = _omori_exponent(F.col("log_delays") / F.col("follower_count"), days)

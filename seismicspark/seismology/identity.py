@@ -23,27 +23,24 @@ def repeated_reports(events: DataFrame, max_gap_ms: int = 16_000, radius_km: flo
     reports = materialize(
         located(events.where(present("time", "net"))).select("id", "net", "mag", "time", *point_columns())
     )
-    earliest, latest = F.col("probe_time") - max_gap_ms, F.col("probe_time") + max_gap_ms
-    # Ordering the two networks finds each pair once, and lets a swarm seen by one network be skipped whole.
-    other_network = F.col("probe_net") < F.col("net")
+    earliest, latest = f"probe_time - {max_gap_ms}", f"probe_time + {max_gap_ms}"
     nearby = within(radius_km, reports.columns)
+    # Ordering the two networks finds each pair once, and lets a swarm seen by one network be skipped whole.
     wanted = replace(
         nearby,
-        matches=other_network & F.col("time").between(earliest, latest) & nearby.matches,
-        may_match=other_network & (F.col("max_time") >= earliest) & (F.col("min_time") <= latest) & nearby.may_match,
+        matches=F.expr(f"probe_net < net AND time BETWEEN {earliest} AND {latest}") & nearby.matches,
+        may_match=F.expr(f"probe_net < net AND max_time >= {earliest} AND min_time <= {latest}") & nearby.may_match,
         summary=extents(["time"]),
         kept_apart=["net"],
     )
     grid = Grid([8 * radius_km], [16 * max_gap_ms])
     pairs = search(grid, grid.cover(as_probes(reports), radius_km, (earliest, latest)), grid.place(reports), wanted)
-
-    mag, probe_mag = F.col("mag"), F.col("probe_mag")
-    return pairs.select(
-        F.least("probe_id", "id").alias("id_a"),
-        F.greatest("probe_id", "id").alias("id_b"),
-        F.abs(F.col("time") - F.col("probe_time")).alias("gap_ms"),
-        distance_m().alias("distance_m"),
-        F.when(F.col("probe_id") < F.col("id"), mag - probe_mag).otherwise(probe_mag - mag).alias("magnitude_gap"),
+    return pairs.withColumn("distance_m", distance_m()).selectExpr(
+        "least(probe_id, id) AS id_a",
+        "greatest(probe_id, id) AS id_b",
+        "abs(time - probe_time) AS gap_ms",
+        "distance_m",
+        "if(probe_id < id, mag - probe_mag, probe_mag - mag) AS magnitude_gap",
     )
 
 

@@ -33,12 +33,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves `path`, and `path` as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` in full, so that it means the same to the catalog, to executors and to later sessions."""
+    files, location = _hadoop_path(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _hadoop_path(spark, path)
+    return files.exists(location)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries in `folder`; none if it does not exist."""
+    files, location = _hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -52,7 +69,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the cluster's shared checkpoint folder; it goes when the application ends."""
-    files, folder = hadoop_path(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    files, folder = _hadoop_path(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return files.makeQualified(folder).toString()

@@ -99,7 +99,7 @@ def exceedance_chance(intensity: float, hypocentral_km: np.ndarray, b_value: flo
     mean = 2.085 + 1.428 * magnitude - 1.402 * np.log(np.hypot(distance, saturation_km))
     mean += 0.078 * np.log(np.maximum(distance, 50) / 50)
     deviation = 0.82 + 0.37 / (1 + (distance / 22.9) ** 2)
-    beyond = np.vectorize(math.erfc)((intensity - mean) / (deviation * math.sqrt(2))) / 2
+    beyond = np.vectorize(math.erfc, otypes=[float])((intensity - mean) / (deviation * math.sqrt(2))) / 2
     return beyond @ (shares / shares.sum())
 
 

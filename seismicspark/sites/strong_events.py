@@ -51,7 +51,7 @@ def impact_on_sites(events: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
     grid, radius = Grid(sorted(2 * km for km in REACH_KM.values())), F.col("reach_km")
-    reached = search(grid, grid.cover(circles, radius), grid.place(plots), within(radius, plots.columns))
+    reached = search(grid, grid.cover(circles, "reach_km"), grid.place(plots), within(radius, plots.columns))
     impact = reached.groupBy(*circle).agg(
         F.sum("sites").alias("site_count"),
         F.count_distinct("project_id").alias("project_count"),

@@ -12,8 +12,12 @@ from seismicspark import schemas
 DEFAULT_RUN_DATE = date(2024, 2, 1)
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, table))
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,24 +23,21 @@ def with_features(documents: DataFrame, feature_schema: str = schemas.FEATURE) -
     The problem is 'not_json' unless the whole body is a well-formed JSON object, so a cut-off document gives
     no features at all. It is 'no_features' if the object lacks the array.
     """
-    body, parsed = F.col("body"), F.col("_parsed")
     # The parser would ignore text after the document, unless a second array element has to follow it.
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit(",{}]}"))
+    wrapped = F.expr("""'{"documents":[' || body || ',{}]}'""")
     schema = f"documents array<struct<features array<struct<{feature_schema}>>>>, unexpected string"
-    as_declared = parsed["unexpected"].isNull() & (F.array_size(parsed["documents"]) == 2)
+    as_declared = "_parsed.unexpected IS NULL AND array_size(_parsed.documents) = 2"
+    features = "get(_parsed.documents, 0).features"
 
     # Only a document that departs from the schema is parsed again, to tell bad syntax from a bad type.
-    is_object = body.rlike(r"\A[ \t\r\n]*+\{")
-    is_well_formed = F.when(as_declared, True).otherwise(strict_json(body).isNotNull())
-    features = F.get(parsed["documents"], 0)["features"]
-    problem = first_that_applies(
-        {"not_json": body.isNull() | ~is_object | ~is_well_formed, "no_features": features.isNull()}
-    )
+    problem = rf"""
+        CASE WHEN body IS NULL OR body NOT RLIKE r'\A[ \t\r\n]*+\{{' THEN 'not_json'
+             WHEN if({as_declared}, false, {strict_json("body")} IS NULL) THEN 'not_json'
+             WHEN {features} IS NULL THEN 'no_features' END"""
     return (
         documents.withColumn("_parsed", once(F.from_json(wrapped, schema, _STRICT_JSON)))
-        .withColumn("problem", problem)
-        .withColumn("features", F.when(F.col("problem").isNull(), features))
-        .drop("body", "_parsed")
+        .withColumn("problem", F.expr(problem))
+        .selectExpr("* EXCEPT (body, _parsed)", f"if(problem IS NULL, {features}, NULL) AS features")
     )
 
 
@@ -61,7 +58,7 @@ def unnest_features(documents: DataFrame, *kept: Column | str, features: Column
 
 def property_columns() -> list[Column]:
     """A feature's 26 properties, named as in the raw table."""
-    return [F.col(f"properties.{name}").alias(name.lower()) for name in schemas.FEED_PROPERTIES]
+    return [F.expr(f"properties.{name} AS {name.lower()}") for name in schemas.FEED_PROPERTIES]
 
 
 def feature_problem() -> Column:

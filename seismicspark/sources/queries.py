@@ -28,7 +28,7 @@ def feed_extract(
         "recency",
         "id",
         *[f"properties.{name}" for name in ("mag", "time", "updated", "place")],
-        *position_columns(F.col("geometry.coordinates")),
+        *position_columns(),
     )
 
 
@@ -52,7 +52,7 @@ def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "position",
         "id",
         *geojson.property_columns(),
-        *position_columns(F.col("geometry.coordinates")),
+        *position_columns(),
     )
 
 

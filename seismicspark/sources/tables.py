@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seismicspark.session import hadoop_path
+from seismicspark.session import list_folder, path_exists
 
 _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|patch)")
 
@@ -29,6 +30,15 @@ WHERE NOT _cleared
 """
 
 
+@dataclass(frozen=True)
+class _Contents:
+    snapshot: str | None
+    patches: list[str]
+    version: int
+    next_version: int
+    """Beyond unfinished folders too, so that what a stopped write left behind is never reused."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table at `path`. With a `name`, each write also points the catalog view of that name at it."""
@@ -39,26 +49,28 @@ class StoredTable:
     keys: Sequence[str] = ()
     """The columns by which `merge` replaces rows. A key may have several rows, and null equals null."""
     name: str | None = None
+    adopted: str | None = None
+    """An existing Parquet table that serves as the first snapshot. It is neither copied nor changed."""
     max_patches: int = 24
     """A merge that would exceed this number folds all patches into a new snapshot."""
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self._contents().snapshot is not None
 
     def version(self) -> int:
         """A number that rises with every completed write; 0 before the first."""
-        return max(map(_number, self._live_folders()), default=0)
+        return self._contents().version
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result. Empty if it was never written."""
-        folders = self._live_folders()
-        if not folders:
+        contents = self._contents()
+        if not contents.snapshot:
             return conform(self.spark.range(0), self.schema).limit(0)
-        snapshot, *patches = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(self.schema).parquet(snapshot)
-        if not patches:
+        rows = self.spark.read.schema(self.schema).parquet(contents.snapshot)
+        if not contents.patches:
             return rows
-        changes = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version bigint").parquet(*patches)
+        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version bigint")
+        changes = reader.parquet(*[f"{self.path}/{patch}" for patch in contents.patches])
         return self.spark.sql(self._patched_rows(), snapshot=rows, patches=changes)
 
     def create_if_absent(self) -> None:
@@ -67,84 +79,88 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
-        observation = Observation()
-        rows = conform(rows, self.schema).observe(observation, F.count("*").alias("rows"))
-        rows.write.parquet(f"{self.path}/{self._next_version():010d}-snapshot")
+        written = self._write(conform(rows, self.schema), self._contents().next_version, "snapshot", "count(*)")
         self.publish()
-        return observation.get["rows"]
+        return written
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> int:
         """Put `rows` in place of all rows that share a key with them or with `cleared`; returns their number."""
         if not self.keys:
             raise ValueError(f"The table at {self.path} has no keys to merge by.")
-        folders = self._live_folders()
-        if not folders:
+        contents = self._contents()
+        if not contents.snapshot:
             return self.overwrite(rows)
 
         patch = conform(rows, self.schema).withColumn("_cleared", F.lit(False))
         if cleared is not None:
-            marks = conform(cleared.select(*self.keys), self.schema).withColumn("_cleared", F.lit(True))
-            patch = patch.unionByName(marks)
-        observation, version = Observation(), self._next_version()
-        patch = patch.withColumn("_version", F.lit(version).cast("long"))
-        patch = patch.observe(observation, F.count_if(~F.col("_cleared")).alias("rows"))
-        patch.write.parquet(f"{self.path}/{version:010d}-patch")
-        if len(folders) > self.max_patches:
+            marks = cleared.selectExpr(*self.keys, "true AS _cleared")
+            patch = patch.unionByName(marks, allowMissingColumns=True)
+        patch = patch.selectExpr("*", f"{contents.next_version}L AS _version")
+        written = self._write(patch, contents.next_version, "patch", "count_if(NOT _cleared)")
+        if len(contents.patches) >= self.max_patches:
             self.overwrite(self.read())
         else:
             self.publish()
-        return observation.get["rows"]
+        return written
 
     def publish(self) -> None:
         """Make the current rows readable under `name`, for example in a new session."""
-        folders = self._live_folders() if self.name else []
-        if not folders:
+        if not self.name or not (contents := self._contents()).snapshot:
             return
-        snapshot = f"parquet.`{self.path}/{folders[0]}`"
-        patches = f"parquet.`{self.path}/{{{','.join(folders[1:])}}}`"
-        template = self._patched_rows() if folders[1:] else "SELECT * FROM {snapshot}"
-        statement = "ALTER VIEW" if self.spark.catalog.tableExists(self.name) else "CREATE VIEW"
-        self.spark.sql(f"{statement} {self.name} AS {template.format(snapshot=snapshot, patches=patches)}")
+        template = self._patched_rows() if contents.patches else "SELECT * FROM {snapshot}"
+        query = template.format(
+            snapshot=f"parquet.`{contents.snapshot}`", patches=f"parquet.`{self.path}/{{{','.join(contents.patches)}}}`"
+        )
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(self.name) else 'CREATE'} VIEW {self.name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to expire."""
-        live = self._live_folders()
-        newest = max(live, default="")
-        return [f"{self.path}/{name}" for name in self._folders("*") if name < newest and name not in live]
+        """The folders older than the current snapshot. New readers do not need them, so they may be expired."""
+        snapshot = self._contents().snapshot
+        folders = [f"{self.path}/{name}" for name in self._folders()]
+        return folders[: folders.index(snapshot)] if snapshot in folders else []
+
+    def _write(self, rows: DataFrame, version: int, kind: str, count: str) -> int:
+        observation = Observation()
+        rows.observe(observation, F.expr(f"{count} AS rows")).write.parquet(f"{self.path}/{version:010d}-{kind}")
+        return observation.get["rows"]
 
     def _patched_rows(self) -> str:
         return _PATCHED_ROWS.format(
             keys=", ".join(f"`{key}`" for key in self.keys),
-            columns=", ".join(f"t.`{name}`" for name in StructType.fromDDL(self.schema).names),
+            columns=", ".join(f"t.`{name}`" for name in column_types(self.schema)),
             same_key=" AND ".join(f"t.`{key}` <=> newest.`{key}`" for key in self.keys),
         )
 
-    def _folders(self, pattern: str) -> list[str]:
-        files, glob = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        depth = pattern.count("/") + 1
-        names = [status.getPath().toString().split("/")[-depth] for status in files.globStatus(glob) or []]
-        return sorted(filter(_FOLDER_NAME.fullmatch, names))
+    def _folders(self) -> list[str]:
+        return sorted(filter(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path)))
+
+    def _contents(self) -> _Contents:
+        """Look back from the newest folder as far as the last complete snapshot."""
+        folders, live, snapshot = self._folders(), [], self.adopted
+        for name in reversed(folders):
+            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                live.append(name)
+                if name.endswith("snapshot"):
+                    snapshot = f"{self.path}/{name}"
+                    break
+        patches = sorted(name for name in live if name.endswith("patch"))
+        return _Contents(snapshot, patches, _newest_number(live), _newest_number(folders) + 1)
 
-    def _live_folders(self) -> list[str]:
-        """The newest complete snapshot and the complete patches after it."""
-        complete = self._folders("*/_SUCCESS")
-        snapshots = [index for index, name in enumerate(complete) if name.endswith("snapshot")]
-        return complete[snapshots[-1] :] if snapshots else []
 
-    def _next_version(self) -> int:
-        """Counts unfinished folders too, so that what a stopped write left behind is never reused."""
-        return max(map(_number, self._folders("*")), default=0) + 1
+def _newest_number(folders: Sequence[str]) -> int:
+    return max((int(_FOLDER_NAME.fullmatch(name)[1]) for name in folders), default=0)
 
 
-def _number(folder: str) -> int:
-    return int(_FOLDER_NAME.fullmatch(folder)[1])
+@cache
+def column_types(schema: str) -> dict[str, str]:
+    """The names and types in a DDL schema."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """`rows` in the columns, order and types of `schema`. Absent columns are null and others are dropped."""
-    columns = [
-        f"CAST({f'`{field.name}`' if field.name in rows.columns else 'NULL'} "
-        f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field in StructType.fromDDL(schema)
-    ]
-    return rows.selectExpr(*columns)
+    wanted, available = column_types(schema), rows.columns
+    if rows.dtypes == list(wanted.items()):
+        return rows
+    values = {name: f"`{name}`" if name in available else "NULL" for name in wanted}
+    return rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in wanted.items()])

@@ -42,7 +42,7 @@ class QualityMonitor(DeliveryJob):
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         faults = _faults()
-        checked = deliveries.select("*", *position_columns(F.col("geometry.coordinates"))).select(
+        checked = deliveries.select("*", *position_columns()).select(
             "delivery_id",
             F.col("received_at").cast("date").alias("received_date"),
             "properties.net",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismicspark.functions.coordinates import with_position
 from seismicspark.models.facts import newest_and_busiest_first
-from seismicspark.plans import replication, star_schema
+from seismicspark.plans import star_schema
 from seismicspark.session import scratch_folder
-from seismicspark.sources.datasets import DEFAULT_RUN_DATE, building_sites, feed_features, stored_earthquakes
+from seismicspark.sources.datasets import DEFAULT_RUN_DATE, building_sites, feed_features, table_path
 from seismicspark.sources.warehouse import Warehouse, raw_table
 from seismicspark.streaming.activity import RegionWindows, SwarmSessions
 from seismicspark.streaming.alerts import MagnitudeNotices, OverdueReviews, SiteAlerts
@@ -26,8 +26,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_marts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The daily statistics of a warehouse that is built from the stored events and then kept up to date."""
-    warehouse = Warehouse.temporary(spark)
-    replication.replicate(stored_earthquakes(spark, data_dir), warehouse)
+    warehouse = Warehouse.temporary(spark, table_path(data_dir, "stored_earthquakes"))
     star_schema.build(warehouse, run_date)
     job = MartRefresher(spark, scratch_folder(spark, "stream"), warehouse)
     return newest_and_busiest_first(job.replay(feed_features(spark, data_dir)))

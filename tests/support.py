@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from seismicspark import catalog, schemas
 from seismicspark.functions.times import epoch_ms
+from seismicspark.sources.tables import StoredTable
 
 TABLE_SCHEMAS = {
     "feed_responses": schemas.RESPONSES,
@@ -78,6 +81,23 @@ def response(number: int, content: list | str | None, status: int | None = 200,
     }
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_before_writing(table_name: str) -> Iterator[None]:
+    write = StoredTable._write
+
+    def write_unless_stopped(table: StoredTable, *arguments) -> int:
+        if Path(table.path).name == table_name:
+            raise Stopped(table_name)
+        return write(table, *arguments)
+
+    with mock.patch.object(StoredTable, "_write", write_unless_stopped):
+        yield
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
