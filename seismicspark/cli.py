@@ -94,8 +94,8 @@ def _backfill(spark: SparkSession, options: Options) -> int:
     """Fetch the raw table's whole history again, in time slices that fit the feed's limit, and upsert it."""
     table, request = raw_table(spark, options.raw), _request(options)
     slices = backfill.time_slices(_existing(table), request.min_magnitude, request.limit or FeedRequest.limit)
-    urls = backfill.slice_requests(slices, options.endpoint, request).repartition(options.tasks, "response_id")
-    return _report_ingest(ingest.ingest(feed.fetch(urls, request.timeout_seconds), table, request))
+    urls = backfill.slice_requests(slices, options.endpoint, request)
+    return _report_ingest(ingest.ingest(feed.fetch(urls, request.timeout_seconds, options.tasks), table, request))
 
 
 def _reload(spark: SparkSession, options: Options) -> None:

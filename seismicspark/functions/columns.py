@@ -19,10 +19,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

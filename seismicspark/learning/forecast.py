@@ -32,17 +32,18 @@ def _weekly_series(events: DataFrame, cutoff: date, weeks: int) -> DataFrame:
         .groupBy("region", F.greatest(week, F.lit(first_week - 1)).cast("int").alias("week"))
         .count()
         .groupBy("region")
-        .agg(F.min("week").alias("known_from"), F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("counts"))
-        .where(F.col("known_from") < 0)
+        .agg(F.expr("map_from_entries(collect_list((week, count))) AS counts"))
+        .where("array_min(map_keys(counts)) < 0")
     )
     series = counts.withColumn("week", F.explode(F.sequence(F.lit(first_week), F.lit(weeks - 1)))).select(
         "region", "week", F.coalesce(F.try_element_at("counts", "week"), F.lit(0)).alias("actual_count")
     )
     order = Window.partitionBy("region").orderBy("week")
-    medians = {
-        f"median_{length}": F.get(F.sort_array(F.collect_list("actual_count").over(order.rowsBetween(-length, -1))), length // 2)
-        for length in _LEVEL_WEEKS
-    }
+
+    def median(length: int) -> Column:
+        return F.get(F.sort_array(F.collect_list("actual_count").over(order.rowsBetween(-length, -1))), length // 2)
+
+    medians = {f"median_{length}": median(length) for length in _LEVEL_WEEKS}
     series = series.withColumns({"previous_count": F.lag("actual_count").over(order), **medians})
     return materialize(series.where(F.col("week") >= -_TUNING_WEEKS))
 

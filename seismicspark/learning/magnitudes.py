@@ -28,14 +28,20 @@ def _indicators(training: DataFrame, category: str) -> list[Column]:
     return [F.col(category).eqNullSafe(row[category]).cast("double") for row in commonest]
 
 
+def _optional(measure: Column) -> list[Column]:
+    """Features for a measure that may be null: its value, and whether it is missing."""
+    return [F.coalesce(measure, F.lit(0.0)), measure.isNull().cast("double")]
+
+
 def corrected_magnitudes(delivered: DataFrame, cutoff: date) -> DataFrame:
     """Predict the reviewed magnitude of each automatic solution that first arrives from `cutoff` on.
 
-    The correction depends on the magnitude, method and network of the first delivery. It is learned only from
-    what had arrived by `cutoff`, so a later review of an earlier event plays no part.
+    The correction depends on the first delivery's magnitude, method and network, and on how well its stations
+    surround the event. It is learned only from what had arrived by `cutoff`, so a later review of an earlier
+    event plays no part.
     """
     is_review, is_earlier = is_any_case("status", "reviewed"), F.col("received_at") < utc_literal(cutoff)
-    solution = F.struct(*ARRIVAL, "mag", "net", F.lower("magtype").alias("method"), "status")
+    solution = F.struct(*ARRIVAL, "mag", "net", "gap", F.lower("magtype").alias("method"), "status")
     review = F.struct(*ARRIVAL, "mag")
     events = materialize(
         delivered.where(plausible_magnitude())
@@ -49,7 +55,8 @@ def corrected_magnitudes(delivered: DataFrame, cutoff: date) -> DataFrame:
         .where(is_any_case("status", "automatic"))
     )
     training, mag = events.where(present("known_at_cutoff")), F.col("mag")
-    features = [mag, *_indicators(training, "method"), *_indicators(training, "net")]
+    station_gap = F.when(F.col("gap").between(0, 360), F.col("gap") / 360)
+    features = [mag, *_optional(station_gap), *_indicators(training, "method"), *_indicators(training, "net")]
     correction = fit_value(training, features, F.col("known_at_cutoff") - mag, default=0.0)
     return events.where(~is_earlier).select(
         "id", mag.alias("automatic_magnitude"), "reviewed_magnitude", (mag + correction).alias("predicted_magnitude")

@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,8 @@ from seismicspark.session import materialize_counted
 
 log = logging.getLogger(__name__)
 
-_SUMMARY_SIDE_KM = 100
+_SUMMARY_SIDE_KM = 400
+_STARTS, _SUMMARY_STEPS = 8, 15
 _SETTLED_SHIFT = 0.002
 _MAX_REFINEMENTS = 100
 
@@ -33,6 +32,26 @@ def _nearest_zone(centres: np.ndarray) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
+def _starting_centres(cells: np.ndarray, weights: np.ndarray, zones: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each settled on the cell summary."""
+    chance, candidates = np.random.default_rng(seed), []
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    for _ in range(_STARTS):
+        centres, appeal = np.empty((0, len(POINT))), weights
+        while len(centres) < zones and appeal.any():
+            centres = np.vstack([centres, chance.choice(cells, p=appeal / appeal.sum())])
+            appeal = weights * squared_distances(centres).min(axis=1)
+        for _ in range(_SUMMARY_STEPS):
+            nearest = squared_distances(centres).argmin(axis=1)
+            shares = weights * (nearest == np.unique(nearest)[:, None])
+            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
+        candidates.append(centres)
+    return min(candidates, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+
+
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps over all points, until each centre is next to the mean of the points nearest to it."""
     for _ in range(_MAX_REFINEMENTS):
@@ -49,8 +68,8 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
 def learn_zones(events: DataFrame, zones: int = 20, seed: int = 1) -> DataFrame:
     """Each event's `zone` and that zone's centre, by k-means over the epicentres on the unit sphere.
 
-    Most of the iterating is done on the weighted centroids of 100 km cells, whose number the size of the Earth
-    limits. The events themselves are read again only to confirm or correct the outcome.
+    Every step of k-means is a pass over all events, so a good start matters. It is worked out from the weighted
+    centroids of 400 km cells, of which the Earth has under 5,000; after that a pass or two usually suffice.
     """
     epicentres = located(events).select("id", *point_columns())
     unit = [(F.col(axis) / EARTH_RADIUS_KM).alias(axis) for axis in POINT]
@@ -58,12 +77,10 @@ def learn_zones(events: DataFrame, zones: int = 20, seed: int = 1) -> DataFrame:
 
     centres = np.zeros((1, len(POINT)))
     if count:
-        centroid = array_to_vector(F.array(*[F.round(F.avg(axis), 9) for axis in POINT]))
-        cells = points.groupBy("cell").agg(centroid.alias("features"), F.count("*").alias("events"))
-        # A fixed layout makes the seeded start the same on any cluster.
-        cells = cells.repartition(4, "cell").sortWithinPartitions("cell")
-        model = KMeans(k=zones, seed=seed, weightCol="events", tol=_SETTLED_SHIFT / 2, maxIter=50).fit(cells)
-        centres = _refined(points, np.array(model.clusterCenters()))
+        # Sorting and cutting off the last digits make the seeded start the same on any cluster.
+        cells = points.groupBy("cell").agg(*[F.round(F.avg(axis), 9) for axis in POINT], F.count("*")).drop("cell")
+        summary = np.array(sorted(cells.collect()))
+        centres = _refined(points, _starting_centres(summary[:, :-1], summary[:, -1], zones, seed))
 
     centre = [
         F.get(F.lit(values.tolist()), F.col("zone")).alias(f"centre_{axis}") for axis, values in zip(POINT, centres.T)

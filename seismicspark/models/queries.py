@@ -51,7 +51,9 @@ def fct_earthquake_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_details(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The fact joined to its three dimensions: the one flat table that a dashboard tool wants."""
     marts = star.mart_builders(materialize(stg_earthquakes(spark, data_dir)), run_date)
-    wide = facts.join_dimensions(*[marts[name]() for name in ("fact_earthquakes", "dim_location", "dim_source", "dim_date")])
+    wide = facts.join_dimensions(
+        marts["fact_earthquakes"](), marts["dim_location"](), marts["dim_source"](), marts["dim_date"]()
+    )
     measures = ["magnitude", "significance", "tsunami_caused", "risk_index"]
     periods = ["day_name", "iso_week_start_date", "month_start_date", "year_number"]
     return wide.select("id", "title", "event_time", *measures, *LOCATION, *SOURCE, *periods)

@@ -89,7 +89,8 @@ def deadband(groups: OrderedGroups, value: str, width: float) -> OrderedGroups:
         block = block.sort_by(sort_keys)
         chosen, current, kept = [], None, None
         names = zip(*[block[key].to_pylist() for key in keys])
-        for index, (group, reading, start) in enumerate(zip(names, block[value].to_pylist(), block["_kept"].to_pylist())):
+        readings = zip(names, block[value].to_pylist(), block["_kept"].to_pylist())
+        for index, (group, reading, start) in enumerate(readings):
             if group != current:
                 current, kept = group, start
             if _differs(reading, kept, width):

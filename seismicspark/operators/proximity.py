@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seismicspark.functions.sphere import POINT, PROBE, extents
 from seismicspark.operators.skew import every_part, look_up, part_number
-from seismicspark.session import materialize, materialize_measured
+from seismicspark.session import core_count, materialize, materialize_measured
 
 # A cell is joined row by row if one of its sides is this short, which keeps the work linear in the rows.
 LEAF_ROWS = 1_000
@@ -187,8 +187,7 @@ def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subd
 
     # Spark sizes a join by its input bytes, which gives too few tasks to one that mostly compares.
     rows, pairs = totals.get["rows"] or 0, totals.get["pairs"] or 0
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, rows // _ROWS_PER_TASK) if pairs > _PAIRS_PER_ROW * rows else None
+    tasks = max(core_count(probes.sparkSession), rows // _ROWS_PER_TASK) if pairs > _PAIRS_PER_ROW * rows else None
     return _Load(special, special_count, crowded_count, tasks)
 
 

@@ -7,7 +7,6 @@ until then, running the same batch again works out the same changes.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,53 +17,57 @@ from seismicspark.models import dimensions, facts
 from seismicspark.models.staging import stage_events
 from seismicspark.operators.skew import join_null_safe
 from seismicspark.operators.upsert import require_unique_keys
-from seismicspark.session import materialize, run_together
+from seismicspark.session import materialize, materialize_counted, run_together
 from seismicspark.sources.tables import StoredTable
 from seismicspark.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
 class _Revision:
-    """What upserting a batch by id does to the staged events."""
+    """What upserting a stored batch by id does to the staged events."""
 
-    added: DataFrame
-    touched: DataFrame
-    """The added rows and the rows that they replace."""
-    after: DataFrame
-
-    @classmethod
-    def of(cls, staged: DataFrame, batch: DataFrame) -> _Revision:
-        replaced = staged.join(batch, "id", "left_semi").withColumn("is_added", F.lit(False))
+    def __init__(self, staged: DataFrame, batch: DataFrame):
+        self.before, self._ids = staged, batch.select("id")
+        replaced = staged.join(self._ids, "id", "left_semi").withColumn("is_added", F.lit(False))
         touched = materialize(stage_events(batch).withColumn("is_added", F.lit(True)).unionByName(replaced))
-        added = touched.where("is_added").drop("is_added")
-        return cls(added, touched, staged.join(batch, "id", "left_anti").unionByName(added))
+        self.added = touched.where("is_added").drop("is_added")
+        self.replaced = touched.where("NOT is_added").drop("is_added")
+        counted = facts.counted_events(touched).where(present("event_time"))
+        self.days = materialize(counted.selectExpr("date(event_time) AS event_date").distinct())
 
-    def days(self) -> DataFrame:
-        """The days that an event leaves or joins; no more of them than the calendar has."""
-        counted = facts.counted_events(self.touched).where(present("event_time"))
-        return counted.select(F.col("event_time").cast("date").alias("event_date")).distinct()
+    def unchanged(self, events: DataFrame) -> DataFrame:
+        return events.join(self._ids, "id", "left_anti")
 
     def on_days(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.days()), "event_date", "left_semi")
+        """The rows of the days that an event leaves or joins, which are no more than the calendar has."""
+        return rows.join(F.broadcast(self.days), "event_date", "left_semi")
 
 
 def _refresh_daily_stats(stats: StoredTable, revision: _Revision) -> None:
     """Recompute the touched days whole, as one event can move every rank of its day."""
-    events = revision.on_days(revision.after.withColumn("event_date", F.col("event_time").cast("date")))
-    stats.merge(facts.daily_stats(events), cleared=revision.days())
+    neighbours = revision.on_days(revision.before.withColumn("event_date", F.expr("date(event_time)")))
+    events = revision.unchanged(neighbours).drop("event_date").unionByName(revision.added)
+    stats.merge(facts.daily_stats(events), cleared=revision.days)
 
 
 def _refresh_dimension(table: StoredTable, model: Callable[[DataFrame], DataFrame], revision: _Revision) -> None:
-    """Add the members that are new, and drop those that no event uses any more."""
-    touched = revision.touched.select(*table.keys).distinct()
-    in_use = join_null_safe(revision.after.select(*table.keys).distinct(), touched, table.keys, "left_semi")
-    table.merge(model(in_use), cleared=touched)
+    """Write the batch's members. The other events are read only to see if a member that it left is still used."""
+    members = revision.added.select(*table.keys).distinct()
+    vacated, vacated_count = materialize_counted(
+        join_null_safe(revision.replaced.select(*table.keys).distinct(), members, table.keys, "left_anti")
+    )
+    if vacated_count:
+        users = revision.unchanged(join_null_safe(revision.before, vacated, table.keys, "left_semi"))
+        members = members.union(users.select(*table.keys))
+    table.merge(model(members), cleared=vacated)
 
 
 def refresh_models(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Apply stored raw rows with unique ids to staging and the marts, with the result of a full rebuild."""
+    """Apply stored raw rows with unique ids to staging and the marts, with the result of a full rebuild.
+
+    The calendar depends on no event and is left to the daily build.
+    """
     staging = warehouse["stg_earthquakes"]
-    revision = _Revision.of(staging.read(), batch)
+    revision = _Revision(staging.read(), batch)
     run_together(
         warehouse.spark,
         partial(_refresh_dimension, warehouse["dim_location"], dimensions.location_dimension, revision),
@@ -79,7 +82,7 @@ def upsert_with_daily_stats(raw: StoredTable, stats: StoredTable, batch: DataFra
     """Upsert `batch` into `raw`, keep its daily statistics in step, and return the statistics that changed."""
     batch = materialize(batch)
     require_unique_keys(batch, ["id"])
-    revision, before = _Revision.of(stage_events(raw.read()), batch), stats.read()
+    revision, before = _Revision(stage_events(raw.read()), batch), stats.read()
     _refresh_daily_stats(stats, revision)
     raw.merge(batch)
     return changed_rows(revision.on_days(before), revision.on_days(stats.read()), facts.DAILY_KEY)
@@ -94,5 +97,5 @@ def changed_rows(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFr
     old, new = F.col("old"), F.col("new")
     paired = sides.groupBy(*keys).agg(F.max(old).alias("old"), F.max(new).alias("new"))
     change = first_that_applies({"insert": old.isNull(), "delete": new.isNull()}, otherwise="update")
-    changes = paired.where(~old.eqNullSafe(new)).select(change.alias("change"), *keys, F.coalesce(new, old).alias("row"))
+    changes = paired.where(~old.eqNullSafe(new)).withColumns({"change": change, "row": F.coalesce(new, old)})
     return changes.select("change", *keys, "row.*")

@@ -54,8 +54,8 @@ def ingest(responses: DataFrame, table: StoredTable, request: FeedRequest = Feed
     rows_extracted, rows_affected = sum(total.rows for total in totals), 0
 
     if rows_extracted:
-        rows = geojson.flatten(geojson.unnest_features(loads, *POLL_ORDER), *POLL_ORDER)
-        rows_affected = table.merge(last_per_key(rows, ["id"], POLL_ORDER))
+        latest = last_per_key(geojson.unnest_features(loads, *POLL_ORDER), ["id"], POLL_ORDER)
+        rows_affected = table.merge(geojson.flatten(latest))
     table.create_if_absent()
     if rejections:
         log.warning("Rejected responses: %s", rejections)

@@ -89,7 +89,8 @@ def _result_rows(source: DataFrame, table: str, failures: Mapping[tuple[str, str
     """One report row per (check, column), all from a single aggregation of `source`."""
     counts = source.agg(*[count.alias(f"count_{index}") for index, count in enumerate(failures.values())])
     results = [
-        f"'{table}', '{check}', '{column}', coalesce(count_{index}, 0)" for index, (check, column) in enumerate(failures)
+        f"'{table}', '{check}', '{column}', coalesce(count_{index}, 0)"
+        for index, (check, column) in enumerate(failures)
     ]
     return counts.selectExpr(
         f"stack({len(results)}, {', '.join(results)}) AS (table_name, check_name, column_name, failures)"

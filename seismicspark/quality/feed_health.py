@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark import schemas
+from seismicspark.functions.times import utc_time
 from seismicspark.operators.ordered import ordered_groups, running_max, running_sum
-from seismicspark.sources import feed
-from seismicspark.sources.feed import POLL_ORDER
+from seismicspark.operators.skew import salted_join
+from seismicspark.session import materialize
+from seismicspark.sources import feed, geojson
+from seismicspark.sources.feed import POLL_ORDER, FeedRequest
 
 # A JSON value's type, by the first character of its text. Anything else starts a number.
 _JSON_TYPES = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
@@ -51,3 +56,27 @@ def property_inventory(responses: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
+
+
+def truncation(responses: DataFrame, stored: DataFrame, request: FeedRequest = FeedRequest()) -> DataFrame:
+    """For each good response with `requested` events, what the request's limit costs.
+
+    `cut_off` counts the events left out, and `lost` those of them that no other response loads and that are not
+    in `stored` either. A backfill of the time from `first_lost_time` to `last_lost_time` recovers these.
+    """
+    good = feed.validate(responses, schemas.FEATURE_OUTLINE).where("verdict = 'ok'")
+    ranked = replace(request, limit=None).select(F.col("features"), ties_by_id=True)
+    wanted = geojson.unnest_features(good, "response_id", features=ranked)
+    is_loaded = F.lit(True) if request.limit is None else F.col("position") < request.limit
+    wanted = materialize(wanted.select("response_id", "id", "properties.time", is_loaded.alias("is_loaded")).distinct())
+
+    held = wanted.where("is_loaded").select("id").union(stored.select("id")).distinct()
+    losses = salted_join(wanted.where("NOT is_loaded"), held, ["id"], "left_anti").groupBy("response_id").agg(
+        F.count("*").alias("lost"),
+        utc_time(F.min("time")).alias("first_lost_time"),
+        utc_time(F.max("time")).alias("last_lost_time"),
+    )
+    totals = wanted.groupBy("response_id").agg(
+        F.expr("count(*) AS requested"), F.expr("count_if(NOT is_loaded) AS cut_off")
+    )
+    return totals.join(losses, "response_id", "left").fillna({"lost": 0})

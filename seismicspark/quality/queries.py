@@ -11,7 +11,7 @@ from seismicspark.models import dimensions, facts, star
 from seismicspark.models.staging import stage_events
 from seismicspark.quality import checks, feed_health, quarantine, rules
 from seismicspark.quality.profile import profile_columns
-from seismicspark.quality.reconciliation import reconcile
+from seismicspark.quality.reconciliation import lag_by_network, reconcile
 from seismicspark.session import materialize, scratch_folder
 from seismicspark.sources import datasets
 from seismicspark.sources.datasets import DEFAULT_RUN_DATE
@@ -87,3 +87,14 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties and value types that the feed really sends."""
     return feed_health.property_inventory(datasets.feed_responses(spark, data_dir))
+
+
+def feed_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events of each good poll the ingest's limit cuts off, and how many of those it loses for good."""
+    responses = datasets.feed_responses(spark, data_dir)
+    return feed_health.truncation(responses, datasets.stored_earthquakes(spark, data_dir))
+
+
+def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the warehouse copy is behind its source for each network."""
+    return lag_by_network(datasets.stored_earthquakes(spark, data_dir), datasets.raw_earthquakes(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import names_where
+from seismicspark.functions.times import utc_time
 from seismicspark.operators.skew import salted_join
 
 
@@ -33,3 +34,19 @@ def reconcile(source: DataFrame, copy: DataFrame, key: str = "id") -> DataFrame:
     )
     missing = source.join(copy.select(key).distinct(), key, "left_anti")
     return in_copy.union(missing.selectExpr(key, "'missing'", "0", "NULL"))
+
+
+def lag_by_network(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per network of either table, the rows and the newest update in each, and by how much the copy trails.
+
+    No rows are matched, so this is cheap enough to run between syncs, unlike `reconcile`.
+    """
+    both = source.selectExpr("net", "updated", "true AS in_source").union(copy.selectExpr("net", "updated", "false"))
+    newest, newest_copied = (F.expr(f"max(updated) FILTER (WHERE {side})") for side in ("in_source", "NOT in_source"))
+    return both.groupBy("net").agg(
+        F.expr("count_if(in_source) AS source_rows"),
+        F.expr("count_if(NOT in_source) AS copy_rows"),
+        utc_time(newest).alias("source_updated_at"),
+        utc_time(newest_copied).alias("copy_updated_at"),
+        (newest - newest_copied).alias("lag_ms"),
+    )

@@ -1,6 +1,7 @@
 WITH kinds AS (SELECT column_name, column_type FROM (DESCRIBE raw_earthquakes)),
 frequencies AS (
-    SELECT column_name, column_type, CASE WHEN column_type = 'DOUBLE' AND text = '-0.0' THEN '0.0' ELSE text END AS value,
+    SELECT column_name, column_type,
+           CASE WHEN column_type = 'DOUBLE' AND text = '-0.0' THEN '0.0' ELSE text END AS value,
            count(*) AS n
     FROM (SELECT COLUMNS(*)::TEXT FROM raw_earthquakes) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     JOIN kinds USING (column_name)

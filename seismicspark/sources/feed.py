@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seismicspark import schemas
 from seismicspark.functions.columns import descending, first_that_applies
 from seismicspark.functions.times import utc_now
-from seismicspark.session import materialize_measured
+from seismicspark.session import core_count, materialize_measured
 from seismicspark.sources import geojson
 from seismicspark.sources.files import read_file, write_files
 
@@ -105,11 +105,11 @@ def _get(url: str, timeout_seconds: float) -> tuple[int | None, bytes]:
     return int(recorded[1]), content[recorded.end() :]
 
 
-def fetch(urls: DataFrame, timeout_seconds: float) -> DataFrame:
+def fetch(urls: DataFrame, timeout_seconds: float, tasks: int | None = None) -> DataFrame:
     """Request each row's `request_url`, giving rows of `schemas.RESPONSES` with an `error` text.
 
-    A request without any answer has a null status. Each partition of `urls` makes a few requests at a time,
-    so the number of partitions sets the load on the feed. Store the result before using it twice.
+    A request without any answer has a null status. Each of `tasks`, by default one per core, makes a few
+    requests at a time, so their number sets the load on the feed. Store the result before using it twice.
     """
 
     def poll(url: str) -> tuple:
@@ -128,8 +128,11 @@ def fetch(urls: DataFrame, timeout_seconds: float) -> DataFrame:
                     answers = list(pool.map(poll, asked["request_url"]))
                     yield asked.join(pd.DataFrame(answers, asked.index, ["fetched_at", "http_status", "body", "error"]))
 
-    asked = urls.select(F.col("response_id").cast("long"), "request_url")
-    return asked.mapInPandas(poll_all, f"{schemas.RESPONSES}, error string")
+    # A list of URLs is small, so Spark would otherwise give all of it to one task.
+    spread = urls.selectExpr("bigint(response_id) AS response_id", "request_url").repartition(
+        tasks or core_count(urls.sparkSession), "response_id"
+    )
+    return spread.mapInPandas(poll_all, f"{schemas.RESPONSES}, error string")
 
 
 @dataclass(frozen=True)
@@ -160,5 +163,5 @@ def record_responses(responses: DataFrame, folder: str) -> DataFrame:
     """Save past polls as files that `fetch` answers from, for offline runs; returns the URLs to fetch."""
     name = F.concat("response_id", F.lit(".http"))
     message = F.concat_ws("", F.lit("HTTP/1.1 "), "http_status", F.lit("\r\n\r\n"), "body")
-    write_files(responses.select(name.alias("name"), message.alias("text")).distinct(), folder)
+    write_files(responses.select(name.alias("name"), message.alias("text")), folder)
     return responses.select("response_id", F.concat(F.lit(f"{folder}/"), name).alias("request_url")).distinct()

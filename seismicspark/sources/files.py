@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from seismicspark.session import core_count
+
 
 def _open_file_system(url: str) -> tuple[FileSystem, str]:
     # Arrow knows S3 only under its plain scheme, not under Hadoop's.
@@ -17,14 +19,14 @@ def _open_file_system(url: str) -> tuple[FileSystem, str]:
 
 def read_file(url: str) -> bytes:
     files, path = _open_file_system(url)
-    with files.open_input_stream(path) as stream:
+    with files.open_input_stream(path, compression="detect") as stream:
         return stream.read()
 
 
 def write_files(documents: DataFrame, folder: str) -> None:
     """Write each row's `text` to the file `name` in `folder`; Spark's own writers cannot name their files.
 
-    A file appears whole or not at all, so repeated rows and repeated tasks do no harm.
+    Repeated rows are written once. A file appears whole or not at all, so a repeated task does no harm.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,5 +40,5 @@ def write_files(documents: DataFrame, folder: str) -> None:
                 files.move(unfinished, f"{path}/{document['name']}")
             yield batch.select(["name"])
 
-    written = documents.select("name", "text").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    spread = documents.select("name", "text").distinct().repartition(core_count(documents.sparkSession), "name")
+    spread.mapInArrow(write, "name string").write.format("noop").mode("append").save()

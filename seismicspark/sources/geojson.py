@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismicspark import schemas
-from seismicspark.functions.columns import first_that_applies, once
+from seismicspark.functions.columns import first_that_applies, once, present
 from seismicspark.functions.coordinates import coordinates_text
 from seismicspark.functions.text import strict_json
+from seismicspark.session import core_count
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,7 +47,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     A file is one document, however many lines it has. Spark does not list files of zero bytes.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # Spark plans a task for every few dozen files however small they are, and most documents are tiny.
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).coalesce(2 * core_count(spark))
     return with_features(files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 
@@ -73,7 +75,7 @@ def flatten(features: DataFrame, *kept: str, fail_on_invalid: bool = False) -> D
 
     The others are left out (`invalid_features` lists them), or with `fail_on_invalid` fail the job.
     """
-    valid = F.col("id").isNotNull() & F.col("properties").isNotNull()
+    valid = present("id", "properties")
     if fail_on_invalid:
         valid = F.when(valid, True).otherwise(F.raise_error(F.concat(F.lit("Invalid feature: "), feature_problem())))
     coordinates = coordinates_text(F.col("geometry.coordinates")).alias("coordinates")

@@ -38,7 +38,7 @@ def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies = datasets.feed_responses(spark, data_dir).where(F.col("body").isNotNull())
     # The closing line break gives an empty body a file that is listed, and so reported.
     name, text = F.concat("response_id", F.lit(".geojson")), F.concat("body", F.lit("\n"))
-    write_files(bodies.select(name.alias("name"), text.alias("text")).distinct(), archive)
+    write_files(bodies.select(name.alias("name"), text.alias("text")), archive)
 
     documents, unreadable = materialize_measured(
         geojson.read_documents(spark, archive),

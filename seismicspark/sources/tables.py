@@ -111,7 +111,8 @@ class StoredTable:
         query = template.format(
             snapshot=f"parquet.`{contents.snapshot}`", patches=f"parquet.`{self.path}/{{{','.join(contents.patches)}}}`"
         )
-        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(self.name) else 'CREATE'} VIEW {self.name} AS {query}")
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
         """The folders older than the current snapshot. New readers do not need them, so they may be expired."""

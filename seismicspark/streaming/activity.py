@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import present
@@ -20,18 +20,24 @@ from seismicspark.operators.upsert import first_per_key, last_per_key
 from seismicspark.session import materialize, materialize_counted
 from seismicspark.sources.deliveries import ARRIVAL, delivered_events
 from seismicspark.sources.tables import StoredTable
-from seismicspark.streaming.job import DeliveryJob, earlier_than_known, later_than_known
+from seismicspark.streaming.job import DeliveryJob
 
 _EVENT = "id string, received_at timestamp_ntz, delivery_id bigint, mag double, time bigint"
 
 
 class _GroupedEvents(DeliveryJob):
+    """Keeps one row per event in `events`, and the figures that follow from them in `groups`."""
+
     events: StoredTable
     groups: StoredTable
 
     @abstractmethod
-    def winners(self, delivered: DataFrame, known: DataFrame) -> DataFrame:
-        """The rows of the batch that take the place of their event's `known` row, if it has one."""
+    def placement(self) -> list[Column]:
+        """The columns that are kept of a delivery besides its id, arrival, magnitude and time."""
+
+    @abstractmethod
+    def choose(self, deliveries: DataFrame) -> DataFrame:
+        """The one delivery by which each event counts."""
 
     @abstractmethod
     def subtotals(self, events: DataFrame) -> DataFrame:
@@ -43,12 +49,15 @@ class _GroupedEvents(DeliveryJob):
 
     def apply(self, batch: DataFrame) -> None:
         known, keys = self.events.read(), self.groups.keys
-        fresh = materialize(self.winners(delivered_events(batch), known))
-        moved = known.join(fresh, "id", "left_semi").unionByName(fresh)
-        touched, touched_count = materialize_counted(self.subtotals(moved).select(*keys).distinct())
-        if touched_count:
-            current = self.subtotals(known.join(fresh, "id", "left_anti").unionByName(fresh))
-            self.groups.merge(self.totals(look_up(current, touched, touched_count, keys, "left_semi")), touched)
+        arrived = delivered_events(batch).select("id", *ARRIVAL, "mag", "time", *self.placement())
+        arrived, id_count = materialize_counted(self.choose(arrived))
+        if not id_count:
+            return
+        contenders = materialize(look_up(known, arrived.select("id"), id_count, ["id"], "left_semi").union(arrived))
+        fresh = self.choose(contenders)
+        current = look_up(known, arrived.select("id"), id_count, ["id"], "left_anti").union(fresh)
+        touched = self.subtotals(contenders).select(*keys).distinct()
+        self.groups.merge(self.totals(self.subtotals(current).join(touched, keys, "left_semi")), cleared=touched)
         # Written last: until then, a repeat of the batch still sees which groups its events left.
         self.events.merge(fresh)
 
@@ -69,9 +78,11 @@ class RegionWindows(_GroupedEvents):
             ["region", "window_start"],
         )
 
-    def winners(self, delivered: DataFrame, known: DataFrame) -> DataFrame:
-        rows = delivered.select("id", *ARRIVAL, "mag", "time", region_of().alias("region"))
-        return later_than_known(last_per_key(rows, ["id"], ARRIVAL), known, ["id"])
+    def placement(self) -> list[Column]:
+        return [region_of().alias("region")]
+
+    def choose(self, deliveries: DataFrame) -> DataFrame:
+        return last_per_key(deliveries, ["id"], ARRIVAL)
 
     def subtotals(self, events: DataFrame) -> DataFrame:
         return (
@@ -102,13 +113,12 @@ class SwarmSessions(_GroupedEvents):
             ["cell_y", "cell_x"],
         )
 
-    def winners(self, delivered: DataFrame, known: DataFrame) -> DataFrame:
-        cell = [
-            F.when(on_globe(), F.floor(degrees)).cast("int").alias(name)
-            for name, degrees in (("cell_y", "latitude"), ("cell_x", "longitude"))
-        ]
-        rows = delivered.select("id", *ARRIVAL, "mag", "time", *cell)
-        return earlier_than_known(first_per_key(rows, ["id"], ARRIVAL), known, ["id"])
+    def placement(self) -> list[Column]:
+        axes = {"cell_y": "latitude", "cell_x": "longitude"}
+        return [F.when(on_globe(), F.floor(degrees)).cast("int").alias(name) for name, degrees in axes.items()]
+
+    def choose(self, deliveries: DataFrame) -> DataFrame:
+        return first_per_key(deliveries, ["id"], ARRIVAL)
 
     def subtotals(self, events: DataFrame) -> DataFrame:
         """No pause fits into a slot as long as itself, so even the busiest cell needs only one row per slot."""

@@ -19,7 +19,7 @@ from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import first_per_key, last_per_key
 from seismicspark.session import materialize_counted, materialize_measured, run_together
 from seismicspark.sources.deliveries import ARRIVAL, delivered_events
-from seismicspark.streaming.job import DeliveryJob, earlier_than_known
+from seismicspark.streaming.job import DeliveryJob, unless_outranked
 
 
 class SiteAlerts(DeliveryJob):
@@ -49,8 +49,9 @@ class SiteAlerts(DeliveryJob):
         hits = pairs_within(reports, self.sites, self.radius_km).select(
             *keys, *ARRIVAL, F.col("mag").alias("magnitude"), distance_m().alias("distance_m")
         )
-        known = self.alerts.read().withColumnRenamed("alerted_at", "received_at")
-        new = earlier_than_known(first_per_key(hits, keys, ARRIVAL), known, keys)
+        known = look_up(self.alerts.read(), reports.select("id").distinct(), report_count, ["id"], "left_semi")
+        known = known.withColumnRenamed("alerted_at", "received_at")
+        new = unless_outranked(first_per_key(hits, keys, ARRIVAL), known, keys, winner="first")
         self.alerts.merge(new.withColumnRenamed("received_at", "alerted_at"))
 
     def result(self) -> DataFrame:
@@ -79,9 +80,10 @@ class MagnitudeNotices(DeliveryJob):
             sized.select("id", *ARRIVAL, F.col("mag").alias("magnitude")).distinct(),
             F.struct(F.count("*"), F.min("received_at")),
         )
-        if count:
-            seen = self._readings.read().where(F.col("received_at") >= utc_literal(earliest))
-            run_together(self.spark, lambda: self._readings.merge(readings), lambda: self._announce(readings, count, seen))
+        if not count:
+            return
+        seen = self._readings.read().where(F.col("received_at") >= utc_literal(earliest))
+        run_together(self.spark, lambda: self._readings.merge(readings), lambda: self._announce(readings, count, seen))
 
     def _announce(self, readings: DataFrame, count: int, seen: DataFrame) -> None:
         arrival, notice = F.struct(*ARRIVAL), F.col("notice")
@@ -106,54 +108,44 @@ class MagnitudeNotices(DeliveryJob):
 class OverdueReviews(DeliveryJob):
     """The events first delivered as automatic and neither reviewed nor deleted within `patience` of that.
 
-    The clock is the latest arrival seen, so a replay flags the same events as the live run did.
+    The clock is the latest arrival seen, so a replay flags the same events as the live run did. What is known
+    of each event lives in Spark's state store. Only the events heard of within `patience` of the clock, whose
+    time may still run out, are looked at again in the next batch.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self.patience = patience
-        self._events = self.table(
-            "events",
-            "id string, received_at timestamp_ntz, delivery_id bigint, net string, magnitude double, "
-            "is_watched boolean, closed_at timestamp_ntz, last_received_at timestamp_ntz",
-            ["id"],
+        flagged = "id string, net string, magnitude double, due_at timestamp_ntz"
+        self.overdue = self.table("overdue", flagged, ["id"])
+        self._recent = self.table("recent", f"{flagged}, is_open boolean, heard_at timestamp_ntz", ["id"])
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        events = delivered_events(deliveries).groupBy("id").agg(
+            F.min(F.struct(*ARRIVAL, "net", "mag", "status")).alias("first"),
+            F.min(F.when(is_any_case("status", "reviewed", "deleted"), F.col("received_at"))).alias("closed_at"),
+            F.max("received_at").alias("heard_at"),
+        )
+        is_open = is_any_case("first.status", "automatic") & F.expr("closed_at IS NULL OR closed_at > due_at")
+        return events.withColumn("due_at", F.col("first.received_at") + F.lit(self.patience)).select(
+            "id", "first.net", F.col("first.mag").alias("magnitude"), "due_at", is_open.alias("is_open"), "heard_at"
         )
-        self.overdue = self.table("overdue", "id string, net string, magnitude double, due_at timestamp_ntz", ["id"])
 
     def apply(self, batch: DataFrame) -> None:
-        received, known = F.col("received_at"), self._events.read()
-        arrived = delivered_events(batch).select(
-            "id",
-            *ARRIVAL,
-            "net",
-            F.col("mag").alias("magnitude"),
-            is_any_case("status", "automatic").alias("is_watched"),
-            F.when(is_any_case("status", "reviewed", "deleted"), received).alias("closed_at"),
-            received.alias("last_received_at"),
-        )
-        histories = known.join(arrived.select("id").distinct(), "id", "left_semi").unionByName(arrived)
-        merged = histories.groupBy("id").agg(
-            F.min(F.struct(*ARRIVAL, "net", "magnitude", "is_watched")).alias("first"),
-            F.min("closed_at").alias("closed_at"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
-        touched, latest = materialize_measured(
-            merged.select("id", "first.*", "closed_at", "last_received_at"), F.max("last_received_at")
+        events = last_per_key(
+            self._recent.read().withColumn("is_new", F.lit(False)).union(batch.withColumn("is_new", F.lit(True))),
+            ["id"],
+            ["is_new"],
         )
-        if latest is None:
+        events, clock = materialize_measured(events, F.max("heard_at"))
+        if clock is None:
             return
-
-        clock_before = known.agg(F.max("last_received_at")).first()[0] or latest
-        still_waiting = known.where(received >= utc_literal(clock_before - self.patience))
-        due = (
-            touched.unionByName(still_waiting.join(touched, "id", "left_anti"))
-            .withColumn("due_at", received + F.lit(self.patience))
-            .where(F.col("due_at") < utc_literal(max(clock_before, latest)))
-        )
-        was_open = F.col("closed_at").isNull() | (F.col("closed_at") > F.col("due_at"))
-        self.overdue.merge(due.where(F.col("is_watched") & was_open), cleared=due)
-        # Written last: until then, a repeat of the batch starts from the same clock.
-        self._events.merge(touched)
+        due = events.where(F.col("due_at") < utc_literal(clock))
+        self.overdue.merge(due.where("is_open"), cleared=due)
+        # Written last: until then, a repeat of the batch still finds the events that fell due in it.
+        self._recent.overwrite(events.where(F.col("heard_at") >= utc_literal(clock - self.patience)))
 
     def result(self) -> DataFrame:
         return self.overdue.read()

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import operator
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismicspark import schemas
-from seismicspark.functions.columns import all_of
 from seismicspark.functions.times import to_epoch_ms
-from seismicspark.session import scratch_folder
+from seismicspark.session import core_count, scratch_folder, setting
 from seismicspark.sources.deliveries import ARRIVAL
 from seismicspark.sources.tables import StoredTable
 
 BYTES_PER_BATCH = 16 * 2**30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class DeliveryJob(ABC):
     """A job that reads Parquet files of deliveries as they land, and keeps its tables and checkpoint in `folder`."""
@@ -45,22 +46,32 @@ class DeliveryJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as stored so far."""
 
-    def start(self, landing: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
-        """Go on from the checkpoint: every `interval`, such as "1 minute", or else until nothing is left."""
+    def start(
+        self,
+        landing: str,
+        interval: str | None = None,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Go on from the checkpoint: every `interval`, such as "1 minute", or else until nothing is left.
+
+        The first start fixes the stream's number of `partitions`, by default the session's, for good.
+        """
         source = self.spark.readStream.schema(schemas.DELIVERIES).option("maxBytesPerTrigger", bytes_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(source.parquet(landing))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with setting(self.spark, _PARTITIONS, partitions or self.spark.conf.get(_PARTITIONS)):
+            return writer.start()
 
-    def catch_up(self, landing: str) -> None:
+    def catch_up(self, landing: str, partitions: int | None = None) -> None:
         """Apply all that has landed since the last run, then stop."""
-        self.start(landing).awaitTermination()
+        self.start(landing, partitions=partitions).awaitTermination()
 
     def replay(self, deliveries: DataFrame, slices: int = 3) -> DataFrame:
         """Land archived deliveries in about equal slices of time, catching up after each; returns the result."""
@@ -70,23 +81,16 @@ class DeliveryJob(ABC):
         cuts = deliveries.select(received.alias("received")).approxQuantile("received", shares, 0.01)
         for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
             deliveries.where((received > after) & (received <= until)).write.mode("append").parquet(landing)
-            self.catch_up(landing)
+            # Every partition of a state store is committed in every batch, so more than one per core only costs.
+            self.catch_up(landing, partitions=core_count(self.spark))
         return self.result()
 
 
-def _unless_known(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], outranks: Callable[[Column, Column], Column]
+def unless_outranked(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], winner: Literal["first", "last"]
 ) -> DataFrame:
+    """The `rows` whose key is not in `known`, or is there from a delivery that theirs wins against."""
     rivals = known.select(F.struct(*keys).alias("_key"), F.struct(*ARRIVAL).alias("_arrival"))
-    same_key = all_of(F.col(key) == F.col("_key")[key] for key in keys)
-    return rows.join(rivals, same_key & outranks(F.col("_arrival"), F.struct(*ARRIVAL)), "left_anti")
-
-
-def later_than_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is not in `known`, or is there from an earlier delivery."""
-    return _unless_known(rows, known, keys, operator.ge)
-
-
-def earlier_than_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is not in `known`, or is there from a later delivery."""
-    return _unless_known(rows, known, keys, operator.le)
+    same_key = " AND ".join(f"{key} = _key.{key}" for key in keys)
+    holds_its_place = f"_arrival {'<=' if winner == 'first' else '>='} struct({', '.join(ARRIVAL)})"
+    return rows.join(rivals, F.expr(f"{same_key} AND {holds_its_place}"), "left_anti")

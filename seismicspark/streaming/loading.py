@@ -14,7 +14,7 @@ from seismicspark.sources import geojson
 from seismicspark.sources.deliveries import ARRIVAL, latest_rows
 from seismicspark.sources.tables import StoredTable
 from seismicspark.sources.warehouse import RAW_TABLE, Warehouse
-from seismicspark.streaming.job import DeliveryJob, later_than_known
+from seismicspark.streaming.job import DeliveryJob, unless_outranked
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class RawTableLoader(DeliveryJob):
             return
         # Only what arrived since the batch's start can outrank it, so the scan skips the older files.
         recent = self._applied.read().where(F.col("received_at") >= utc_literal(earliest))
-        rows = later_than_known(rows, recent, ["id"])
+        rows = unless_outranked(rows, recent, ["id"], winner="last")
         self.load(rows)
         # Written last: until then, a repeat of the batch loads the same rows.
         self._applied.merge(rows)

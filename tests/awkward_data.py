@@ -14,7 +14,7 @@ from tests.support import NEW_YEAR_MS, delivery, event, feature, response, write
 
 HOT_SPOT = (30.0, 40.0, 2.5)
 _CENTRES = [(30.0, 40.0), (30.3, 40.0), (180.0, -17.0), (0.0, 0.0)]
-_ODD_POSITIONS = [(), (1.0, 2.0), (1.0, None, 3.0), (200.0, 5.0, 1.0), (-0.0, 0.0, 0.0), (0.0, -0.0, 0.0), (5.0, 5.0, -1.0)]
+_ODD_POSITIONS = [(), (1, 2), (1, None, 3), (200, 5, 1), (-0.0, 0.0, 0), (0.0, -0.0, 0), (5, 5, -1)]
 _PLACES = ["1 km N of A, Alpha", "Alpha", "B, C,  Beta ", "beta", "Nowhere,", "", None, "D, Ça", "D, Ça"]
 
 
@@ -59,8 +59,10 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         )
         for number in range(900)
     ]
-    versions = [event(chance.choice(["e1", "e1", "e2", None]), _position(chance), **_properties(chance)) for _ in range(400)]
-    unreadable = [{**stored[3], "id": f"u{index}", "coordinates": text} for index, text in enumerate([None, "[1, 2", '["1", 2, 3]'])]
+    versions = [
+        event(chance.choice(["e1", "e1", "e2", None]), _position(chance), **_properties(chance)) for _ in range(400)
+    ]
+    unreadable = [{**stored[3], "id": "u", "coordinates": text} for text in (None, "[1, 2", '["1", 2, 3]')]
     raw = stored[:800] + stored[:30] + versions + unreadable
 
     sites = []

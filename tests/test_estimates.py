@@ -9,28 +9,33 @@ from seismicspark.analytics import maps, queries
 from tests.support import ask, event, frame, haversine_km
 
 
-def test_distinct_locations_are_within_five_percent(spark, large_data):
+@pytest.fixture(params=["awkward_data", "large_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_locations_are_within_five_percent(spark, data_dir):
     exact = ask(
         """SELECT net, date_trunc('month', event_date)::DATE AS month_start, count(*) AS row_count,
                   count(DISTINCT location_key) AS exact
            FROM raw_events WHERE is_complete AND net IS NOT NULL AND time IS NOT NULL
            GROUP BY CUBE (net, month_start)""",
-        large_data,
+        data_dir,
     )
-    estimates = queries.approx_distinct_locations(spark, large_data).toPandas()
+    estimates = queries.approx_distinct_locations(spark, data_dir).toPandas()
     both = estimates.merge(exact, on=["net", "month_start", "row_count"])
     assert len(both) == len(exact) == len(estimates)
     assert set(both.level) == {"net_month", "net", "month", "all"}
     assert (abs(both.locations - both.exact) <= np.maximum(3, 0.05 * both.exact)).all()
 
 
-def test_quantiles_hold_their_ranks(spark, large_data):
+def test_quantiles_hold_their_ranks(spark, data_dir):
     values = ask(
         """UNPIVOT (SELECT region, mag AS magnitude, sig::DOUBLE AS significance, depth FROM counted_events)
            ON magnitude, significance, depth INTO NAME measure VALUE value""",
-        large_data,
+        data_dir,
     ).groupby(["region", "measure"])["value"]
-    estimates = queries.approx_region_quantiles(spark, large_data).collect()
+    estimates = queries.approx_region_quantiles(spark, data_dir).collect()
     assert len(estimates) == values.ngroups
     for row in estimates:
         ordered = np.sort(values.get_group((row.region, row.measure)))
@@ -40,11 +45,12 @@ def test_quantiles_hold_their_ranks(spark, large_data):
             assert abs(positions - share * len(ordered)).min() <= 0.005 * len(ordered) + 1
 
 
-def test_frequent_locations_keep_both_promises(spark, large_data):
+def test_frequent_locations_keep_both_promises(spark, data_dir):
     location = ["latitude", "longitude", "depth"]
-    exact = ask("SELECT latitude, longitude, depth, count(*) AS n FROM raw_events WHERE is_complete GROUP BY ALL", large_data)
-    total = exact.n.sum()
-    found = queries.approx_frequent_locations(spark, large_data).toPandas().merge(exact, "left", location, validate="1:1")
+    complete = ask("SELECT latitude, longitude, depth FROM raw_events WHERE is_complete", data_dir)
+    exact, total = complete.value_counts().reset_index(name="n"), len(complete)
+    found = queries.approx_frequent_locations(spark, data_dir).toPandas()
+    found = found.merge(exact, "left", location, validate="1:1")
     assert (found.total_rows == total).all() and (found.n >= 0.0005 * total).all()
     assert (found.n >= 0.001 * total).sum() == (exact.n >= 0.001 * total).sum() > 1
     assert (abs(found.estimated_count - found.n) <= 0.0005 * total).all()

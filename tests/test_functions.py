@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from seismicspark.functions.coordinates import map_cell, with_position
 from seismicspark.functions.keys import location_key, source_key
@@ -84,12 +83,14 @@ def test_times_are_utc_and_keep_their_milliseconds(spark):
 
 def test_a_moment_with_a_zone_is_converted_to_utc():
     in_the_east = datetime(1970, 1, 2, 2, tzinfo=timezone(timedelta(hours=2)))
-    assert epoch_ms(in_the_east) == epoch_ms(datetime(1970, 1, 2, tzinfo=UTC)) == epoch_ms(date(1970, 1, 2)) == 86_400_000
+    assert epoch_ms(in_the_east) == epoch_ms(datetime(1970, 1, 2, tzinfo=UTC)) == 86_400_000
+    assert epoch_ms(date(1970, 1, 2)) == 86_400_000
 
 
 def test_text_rules_trim_only_spaces(spark):
     texts = frame(spark, [{"place": text} for text in (", a ,\tb,a, Gulf  ", "REVIEWED", "reviewed\n", " , ", None)])
-    assert list(map(tuple, texts.select(region_of(), list_items("place"), is_any_case("place", "reviewed")).collect())) == [
+    results = texts.select(region_of(), list_items("place"), is_any_case("place", "reviewed"))
+    assert list(map(tuple, results.collect())) == [
         ("Gulf ", ["a", "\tb", "Gulf "], False),
         ("REVIEWED", ["REVIEWED"], True),
         ("reviewed\n", ["reviewed\n"], False),

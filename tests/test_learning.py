@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
+from seismicspark import schemas
 from seismicspark.functions.times import DAY_MS, epoch_ms
 from seismicspark.learning import event_models, forecast, magnitudes, queries, zones
 from seismicspark.sources import datasets
 from seismicspark.sources.deliveries import delivered_events
-from tests.support import ask, event, frame, rows_of
+from tests.support import ask, delivery, event, frame, rows_of
 
 CUTOFF = date(2023, 8, 1)
 
@@ -33,7 +33,8 @@ def test_blasts_are_told_from_earthquakes_without_seeing_their_labels(spark, med
 
     events = datasets.stored_earthquakes(spark, medium_data)
     relabelled = events.withColumn("type", F.expr(f"if(time < {epoch_ms(CUTOFF)}, type, 'explosion')"))
-    assert np.allclose(_by_id(event_models.blast_probabilities(relabelled, CUTOFF)).blast_probability, scored.blast_probability)
+    rescored = _by_id(event_models.blast_probabilities(relabelled, CUTOFF))
+    assert np.allclose(rescored.blast_probability, scored.blast_probability)
 
 
 def test_shaking_estimates_beat_the_mean_without_seeing_later_measurements(spark, medium_data):
@@ -49,12 +50,14 @@ def test_shaking_estimates_beat_the_mean_without_seeing_later_measurements(spark
 
 def test_corrected_magnitudes_beat_automatic_ones_without_seeing_later_reviews(spark, medium_data):
     predicted = _by_id(queries.predict_reviewed_magnitude(spark, medium_data))
-    ours, theirs = (abs(predicted[f"{kind}_magnitude"] - predicted.reviewed_magnitude).mean() for kind in ("predicted", "automatic"))
+    ours = abs(predicted.predicted_magnitude - predicted.reviewed_magnitude).mean()
+    theirs = abs(predicted.automatic_magnitude - predicted.reviewed_magnitude).mean()
     assert predicted.predicted_magnitude.notna().all() and ours < 0.8 * theirs
 
     is_late_review = "received_at >= '2024-01-01' AND lower(status) = 'reviewed' AND mag BETWEEN -2 AND 10"
     delivered = delivered_events(datasets.feed_features(spark, medium_data))
-    altered = magnitudes.corrected_magnitudes(delivered.withColumn("mag", F.expr(f"if({is_late_review}, 9, mag)")), date(2024, 1, 1))
+    delivered = delivered.withColumn("mag", F.expr(f"if({is_late_review}, 9, mag)"))
+    altered = magnitudes.corrected_magnitudes(delivered, date(2024, 1, 1))
     assert np.allclose(_by_id(altered).predicted_magnitude, predicted.predicted_magnitude)
 
 
@@ -92,7 +95,8 @@ def test_fewer_positions_than_zones_are_their_own_centres(spark):
 def test_forecasts_beat_last_week_and_ignore_the_future(spark, large_data):
     keys, cutoff = ["region", "week_start"], date(2023, 11, 6)
     forecasts = queries.forecast_region_counts(spark, large_data).toPandas().set_index(keys).sort_index()
-    weekly = ask("SELECT region, date_trunc('week', event_date)::DATE AS week_start FROM stored_events", large_data).dropna()
+    weekly = ask("SELECT region, date_trunc('week', event_date)::DATE AS week_start FROM stored_events", large_data)
+    weekly = weekly.dropna()
     assert len(forecasts) == 12 * weekly[weekly.week_start < cutoff].region.nunique()
     assert (forecasts.actual_count == weekly.value_counts().reindex(forecasts.index, fill_value=0)).all()
     ours, naive = (abs(forecasts[f"{kind}_count"] - forecasts.actual_count).sum() for kind in ("forecast", "previous"))
@@ -101,3 +105,28 @@ def test_forecasts_beat_last_week_and_ignore_the_future(spark, large_data):
     first_week = datasets.stored_earthquakes(spark, large_data).where(F.col("time") < epoch_ms(cutoff) + 7 * DAY_MS)
     blind = forecast.weekly_forecasts(first_week, cutoff, weeks=2).toPandas().set_index(keys)
     assert (blind.forecast_count == forecasts.forecast_count[blind.index]).all()
+
+
+def test_a_planted_bias_is_learned_despite_odd_deliveries(spark):
+    deliveries = []
+    for number in range(60):
+        hours, method, bias = number - 50, *[("MD", 0.5), ("ml", 0.0), (None, -0.2)][number % 3]
+        automatic = {"status": "Automatic", "magType": method, "gap": [None, 90.0, 1e300, 20.0][number % 4]}
+        deliveries += [
+            delivery(3 * number, f"e{number}", hours=hours, mag=99.0, status="reviewed"),
+            delivery(3 * number + 1, f"e{number}", hours=hours, mag=2 + number % 5 + bias, **automatic),
+            delivery(3 * number + 2, f"e{number}", hours=hours, mag=2.0 + number % 5, status="REVIEWED"),
+        ]
+    delivered = delivered_events(frame(spark, [*deliveries, *deliveries[:9], delivery(999, None)], schemas.DELIVERIES))
+    predicted = magnitudes.corrected_magnitudes(delivered, date(2024, 1, 1)).toPandas()
+    assert len(predicted) == 10
+    assert np.allclose(predicted.predicted_magnitude, predicted.reviewed_magnitude, atol=0.02)
+
+
+def test_forecasts_cover_exactly_the_regions_known_at_the_cutoff(spark):
+    cutoff = date(2023, 11, 6)
+    steady = [event("e", place="A, Steady", time=epoch_ms(cutoff) + day * DAY_MS) for day in range(-600, 14)]
+    others = [event("e", place="Dormant", time=-5), event("e", place="New", time=epoch_ms(cutoff)), event("e", time=0)]
+    forecasts = forecast.weekly_forecasts(frame(spark, [*steady, *others, event("e", place="X", time=None)]), cutoff, 2)
+    expected = [("Dormant", 0, 0, 0.0)] * 2 + [("Steady", 7, 7, 7.0)] * 2
+    assert rows_of(forecasts, "region", "actual_count", "previous_count", "forecast_count") == expected

@@ -46,7 +46,8 @@ def test_daily_stats_take_halves_away_from_zero_and_survive_absurd_magnitudes(sp
     days = [[1.005], [-1.005], [1.001, 1.002], [1e200, 1.0]]
     events = [event("x", mag=mag, time=day * DAY_MS) for day, mags in enumerate(days) for mag in mags]
     stats = facts.daily_stats(stage_events(frame(spark, events)))
-    assert rows_of(stats, "avg_magnitude", "activity_score") == [(-1.005, -1.01), (1.002, 2.0), (1.005, 1.01), (5e199, 1e200)]
+    expected = [(-1.005, -1.01), (1.002, 2.0), (1.005, 1.01), (5e199, 1e200)]
+    assert rows_of(stats, "avg_magnitude", "activity_score") == expected
 
 
 def test_the_report_counts_the_failures_of_all_checks(tables):

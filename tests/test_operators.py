@@ -83,18 +83,20 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, monkeypatch, edges_p
     chain = random.Random(1).sample(range(500), 500)
     edges = [*zip(chain, chain[1:]), *[(700, leaf) for leaf in range(600, 800)], (900, 901), (901, 900), (950, 950)]
     labels, count = graph.connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges], "a int, b int"))
-    components = {row.component: set(row.nodes) for row in labels.groupBy("component").agg(F.expr("collect_list(node) AS nodes")).collect()}
+    components = labels.toPandas().groupby("component").node.agg(set).to_dict()
     assert sorted(components.values(), key=min) == [set(range(500)), set(range(600, 800)), {900, 901}]
     assert count == 702 and all(name in nodes for name, nodes in components.items())
 
 
 def test_a_forest_is_traced_to_any_depth(spark):
     chance = random.Random(1)
-    parents = {node: None if node in (0, 90, 149) else max(0, node - chance.choice([1, 1, 2, 5])) for node in range(150)}
+    parents = {node: max(0, node - chance.choice([1, 1, 2, 5])) for node in range(150)}
+    parents |= {0: None, 90: None, 149: None}
     lines = {node: [node] for node in parents}
     for line in lines.values():
         while parents[line[-1]] is not None:
             line.append(parents[line[-1]])
     below = Counter(ancestor for line in lines.values() for ancestor in line[1:])
     nodes = frame(spark, [{"node": node, "parent": parent} for node, parent in parents.items()], "node int, parent int")
-    assert rows_of(graph.trace_forest(nodes)) == [(node, line[-1], len(line) - 1, below[node]) for node, line in lines.items()]
+    expected = [(node, line[-1], len(line) - 1, below[node]) for node, line in lines.items()]
+    assert rows_of(graph.trace_forest(nodes)) == expected

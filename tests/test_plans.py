@@ -50,8 +50,8 @@ def test_a_reload_replaces_only_the_feeds_with_a_good_response(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), schemas.FEED_SNAPSHOTS, ["request_url"])
     feeds = ["emptied", "failing", "renewed", "silent"]
     ingest.reload_snapshots(polls(spark, *[response(n, [feature("a")], url=url) for n, url in enumerate(feeds)]), table)
-    later = [response(5, [], url="emptied"), response(6, "{", url="failing"), response(7, [feature("b")], url="renewed")]
-    ingest.reload_snapshots(polls(spark, *later), table)
+    later = [response(5, [], url="emptied"), response(6, "{", url="failing")]
+    ingest.reload_snapshots(polls(spark, *later, response(7, [feature("b")], url="renewed")), table)
     assert rows_of(table.read(), "request_url", "id") == [("failing", "a"), ("renewed", "b"), ("silent", "a")]
 
 

@@ -27,7 +27,7 @@ def _earthquake(number: int, day: float, longitude: float, latitude: float, mag:
 
 
 def _assert_decay_fits(spark, data_dir: str) -> None:
-    shocks = ask("SELECT * FROM stored_events WHERE is_on_globe AND mag BETWEEN -2 AND 10 AND time IS NOT NULL", data_dir)
+    shocks = ask("SELECT * FROM stored_events WHERE is_on_globe AND mag BETWEEN -2 AND 10", data_dir)
     exponents = np.linspace(0.1, 3, 29_000)
     log_normaliser = np.log((30.05 ** (1 - exponents) - 0.05 ** (1 - exponents)) / (1 - exponents))
     expected = {}
@@ -89,7 +89,8 @@ def test_the_source_model_recovers_a_planted_rate_and_b_value(spark):
     chance, count = np.random.default_rng(1), 4000
     mags = np.round(2.95 + chance.exponential(1 / (1.2 * math.log(10)), count), 1)
     rows = [_earthquake(n, chance.uniform(0, DAYS), *chance.uniform(0, 10, 2), mag) for n, mag in enumerate(mags)]
-    misdated, blast = _earthquake(count, -20_000, 5, 5, 3.0), {**_earthquake(count + 1, 9, 5, 5, 9.0), "type": "explosion"}
+    misdated = _earthquake(count, -20_000, 5, 5, 3.0)
+    blast = {**_earthquake(count + 1, 9, 5, 5, 9.0), "type": "explosion"}
     model = hazard.fit_sources(frame(spark, [*rows, misdated, blast]), AS_OF)
     assert model.b_value == pytest.approx(1.2, abs=0.12)
     assert model.sources.toPandas().annual_rate.sum() == pytest.approx(count / 4 * 10 ** (-1.2 * 1.05), rel=0.15)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,8 +45,12 @@ JOBS = {
 }
 
 
-def batch(spark, *deliveries):
-    return frame(spark, deliveries, schemas.DELIVERIES)
+def land(folder: Path, *deliveries: dict) -> str:
+    """Add one file to the landing folder under `folder`, and return that folder."""
+    landing = folder / "landing"
+    landing.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(deliveries, schemas.DELIVERIES), landing / f"{len(list(landing.iterdir()))}.parquet")
+    return str(landing)
 
 
 @pytest.mark.parametrize("query", JOBS)
@@ -54,7 +59,7 @@ def test_the_cut_and_order_of_batches_do_not_matter(spark, awkward_data, tmp_pat
     deliveries = pq.read_table(f"{awkward_data}/feed_features.parquet").to_pylist()
     random.Random(1).shuffle(deliveries)
     for part in (deliveries[:250], [], deliveries[200:]):
-        job.apply(batch(spark, *part))
+        job.catch_up(land(tmp_path, *part))
     result = with_position(job.result()) if query is queries.stream_ingest else job.result()
     expected = run_sql(catalog.plain_sql(query), awkward_data)
     assert expected.num_rows
@@ -62,31 +67,24 @@ def test_the_cut_and_order_of_batches_do_not_matter(spark, awkward_data, tmp_pat
 
 
 def test_a_stream_resumes_after_failing_between_its_writes(spark, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    job = RegionWindows(spark, str(tmp_path / "job"), steps_per_window=1)
-    first = [delivery(1, "a", mag=5.0, place="Left"), delivery(2, "b", mag=2.0, place="Left")]
-    pq.write_table(arrow_table(first, schemas.DELIVERIES), landing / "1.parquet")
-    job.catch_up(str(landing))
+    job = RegionWindows(spark, str(tmp_path), steps_per_window=1)
+    job.catch_up(land(tmp_path, delivery(1, "a", mag=5.0, place="Left"), delivery(2, "b", mag=2.0, place="Left")))
     assert rows_of(job.result(), "region", "event_count", "max_magnitude") == [("Left", 2, 5.0)]
 
-    pq.write_table(arrow_table([delivery(3, "a", mag=4.0, place="Joined")], schemas.DELIVERIES), landing / "2.parquet")
+    landing = land(tmp_path, delivery(3, "a", mag=4.0, place="Joined"))
     with stopped_before_writing("events"), pytest.raises(StreamingQueryException):
-        job.catch_up(str(landing))
-    job.catch_up(str(landing))
+        job.catch_up(landing)
+    job.catch_up(landing)
     assert rows_of(job.result(), "region", "event_count", "max_magnitude") == [("Joined", 1, 4.0), ("Left", 1, 2.0)]
 
 
 def test_the_monitor_counts_a_copy_once_across_a_failure(spark, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    job, bad = QualityMonitor(spark, str(tmp_path / "job")), delivery(1, "a", mag=11.0)
-    pq.write_table(arrow_table([bad, bad], schemas.DELIVERIES), landing / "1.parquet")
-    job.catch_up(str(landing))
-    pq.write_table(arrow_table([bad, delivery(2, None)], schemas.DELIVERIES), landing / "2.parquet")
+    job, bad = QualityMonitor(spark, str(tmp_path)), delivery(1, "a", mag=11.0)
+    job.catch_up(land(tmp_path, bad, bad))
+    landing = land(tmp_path, bad, delivery(2, None))
     with stopped_before_writing("counts"), pytest.raises(StreamingQueryException):
-        job.catch_up(str(landing))
-    job.catch_up(str(landing))
+        job.catch_up(landing)
+    job.catch_up(landing)
     assert rows_of(job.result(), "net", "deliveries", "invalid", "bad_magnitude") == [(None, 2, 1, 1)]
 
 
@@ -96,7 +94,8 @@ def test_refreshed_marts_equal_a_full_rebuild_despite_stops(spark, tmp_path):
     warehouse[RAW_TABLE].overwrite(frame(spark, stored))
     star_schema.build(warehouse, run_date)
     job = MartRefresher(spark, str(tmp_path), warehouse)
-    changes = batch(spark, delivery(1, "moved", time=DAY_MS), delivery(2, "unsized", mag=None), delivery(3, None))
+    deliveries = [delivery(1, "moved", time=DAY_MS), delivery(2, "unsized", mag=None), delivery(3, None)]
+    changes = frame(spark, deliveries, schemas.DELIVERIES)
     with stopped_before_writing("dim_source"), pytest.raises(Stopped):
         job.apply(changes)
     job.apply(changes)
@@ -110,17 +109,17 @@ def test_refreshed_marts_equal_a_full_rebuild_despite_stops(spark, tmp_path):
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = SwarmSessions(spark, str(tmp_path))
-    job.apply(batch(spark, *[delivery(hour, f"e{hour}", time=hour * HOUR_MS) for hour in (0, 1, 2, 8, 9, 10)]))
+    job.catch_up(land(tmp_path, *[delivery(hour, f"e{hour}", time=hour * HOUR_MS) for hour in (0, 1, 2, 8, 9, 10)]))
     assert rows_of(job.result(), "event_count") == [(3,), (3,)]
-    job.apply(batch(spark, delivery(999, "late", time=5 * HOUR_MS)))
+    job.catch_up(land(tmp_path, delivery(999, "late", time=5 * HOUR_MS)))
     assert rows_of(job.result(), "event_count") == [(7,)]
 
 
 def test_an_event_becomes_overdue_when_the_arrivals_pass_its_deadline(spark, tmp_path):
     job = OverdueReviews(spark, str(tmp_path))
     opened = [delivery(number, name, hours=0, status="automatic") for number, name in enumerate(["late", "in time"])]
-    job.apply(batch(spark, *opened, delivery(24, "in time", status="reviewed")))
+    job.catch_up(land(tmp_path, *opened, delivery(24, "in time", status="reviewed")))
     assert job.result().isEmpty()
     for later in (delivery(25, "other"), delivery(26, "late", status="reviewed")):
-        job.apply(batch(spark, later))
+        job.catch_up(land(tmp_path, later))
         assert rows_of(job.result(), "id") == [("late",)]

@@ -70,7 +70,7 @@ def test_patches_are_folded_without_disturbing_readers(spark, table):
         readers.append(table.read())
         assert rows_of(spark.table("folded_table")) == rows_of(table.read())
     assert [reader.count() for reader in readers] == [2, 3, 4, 5, 6, 7]
-    assert [Path(folder).name[-7:] for folder in table.superseded_folders()] == ["napshot", "2-patch", "3-patch", "4-patch"]
+    assert [int(Path(folder).name.partition("-")[0]) for folder in table.superseded_folders()] == [1, 2, 3, 4]
 
 
 def test_an_adopted_table_is_neither_copied_nor_changed(spark, table, tmp_path):
