@@ -78,7 +78,8 @@ def frequent_locations(events: DataFrame, share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", _location_text(), F.lit(counters)).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row, instead of an error, where there is no sketch to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
     )

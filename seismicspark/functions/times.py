@@ -38,8 +38,8 @@ def utc_time(milliseconds: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", milliseconds, utc_literal(_EPOCH))
 
 
-def to_epoch_ms(time: Column) -> Column:
-    return F.timestamp_diff("MILLISECOND", utc_literal(_EPOCH), time)
+def epoch_seconds(time: str) -> Column:
+    return (F.col(time) - utc_literal(_EPOCH)).cast("long")
 
 
 def utc_date(milliseconds: str) -> Column:

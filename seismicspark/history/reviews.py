@@ -18,7 +18,7 @@ def latency_by_network(delivered: DataFrame) -> DataFrame:
     events = delivered.groupBy("id").agg(
         F.min(delivery).alias("first"), F.min(F.when(is_any_case("status", "reviewed"), delivery)).alias("review")
     )
-    seconds = F.timestamp_diff("SECOND", "first.received_at", "review.received_at")
+    seconds = F.expr("bigint(review.received_at - first.received_at)")
     change = F.abs(F.col("review.mag") - F.col("first.mag"))
     histogram = materialize(
         events.where(is_any_case("first.status", "automatic"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ def _lead_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def _choose_leaders(edges: DataFrame, tasks: int, step: int) -> tuple[DataFrame, int]:
     """(`node`, `leader`) and its length, where the leader is the best that any of the tasks finds for the node."""
     node_type = edges.schema["a"].dataType.simpleString()
-    shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    shares = edges.repartitionByRange(tasks, "a", "b")
     offers = shares.selectExpr("*", f"xxhash64({step}, a) AS a_hash", f"xxhash64({step}, b) AS b_hash").mapInPandas(
         _lead_within_task, f"node {node_type}, hash bigint, leader {node_type}"
     )
@@ -60,9 +59,9 @@ def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
     edges, edge_count = _distinct_edges(edges)
     contractions = []
     while True:
-        tasks = math.ceil(edge_count / EDGES_PER_TASK)
+        tasks = edge_count // EDGES_PER_TASK + 1
         leaders, node_count = _choose_leaders(edges, tasks, step=len(contractions))
-        if tasks <= 1:
+        if tasks == 1:
             break
         contractions.append(leaders)
         merged = edges

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismicspark import schemas
 from seismicspark.models import dimensions, facts, star
 from seismicspark.models.staging import stage_events
 from seismicspark.quality import checks, feed_health, quarantine, rules
@@ -15,12 +16,14 @@ from seismicspark.quality.reconciliation import lag_by_network, reconcile
 from seismicspark.session import materialize, scratch_folder
 from seismicspark.sources import datasets
 from seismicspark.sources.datasets import DEFAULT_RUN_DATE
-from seismicspark.sources.tables import StoredTable
+from seismicspark.sources.tables import StoredTable, conform
 
 
 def _checked_tables(spark: SparkSession, data_dir: str, run_date: date) -> checks.Tables:
     raw = datasets.raw_earthquakes(spark, data_dir)
-    return {"raw_earthquakes": raw, **star.marts(materialize(stage_events(raw)), run_date)}
+    # Staging is computed once for all checks, without the descriptive texts that none of them reads.
+    staged = materialize(stage_events(raw).drop("title", "place", "magtype", "type", "status", "updated_time"))
+    return {"raw_earthquakes": raw, **star.marts(conform(staged, schemas.STAGED_EVENTS), run_date)}
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

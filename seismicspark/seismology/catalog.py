@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import present
@@ -46,9 +46,7 @@ def observed_earthquakes(events: DataFrame, as_of: date) -> tuple[DataFrame, Per
     """
     end_ms = epoch_ms(as_of)
     earthquakes = events.where(is_any_case("type", "earthquake") & plausible_magnitude() & (F.col("time") < end_ms))
-    months = earthquakes.groupBy(utc_month("time").alias("month")).count()
-    share_so_far = F.sum("count").over(Window.orderBy("month")) / F.sum("count").over(Window.partitionBy())
-    begun = months.withColumn("share", share_so_far).where(F.col("share") > _STRAY_SHARE)
-    first_day = begun.agg(F.unix_date(F.min("month"))).first()[0]
+    months = earthquakes.select(F.unix_date(utc_month("time")).alias("month"))
+    first_day = months.selectExpr(f"int(percentile_disc({_STRAY_SHARE}) WITHIN GROUP (ORDER BY month))").first()[0]
     period = Period(end_ms if first_day is None else first_day * DAY_MS, end_ms)
     return timed_points(earthquakes.where(F.col("time") >= period.start_ms)), period

@@ -118,7 +118,7 @@ def fetch(urls: DataFrame, timeout_seconds: float, tasks: int | None = None) ->
             status, content = _get(url, timeout_seconds)
         except (OSError, ValueError, http.client.HTTPException) as error:
             return started, None, None, f"{type(error).__name__}: {error}"
-        return started, status, content.decode("utf-8-sig", errors="replace"), None
+        return started, status, content.decode(errors="replace"), None
 
     def poll_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:

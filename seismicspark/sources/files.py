@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,7 +15,7 @@ from seismicspark.session import core_count
 
 def _open_file_system(url: str) -> tuple[FileSystem, str]:
     # Arrow knows S3 only under its plain scheme, not under Hadoop's.
-    return FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@%"))
 
 
 def read_file(url: str) -> bytes:

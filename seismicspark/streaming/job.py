@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismicspark import schemas
-from seismicspark.functions.times import to_epoch_ms
+from seismicspark.functions.times import epoch_seconds
 from seismicspark.session import core_count, scratch_folder, setting
 from seismicspark.sources.deliveries import ARRIVAL
 from seismicspark.sources.tables import StoredTable
@@ -76,7 +76,7 @@ class DeliveryJob(ABC):
     def replay(self, deliveries: DataFrame, slices: int = 3) -> DataFrame:
         """Land archived deliveries in about equal slices of time, catching up after each; returns the result."""
         landing = scratch_folder(self.spark, "landing")
-        received = to_epoch_ms(F.col("received_at"))
+        received = epoch_seconds("received_at")
         shares = [index / slices for index in range(1, slices)]
         cuts = deliveries.select(received.alias("received")).approxQuantile("received", shares, 0.01)
         for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):

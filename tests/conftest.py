@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from seismicspark.operators import graph, linkage, proximity, skew
 from seismicspark.session import CHECKPOINT_DIR, build_session
 from tests.awkward_data import write_awkward_folder
+from tests.support import tiny_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -53,14 +53,6 @@ def awkward_data(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch) -> Iterator[None]:
-    """Shrink every size limit, so that a few hundred rows take the paths meant for billions."""
-    monkeypatch.setattr(skew, "ROWS_PER_PART", 5)
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 20)
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", 40)
-    monkeypatch.setattr(proximity, "LEAF_ROWS", 12)
-    monkeypatch.setattr(proximity, "ROWS_PER_PART", 25)
-    monkeypatch.setattr(linkage, "DIRECT_COMPARISONS", 4)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def as_if_huge(spark) -> Iterator[None]:
+    with tiny_size_limits(spark):
+        yield

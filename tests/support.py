@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from seismicspark import catalog, schemas
 from seismicspark.functions.times import epoch_ms
+from seismicspark.operators import graph, linkage, proximity, skew
+from seismicspark.session import setting
 from seismicspark.sources.tables import StoredTable
 
 TABLE_SCHEMAS = {
@@ -81,6 +83,19 @@ def response(number: int, content: list | str | None, status: int | None = 200,
     }
 
 
+@contextmanager
+def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size limit, so that a few hundred rows take the paths meant for billions."""
+    with (
+        mock.patch.multiple(skew, ROWS_PER_PART=5, BROADCAST_ROWS=20),
+        mock.patch.multiple(graph, EDGES_PER_TASK=40),
+        mock.patch.multiple(proximity, LEAF_ROWS=12, ROWS_PER_PART=25),
+        mock.patch.multiple(linkage, DIRECT_COMPARISONS=4),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

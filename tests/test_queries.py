@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from seismicspark import catalog
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tiny_size_limits
 
 QUERIES = catalog.queries()
 STATED = [name for name, query in QUERIES.items() if catalog.plain_sql(query)]
@@ -20,18 +22,37 @@ SIZE_DEPENDENT = """
 """.split()
 
 
-def _compare(spark, name: str, data_dir: str) -> None:
+def _run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of a test class's selected cases a few at a time, as on small tables they mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+def _assert_matches_sql(result: Future, name: str, data_dir: str) -> None:
     expected = run_sql(catalog.plain_sql(QUERIES[name]), data_dir)
     assert expected.num_rows, "an empty result would prove nothing"
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(result.result(), expected)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, small_data):
+        return _run_selected(request, spark, small_data)
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, results, small_data, name):
+        _assert_matches_sql(results[name], name, small_data)
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, small_data, name):
-    _compare(spark, name, small_data)
 
+class TestUnderSkew:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, awkward_data):
+        with tiny_size_limits(spark):
+            return _run_selected(request, spark, awkward_data)
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_query_matches_its_sql_under_skew(spark, awkward_data, name):
-    _compare(spark, name, awkward_data)
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_query_matches_its_sql(self, results, awkward_data, name):
+        _assert_matches_sql(results[name], name, awkward_data)
