@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
 
+# A point this much farther than another can still tie with it once distances are whole metres.
+TIE_KM = 0.002
+
 # Column names for the two sides of a comparison: the probe is the side that asks what lies near it.
 POINT = ("x", "y", "z")
 PROBE = ("probe_x", "probe_y", "probe_z")

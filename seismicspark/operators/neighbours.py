@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seismicspark.functions.sphere import (
     EARTH_RADIUS_KM,
     POINT,
+    TIE_KM,
     chord_across_box,
     chord_between,
     chord_km,
@@ -26,8 +27,6 @@ from seismicspark.operators.skew import salted_join
 from seismicspark.session import materialize
 
 _ANY_DISTANCE = Grid([8 * 4**band for band in range(7)])
-# Points this much farther than a bound can still tie with it once distances are whole metres.
-_TIE_KM = 0.002
 
 
 def within(radius_km: float | Column, values: Sequence[str]) -> Search:
@@ -78,15 +77,15 @@ def nearest(probes: DataFrame, points: DataFrame, count: int, tie: str) -> DataF
         return rows.withColumn("nearness", nearness).where(F.col("nearness") <= count)
 
     grid, reach, size = _ANY_DISTANCE, F.col("_reach"), F.count("*").alias("_size")
-    bound = F.when(F.col("_size") >= count, chord_across_box() + _TIE_KM)
+    bound = F.when(F.col("_size") >= count, chord_across_box() + TIE_KM)
     placed = grid.place(materialize(first(points, POINT, tie).drop("nearness")))
 
     around = grid.cover(probes.withColumn("_reach", F.explode(F.lit([side / 2 for side in grid.sides_km]))), "_reach")
     cells = salted_join(around, placed.groupBy(*grid.keys).agg(size, *extents()), grid.keys, "left")
-    whole_earth = F.lit(2 * EARTH_RADIUS_KM + _TIE_KM)
+    whole_earth = F.lit(2 * EARTH_RADIUS_KM + TIE_KM)
     bounded = materialize(cells.groupBy(*probes.columns).agg(F.least(F.min(bound), whole_earth).alias("_reach")))
 
-    def tighten(boxes: DataFrame) -> DataFrame:
+    def tighten(boxes: DataFrame, _: Sequence[str]) -> DataFrame:
         tightest = F.min(bound).over(Window.partitionBy(*probes.columns))
         return boxes.withColumn("_reach", F.least(reach, tightest)).where(chord_to_box() <= reach)
 
@@ -112,7 +111,7 @@ def best_ranked(
     """
     rank, settled = F.col("rank"), qualifies("best.")
 
-    def drop_outranked(boxes: DataFrame) -> DataFrame:
+    def drop_outranked(boxes: DataFrame, _: Sequence[str]) -> DataFrame:
         to_beat = F.min(F.when(settled, rank)).over(Window.partitionBy("probe_rank"))
         return boxes.withColumn("_to_beat", F.coalesce(to_beat, rank)).where(rank <= F.col("_to_beat"))
 

@@ -7,7 +7,7 @@ cannot matter, takes the summary of one that it need not look into, and opens on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -21,8 +21,10 @@ from seismicspark.session import core_count, materialize, materialize_measured
 
 # A cell is joined row by row if one of its sides is this short, which keeps the work linear in the rows.
 LEAF_ROWS = 1_000
-# The long side of such a cell is dealt out to tasks in parts of this many rows.
-ROWS_PER_PART = 10_000
+# So are all cells if that takes each core no more comparisons than this, as further steps would take longer.
+PAIRS_PER_CORE = 20_000_000
+# A longer side of a cell than this is dealt out to tasks in parts.
+ROWS_PER_PART = 5_000
 
 _MAX_DEPTH = 8
 _ROWS_PER_TASK = 2_000_000
@@ -70,9 +72,11 @@ class Grid:
     def keys(self) -> list[str]:
         return ["cell", "slot"] if self.spans_ms else ["cell"]
 
-    def place(self, rows: DataFrame, point: Sequence[str] = POINT, time: str = "time") -> DataFrame:
-        """Key each row by the cell that holds it, once for each band."""
-        rows = rows.withColumn("_band", every_part(str(len(self.sides_km))))
+    def place(
+        self, rows: DataFrame, point: Sequence[str] = POINT, time: str = "time", band: str | None = None
+    ) -> DataFrame:
+        """Key each row by the cell that holds it: in the band that the SQL `band` gives, or else in every band."""
+        rows = rows.withColumn("_band", F.expr(band) if band else every_part(str(len(self.sides_km))))
         rows = rows.withColumn("cell", cell_of(point, _of_band(self.sides_km, "_band"), "_band"))
         slot = [f"floor({time} / {_of_band(self.spans_ms, '_band')}) AS slot"] if self.spans_ms else []
         return rows.selectExpr("* EXCEPT (_band)", *slot)
@@ -124,13 +128,13 @@ class Search:
     may_match: Column
     """False only if no point of a box counts for a probe."""
     summary: Sequence[Column] = ()
-    """Aggregates over a box. If boxes can be `settled`, these include the `values`."""
+    """Aggregates over a box. For a box to stand in for its points, these include the `values`."""
     settled: Column | None = None
     """Whether a box's own `values` answer the probe as well as its points would."""
     kept_apart: Sequence[str] = ()
     """Columns in which the points of a box must agree."""
-    narrow: Callable[[DataFrame], DataFrame] = lambda boxes: boxes
-    """Removes pairs of probe and box that the probe's other boxes make pointless."""
+    narrow: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda pairs, box_keys: pairs
+    """Weighs the pairs of probe and box against each other, for example to drop those that are outdone."""
     space_split: int = 4
     time_split: int = 16
     """Into how many pieces each side and the time span of an opened box are cut."""
@@ -142,7 +146,7 @@ class _Load:
 
     special: DataFrame
     special_count: int
-    crowded_count: int
+    is_crowded: bool
     tasks: int | None
 
     def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -154,7 +158,7 @@ class _Load:
         """Join two sides, which are marked if any cell is special, so that no task gets a large share."""
         if self.special_count:
             probes, points = _dealt(probes, "_probe", "_point"), _dealt(points, "_point", "_probe")
-            keys = [*keys, "_probe_part", "_point_part"]
+            keys = [*keys, "_part"]
         if self.tasks:
             probes = probes.repartition(self.tasks, *keys)
             points = points.repartition(self.tasks, *keys).hint("merge")
@@ -162,8 +166,11 @@ class _Load:
 
 
 def _dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one of its `own` side's parts, and repeat it for every part of the `other` side."""
     rows = rows.withColumn(f"{own}_part", part_number(f"{own}_parts"))
-    return rows.withColumn(f"{other}_part", every_part(f"{other}_parts")).drop(*_MARKS)
+    rows = rows.withColumn(f"{other}_part", every_part(f"{other}_parts"))
+    both = F.expr("shiftleft(bigint(_probe_part), 32) + _point_part")
+    return rows.withColumn("_part", both).drop("_probe_part", "_point_part", *_MARKS)
 
 
 def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subdivide: bool) -> _Load:
@@ -185,43 +192,59 @@ def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subd
         cells.where("_crowded OR _probe_parts > 1 OR _point_parts > 1"), F.expr("(count(*), count_if(_crowded))")
     )
 
+    rows, pairs, cores = totals.get["rows"] or 0, totals.get["pairs"] or 0, core_count(probes.sparkSession)
     # Spark sizes a join by its input bytes, which gives too few tasks to one that mostly compares.
-    rows, pairs = totals.get["rows"] or 0, totals.get["pairs"] or 0
-    tasks = max(core_count(probes.sparkSession), rows // _ROWS_PER_TASK) if pairs > _PAIRS_PER_ROW * rows else None
-    return _Load(special, special_count, crowded_count, tasks)
+    tasks = max(2 * cores, rows // _ROWS_PER_TASK) if pairs > _PAIRS_PER_ROW * rows else None
+    return _Load(special, special_count, crowded_count > 0 and pairs > PAIRS_PER_CORE * cores, tasks)
 
 
-def search(grid: Grid, probes: DataFrame, points: DataFrame, wanted: Search) -> DataFrame:
-    """Each probe's columns beside the `values` of every matching point or settled box.
+@dataclass(frozen=True)
+class Finding:
+    """Probes beside the points that they match, or beside the boxes of one size that they settled."""
+
+    rows: DataFrame
+    box_keys: Sequence[str] = ()
+    boxed_points: DataFrame | None = None
+    """The points with the `box_keys` of their boxes."""
+
+
+def findings(grid: Grid, probes: DataFrame, points: DataFrame, wanted: Search) -> Iterator[Finding]:
+    """Search from the grid's cells down to as small boxes as the crowding calls for.
 
     Both sides carry the keys of `grid` and have no other column name in common. They are read more than
-    once, so they should be cheap to compute. The caller aggregates the result by probe.
+    once, so they should be cheap to compute.
     """
     probe_columns = [name for name in probes.columns if name not in grid.keys]
-    answer = [*probe_columns, *wanted.values]
-    keys, found = grid.keys, []
+    answer, keys = [*probe_columns, *wanted.values], grid.keys
     for depth in count(1):
         load = _measure(probes, points, keys, may_subdivide=depth <= _MAX_DEPTH)
         if load.special_count:
             probes, points = load.mark(probes, keys), load.mark(points, keys)
-        crowded = F.col("_crowded") if load.crowded_count else F.lit(False)
+        crowded = F.col("_crowded") if load.is_crowded else F.lit(False)
         pairs = load.join(probes.where(~crowded), points.where(~crowded), keys)
-        found.append(pairs.where(wanted.matches).select(*answer))
-        if not load.crowded_count:
-            return reduce(DataFrame.unionByName, found)
+        yield Finding(pairs.where(wanted.matches).select(*answer))
+        if not load.is_crowded:
+            return
 
         finer = grid.subdivisions(depth, wanted.space_split, wanted.time_split)
         box_keys = list(dict.fromkeys([*keys, *finer, *wanted.kept_apart]))
         points = materialize(points.where(crowded).withColumns(finer))
         boxes = points.groupBy(*box_keys, "_probe_parts").agg(*extents(), *wanted.summary)
-        met = load.join(probes.where(crowded), boxes.withColumn("_point_parts", F.lit(1)), keys)
-        met = wanted.narrow(met.where(wanted.may_match))
-        keys = box_keys
+        # A cell has few boxes, so only its probes are dealt out.
+        sides = [side.withColumn("_point_parts", F.lit(1)) for side in (probes.where(crowded), boxes)]
+        met = wanted.narrow(load.join(*sides, keys).where(wanted.may_match), box_keys)
+
+        keys, points = box_keys, points.drop(*_MARKS)
         if wanted.settled is None:
             probes = materialize(met.select(*probe_columns, *keys))
         else:
             settled = F.coalesce(wanted.settled, F.lit(False)).alias("_settled")
-            met = materialize(met.select(*dict.fromkeys([*answer, *keys]), settled))
-            found.append(met.where("_settled").select(*answer))
-            probes = met.where(~F.col("_settled")).select(*probe_columns, *keys)
-        points = points.drop(*_MARKS)
+            met = materialize(met.select(*[name for name in met.columns if name in (*answer, *keys)], settled))
+            yield Finding(met.where("_settled").drop("_settled"), keys, points)
+            probes = met.where("NOT _settled").select(*probe_columns, *keys)
+
+
+def search(grid: Grid, probes: DataFrame, points: DataFrame, wanted: Search) -> DataFrame:
+    """Each probe's columns beside the `values` of every matching point or settled box, to aggregate by probe."""
+    first, *others = [finding.rows for finding in findings(grid, probes, points, wanted)]
+    return reduce(DataFrame.union, [rows.select(*first.columns) for rows in others], first)

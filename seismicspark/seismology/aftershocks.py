@@ -23,9 +23,9 @@ from seismicspark.operators.graph import trace_forest
 from seismicspark.operators.neighbours import best_ranked
 from seismicspark.operators.ordered import with_ordinal
 from seismicspark.operators.proximity import Grid, Search, search
-from seismicspark.operators.skew import salted_join
+from seismicspark.operators.skew import look_up, salted_join
 from seismicspark.seismology.catalog import timed_points
-from seismicspark.session import materialize
+from seismicspark.session import materialize, materialize_measured
 
 # Three bands that suit the aftershock windows of magnitudes up to about 2.1, up to 4.3, and beyond.
 _WINDOW_GRID = Grid([80, 140, 340], [4 * DAY_MS, 64 * DAY_MS, 512 * DAY_MS])
@@ -155,7 +155,9 @@ def decay_fits(
     The fit needs only the number of followers and the sum of their log delays. In a crowd, a box of followers
     whose delays differ by under 1% supplies that sum from its mean and variance, to within 1e-7 per follower.
     """
-    points = materialize(timed_points(events.where(plausible_magnitude())).select("id", "mag", "time", *POINT))
+    shock, is_strong = ["mag", "time", *POINT], F.col("mag") >= min_magnitude
+    points = timed_points(events.where(plausible_magnitude())).select("id", *shock)
+    points, strong_count = materialize_measured(points, F.count_if(is_strong))
     first, last, chord = "probe_time + 1", f"probe_time + {days * DAY_MS}", chord_km(radius_km)
     delay_ms = f"(mean_time - probe_time + {_OMORI_OFFSET_DAYS * DAY_MS})"
     all_follow = f"max_mag < probe_mag AND min_time >= {first} AND max_time <= {last}"
@@ -179,14 +181,18 @@ def decay_fits(
         f"if(mag < {min_magnitude}, -100, floor(mag * 10)) AS size_class",
     )
     grid = Grid([4 * radius_km], [days * DAY_MS])
-    strong = grid.cover(as_probes(points.where(F.col("mag") >= min_magnitude)), radius_km, (first, last))
+    strong = points.where(is_strong)
+    # Rows that describe the same shock have the same followers.
+    shocks = as_probes(strong.select(*shock).distinct())
 
     log_delay = f"ln({delay_ms} / {DAY_MS}) - time_variance / (2 * {delay_ms} * {delay_ms})"
     sums = (
-        search(grid, strong, grid.place(followers), wanted)
-        .groupBy(F.expr("probe_id AS id"), F.expr("probe_mag AS magnitude"))
-        .agg(F.expr("sum(followers) AS follower_count"), F.expr(f"sum(followers * ({log_delay})) AS log_delays"))
+        search(grid, grid.cover(shocks, radius_km, (first, last)), grid.place(followers), wanted)
+        .groupBy(*shocks.columns)
+        .agg(F.sum("followers"), F.expr(f"sum(followers * ({log_delay}))"))
+        .toDF(*shock, "follower_count", "log_delays")
         .where(F.col("follower_count") >= min_followers)
     )
     exponent = _omori_exponent(F.col("log_delays") / F.col("follower_count"), days)
-    return sums.select("id", "magnitude", "follower_count", exponent.alias("decay_exponent"))
+    fits = look_up(strong, sums.withColumn("decay_exponent", exponent), strong_count, shock)
+    return fits.selectExpr("id", "mag AS magnitude", "follower_count", "decay_exponent")

@@ -1,4 +1,4 @@
-"""Totals over the events within a radius of each site."""
+"""The events around each site: their totals within a radius, and the nearest strong ones."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ from seismicspark.functions.coordinates import EPICENTRE, located, on_globe
 from seismicspark.functions.measures import plausible_magnitude, risk_from_units, risk_index, risk_units
 from seismicspark.functions.sphere import point_columns
 from seismicspark.functions.text import is_any_case
-from seismicspark.functions.times import during, utc_month
+from seismicspark.functions.times import during, utc_month, utc_time
 from seismicspark.models.dimensions import CALENDAR_START
 from seismicspark.models.facts import counted_events
-from seismicspark.operators.neighbours import totals_within
+from seismicspark.operators.neighbours import nearest, totals_within
 from seismicspark.operators.ordered import group_sum, ordered_groups, running_sum
 from seismicspark.operators.periods import fill_quiet_months
 from seismicspark.operators.skew import look_up
@@ -104,3 +104,11 @@ def ranking(sites: DataFrame, events: DataFrame, radius_km: float = RADIUS_KM) -
     shares = _standings(exposed, []).select("exposure", (F.col("at_most") / F.col("all")).alias("portfolio_share"))
     ranked = look_up(exposed, ranks, site_count, ["project_id", "exposure"], "left")
     return look_up(ranked, shares, site_count, ["exposure"]).select(*exposed.columns, "project_rank", "portfolio_share")
+
+
+def nearest_strong_events(sites: DataFrame, events: DataFrame, count: int = 5, min_magnitude: float = 4.5) -> DataFrame:
+    """The `count` strong events nearest to each valid site, however far away they are."""
+    strong = located(events.where(F.col("mag") >= min_magnitude)).select("id", "mag", "time", *point_columns())
+    return for_each_site(sites, nearest(site_probes(sites), strong, count, tie="id")).select(
+        "site_id", "nearness", "id", "distance_m", F.col("mag").alias("magnitude"), utc_time("time").alias("event_time")
+    )

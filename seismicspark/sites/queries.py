@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismicspark.sites import exposure, hazard, strong_events
+from seismicspark.sites import exposure, hazard, impact
 from seismicspark.sources.datasets import DEFAULT_RUN_DATE, building_sites, raw_earthquakes, stored_earthquakes
 
 
@@ -27,12 +27,12 @@ def project_site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_nearest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest strong earthquakes of each site."""
-    return strong_events.nearest_to_sites(building_sites(spark, data_dir), stored_earthquakes(spark, data_dir))
+    return exposure.nearest_strong_events(building_sites(spark, data_dir), stored_earthquakes(spark, data_dir))
 
 
 def event_site_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sites and projects each strong earthquake reaches at once."""
-    return strong_events.impact_on_sites(stored_earthquakes(spark, data_dir), building_sites(spark, data_dir))
+    return impact.impact_on_sites(stored_earthquakes(spark, data_dir), building_sites(spark, data_dir))
 
 
 def site_hazard_curves(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:

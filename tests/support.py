@@ -89,7 +89,7 @@ def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
     with (
         mock.patch.multiple(skew, ROWS_PER_PART=5, BROADCAST_ROWS=20),
         mock.patch.multiple(graph, EDGES_PER_TASK=40),
-        mock.patch.multiple(proximity, LEAF_ROWS=12, ROWS_PER_PART=25),
+        mock.patch.multiple(proximity, LEAF_ROWS=12, PAIRS_PER_CORE=0, ROWS_PER_PART=25),
         mock.patch.multiple(linkage, DIRECT_COMPARISONS=4),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
