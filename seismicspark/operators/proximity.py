@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seismicspark.functions.sphere import POINT, PROBE, extents
-from seismicspark.operators.skew import every_part, look_up, part_number
+from seismicspark.operators.skew import every_part, look_up, part_count, part_number
 from seismicspark.session import core_count, materialize, materialize_measured
 
 # A cell is joined row by row if one of its sides is this short, which keeps the work linear in the rows.
@@ -184,8 +184,8 @@ def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subd
         .selectExpr(
             *keys,
             f"{may_subdivide} AND least(probes, points) > {LEAF_ROWS} AS _crowded",
-            f"ceil(probes / {ROWS_PER_PART}) AS _probe_parts",
-            f"ceil(points / {ROWS_PER_PART}) AS _point_parts",
+            f"{part_count('probes', ROWS_PER_PART)} AS _probe_parts",
+            f"{part_count('points', ROWS_PER_PART)} AS _point_parts",
         )
     )
     special, (special_count, crowded_count) = materialize_measured(

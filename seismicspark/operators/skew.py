@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 ROWS_PER_PART = 100_000
 BROADCAST_ROWS = 200_000
 
-# Only this many keys are salted. Any further key holds less than this share of the rows, so it is joined
-# as it is.
+# Only the hottest keys are salted. Any further key holds under a ten-thousandth of the rows, and is joined as it is.
 _SALTED_KEYS = 10_000
+# More parts than a cluster has tasks would only repeat the other side more often; instead the parts grow.
+_MAX_PARTS = 50_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +27,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def part_count(rows: str, rows_per_part: int) -> str:
+    """SQL for the number of parts into which to deal that many `rows`."""
+    return f"least(ceil({rows} / {rows_per_part}), {_MAX_PARTS})"
+
+
 def part_number(parts: str) -> Column:
     """Deal a row to one of `parts` parts, the same one whenever its task is run again; null stands for one.
 
@@ -48,7 +54,7 @@ def salted_join(
     rows of a hot key are then dealt into parts, and the matching rows of `other` are repeated for each part.
     """
     counted = rows if counted is None else counted
-    sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
+    sizes = counted.groupBy(*keys).agg(F.expr(part_count("count(*)", ROWS_PER_PART)).alias("_parts"))
     hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_SALTED_KEYS).toArrow()
     if not hottest.num_rows:
         return rows.join(other, list(keys), how)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismicspark.functions.times import utc_time
+from seismicspark.functions.times import epoch_ms, utc_time
 from seismicspark.operators.skew import look_up
 from seismicspark.session import materialize_measured
 from seismicspark.sources.feed import FeedRequest
@@ -63,7 +64,8 @@ def slice_requests(slices: DataFrame, endpoint: str, request: FeedRequest = Feed
     """One row (`response_id`, `request_url`) per slice, ready for `feed.fetch`."""
 
     def moment(milliseconds: Column) -> Column:
-        return F.replace(utc_time(milliseconds).cast("string"), F.lit(" "), F.lit("T"))
+        in_range = F.least(F.greatest(milliseconds, F.lit(epoch_ms(datetime.min))), F.lit(epoch_ms(datetime.max)))
+        return F.replace(utc_time(in_range).cast("string"), F.lit(" "), F.lit("T"))
 
     # The service includes both ends of a period.
     period = [F.lit("&starttime="), moment(F.col("start_ms")), F.lit("&endtime="), moment(F.col("end_ms") - 1)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +12,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from seismicspark.paths import new_temporary_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -49,27 +52,14 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system that serves `path`, and `path` as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """`path` in full, so that it means the same to the catalog, to executors and to later sessions."""
-    files, location = _hadoop_path(spark, path)
-    return files.makeQualified(location).toString()
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread an input that is too small to be read by every core, ahead of work that is costly per row.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    files, location = _hadoop_path(spark, path)
-    return files.exists(location)
-
-
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries in `folder`; none if it does not exist."""
-    files, location = _hadoop_path(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    A large input is left as it is, since its files already keep all cores busy.
+    """
+    cores = core_count(rows.sparkSession)
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else rows
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -85,10 +75,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the cluster's shared checkpoint folder; it goes when the application ends."""
-    files, folder = _hadoop_path(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    files.mkdirs(folder)
-    files.deleteOnExit(folder)
-    return files.makeQualified(folder).toString()
+    return new_temporary_folder(spark, _shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

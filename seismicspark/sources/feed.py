@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seismicspark import schemas
 from seismicspark.functions.columns import descending, first_that_applies
 from seismicspark.functions.times import utc_now
-from seismicspark.session import core_count, materialize_measured
+from seismicspark.session import core_count, materialize_measured, use_all_cores
 from seismicspark.sources import geojson
 from seismicspark.sources.files import read_file, write_files
 
@@ -84,7 +84,7 @@ def validate(responses: DataFrame, feature_schema: str = schemas.FEATURE) -> Dat
         },
         otherwise="ok",
     )
-    parsed = parse_responses(responses, feature_schema)
+    parsed = parse_responses(use_all_cores(responses, "response_id"), feature_schema)
     return parsed.withColumn("verdict", F.coalesce("problem", content)).drop("problem")
 
 

@@ -17,17 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seismicspark.session import list_folder, path_exists
+from seismicspark.paths import list_folder, path_exists, size_in_bytes
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|patch)")
+# A "rollup" is a patch that stands for all patches before it.
+_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|patch|rollup)")
 
-_PATCHED_ROWS = """
-WITH newest AS (SELECT {keys}, max(_version) AS _version FROM {{patches}} GROUP BY {keys})
-SELECT {columns} FROM {{snapshot}} AS t LEFT ANTI JOIN newest ON {same_key}
-UNION ALL
-SELECT {columns} FROM {{patches}} AS t LEFT SEMI JOIN newest ON {same_key} AND t._version = newest._version
-WHERE NOT _cleared
-"""
+# The whole table is written again only once its patches have grown to this share of it.
+_REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -52,7 +48,7 @@ class StoredTable:
     adopted: str | None = None
     """An existing Parquet table that serves as the first snapshot. It is neither copied nor changed."""
     max_patches: int = 24
-    """A merge that would exceed this number folds all patches into a new snapshot."""
+    """A merge that exceeds this number folds the patches together, so that reading stays cheap."""
 
     def exists(self) -> bool:
         return self._contents().snapshot is not None
@@ -66,12 +62,11 @@ class StoredTable:
         contents = self._contents()
         if not contents.snapshot:
             return conform(self.spark.range(0), self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(contents.snapshot)
+        snapshot = self.spark.read.schema(self.schema).parquet(contents.snapshot)
         if not contents.patches:
-            return rows
-        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version bigint")
-        changes = reader.parquet(*[f"{self.path}/{patch}" for patch in contents.patches])
-        return self.spark.sql(self._patched_rows(), snapshot=rows, patches=changes)
+            return snapshot
+        query = self._patched_sql("{snapshot}", "{patches}")
+        return self.spark.sql(query, snapshot=snapshot, patches=self._read_patches(contents))
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -79,7 +74,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
-        written = self._write(conform(rows, self.schema), self._contents().next_version, "snapshot", "count(*)")
+        written = self._write(conform(rows, self.schema), self._contents().next_version, "snapshot")
         self.publish()
         return written
 
@@ -95,61 +90,93 @@ class StoredTable:
         if cleared is not None:
             marks = cleared.selectExpr(*self.keys, "true AS _cleared")
             patch = patch.unionByName(marks, allowMissingColumns=True)
-        patch = patch.selectExpr("*", f"{contents.next_version}L AS _version")
+        patch = conform(patch.selectExpr("*", f"{contents.next_version}L AS _version"), self._patch_schema)
         written = self._write(patch, contents.next_version, "patch", "count_if(NOT _cleared)")
         if len(contents.patches) >= self.max_patches:
-            self.overwrite(self.read())
-        else:
-            self.publish()
+            self._fold_patches()
+        self.publish()
         return written
 
     def publish(self) -> None:
         """Make the current rows readable under `name`, for example in a new session."""
         if not self.name or not (contents := self._contents()).snapshot:
             return
-        template = self._patched_rows() if contents.patches else "SELECT * FROM {snapshot}"
-        query = template.format(
-            snapshot=f"parquet.`{contents.snapshot}`", patches=f"parquet.`{self.path}/{{{','.join(contents.patches)}}}`"
-        )
+        snapshot = f"parquet.`{contents.snapshot}`"
+        patch_names = ",".join(patch.rpartition("/")[2] for patch in contents.patches)
+        patches = f"parquet.`{self.path}/{{{patch_names}}}`"
+        query = self._patched_sql(snapshot, patches) if contents.patches else f"SELECT * FROM {snapshot}"
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
-        """The folders older than the current snapshot. New readers do not need them, so they may be expired."""
-        snapshot = self._contents().snapshot
-        folders = [f"{self.path}/{name}" for name in self._folders()]
-        return folders[: folders.index(snapshot)] if snapshot in folders else []
+        """The folders that new readers do not need, and that may therefore be expired."""
+        contents = self._contents()
+        older = [f"{self.path}/{name}" for name in self._folders() if _number(name) < contents.version]
+        return [folder for folder in older if folder not in (contents.snapshot, *contents.patches)]
+
+    @property
+    def _patch_schema(self) -> str:
+        return f"{self.schema}, _cleared boolean, _version bigint"
+
+    def _read_patches(self, contents: _Contents) -> DataFrame:
+        return self.spark.read.schema(self._patch_schema).parquet(*contents.patches)
+
+    def _join_newest_sql(self, patches: str) -> str:
+        """The end of a join of the table `t` with the newest `_version` of each patched key."""
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        same_key = " AND ".join(f"t.`{key}` <=> newest.`{key}`" for key in self.keys)
+        return f"JOIN (SELECT {keys}, max(_version) AS _version FROM {patches} GROUP BY {keys}) newest ON {same_key}"
 
-    def _write(self, rows: DataFrame, version: int, kind: str, count: str) -> int:
+    def _changes_sql(self, patches: str) -> str:
+        return f"SELECT * FROM {patches} t SEMI {self._join_newest_sql(patches)} AND t._version = newest._version"
+
+    def _patched_sql(self, snapshot: str, patches: str) -> str:
+        columns = ", ".join(f"`{name}`" for name in column_types(self.schema))
+        return f"""
+            SELECT {columns} FROM {snapshot} t ANTI {self._join_newest_sql(patches)}
+            UNION ALL
+            SELECT {columns} FROM ({self._changes_sql(patches)}) WHERE NOT _cleared"""
+
+    def _fold_patches(self) -> None:
+        contents = self._contents()
+        patch_bytes = sum(size_in_bytes(self.spark, patch) for patch in contents.patches)
+        if patch_bytes >= _REWRITE_SHARE * size_in_bytes(self.spark, contents.snapshot):
+            self._write(self.read(), contents.next_version, "snapshot")
+        else:
+            changes = self.spark.sql(self._changes_sql("{patches}"), patches=self._read_patches(contents))
+            self._write(changes, contents.next_version, "rollup")
+
+    def _write(self, rows: DataFrame, version: int, kind: str, count: str = "count(*)") -> int:
         observation = Observation()
-        rows.observe(observation, F.expr(f"{count} AS rows")).write.parquet(f"{self.path}/{version:010d}-{kind}")
+        writer = rows.observe(observation, F.expr(f"{count} AS rows")).write
+        # Some clusters turn the marker off, and without it the folder would never count.
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version:010d}-{kind}")
         return observation.get["rows"]
 
-    def _patched_rows(self) -> str:
-        return _PATCHED_ROWS.format(
-            keys=", ".join(f"`{key}`" for key in self.keys),
-            columns=", ".join(f"t.`{name}`" for name in column_types(self.schema)),
-            same_key=" AND ".join(f"t.`{key}` <=> newest.`{key}`" for key in self.keys),
-        )
-
     def _folders(self) -> list[str]:
         return sorted(filter(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path)))
 
     def _contents(self) -> _Contents:
         """Look back from the newest folder as far as the last complete snapshot."""
-        folders, live, snapshot = self._folders(), [], self.adopted
+        folders, snapshot, patches, version = self._folders(), self.adopted, [], 0
         for name in reversed(folders):
-            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(name)
-                if name.endswith("snapshot"):
-                    snapshot = f"{self.path}/{name}"
-                    break
-        patches = sorted(name for name in live if name.endswith("patch"))
-        return _Contents(snapshot, patches, _newest_number(live), _newest_number(folders) + 1)
-
-
-def _newest_number(folders: Sequence[str]) -> int:
-    return max((int(_FOLDER_NAME.fullmatch(name)[1]) for name in folders), default=0)
+            folder, is_snapshot = f"{self.path}/{name}", name.endswith("snapshot")
+            is_rolled_up = not is_snapshot and bool(patches) and patches[-1].endswith("rollup")
+            if is_rolled_up or not path_exists(self.spark, f"{folder}/_SUCCESS"):
+                continue
+            version = version or _number(name)
+            if is_snapshot:
+                snapshot = folder
+                break
+            patches.append(folder)
+        if patches and not snapshot:
+            raise FileNotFoundError(f"The table at {self.path} has patches but no snapshot. Was it adopted?")
+        return _Contents(snapshot, patches, version, max(map(_number, folders), default=0) + 1)
+
+
+def _number(folder_name: str) -> int:
+    return int(_FOLDER_NAME.fullmatch(folder_name)[1])
 
 
 @cache

@@ -17,7 +17,7 @@ from seismicspark.operators.neighbours import pairs_within
 from seismicspark.operators.ordered import ordered_groups, previous, running_sum
 from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import first_per_key, last_per_key
-from seismicspark.session import materialize_counted, materialize_measured, run_together
+from seismicspark.session import materialize, materialize_counted, materialize_measured, run_together
 from seismicspark.sources.deliveries import ARRIVAL, delivered_events
 from seismicspark.streaming.job import DeliveryJob, unless_outranked
 
@@ -89,7 +89,7 @@ class MagnitudeNotices(DeliveryJob):
         arrival, notice = F.struct(*ARRIVAL), F.col("notice")
         starts = readings.groupBy("id").agg(F.min(arrival).alias("start"))
         is_settled = arrival < F.col("start")
-        announced = look_up(self.notices.read(), starts, count, ["id"])
+        announced = materialize(look_up(self.notices.read(), starts, count, ["id"]))
         last_settled = last_per_key(announced.where(is_settled).select(*readings.columns, notice), ["id"], ARRIVAL)
         reopened = look_up(seen, starts, count, ["id"]).where(~is_settled).select(*readings.columns)
         series = readings.union(reopened).distinct().unionByName(last_settled, allowMissingColumns=True)

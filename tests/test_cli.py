@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from seismicspark import schemas
 from seismicspark.cli import main
+from seismicspark.sources.database import embedded_database
+from seismicspark.sources.feed import FeedRequest
 from seismicspark.sources.warehouse import raw_table
 from tests.support import arrow_table, delivery, feature, response, rows_of, write_folder
 
@@ -33,6 +37,28 @@ def test_a_mistyped_source_does_not_empty_the_warehouse(tmp_path):
         main(["replicate", "--raw", str(tmp_path / "typo"), "--warehouse", str(tmp_path)])
 
 
+def test_the_stages_run_one_by_one_through_a_database(spark, tmp_path):
+    data = write_folder(tmp_path, feed_features=[delivery(1, "a"), delivery(2, "a", mag=3.0)])
+    with embedded_database(spark) as database:
+        assert main(["load-database", "--deliveries", f"{data}/feed_features.parquet", "--url", database.url]) == 0
+        assert main(["replicate", "--url", database.url, "--warehouse", f"{data}/warehouse"]) == 0
+    assert main(["build", "--warehouse", f"{data}/warehouse", "--run-date", "2000-01-03"]) == 0
+    assert rows_of(spark.table("marts.fact_earthquakes"), "id", "magnitude") == [("a", 3.0)]
+    assert spark.table("marts.dim_date").count() == 2
+
+
+def test_a_service_is_polled_and_backfilled(spark, tmp_path):
+    # Files named after the two requests stand in for the service.
+    request = FeedRequest().url("service")
+    all_time = "&starttime=0001-01-01T00:00:00&endtime=9999-12-31T23:59:59.999"
+    (tmp_path / request).write_text(json.dumps({"features": [feature("a")]}))
+    (tmp_path / f"{request}{all_time}").write_text(json.dumps({"features": [feature("a"), feature("missed")]}))
+    options = ["--endpoint", f"{tmp_path.as_uri()}/service", "--raw", f"{tmp_path}/tables/raw"]
+    assert main(["ingest", *options]) == 0
+    assert main(["backfill", *options]) == 0
+    assert rows_of(raw_table(spark, options[-1]).read(), "id") == [("a",), ("missed",)]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table([delivery(1, "a")], schemas.DELIVERIES), tmp_path / "landing" / "1.parquet")

@@ -73,6 +73,17 @@ def test_patches_are_folded_without_disturbing_readers(spark, table):
     assert [int(Path(folder).name.partition("-")[0]) for folder in table.superseded_folders()] == [1, 2, 3, 4]
 
 
+def test_small_patches_of_a_large_table_are_folded_without_rewriting_it(spark, table):
+    table = replace(table, max_patches=2)
+    table.overwrite(spark.range(20_000).selectExpr("'a' AS net", "string(id) AS code", "hash(id) AS value"))
+    table.merge(batch(spark, ("a", "1", 1), ("a", "2", 1)), cleared=batch(spark, ("a", "0")))
+    for value in (2, 3, 4):
+        table.merge(batch(spark, ("a", "2", value)))
+    assert rows_of(table.read().where("int(code) < 3")) == [("a", "1", 1), ("a", "2", 4)]
+    assert table.read().count() == 19_999
+    assert [Path(folder).name.lstrip("0") for folder in table.superseded_folders()] == ["2-patch", "3-patch", "4-patch"]
+
+
 def test_an_adopted_table_is_neither_copied_nor_changed(spark, table, tmp_path):
     original = str(tmp_path / "original")
     batch(spark, ("a", "x", 1), ("b", "x", 2)).write.parquet(original)
