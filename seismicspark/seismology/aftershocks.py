@@ -24,7 +24,7 @@ from seismicspark.operators.neighbours import best_ranked
 from seismicspark.operators.ordered import with_ordinal
 from seismicspark.operators.proximity import Grid, Search, search
 from seismicspark.operators.skew import look_up, salted_join
-from seismicspark.seismology.catalog import timed_points
+from seismicspark.seismology.selections import timed_points
 from seismicspark.session import materialize, materialize_measured
 
 # Three bands that suit the aftershock windows of magnitudes up to about 2.1, up to 4.3, and beyond.

@@ -12,7 +12,7 @@ from seismicspark.operators.graph import with_component
 from seismicspark.operators.linkage import Linkage
 from seismicspark.operators.neighbours import pairs_within, totals_within
 from seismicspark.operators.skew import look_up
-from seismicspark.seismology.catalog import timed_points
+from seismicspark.seismology.selections import timed_points
 from seismicspark.session import materialize, materialize_counted
 
 

@@ -1,9 +1,12 @@
 """A self-exciting space-time model, in which every earthquake can trigger others.
 
-The rate of earthquakes at a place and time is a steady background, one level per 2° cell, plus a
-contribution from every earlier earthquake. As in Marsan and Lengliné (2008), that contribution is a histogram
-rather than a formula: an earthquake of a magnitude class has some expected number of offspring in each range
-of delays, spread evenly over the map cell around it at each of three sizes.
+The rate of earthquakes at a place and time is a steady background plus a contribution from every earlier
+earthquake. As in Marsan and Lengliné (2008), that contribution is a histogram rather than a formula: an
+earthquake of a magnitude class has some expected number of offspring in each range of delays, spread evenly
+over the map cell around it at each of three sizes.
+
+The background has a level for every 2° cell, and a further one for each smaller cell that is active month after
+month. Without those, a fault or a geothermal field could only be explained as triggering itself for ever.
 
 All that the likelihood needs of an event is how many possible parents it has in each class, cell size and
 delay. Those are differences of running counts, so no pair of events is ever formed. The fit is by
@@ -21,15 +24,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import clamp
 from seismicspark.functions.coordinates import map_cell
 from seismicspark.functions.sphere import EARTH_RADIUS_KM
-from seismicspark.functions.times import DAY_MS, utc_time
-from seismicspark.operators.ordered import ordered_groups, running_sum
-from seismicspark.seismology.catalog import Period, observed_earthquakes
+from seismicspark.functions.times import DAY_MS, utc_month, utc_time
+from seismicspark.operators.ordered import ordered_groups, running_sum, top
+from seismicspark.seismology.selections import Period, observed_earthquakes
 from seismicspark.session import materialize
 
 log = logging.getLogger(__name__)
@@ -40,11 +43,17 @@ CELL_DEGREES = (0.0625, 0.25, 1.0)
 DELAY_DAYS = (0, 0.1, 1, 10, 100)
 BACKGROUND_DEGREES = 2
 
+# A small cell has a background level of its own if it was active in this many months and is among this many of
+# the most persistent. The events of all other cells still count, under the levels of the cells around them.
+_PERSISTENT_MONTHS = 6
+_PERSISTENT_CELLS = 200_000
+
 _CLASSES = len(CLASS_MAGNITUDES) + 1
 _KERNEL_SHAPE = (len(CELL_DEGREES), len(DELAY_DAYS) - 1, _CLASSES)
 _KERNEL_SIZE = math.prod(_KERNEL_SHAPE)
 _MAP_ROWS, _MAP_COLUMNS = 180 // BACKGROUND_DEGREES, 360 // BACKGROUND_DEGREES
-_MAP_SIZE = _MAP_ROWS * _MAP_COLUMNS
+# Zones are numbered from 0: the 2° cells, this stand-in for a cell without a level, and the persistent cells.
+_NO_ZONE = _MAP_ROWS * _MAP_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -53,17 +62,21 @@ class TriggeringModel:
     offspring: np.ndarray
     """An earthquake's expected number of direct offspring, by cell size, delay and its magnitude class."""
     background: np.ndarray
-    """The expected number of untriggered earthquakes in each background cell over the period."""
+    """The expected number of untriggered earthquakes over the period, for each background zone."""
 
     def rates(self, events: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Per km² and day at each event: the background rate, and the rate due to each histogram bin."""
+        """Per km² and day at each event: the rate due to each of its zones, and that due to each histogram bin."""
         latitude = events["latitude"].to_numpy()
-        background = self.background[events["background_cell"].to_numpy()] / self.period.days
-        areas = np.stack([cell_area_km2(latitude, degrees) for degrees in CELL_DEGREES], axis=1)
+        areas = np.stack([cell_area_km2(latitude, size) for size in (*CELL_DEGREES, BACKGROUND_DEGREES)], axis=1)
+        zones = _zones_of(events)
+        steady = np.where(zones == _NO_ZONE, 0, self.background[zones]) / areas / self.period.days
         earlier = events["earlier"].flatten().to_numpy().reshape(-1, len(CELL_DEGREES), len(DELAY_DAYS), _CLASSES)
-        density = -np.diff(earlier, axis=2) / areas[:, :, None, None] / np.diff(DELAY_DAYS)[:, None]
-        triggered = (density * self.offspring).reshape(-1, _KERNEL_SIZE)
-        return background / cell_area_km2(latitude, BACKGROUND_DEGREES), triggered
+        density = -np.diff(earlier, axis=2) / areas[:, :-1, None, None] / np.diff(DELAY_DAYS)[:, None]
+        return steady, (density * self.offspring).reshape(-1, _KERNEL_SIZE)
+
+
+def _zones_of(events: pa.RecordBatch) -> np.ndarray:
+    return events["zones"].flatten().to_numpy().reshape(-1, len(CELL_DEGREES) + 1)
 
 
 def cell_area_km2(latitude: np.ndarray, degrees: float) -> np.ndarray:
@@ -72,30 +85,37 @@ def cell_area_km2(latitude: np.ndarray, degrees: float) -> np.ndarray:
     return EARTH_RADIUS_KM**2 * math.radians(degrees) * height
 
 
+def _cells() -> list[Column]:
+    """An event's map cell at each size."""
+    return [F.struct(F.lit(scale).alias("scale"), *map_cell(degrees)) for scale, degrees in enumerate(CELL_DEGREES)]
+
+
+def _with_zones(events: DataFrame) -> DataFrame:
+    """Add `zones`: the background zone of each of an event's `_cells`, and that of its 2° cell."""
+    active = events.select(F.explode(F.array(*_cells())).alias("cell"), utc_month("time")).distinct()
+    months = active.groupBy("cell").count().where(F.col("count") >= _PERSISTENT_MONTHS)
+    persistent = materialize(top(months, _PERSISTENT_CELLS, "place", F.desc("count"), "cell").select("cell", "place"))
+    zoned = events
+    for scale, cell in enumerate(_cells()):
+        places = F.broadcast(persistent.toDF("cell", f"place_{scale}"))
+        zoned = zoned.withColumn("cell", cell).join(places, "cell", "left")
+    row, column = map_cell(BACKGROUND_DEGREES)
+    zones = [F.expr(f"{_NO_ZONE} + coalesce(place_{scale}, 0)") for scale in range(len(CELL_DEGREES))]
+    zones.append((row + _MAP_ROWS // 2) * _MAP_COLUMNS + column + _MAP_COLUMNS // 2)
+    return zoned.select(*events.columns, F.array(*zones).alias("zones"))
+
+
 def count_parents(earthquakes: DataFrame) -> DataFrame:
-    """Add `earlier`: by cell size, delay edge and class, the events in the cell that are older than that edge."""
+    """Add `zones`, and `earlier`: by cell size, delay edge and class, the cell's events older than that edge."""
     size_class = sum((F.col("mag") >= magnitude).cast("int") for magnitude in CLASS_MAGNITUDES)
-    row, column = map_cell(BACKGROUND_DEGREES)
-    background_cell = (row + _MAP_ROWS // 2) * _MAP_COLUMNS + column + _MAP_COLUMNS // 2
-    events = materialize(
-        earthquakes.select(
-            "id",
-            "mag",
-            "time",
-            "latitude",
-            "longitude",
-            size_class.alias("size_class"),
-            background_cell.alias("background_cell"),
-            F.monotonically_increasing_id().alias("number"),
-        )
-    )
+    events = earthquakes.select("id", "mag", "time", "latitude", "longitude", size_class.alias("size_class"))
+    events = materialize(events.withColumn("number", F.monotonically_increasing_id()))
 
     # On each of its cells' timelines an event leaves one mark and, before it, one reading per delay edge.
     mark = len(DELAY_DAYS)
-    cells = [F.struct(F.lit(scale).alias("scale"), *map_cell(degrees)) for scale, degrees in enumerate(CELL_DEGREES)]
     delays_ms = F.lit([round(days * DAY_MS) for days in DELAY_DAYS] + [0])
     timelines = (
-        events.select("number", "time", "size_class", F.inline(F.array(*cells)))
+        events.select("number", "time", "size_class", F.inline(F.array(*_cells())))
         .select("*", F.posexplode(delays_ms).alias("edge", "delay"))
         .withColumn("time", F.col("time") - F.col("delay"))
         .drop("delay")
@@ -111,7 +131,7 @@ def count_parents(earthquakes: DataFrame) -> DataFrame:
         .groupBy("number")
         .agg(F.flatten(F.sort_array(F.collect_list(reading))["counts"]).alias("earlier"))
     )
-    return materialize(events.join(earlier, "number").drop("number"))
+    return materialize(_with_zones(events).join(earlier, "number").drop("number"))
 
 
 def _summed(events: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
@@ -140,13 +160,13 @@ def _improve(model: TriggeringModel, events: DataFrame, at_risk: np.ndarray) ->
     """One step: share each event out among its causes. Also returns `model`'s log-likelihood per event."""
 
     def share_out(batch: pa.RecordBatch) -> np.ndarray:
-        background, triggered = model.rates(batch)
-        rate = background + triggered.sum(axis=1)
-        untriggered = np.bincount(batch["background_cell"].to_numpy(), background / rate, _MAP_SIZE)
+        steady, triggered = model.rates(batch)
+        rate = steady.sum(axis=1) + triggered.sum(axis=1)
+        untriggered = np.bincount(_zones_of(batch).ravel(), (steady / rate[:, None]).ravel(), len(model.background))
         return np.concatenate([[len(rate), np.log(rate).sum()], (1 / rate) @ triggered, untriggered])
 
-    needed = events.select("latitude", "background_cell", "earlier")
-    totals = _summed(needed, share_out, 2 + _KERNEL_SIZE + _MAP_SIZE)
+    needed = events.select("latitude", "zones", "earlier")
+    totals = _summed(needed, share_out, 2 + _KERNEL_SIZE + len(model.background))
     (count, log_rates), children, untriggered = np.split(totals, [2, 2 + _KERNEL_SIZE])
     expected = model.background.sum() + (model.offspring * at_risk).sum()
     offspring = children.reshape(_KERNEL_SHAPE) / np.maximum(at_risk, 1e-12)
@@ -156,9 +176,11 @@ def _improve(model: TriggeringModel, events: DataFrame, at_risk: np.ndarray) ->
 def fit(events: DataFrame, period: Period, tolerance: float = 1e-3, max_steps: int = 100) -> TriggeringModel:
     """Fit to the result of `count_parents`, until a step gains less log-likelihood per event than `tolerance`."""
     at_risk = _parents_at_risk(events, period)
-    per_cell = events.groupBy("background_cell").count().toArrow()
-    half_of_all = np.bincount(per_cell[0].to_numpy(), per_cell[1].to_numpy(), _MAP_SIZE) / 2
-    model = TriggeringModel(period, np.full(_KERNEL_SHAPE, 0.5 * _CLASSES / _KERNEL_SIZE), half_of_all)
+    per_zone = events.select(F.explode(F.array_remove("zones", _NO_ZONE)).alias("zone")).groupBy("zone").count()
+    zones, counts = (column.to_numpy() for column in per_zone.toArrow().columns)
+    # To start with, an event is shared evenly among its zones, and has a tenth of an offspring.
+    background = np.bincount(zones, counts, _NO_ZONE + 1) / (len(CELL_DEGREES) + 1)
+    model = TriggeringModel(period, np.full(_KERNEL_SHAPE, 0.1 * _CLASSES / _KERNEL_SIZE), background)
     best = -math.inf
     for step in range(max_steps):
         model, likelihood = _improve(model, events, at_risk)
@@ -178,8 +200,7 @@ def score(model: TriggeringModel, events: DataFrame) -> DataFrame:
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            background, triggered = model.rates(batch)
-            triggered = triggered.sum(axis=1)
+            background, triggered = (rates.sum(axis=1) for rates in model.rates(batch))
             offspring = model.offspring.sum(axis=(0, 1))[batch["size_class"].to_numpy()]
             scores = [background * 365.25 * 10_000, triggered / (background + triggered), offspring]
             yield pa.record_batch([*batch.select(kept).columns, *scores], [*kept, *added])

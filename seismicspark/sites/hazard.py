@@ -23,7 +23,7 @@ from seismicspark.functions.sphere import POINT, distance_km
 from seismicspark.operators.neighbours import pairs_within
 from seismicspark.operators.proximity import cell_of
 from seismicspark.seismology import aftershocks
-from seismicspark.seismology.catalog import observed_earthquakes
+from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.session import materialize, materialize_measured
 from seismicspark.sites.positions import for_each_site, site_probes
 

@@ -47,6 +47,8 @@ class StoredTable:
     name: str | None = None
     adopted: str | None = None
     """An existing Parquet table that serves as the first snapshot. It is neither copied nor changed."""
+    sorted_by: str | None = None
+    """A date or number by which each file is sorted, so that a filter on it skips most of the file."""
     max_patches: int = 24
     """A merge that exceeds this number folds the patches together, so that reading stays cheap."""
 
@@ -148,6 +150,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, count: str = "count(*)") -> int:
         observation = Observation()
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         writer = rows.observe(observation, F.expr(f"{count} AS rows")).write
         # Some clusters turn the marker off, and without it the folder would never count.
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

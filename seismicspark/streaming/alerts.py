@@ -19,7 +19,7 @@ from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import first_per_key, last_per_key
 from seismicspark.session import materialize, materialize_counted, materialize_measured, run_together
 from seismicspark.sources.deliveries import ARRIVAL, delivered_events
-from seismicspark.streaming.job import DeliveryJob, unless_outranked
+from seismicspark.streaming.job import ArrivalLog, DeliveryJob, unless_outranked
 
 
 class SiteAlerts(DeliveryJob):
@@ -68,10 +68,12 @@ class MagnitudeNotices(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, drift: float = 0.3):
         super().__init__(spark, folder)
         self.drift = drift
-        reading = "delivery_id bigint, received_at timestamp_ntz, magnitude double"
-        self._readings = self.table("readings", f"id string, {reading}", ["delivery_id"])
+        self._readings = ArrivalLog(spark, f"{folder}/readings", "id string, magnitude double", ["delivery_id"])
         self.notices = self.table(
-            "notices", f"id string, notice int, {reading}, previous_magnitude double", ["id", "notice"]
+            "notices",
+            "id string, notice int, delivery_id bigint, received_at timestamp_ntz, "
+            "magnitude double, previous_magnitude double",
+            ["id", "notice"],
         )
 
     def apply(self, batch: DataFrame) -> None:
@@ -82,8 +84,8 @@ class MagnitudeNotices(DeliveryJob):
         )
         if not count:
             return
-        seen = self._readings.read().where(F.col("received_at") >= utc_literal(earliest))
-        run_together(self.spark, lambda: self._readings.merge(readings), lambda: self._announce(readings, count, seen))
+        seen = self._readings.since(earliest)
+        run_together(self.spark, lambda: self._readings.add(readings), lambda: self._announce(readings, count, seen))
 
     def _announce(self, readings: DataFrame, count: int, seen: DataFrame) -> None:
         arrival, notice = F.struct(*ARRIVAL), F.col("notice")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 from typing import Literal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seismicspark import schemas
-from seismicspark.functions.times import epoch_seconds
+from seismicspark.functions.times import epoch_seconds, utc_literal
 from seismicspark.session import core_count, scratch_folder, setting
 from seismicspark.sources.deliveries import ARRIVAL
 from seismicspark.sources.tables import StoredTable
@@ -22,6 +23,22 @@ BYTES_PER_BATCH = 16 * 2**30
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+class ArrivalLog:
+    """A job's record of the deliveries it has applied, of which a batch needs only those not older than itself."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+        # Parquet scans skip data by date, but not by a timestamp without a zone.
+        schema = f"{columns}, received_at timestamp_ntz, delivery_id bigint, received_on date"
+        self._table = StoredTable(spark, path, schema, keys, sorted_by="received_on")
+
+    def add(self, rows: DataFrame) -> None:
+        self._table.merge(rows.withColumn("received_on", F.expr("date(received_at)")))
+
+    def since(self, moment: datetime) -> DataFrame:
+        is_recent = (F.col("received_on") >= moment.date()) & (F.col("received_at") >= utc_literal(moment))
+        return self._table.read().where(is_recent).drop("received_on")
+
+
 class DeliveryJob(ABC):
     """A job that reads Parquet files of deliveries as they land, and keeps its tables and checkpoint in `folder`."""
 

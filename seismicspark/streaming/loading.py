@@ -7,18 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismicspark.functions.times import utc_literal
 from seismicspark.plans.incremental import refresh_models
 from seismicspark.session import materialize, materialize_measured, run_together
 from seismicspark.sources import geojson
 from seismicspark.sources.deliveries import ARRIVAL, latest_rows
 from seismicspark.sources.tables import StoredTable
 from seismicspark.sources.warehouse import RAW_TABLE, Warehouse
-from seismicspark.streaming.job import DeliveryJob, unless_outranked
+from seismicspark.streaming.job import ArrivalLog, DeliveryJob, unless_outranked
 
 log = logging.getLogger(__name__)
 
-_ARRIVALS = "id string, received_at timestamp_ntz, delivery_id bigint"
+_SKIPPED = "id string, received_at timestamp_ntz, delivery_id bigint, problem string"
 
 
 class RawTableLoader(DeliveryJob):
@@ -27,8 +26,8 @@ class RawTableLoader(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, raw: StoredTable):
         super().__init__(spark, folder)
         self.raw = raw
-        self.skipped = self.table("skipped", f"{_ARRIVALS}, problem string", ["delivery_id"])
-        self._applied = self.table("applied", _ARRIVALS, ["id"])
+        self.skipped = self.table("skipped", _SKIPPED, ["delivery_id"])
+        self._applied = ArrivalLog(spark, f"{folder}/applied", "id string", ["id"])
 
     def apply(self, batch: DataFrame) -> None:
         skipped, (rows, earliest) = run_together(
@@ -41,12 +40,10 @@ class RawTableLoader(DeliveryJob):
         if earliest is None:
             self.raw.create_if_absent()
             return
-        # Only what arrived since the batch's start can outrank it, so the scan skips the older files.
-        recent = self._applied.read().where(F.col("received_at") >= utc_literal(earliest))
-        rows = unless_outranked(rows, recent, ["id"], winner="last")
+        rows = unless_outranked(rows, self._applied.since(earliest), ["id"], winner="last")
         self.load(rows)
         # Written last: until then, a repeat of the batch loads the same rows.
-        self._applied.merge(rows)
+        self._applied.add(rows)
 
     def load(self, rows: DataFrame) -> None:
         self.raw.merge(rows)
@@ -60,6 +57,8 @@ class MartRefresher(RawTableLoader):
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse):
         super().__init__(spark, folder, warehouse[RAW_TABLE])
+        if self.raw.exists() and not warehouse["stg_earthquakes"].exists():
+            raise ValueError(f"Build the warehouse at {warehouse.root} before streaming into it.")
         self.warehouse = warehouse
 
     def load(self, rows: DataFrame) -> None:

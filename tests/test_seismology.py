@@ -12,7 +12,7 @@ from seismicspark import schemas
 from seismicspark.functions.sphere import EARTH_RADIUS_KM
 from seismicspark.functions.times import DAY_MS, epoch_ms
 from seismicspark.seismology import aftershocks, triggering
-from seismicspark.seismology.catalog import observed_earthquakes
+from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.sites import hazard
 from seismicspark.sources import datasets
 from tests.support import ask, event, frame, haversine_km
@@ -85,6 +85,14 @@ def test_the_triggering_model_recovers_planted_aftershocks(spark):
     assert scored.background_rate.mean() == pytest.approx(1500 / 4 / area_km2 * 10_000, rel=0.12)
 
 
+def test_a_steady_point_source_is_background_and_not_triggering(spark):
+    chance = np.random.default_rng(1)
+    positions = [(11.01, 11.01)] * 800 + list(chance.uniform(10, 16, (800, 2)))
+    rows = [_earthquake(number, chance.uniform(0, DAYS), *position, 2.0) for number, position in enumerate(positions)]
+    scored = triggering.fit_and_score(frame(spark, rows), AS_OF).toPandas()
+    assert scored.triggered_probability[scored.latitude == 11.01].mean() < 0.1
+
+
 def test_the_source_model_recovers_a_planted_rate_and_b_value(spark):
     chance, count = np.random.default_rng(1), 4000
     mags = np.round(2.95 + chance.exponential(1 / (1.2 * math.log(10)), count), 1)
