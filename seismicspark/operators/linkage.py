@@ -11,13 +11,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import count, product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismicspark.functions.columns import any_of
 from seismicspark.functions.sphere import POINT, chord_between, chord_km, extents, length
 from seismicspark.operators.proximity import Grid, cell_of
+from seismicspark.operators.skew import look_up
 from seismicspark.session import materialize, materialize_measured
 
 # Two parts are compared position by position once that takes no more than this many comparisons.
@@ -25,6 +27,7 @@ DIRECT_COMPARISONS = 250_000
 
 _SPLIT = 4
 _MAX_DEPTH = 5
+_PAIR = ("a", "b", "a_part", "b_part")
 
 
 @dataclass(frozen=True)
@@ -50,27 +53,26 @@ class Linkage:
 
     def links(self, points: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) between the cliques that are linked. `points` has a stored `clique` column."""
-        pairs, part, found = self._neighbouring_cliques(points), F.lit(""), []
+        pairs, found = self._neighbouring_cliques(points), []
+        points = points.select("clique", *POINT, self._time().alias("time"), F.lit("").alias("part"))
         for depth in count(1):
             outcome = pairs.where(self._may_link()).select(
-                "a",
-                "b",
-                "a_part",
-                "b_part",
-                self._surely_linked().alias("linked"),
-                F.expr("double(a_size) * b_size AS comparisons"),
+                *_PAIR, self._surely_linked().alias("linked"), F.expr("double(a_size) * b_size AS comparisons")
             )
-            undecided = ~F.col("linked")
-            outcome, hardest = materialize_measured(outcome, F.max(F.when(undecided, F.col("comparisons"))))
-            found.append(outcome.where("linked").select("a", "b").distinct())
-            if hardest is None:
+            outcome, (open_count, hardest) = materialize_measured(
+                outcome, F.expr("(count_if(NOT linked), max(if(linked, 0, comparisons)))")
+            )
+            found.append(outcome.where("linked").select("a", "b"))
+            if not open_count:
                 return reduce(DataFrame.union, found)
 
+            undecided = outcome.where("NOT linked").join(found[-1].distinct(), ["a", "b"], "left_anti")
+            involved = undecided.selectExpr("explode(array(a, b)) AS clique").distinct()
+            points = look_up(points, involved, 2 * open_count, ["clique"], "left_semi")
             by_position = hardest <= DIRECT_COMPARISONS or depth > _MAX_DEPTH
-            finer = F.concat_ws(":", *(POINT if by_position else [cell_of(POINT, self._side_km / _SPLIT**depth)]))
-            pairs = outcome.where(undecided).join(found[-1], ["a", "b"], "left_anti")
-            pairs = self._pairs_of_parts(pairs, points.withColumns({"whole": part, "part": finer}))
-            part = finer
+            finer = POINT if by_position else [cell_of(POINT, self._side_km / _SPLIT**depth)]
+            points = materialize(points.withColumns({"whole": F.col("part"), "part": F.concat_ws(":", *finer)}))
+            pairs = self._pairs_of_parts(undecided, points)
 
     def _summaries(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each group's box, and its first and last point in time."""
@@ -92,7 +94,7 @@ class Linkage:
 
     def _pairs_of_parts(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
         """Replace both sides of each pair by their parts."""
-        pairs = pairs.select("a", "b", F.col("a_part").alias("a_whole"), F.col("b_part").alias("b_whole"))
+        pairs = pairs.select(*_PAIR).toDF("a", "b", "a_whole", "b_whole")
         parts = self._summaries(points, ["clique", "whole", "part"])
         return pairs.join(_side(parts, "a"), ["a", "a_whole"]).join(_side(parts, "b"), ["b", "b_whole"])
 
@@ -102,9 +104,13 @@ class Linkage:
         return in_time & (box_gap <= chord_km(self.radius_km))
 
     def _surely_linked(self) -> Column:
-        """Given `_may_link`, the last point of `a` and the first of `b` are close enough in time."""
-        ends = [f"a_last.{axis}" for axis in POINT], [f"b_first.{axis}" for axis in POINT]
-        return chord_between(*ends) <= chord_km(self.radius_km)
+        """Whether the first or last point of one side is linked to the first or last of the other."""
+
+        def linked(a: str, b: str) -> Column:
+            chord = chord_between([f"{a}.{axis}" for axis in POINT], [f"{b}.{axis}" for axis in POINT])
+            return F.expr(f"{b}.time - {a}.time <= {self.gap_ms or 0}") & (chord <= chord_km(self.radius_km))
+
+        return any_of(starmap(linked, product(["a_last", "a_first"], ["b_first", "b_last"])))
 
 
 def _side(summaries: DataFrame, side: str) -> DataFrame:

@@ -27,7 +27,7 @@ PAIRS_PER_CORE = 20_000_000
 ROWS_PER_PART = 5_000
 
 _MAX_DEPTH = 8
-_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 1_000_000
 _PAIRS_PER_ROW = 20
 _MARKS = ("_crowded", "_probe_parts", "_point_parts")
 
@@ -180,7 +180,7 @@ def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subd
         .union(points.selectExpr(*keys, "false"))
         .groupBy(*keys)
         .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS points"))
-        .observe(totals, F.expr("sum(probes + points) AS rows"), F.expr("sum(double(probes) * points) AS pairs"))
+        .observe(totals, F.expr("(sum(probes), sum(points), sum(double(probes) * points)) AS sums"))
         .selectExpr(
             *keys,
             f"{may_subdivide} AND least(probes, points) > {LEAF_ROWS} AS _crowded",
@@ -192,9 +192,10 @@ def _measure(probes: DataFrame, points: DataFrame, keys: Sequence[str], may_subd
         cells.where("_crowded OR _probe_parts > 1 OR _point_parts > 1"), F.expr("(count(*), count_if(_crowded))")
     )
 
-    rows, pairs, cores = totals.get["rows"] or 0, totals.get["pairs"] or 0, core_count(probes.sparkSession)
+    *sides, pairs = (total or 0 for total in totals.get["sums"])
+    cores = core_count(probes.sparkSession)
     # Spark sizes a join by its input bytes, which gives too few tasks to one that mostly compares.
-    tasks = max(2 * cores, rows // _ROWS_PER_TASK) if pairs > _PAIRS_PER_ROW * rows else None
+    tasks = max(cores, sum(sides) // _ROWS_PER_TASK) if pairs > _PAIRS_PER_ROW * min(sides) else None
     return _Load(special, special_count, crowded_count > 0 and pairs > PAIRS_PER_CORE * cores, tasks)
 
 
