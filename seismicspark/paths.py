@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,9 +38,24 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a folder with a new name in `parent`. That folder is removed when the application ends."""
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> tuple[Any, Any]:
     files, folder = _hadoop_path(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
     files.mkdirs(folder)
+    return files, files.makeQualified(folder)
+
+
+def folder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new name in `parent`. That folder is removed when the application ends."""
+    files, folder = _new_folder(spark, parent, purpose)
     files.deleteOnExit(folder)
-    return files.makeQualified(folder).toString()
+    return folder.toString()
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name in `parent`. That folder is removed when the block ends."""
+    files, folder = _new_folder(spark, parent, purpose)
+    try:
+        yield folder.toString()
+    finally:
+        files.delete(folder, True)

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seismicspark.paths import new_temporary_folder
+from seismicspark.paths import folder_for_block, folder_until_exit
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -75,7 +79,18 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the cluster's shared checkpoint folder; it goes when the application ends."""
-    return new_temporary_folder(spark, _shared_folder(spark), purpose)
+    return folder_until_exit(spark, _shared_folder(spark), purpose)
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Have what is materialized in a block removed at its end. Without this a stream would fill the storage."""
+    with folder_for_block(spark, _shared_folder(spark), "steps") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,7 +99,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table cuts the lineage as a checkpoint does, and also gives later steps column pruning and a
     true size to plan their joins with.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    path = f"{_block_folder.get() or scratch_folder(rows.sparkSession, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -104,5 +119,5 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

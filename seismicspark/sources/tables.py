@@ -43,7 +43,7 @@ class StoredTable:
     path: str
     schema: str
     keys: Sequence[str] = ()
-    """The columns by which `merge` replaces rows. A key may have several rows, and null equals null."""
+    """The columns by which `merge` replaces rows; without any it only adds. Null equals null."""
     name: str | None = None
     adopted: str | None = None
     """An existing Parquet table that serves as the first snapshot. It is neither copied nor changed."""
@@ -82,8 +82,6 @@ class StoredTable:
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> int:
         """Put `rows` in place of all rows that share a key with them or with `cleared`; returns their number."""
-        if not self.keys:
-            raise ValueError(f"The table at {self.path} has no keys to merge by.")
         contents = self._contents()
         if not contents.snapshot:
             return self.overwrite(rows)
@@ -130,12 +128,15 @@ class StoredTable:
         return f"JOIN (SELECT {keys}, max(_version) AS _version FROM {patches} GROUP BY {keys}) newest ON {same_key}"
 
     def _changes_sql(self, patches: str) -> str:
+        if not self.keys:
+            return f"SELECT * FROM {patches}"
         return f"SELECT * FROM {patches} t SEMI {self._join_newest_sql(patches)} AND t._version = newest._version"
 
     def _patched_sql(self, snapshot: str, patches: str) -> str:
         columns = ", ".join(f"`{name}`" for name in column_types(self.schema))
+        unless_patched = f"ANTI {self._join_newest_sql(patches)}" if self.keys else ""
         return f"""
-            SELECT {columns} FROM {snapshot} t ANTI {self._join_newest_sql(patches)}
+            SELECT {columns} FROM {snapshot} t {unless_patched}
             UNION ALL
             SELECT {columns} FROM ({self._changes_sql(patches)}) WHERE NOT _cleared"""
 

@@ -68,7 +68,7 @@ class MagnitudeNotices(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, drift: float = 0.3):
         super().__init__(spark, folder)
         self.drift = drift
-        self._readings = ArrivalLog(spark, f"{folder}/readings", "id string, magnitude double", ["delivery_id"])
+        self._readings = ArrivalLog(spark, f"{folder}/readings", "id string, magnitude double")
         self.notices = self.table(
             "notices",
             "id string, notice int, delivery_id bigint, received_at timestamp_ntz, "

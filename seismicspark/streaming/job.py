@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seismicspark import schemas
 from seismicspark.functions.times import epoch_seconds, utc_literal
-from seismicspark.session import core_count, scratch_folder, setting
+from seismicspark.session import core_count, scratch_folder, setting, short_lived_intermediates
 from seismicspark.sources.deliveries import ARRIVAL
 from seismicspark.sources.tables import StoredTable
 
@@ -26,12 +26,13 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 class ArrivalLog:
     """A job's record of the deliveries it has applied, of which a batch needs only those not older than itself."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, columns: str):
         # Parquet scans skip data by date, but not by a timestamp without a zone.
         schema = f"{columns}, received_at timestamp_ntz, delivery_id bigint, received_on date"
-        self._table = StoredTable(spark, path, schema, keys, sorted_by="received_on")
+        self._table = StoredTable(spark, path, schema, sorted_by="received_on")
 
     def add(self, rows: DataFrame) -> None:
+        """A repeated batch is recorded twice, which its readers must not mind."""
         self._table.merge(rows.withColumn("received_on", F.expr("date(received_at)")))
 
     def since(self, moment: datetime) -> DataFrame:
@@ -63,6 +64,10 @@ class DeliveryJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as stored so far."""
 
+    def _apply_and_tidy_up(self, batch: DataFrame, _: int) -> None:
+        with short_lived_intermediates(self.spark):
+            self.apply(batch)
+
     def start(
         self,
         landing: str,
@@ -79,7 +84,7 @@ class DeliveryJob(ABC):
         writer = (
             self.prepare(source.parquet(landing))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._apply_and_tidy_up)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )

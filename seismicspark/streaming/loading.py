@@ -27,7 +27,7 @@ class RawTableLoader(DeliveryJob):
         super().__init__(spark, folder)
         self.raw = raw
         self.skipped = self.table("skipped", _SKIPPED, ["delivery_id"])
-        self._applied = ArrivalLog(spark, f"{folder}/applied", "id string", ["id"])
+        self._applied = ArrivalLog(spark, f"{folder}/applied", "id string")
 
     def apply(self, batch: DataFrame) -> None:
         skipped, (rows, earliest) = run_together(

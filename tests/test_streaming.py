@@ -16,6 +16,7 @@ from seismicspark.functions.times import DAY_MS, HOUR_MS
 from seismicspark.models import star
 from seismicspark.models.staging import stage_events
 from seismicspark.plans import star_schema
+from seismicspark.session import CHECKPOINT_DIR
 from seismicspark.sources import datasets
 from seismicspark.sources.warehouse import RAW_TABLE, Warehouse, raw_table
 from seismicspark.streaming import queries
@@ -78,6 +79,15 @@ def test_a_stream_resumes_after_failing_between_its_writes(spark, tmp_path):
     assert rows_of(job.result(), "region", "event_count", "max_magnitude") == [("Joined", 1, 4.0), ("Left", 1, 2.0)]
 
 
+def test_a_stream_leaves_no_intermediate_results_behind(spark, tmp_path):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+    job = MagnitudeNotices(spark, str(tmp_path))
+    job.catch_up(land(tmp_path, *[delivery(number, "a", mag=mag) for number, mag in enumerate([2.0, 2.2, 2.3, 2.1])]))
+    assert set(shared.iterdir()) == before
+    assert rows_of(job.result(), "notice", "magnitude", "previous_magnitude") == [(1, 2.0, None), (2, 2.3, 2.0)]
+
+
 def test_the_monitor_counts_a_copy_once_across_a_failure(spark, tmp_path):
     job, bad = QualityMonitor(spark, str(tmp_path)), delivery(1, "a", mag=11.0)
     job.catch_up(land(tmp_path, bad, bad))
