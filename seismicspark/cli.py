@@ -17,7 +17,7 @@ from seismicspark import catalog, schemas
 from seismicspark.functions.times import utc_now
 from seismicspark.plans import backfill, ingest, replication, star_schema
 from seismicspark.plans.daily_run import run_daily
-from seismicspark.quality import checks
+from seismicspark.quality import checks, quarantine
 from seismicspark.session import build_session, materialize
 from seismicspark.sources import deliveries, feed
 from seismicspark.sources.database import Database, DatabaseTable
@@ -47,6 +47,8 @@ _PATHS = {
     "raw": "folder of the operational raw table",
     "warehouse": "root folder of the warehouse",
     "snapshots": "folder of the snapshot table",
+    "clean": "folder of the table of clean rows",
+    "faulty": "folder of the table of faulty rows",
     "deliveries": "Parquet table of feed deliveries",
     "sites": "Parquet table of building sites",
     "landing": "folder in which Parquet files of deliveries land",
@@ -131,6 +133,16 @@ def _check(spark: SparkSession, options: Options) -> int:
     return 0 if all(result.passed for result in results) else 1
 
 
+def _quarantine(spark: SparkSession, options: Options) -> None:
+    """Split the warehouse's raw table into one clean row per event and the faulty rows with their reasons."""
+    quarantine.split_off_faulty(
+        _existing(Warehouse(spark, options.warehouse)[RAW_TABLE]),
+        StoredTable(spark, options.clean, quarantine.CLEAN_EVENTS),
+        StoredTable(spark, options.faulty, quarantine.QUARANTINED_EVENTS),
+        options.as_of,
+    )
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """The whole daily run: ingest, replicate and build. After a stop it goes on where it was."""
     operational, warehouse = raw_table(spark, options.raw), Warehouse(spark, options.warehouse)
@@ -183,6 +195,10 @@ def _add_run_date(command: argparse.ArgumentParser) -> None:
     command.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
 
 
+def _add_as_of(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="default: now in UTC")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seismicspark", description=__doc__)
     parser.add_argument("--master", help="a Spark master URL; by default that of the environment")
@@ -221,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--raw-name", help="a catalog table to read instead of the warehouse's raw table")
     _add_run_date(command)
 
-    add("check", _check, "warehouse").add_argument("--as-of", type=datetime.fromisoformat, help="default: now in UTC")
+    _add_as_of(add("check", _check, "warehouse"))
+    _add_as_of(add("quarantine", _quarantine, "warehouse", "clean", "faulty"))
 
     jobs = add("stream", _stream).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job, needed) in _STREAMS.items():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import first_that_applies, present
+from seismicspark.functions.times import utc_date
 from seismicspark.models import dimensions, facts
 from seismicspark.models.staging import stage_events
 from seismicspark.operators.skew import join_null_safe
@@ -23,11 +24,11 @@ from seismicspark.sources.warehouse import Warehouse
 
 
 class _Revision:
-    """What upserting a stored batch by id does to the staged events."""
+    """What upserting a stored batch by id does to a table of raw or of staged events."""
 
-    def __init__(self, staged: DataFrame, batch: DataFrame):
-        self.before, self._ids = staged, batch.select("id")
-        replaced = staged.join(self._ids, "id", "left_semi").withColumn("is_added", F.lit(False))
+    def __init__(self, before: DataFrame, batch: DataFrame, is_staged: bool):
+        self.before, self._ids, self._is_staged = before, batch.select("id"), is_staged
+        replaced = self._staged(before.join(self._ids, "id", "left_semi")).withColumn("is_added", F.lit(False))
         touched = materialize(stage_events(batch).withColumn("is_added", F.lit(True)).unionByName(replaced))
         self.added = touched.where("is_added").drop("is_added")
         self.replaced = touched.where("NOT is_added").drop("is_added")
@@ -41,12 +42,20 @@ class _Revision:
         """The rows of the days that an event leaves or joins, which are no more than the calendar has."""
         return rows.join(F.broadcast(self.days), "event_date", "left_semi")
 
+    def events_of_touched_days(self) -> DataFrame:
+        """All staged events of those days, as they are after the upsert."""
+        day = F.expr("date(event_time)") if self._is_staged else utc_date("time")
+        neighbours = self.unchanged(self.on_days(self.before.withColumn("event_date", day))).drop("event_date")
+        return self._staged(neighbours).unionByName(self.added)
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """Raw rows are staged only once they are picked out, as reading coordinates is the costly part."""
+        return rows if self._is_staged else stage_events(rows)
+
 
 def _refresh_daily_stats(stats: StoredTable, revision: _Revision) -> None:
     """Recompute the touched days whole, as one event can move every rank of its day."""
-    neighbours = revision.on_days(revision.before.withColumn("event_date", F.expr("date(event_time)")))
-    events = revision.unchanged(neighbours).drop("event_date").unionByName(revision.added)
-    stats.merge(facts.daily_stats(events), cleared=revision.days)
+    stats.merge(facts.daily_stats(revision.events_of_touched_days()), cleared=revision.days)
 
 
 def _refresh_dimension(table: StoredTable, model: Callable[[DataFrame], DataFrame], revision: _Revision) -> None:
@@ -67,7 +76,7 @@ def refresh_models(warehouse: Warehouse, batch: DataFrame) -> None:
     The calendar depends on no event and is left to the daily build.
     """
     staging = warehouse["stg_earthquakes"]
-    revision = _Revision(staging.read(), batch)
+    revision = _Revision(staging.read(), batch, is_staged=True)
     run_together(
         warehouse.spark,
         partial(_refresh_dimension, warehouse["dim_location"], dimensions.location_dimension, revision),
@@ -82,7 +91,7 @@ def upsert_with_daily_stats(raw: StoredTable, stats: StoredTable, batch: DataFra
     """Upsert `batch` into `raw`, keep its daily statistics in step, and return the statistics that changed."""
     batch = materialize(batch)
     require_unique_keys(batch, ["id"])
-    revision, before = _Revision(stage_events(raw.read()), batch), stats.read()
+    revision, before = _Revision(raw.read(), batch, is_staged=False), stats.read()
     _refresh_daily_stats(stats, revision)
     raw.merge(batch)
     return changed_rows(revision.on_days(before), revision.on_days(stats.read()), facts.DAILY_KEY)

@@ -1,40 +1,24 @@
-"""Aftershocks: which events they are, what set them off, and how fast they die down."""
+"""Aftershocks: which events they are, and what set them off."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.measures import plausible_magnitude
-from seismicspark.functions.sphere import (
-    POINT,
-    PROBE,
-    as_probes,
-    chord_across_box,
-    chord_between,
-    chord_km,
-    chord_to_box,
-    extents,
-)
+from seismicspark.functions.sphere import POINT, PROBE, as_probes, chord_between, chord_km, chord_to_box
 from seismicspark.functions.times import DAY_MS
 from seismicspark.operators.graph import trace_forest
 from seismicspark.operators.neighbours import best_ranked
 from seismicspark.operators.ordered import with_ordinal
-from seismicspark.operators.proximity import Grid, Search, search
-from seismicspark.operators.skew import look_up, salted_join
+from seismicspark.operators.proximity import Grid
+from seismicspark.operators.skew import salted_join
 from seismicspark.seismology.selections import timed_points
-from seismicspark.session import materialize, materialize_measured
+from seismicspark.session import materialize
 
 # Three bands that suit the aftershock windows of magnitudes up to about 2.1, up to 4.3, and beyond.
 _WINDOW_GRID = Grid([80, 140, 340], [4 * DAY_MS, 64 * DAY_MS, 512 * DAY_MS])
 
-# Omori's law: the rate t days after a shock is proportional to (t + offset) ** -exponent.
-_OMORI_OFFSET_DAYS = 0.05
-_EXPONENT_RANGE = (0.1, 3.0)
-_BISECTIONS = 48
-
 
 def _chord_to(prefix: str) -> Column:
     return chord_between(PROBE, [f"{prefix}{axis}" for axis in POINT])
@@ -127,72 +111,3 @@ def trigger_trees(
         F.col("generation").cast("int"),
         "descendant_count",
     )
-
-
-def _omori_exponent(mean_log_delay: Column, days: float) -> Column:
-    """The maximum-likelihood exponent: that under which the mean of ln(t + offset) is as observed.
-
-    Scaled to run from 0 to 1, that logarithm follows a truncated exponential law whose mean falls as the
-    exponent rises, so bisection finds the exponent or the bound nearest to it.
-    """
-    log_span = math.log1p(days / _OMORI_OFFSET_DAYS)
-    observed = (mean_log_delay - math.log(_OMORI_OFFSET_DAYS)) / log_span
-    lowest, highest = _EXPONENT_RANGE
-
-    def step(exponent: Column, number: Column) -> Column:
-        slope = (1 - exponent) * log_span
-        expected = F.when(F.abs(slope) < 1e-4, 0.5 + slope / 12).otherwise(-1 / F.expm1(-slope) - 1 / slope)
-        return exponent + F.signum(expected - observed) * (highest - lowest) / F.pow(2, number + 1)
-
-    return F.round(F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit((lowest + highest) / 2), step), 12)
-
-
-def decay_fits(
-    events: DataFrame, min_magnitude: float = 5, radius_km: float = 50, days: int = 30, min_followers: int = 5
-) -> DataFrame:
-    """Fit Omori's exponent to the smaller events that follow each strong one nearby.
-
-    The fit needs only the number of followers and the sum of their log delays. In a crowd, a box of followers
-    whose delays differ by under 1% supplies that sum from its mean and variance, to within 1e-7 per follower.
-    """
-    shock, is_strong = ["mag", "time", *POINT], F.col("mag") >= min_magnitude
-    points = timed_points(events.where(plausible_magnitude())).select("id", *shock)
-    points, strong_count = materialize_measured(points, F.count_if(is_strong))
-    first, last, chord = "probe_time + 1", f"probe_time + {days * DAY_MS}", chord_km(radius_km)
-    delay_ms = f"(mean_time - probe_time + {_OMORI_OFFSET_DAYS * DAY_MS})"
-    all_follow = f"max_mag < probe_mag AND min_time >= {first} AND max_time <= {last}"
-    some_may_follow = f"min_mag < probe_mag AND max_time >= {first} AND min_time <= {last}"
-    moments = ["count(*) AS followers", "avg(time) AS mean_time", "var_pop(time) AS time_variance"]
-    wanted = Search(
-        values=["followers", "mean_time", "time_variance"],
-        matches=F.expr(f"mag < probe_mag AND time BETWEEN {first} AND {last}") & (chord_between() <= chord),
-        may_match=F.expr(some_may_follow) & (chord_to_box() <= chord),
-        summary=[*map(F.expr, moments), *extents(["time", "mag"])],
-        settled=F.expr(f"{all_follow} AND max_time - min_time < 0.01 * {delay_ms}") & (chord_across_box() <= chord),
-        kept_apart=["size_class"],
-        space_split=2,
-        time_split=64,
-    )
-    followers = points.selectExpr(
-        "* EXCEPT (id)",
-        "1L AS followers",
-        "double(time) AS mean_time",
-        "0D AS time_variance",
-        f"if(mag < {min_magnitude}, -100, floor(mag * 10)) AS size_class",
-    )
-    grid = Grid([4 * radius_km], [days * DAY_MS])
-    strong = points.where(is_strong)
-    # Rows that describe the same shock have the same followers.
-    shocks = as_probes(strong.select(*shock).distinct())
-
-    log_delay = f"ln({delay_ms} / {DAY_MS}) - time_variance / (2 * {delay_ms} * {delay_ms})"
-    sums = (
-        search(grid, grid.cover(shocks, radius_km, (first, last)), grid.place(followers), wanted)
-        .groupBy(*shocks.columns)
-        .agg(F.sum("followers"), F.expr(f"sum(followers * ({log_delay}))"))
-        .toDF(*shock, "follower_count", "log_delays")
-        .where(F.col("follower_count") >= min_followers)
-    )
-    exponent = _omori_exponent(F.col("log_delays") / F.col("follower_count"), days)
-    fits = look_up(strong, sums.withColumn("decay_exponent", exponent), strong_count, shock)
-    return fits.selectExpr("id", "mag AS magnitude", "follower_count", "decay_exponent")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismicspark.seismology import aftershocks, clusters, identity, triggering
+from seismicspark.seismology import aftershocks, clusters, decay, identity, triggering
 from seismicspark.sources.datasets import DEFAULT_RUN_DATE, stored_earthquakes
 
 
@@ -42,7 +42,7 @@ def aftershock_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aftershock_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast activity dies down after each strong earthquake."""
-    return aftershocks.decay_fits(stored_earthquakes(spark, data_dir))
+    return decay.decay_fits(stored_earthquakes(spark, data_dir))
 
 
 def triggering_model_fit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:

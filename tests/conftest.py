@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },

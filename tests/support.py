@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -96,6 +98,25 @@ def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int = 20) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it must when it loses the executor that holds it."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

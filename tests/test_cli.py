@@ -23,6 +23,9 @@ def test_the_daily_run_and_its_checks(spark, tmp_path, capsys):
     assert main(["check", *warehouse, "--as-of", "2023-12-31T23:59"]) == 1
     assert "FAIL range fact_earthquakes.event_time: 1" in capsys.readouterr().out
 
+    assert main(["quarantine", *warehouse, "--clean", f"{data}/clean", "--faulty", f"{data}/faulty"]) == 0
+    assert rows_of(raw_table(spark, f"{data}/clean").read(), "id") == [("a",)]
+
 
 def test_a_rejected_response_shows_in_the_exit_code(spark, tmp_path):
     data = write_folder(tmp_path, feed_responses=[response(1, [feature("a"), feature("b", mag=4.0)]), response(2, "")])

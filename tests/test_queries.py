@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from seismicspark import catalog
-from tests.support import assert_same_rows, run_sql, tiny_size_limits
+from tests.support import assert_same_rows, losing_shuffle_output, run_sql, tiny_size_limits
 
 QUERIES = catalog.queries()
 STATED = [name for name, query in QUERIES.items() if catalog.plain_sql(query)]
@@ -56,3 +56,17 @@ class TestUnderSkew:
     @pytest.mark.parametrize("name", SIZE_DEPENDENT)
     def test_query_matches_its_sql(self, results, awkward_data, name):
         _assert_matches_sql(results[name], name, awkward_data)
+
+
+class TestWhenExecutorsAreLost:
+    """These queries salt by partition, number blocks or rows, or count rows while writing them."""
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, awkward_data):
+        with tiny_size_limits(spark), losing_shuffle_output(spark):
+            return _run_selected(request, spark, awkward_data)
+
+    @pytest.mark.parametrize("name", ["check_unique", "event_revision_history", "decluster_catalog", "stream_ingest"])
+    def test_query_matches_its_sql(self, results, awkward_data, name):
+        _assert_matches_sql(results[name], name, awkward_data)

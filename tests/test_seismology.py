@@ -11,7 +11,7 @@ import pytest
 from seismicspark import schemas
 from seismicspark.functions.sphere import EARTH_RADIUS_KM
 from seismicspark.functions.times import DAY_MS, epoch_ms
-from seismicspark.seismology import aftershocks, triggering
+from seismicspark.seismology import decay, triggering
 from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.sites import hazard
 from seismicspark.sources import datasets
@@ -38,7 +38,7 @@ def _assert_decay_fits(spark, data_dir: str) -> None:
         if len(delays) >= 5:
             best = exponents[np.argmin(exponents * np.log(delays + 0.05).mean() + log_normaliser)]
             expected[strong.id] = (len(delays), pytest.approx(best, abs=1e-4))
-    fits = aftershocks.decay_fits(datasets.stored_earthquakes(spark, data_dir)).collect()
+    fits = decay.decay_fits(datasets.stored_earthquakes(spark, data_dir)).collect()
     assert expected and {fit.id: (fit.follower_count, fit.decay_exponent) for fit in fits} == expected
 
 
