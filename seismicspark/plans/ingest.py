@@ -47,7 +47,7 @@ def ingest(responses: DataFrame, table: StoredTable, request: FeedRequest = Feed
     """
     loads = requested_features(responses, request)
     extracted = F.coalesce(F.array_size("features.id"), F.lit(0)).alias("extracted")
-    verdicts = loads.select("response_id", "request_url", "verdict", extracted).distinct()
+    verdicts = loads.select("response_id", "request_url", "verdict", extracted)
     totals = verdicts.groupBy("verdict").agg(F.count("*").alias("responses"), F.sum("extracted").alias("rows"))
     totals = totals.collect()
     rejections = {total.verdict: total.responses for total in totals if total.verdict != "ok"}

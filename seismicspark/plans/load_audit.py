@@ -21,7 +21,7 @@ def count_loads(responses: DataFrame, stored: DataFrame, request: FeedRequest =
     load of its id, or failing that the stored row.
     """
     loads = requested_features(responses, request, schemas.FEATURE_OUTLINE)
-    rows = geojson.unnest_features(loads, *POLL_ORDER).select(*POLL_ORDER, "id", "properties.updated").distinct()
+    rows = geojson.unnest_features(loads, *POLL_ORDER).select(*POLL_ORDER, "id", "properties.updated")
     version, replaced = F.struct("updated"), F.col("replaced")
     rows = ordered_groups(rows, ["id"], POLL_ORDER).scan(replaced=previous(version)).rows
 
@@ -38,7 +38,7 @@ def count_loads(responses: DataFrame, stored: DataFrame, request: FeedRequest =
         .groupBy("response_id")
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
-    outcomes = loads.select("response_id", (F.col("verdict") == "ok").alias("accepted")).distinct()
+    outcomes = loads.select("response_id", (F.col("verdict") == "ok").alias("accepted"))
     return outcomes.join(per_response, "response_id", "left").fillna(0, list(counts))
 
 

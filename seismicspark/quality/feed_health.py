@@ -26,7 +26,7 @@ def response_history(responses: DataFrame) -> DataFrame:
     )
     is_ok, failures = F.col("verdict") == "ok", F.col("failures")
     history = (
-        ordered_groups(verdicts.distinct(), ["request_url"], POLL_ORDER)
+        ordered_groups(verdicts, ["request_url"], POLL_ORDER)
         .scan(
             failures=running_sum((~is_ok).cast("long")),
             last_ok_at=running_max(F.when(is_ok, F.col("fetched_at"))),
@@ -68,7 +68,7 @@ def truncation(responses: DataFrame, stored: DataFrame, request: FeedRequest = F
     ranked = replace(request, limit=None).select(F.col("features"), ties_by_id=True)
     wanted = geojson.unnest_features(good, "response_id", features=ranked)
     is_loaded = F.lit(True) if request.limit is None else F.col("position") < request.limit
-    wanted = materialize(wanted.select("response_id", "id", "properties.time", is_loaded.alias("is_loaded")).distinct())
+    wanted = materialize(wanted.select("response_id", "id", "properties.time", is_loaded.alias("is_loaded")))
 
     held = wanted.where("is_loaded").select("id").union(stored.select("id")).distinct()
     losses = salted_join(wanted.where("NOT is_loaded"), held, ["id"], "left_anti").groupBy("response_id").agg(

@@ -18,8 +18,6 @@ from seismicspark.paths import folder_for_block, folder_until_exit
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 RECOMMENDED_SETTINGS = {
@@ -56,16 +54,6 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread an input that is too small to be read by every core, ahead of work that is costly per row.
-
-    A large input is left as it is, since its files already keep all cores busy.
-    """
-    cores = core_count(rows.sparkSession)
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else rows
-
-
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seismicspark import schemas
 from seismicspark.functions.columns import descending, first_that_applies
 from seismicspark.functions.times import utc_now
-from seismicspark.session import core_count, materialize_measured, use_all_cores
+from seismicspark.session import core_count, materialize_measured
 from seismicspark.sources import geojson
 from seismicspark.sources.files import read_file, write_files
 
@@ -74,7 +74,10 @@ def parse_responses(responses: DataFrame, feature_schema: str = schemas.FEATURE)
 
 
 def validate(responses: DataFrame, feature_schema: str = schemas.FEATURE) -> DataFrame:
-    """Parse responses and add each one's `verdict`: 'ok', or the first reason to reject it whole."""
+    """Parse responses and add each one's `verdict`: 'ok', or the first reason to reject it whole.
+
+    Copies of a response are dropped first. Shuffling a body costs far less than parsing it.
+    """
     features, ids = F.col("features"), F.col("features.id")
     content = first_that_applies(
         {
@@ -84,7 +87,7 @@ def validate(responses: DataFrame, feature_schema: str = schemas.FEATURE) -> Dat
         },
         otherwise="ok",
     )
-    parsed = parse_responses(use_all_cores(responses, "response_id"), feature_schema)
+    parsed = parse_responses(responses.distinct(), feature_schema)
     return parsed.withColumn("verdict", F.coalesce("problem", content)).drop("problem")
 
 
