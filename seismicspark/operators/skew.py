@@ -32,12 +32,12 @@ def part_count(rows: str, rows_per_part: int) -> str:
     return f"least(ceil({rows} / {rows_per_part}), {_MAX_PARTS})"
 
 
-def part_number(parts: str) -> Column:
+def part_number(parts: str, columns: str = "*") -> Column:
     """Deal a row to one of `parts` parts, the same one whenever its task is run again; null stands for one.
 
-    The input partition enters the hash so that identical rows are spread as well.
+    The input partition enters the hash beside the `columns`, so that identical rows are spread as well.
     """
-    return F.expr(f"int(if({parts} > 1, pmod(xxhash64(spark_partition_id(), *), {parts}), 0))")
+    return F.expr(f"int(if({parts} > 1, pmod(xxhash64(spark_partition_id(), {columns}), {parts}), 0))")
 
 
 def every_part(parts: str) -> Column:
@@ -60,7 +60,8 @@ def salted_join(
         return rows.join(other, list(keys), how)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema))
-    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_part", part_number("_parts"))
+    hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_part", part_number("_parts", hashable))
     repeated = join_null_safe(other, hot, keys, "left").withColumn("_part", every_part("_parts"))
     return dealt.drop("_parts").join(repeated.drop("_parts"), [*keys, "_part"], how).drop("_part")
 

@@ -1,6 +1,6 @@
 -- Derived tables for the DuckDB statements that the queries are tested against.
 WITH
-documents AS NOT MATERIALIZED (
+feed_documents AS NOT MATERIALIZED (
     SELECT *, CASE WHEN json_type(document, '$.features') = 'ARRAY' THEN document -> '$.features[*]' END AS features
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM feed_responses)
 ),
@@ -16,7 +16,7 @@ document_features AS NOT MATERIALIZED (
                "dmin": "DOUBLE", "rms": "DOUBLE", "gap": "DOUBLE", "magType": "TEXT", "type": "TEXT",
                "title": "TEXT"}') AS properties,
            (feature -> '$.geometry.coordinates')::DOUBLE[] AS numbers
-    FROM (SELECT *, unnest(features) AS feature, unnest(range(len(features))) AS position FROM documents)
+    FROM (SELECT *, unnest(features) AS feature, unnest(range(len(features))) AS position FROM feed_documents)
 ),
 verdicts AS NOT MATERIALIZED (
     SELECT response_id, fetched_at, request_url,
@@ -29,7 +29,7 @@ verdicts AS NOT MATERIALIZED (
                 WHEN different_ids < len(features) THEN 'repeated_id'
                 ELSE 'ok' END AS verdict,
            CASE WHEN http_status < 400 THEN len(features)::INT END AS feature_count
-    FROM documents
+    FROM feed_documents
     LEFT JOIN (
         SELECT response_id, count(id) AS with_id, count(members) AS with_properties,
                count(DISTINCT id) AS different_ids
