@@ -41,14 +41,18 @@ class CompressionModel:
     intercept: float = 0.0
 
     def saving(self, text: Column | str = "text") -> Column:
-        """A whole text's size under the bad dictionary less that under the good one, over its length; 0 if empty."""
+        """A whole text's size under the bad dictionary less that under the good one, over its length; 0 if empty.
+
+        The text is compressed snippet by snippet. In one piece, a long one would soon serve as its own dictionary.
+        """
         dictionaries = self.good_dictionary, self.bad_dictionary
         compressors = once_per_worker(lambda: [_compressor(dictionary) for dictionary in dictionaries])
 
         def compression_saving(texts: pa.Array) -> pa.Array:
             good, bad = compressors()
             savings = [
-                (len(bad.compress(text)) - len(good.compress(text))) / (len(text) + _LENGTH_PRIOR)
+                sum(len(bad.compress(snippet)) - len(good.compress(snippet)) for snippet in _snippets(text))
+                / (len(text) + _LENGTH_PRIOR)
                 for text in texts.to_pylist()
             ]
             return pa.array(savings, pa.float64())
@@ -98,6 +102,12 @@ def platt_scaling(evidence: np.ndarray, is_positive: np.ndarray) -> tuple[float,
     return float(slopes[0]), intercept
 
 
+def _snippets(text: bytes) -> list[bytes]:
+    """All of `text`, in pieces of equal length that are at most `_SNIPPET_BYTES` long."""
+    count = -(-len(text) // _SNIPPET_BYTES)
+    return [text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count)]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     shared = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=shared, write_content_size=False, write_dict_id=False)
@@ -108,8 +118,7 @@ def _dictionary(examples: DataFrame, label: int, size: int, seed: int) -> DataFr
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            snippets = [text[at : at + _SNIPPET_BYTES] for text in texts for at in range(0, len(text), _SNIPPET_BYTES)]
+            snippets = [snippet for text in batch["text"] for snippet in _snippets(text.as_py())]
             yield pa.record_batch({"snippet": pa.array(snippets, pa.binary())})
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

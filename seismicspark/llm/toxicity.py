@@ -48,9 +48,9 @@ def train(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 8_192,
-    gram_lengths: Sequence[int] = range(3, 11),
+    gram_lengths: Sequence[int] = range(3, 13),
     min_evidence: float = 15.0,
-    penalty: float = 5.0,
+    penalty: float = 0.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most `max_examples` of the `labels` (`doc_id`, `label`), where 1 is toxic.

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.llm.documents import text_or_empty
-from seismicspark.session import materialize_measured
+from seismicspark.session import materialize, materialize_measured
 
 FOLDS = 5
 
+_SHINGLE_WORDS, _MIN_HASHES = 5, 3
+
 
 def is_held_out() -> Column:
     """True for the fifth of all ids whose labels are kept for measuring a model; false for a null id."""
@@ -34,6 +36,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed:
 
     Labels other than 0 and 1, and those of null or unknown ids, are ignored. An id with several labels takes the more
     frequent, 1 in a tie, and an id with several texts the greatest. Only the sampled texts are shuffled.
+
+    Copies and near copies with one label count about once. Otherwise every chance word of a much copied text would look
+    like a mark of its class.
     """
     votes = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.expr("int(avg(label) >= 0.5) AS label"))
     usable = votes.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -41,10 +46,23 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed:
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.max(text_or_empty()).alias("text"))
     counts = F.expr("(count_if(label = 0), count_if(label = 1))")
-    rows, (negatives, positives) = materialize_measured(examples, counts)
+    rows, (negatives, positives) = materialize_measured(_without_near_copies(examples), counts)
     return Examples(rows, negatives, positives)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that have the smallest id among those with their label under each of their MinHash values."""
+    shingled = examples.withColumn("words", F.split("text", " ")).withColumn(
+        "shingles", F.expr(f"transform(words, (word, at) -> xxhash64(slice(words, at + 1, {_SHINGLE_WORDS})))")
+    )
+    minima = [f"array_min(transform(shingles, hash -> xxhash64(hash, {number})))" for number in range(_MIN_HASHES)]
+    sketched = materialize(shingled.selectExpr(*examples.columns, f"array({', '.join(minima)}) AS sketch"))
+    holders = sketched.select("doc_id", "label", F.explode("sketch").alias("hash"))
+    firsts = holders.groupBy("label", "hash").agg(F.min("doc_id").alias("doc_id"))
+    unrivalled = firsts.groupBy("doc_id").count().where(F.col("count") == _MIN_HASHES)
+    return sketched.drop("sketch").join(F.broadcast(unrivalled), "doc_id", "left_semi")
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
