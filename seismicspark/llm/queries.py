@@ -109,7 +109,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to Zstandard WARC files, with revisits for repeated payloads, and read their records back."""
     folder = scratch_folder(spark, "archives")
     warc.write_archives(tables.pages(spark, data_dir), folder)
-    return warc.captures(warc.read_archives(spark, folder))
+    return warc.captures(warc.read_archives(spark, folder)).drop("url")
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -93,8 +93,8 @@ def captures(records: DataFrame) -> DataFrame:
     responses, revisits = brief.where("record_type = 'response'"), brief.where("record_type = 'revisit'")
 
     revisited = revisits.selectExpr("refers_to_record AS record_id").distinct()
-    originals = responses.join(revisited, "record_id", "left_semi").groupBy(F.col("record_id").alias("refers_to_record"))
-    originals = originals.agg(F.max("page_id").alias("refers_to"), F.max("size").alias("payload_bytes"))
+    originals = responses.join(revisited, "record_id", "left_semi").groupBy("record_id").max("page_id", "size")
+    originals = originals.toDF("refers_to_record", "refers_to", "payload_bytes")
     resolved = look_up(revisits, *materialize_counted(originals), ["refers_to_record"], "left")
     both = responses.withColumn("payload_bytes", F.col("size")).unionByName(resolved, allowMissingColumns=True)
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
