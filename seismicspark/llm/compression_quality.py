@@ -26,7 +26,7 @@ _SNIPPETS_PER_DICTIONARY = 8_192
 _CALIBRATION_FOLDS = 3
 
 # Added to a text's length, so that a few lucky bytes do not decide on a very short text.
-_LENGTH_PRIOR = 256
+_LENGTH_PRIOR = 16
 # Savings beyond this share count by their logarithm: a text that a dictionary happens to quote cannot bend the fit.
 _SAVING_SCALE = 0.01
 
@@ -68,12 +68,18 @@ class CompressionModel:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, dictionary_bytes: int = 256 << 10, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    good_bytes: int = 512 << 10,
+    bad_bytes: int = 128 << 10,
+    seed: int = 0,
 ) -> CompressionModel:
     """Fit a model to the texts of at most `max_examples` of the `labels` (`doc_id`, `label`), where 1 is good.
 
     Two thirds of the examples are cut into snippets, and a task trains each dictionary on up to 16 MiB of those of its
-    class. The other third calibrates; copies of a text always fall on the same side.
+    class. Good text is the more varied, so its dictionary is the larger. The other third calibrates; copies of a text
+    always fall on the same side.
 
     If the examples are all of one class, every text scores as that class, and without any example as good.
     `sample_examples` says what becomes of null and repeated labels.
@@ -83,8 +89,8 @@ def train(
         return CompressionModel(b"", b"", intercept=-math.inf if examples.negatives else math.inf)
 
     calibrates = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    good, bad = [_dictionary(examples.rows.where(~calibrates), label, dictionary_bytes, seed) for label in (1, 0)]
-    dictionaries = dict(good.union(bad).collect())
+    seen = examples.rows.where(~calibrates)
+    dictionaries = dict(_dictionary(seen, 1, good_bytes, seed).union(_dictionary(seen, 0, bad_bytes, seed)).collect())
     model = CompressionModel(bytes(dictionaries.get(1, b"")), bytes(dictionaries.get(0, b"")))
 
     unseen = examples.rows.where(calibrates).select("doc_id", "label", model.evidence().alias("evidence"))
