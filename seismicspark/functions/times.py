@@ -42,8 +42,12 @@ def epoch_seconds(time: str) -> Column:
     return (F.col(time) - utc_literal(_EPOCH)).cast("long")
 
 
+def utc_date_sql(milliseconds: str) -> str:
+    return f"date_from_unix_date(int(floor(({milliseconds}) / {DAY_MS})))"
+
+
 def utc_date(milliseconds: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor({milliseconds} / {DAY_MS})))")
+    return F.expr(utc_date_sql(milliseconds))
 
 
 def utc_month(milliseconds: str) -> Column:

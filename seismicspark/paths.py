@@ -30,7 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries in `folder`; none if it does not exist."""
     files, location = _hadoop_path(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    if not files.exists(location):
+        return []
+    # One call for the whole listing; asking the JVM for each name takes seconds in a large folder.
+    jvm = spark._jvm
+    entries = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    listing = getattr(jvm, "scala.Predef").genericWrapArray(entries).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -38,6 +44,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+class OwnFolders:
+    """The folders that this application has brought into being, and that it alone may therefore remove."""
+
+    def __init__(self) -> None:
+        self._folders: set[str] = set()
+
+    def claim(self, spark: SparkSession, folder: str) -> None:
+        """Note a folder that is about to be written. One that is already there is refused."""
+        if path_exists(spark, folder):
+            raise FileExistsError(folder)
+        self._folders.add(folder)
+
+    def holds(self, folder: str) -> bool:
+        return folder in self._folders
+
+    def remove(self, spark: SparkSession, folder: str) -> None:
+        self._folders.remove(folder)
+        files, location = _hadoop_path(spark, folder)
+        files.delete(location, True)
+
+
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> tuple[Any, Any]:
     files, folder = _hadoop_path(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
     files.mkdirs(folder)

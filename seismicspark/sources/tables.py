@@ -2,33 +2,57 @@
 
 Plain Parquet cannot be overwritten safely while it is read, so every write goes to a new numbered folder and
 counts only once Spark has marked it complete. A folder holds either the whole table (a snapshot) or the rows
-of the keys that changed (a patch), so a daily load writes its batch and not the table. Nothing is deleted.
-One job at a time may write to a table.
+of the keys that changed (a patch), so a daily load writes its batch and not the table. One job at a time may
+write to a table.
+
+Reading does not shuffle the snapshot. While the patches are small, their keys are broadcast. Once they are not,
+the table is organised: written again in buckets by key, and in partitions by month if its rows have a date.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seismicspark.paths import list_folder, path_exists, size_in_bytes
+from seismicspark.operators.skew import look_up
+from seismicspark.paths import OwnFolders, absolute_path, list_folder, path_exists, size_in_bytes
+from seismicspark.session import core_count
+
+# Patches of up to this size in all have their keys broadcast.
+BROADCAST_PATCH_BYTES = 16 << 20
+# A smaller snapshot is read whole in less time than it takes to list partitions.
+PRUNED_FROM_BYTES = 256 << 20
 
-# A "rollup" is a patch that stands for all patches before it.
-_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|patch|rollup)")
+# A "rollup" is a patch that stands for all patches before it. An organised snapshot's name ends in its bucket count.
+_FOLDER_NAME = re.compile(r"(\d{10})-(?:patch|rollup|snapshot(?:-(\d+))?)")
 
 # The whole table is written again only once its patches have grown to this share of it.
 _REWRITE_SHARE = 0.2
+_BUCKET_BYTES, _MAX_BUCKETS = 2 << 30, 100_000
+# The rows whose key is all null may be many, and are spread over this many hashes.
+_NULL_HASHES = 4_096
+# Up to this many keys are listed in a filter, which lets Spark skip the other buckets.
+_LISTED_KEYS = 1_000
+
+_own_folders = OwnFolders()
+_superseded_since: dict[str, float] = {}
 
 
 @dataclass(frozen=True)
 class _Contents:
     snapshot: str | None
+    buckets: int
+    """0 unless the snapshot is organised."""
     patches: list[str]
     version: int
     next_version: int
@@ -47,10 +71,14 @@ class StoredTable:
     name: str | None = None
     adopted: str | None = None
     """An existing Parquet table that serves as the first snapshot. It is neither copied nor changed."""
+    dated_by: str | None = None
+    """SQL for the date of a row, by which `read_days` picks it."""
     sorted_by: str | None = None
     """A date or number by which each file is sorted, so that a filter on it skips most of the file."""
     max_patches: int = 24
     """A merge that exceeds this number folds the patches together, so that reading stays cheap."""
+    retention: timedelta = timedelta(hours=6)
+    """How long readers get to finish with a superseded folder before the application that wrote it removes it."""
 
     def exists(self) -> bool:
         return self._contents().snapshot is not None
@@ -61,14 +89,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result. Empty if it was never written."""
-        contents = self._contents()
-        if not contents.snapshot:
-            return conform(self.spark.range(0), self.schema).limit(0)
-        snapshot = self.spark.read.schema(self.schema).parquet(contents.snapshot)
-        if not contents.patches:
-            return snapshot
-        query = self._patched_sql("{snapshot}", "{patches}")
-        return self.spark.sql(query, snapshot=snapshot, patches=self._read_patches(contents))
+        return self._read(self._contents())
+
+    def read_days(self, days: Sequence[int]) -> DataFrame:
+        """The rows of some days, counted from 1970. Of an organised table only their months are read."""
+        months = np.unique(np.array(days, "datetime64[D]").astype("datetime64[M]")).astype(int).tolist()
+        rows = self._read(self._contents(), _among("_month", months))
+        return rows.where(_among(f"unix_date({self.dated_by})", days))
+
+    def read_keys(self, wanted: DataFrame, count: int) -> DataFrame:
+        """The rows with the key of one of at most `count` stored rows. No organised snapshot is shuffled for this."""
+        contents, key = self._contents(), F.struct(*self.keys).alias("_key")
+        listed = hashes = None
+        if contents.buckets:
+            hashes = wanted.selectExpr(self._all_hashes_sql).distinct()
+            if count <= _LISTED_KEYS:
+                listed, hashes = _among("_hash", [row[0] for row in hashes.collect()]), None
+        candidates = self._read(contents, listed, hashes).select("*", key)
+        return look_up(candidates, wanted.select(key), count, ["_key"], "left_semi").drop("_key")
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -77,7 +115,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
         written = self._write(conform(rows, self.schema), self._contents().next_version, "snapshot")
-        self.publish()
+        self._after_writing()
         return written
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> int:
@@ -92,24 +130,29 @@ class StoredTable:
             patch = patch.unionByName(marks, allowMissingColumns=True)
         patch = conform(patch.selectExpr("*", f"{contents.next_version}L AS _version"), self._patch_schema)
         written = self._write(patch, contents.next_version, "patch", "count_if(NOT _cleared)")
-        if len(contents.patches) >= self.max_patches:
-            self._fold_patches()
-        self.publish()
+        self._fold_patches()
+        self._after_writing()
         return written
 
+    def organise(self) -> None:
+        """Prepare a large table for `read_days` and `read_keys`. A small or an organised one is left as it is."""
+        contents = self._contents()
+        if contents.snapshot and not contents.buckets and self._size(contents.snapshot) >= PRUNED_FROM_BYTES:
+            self._write_organised(contents)
+            self._after_writing()
+
     def publish(self) -> None:
         """Make the current rows readable under `name`, for example in a new session."""
         if not self.name or not (contents := self._contents()).snapshot:
             return
-        snapshot = f"parquet.`{contents.snapshot}`"
+        snapshot = self._registered(contents) if contents.buckets else f"parquet.`{contents.snapshot}`"
         patch_names = ",".join(patch.rpartition("/")[2] for patch in contents.patches)
-        patches = f"parquet.`{self.path}/{{{patch_names}}}`"
-        query = self._patched_sql(snapshot, patches) if contents.patches else f"SELECT * FROM {snapshot}"
+        query = self._current_sql(contents, snapshot, f"parquet.`{self.path}/{{{patch_names}}}`")
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers do not need, and that may therefore be expired."""
+        """The folders that new readers do not need. Those of earlier applications are for their owner to remove."""
         contents = self._contents()
         older = [f"{self.path}/{name}" for name in self._folders() if _number(name) < contents.version]
         return [folder for folder in older if folder not in (contents.snapshot, *contents.patches)]
@@ -118,71 +161,170 @@ class StoredTable:
     def _patch_schema(self) -> str:
         return f"{self.schema}, _cleared boolean, _version bigint"
 
+    @property
+    def _key_list(self) -> str:
+        return ", ".join(f"`{key}`" for key in self.keys)
+
+    @property
+    def _is_keyless(self) -> str:
+        return " AND ".join(f"`{key}` IS NULL" for key in self.keys)
+
+    @property
+    def _all_hashes_sql(self) -> str:
+        """One row for each `_hash` that rows with a key can have in an organised snapshot."""
+        spread = f"sequence(0L, {_NULL_HASHES - 1}L)"
+        return f"explode(if({self._is_keyless}, {spread}, array(xxhash64({self._key_list})))) AS _hash"
+
+    def _size(self, *folders: str) -> int:
+        return sum(size_in_bytes(self.spark, folder) for folder in folders)
+
+    def _read(self, contents: _Contents, needed: Column | None = None, hashes: DataFrame | None = None) -> DataFrame:
+        """The current rows. Those of an organised snapshot are left out unless `needed` and among the `hashes`."""
+        if not contents.snapshot:
+            return conform(self.spark.range(0), self.schema).limit(0)
+        if contents.buckets:
+            snapshot = self.spark.table(self._registered(contents))
+            snapshot = snapshot if needed is None else snapshot.where(needed)
+            snapshot = snapshot if hashes is None else snapshot.join(hashes, "_hash", "left_semi")
+        else:
+            snapshot = self.spark.read.schema(self.schema).parquet(contents.snapshot)
+        if not contents.patches:
+            return conform(snapshot, self.schema)
+        query = self._current_sql(contents, "{snapshot}", "{patches}")
+        return self.spark.sql(query, snapshot=snapshot, patches=self._read_patches(contents))
+
     def _read_patches(self, contents: _Contents) -> DataFrame:
         return self.spark.read.schema(self._patch_schema).parquet(*contents.patches)
 
-    def _join_newest_sql(self, patches: str) -> str:
-        """The end of a join of the table `t` with the newest `_version` of each patched key."""
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        same_key = " AND ".join(f"t.`{key}` <=> newest.`{key}`" for key in self.keys)
-        return f"JOIN (SELECT {keys}, max(_version) AS _version FROM {patches} GROUP BY {keys}) newest ON {same_key}"
+    def _newest_sql(self, patches: str) -> str:
+        return f"SELECT {self._key_list}, max(_version) AS _version FROM {patches} GROUP BY {self._key_list}"
+
+    def _same_key_sql(self, comparison: str = "t.`{0}` <=> newest.`{0}`") -> str:
+        return " AND ".join(map(comparison.format, self.keys))
 
     def _changes_sql(self, patches: str) -> str:
         if not self.keys:
             return f"SELECT * FROM {patches}"
-        return f"SELECT * FROM {patches} t SEMI {self._join_newest_sql(patches)} AND t._version = newest._version"
+        is_newest = f"{self._same_key_sql()} AND t._version = newest._version"
+        return f"SELECT * FROM {patches} t SEMI JOIN ({self._newest_sql(patches)}) newest ON {is_newest}"
 
-    def _patched_sql(self, snapshot: str, patches: str) -> str:
+    def _current_sql(self, contents: _Contents, snapshot: str, patches: str) -> str:
         columns = ", ".join(f"`{name}`" for name in column_types(self.schema))
-        unless_patched = f"ANTI {self._join_newest_sql(patches)}" if self.keys else ""
+        if not contents.patches:
+            return f"SELECT {columns} FROM {snapshot}"
+        hint, newest, same_key = "", self._newest_sql(patches), self._same_key_sql()
+        if contents.buckets:
+            in_buckets = f"/*+ REPARTITION({contents.buckets}, _hash) */"
+            newest = f"SELECT {in_buckets} * FROM (SELECT *, {self._all_hashes_sql} FROM ({newest}))"
+            # Spark would make `<=>` a further join key, and then shuffle the snapshot by it.
+            equal = self._same_key_sql("(t.`{0}` = newest.`{0}` OR coalesce(t.`{0}`, newest.`{0}`) IS NULL)")
+            same_key = f"t._hash = newest._hash AND {equal}"
+        elif self.keys and self._size(*contents.patches) <= BROADCAST_PATCH_BYTES:
+            hint = "/*+ BROADCAST(newest) */"
+        unless_patched = f"ANTI JOIN ({newest}) newest ON {same_key}" if self.keys else ""
         return f"""
-            SELECT {columns} FROM {snapshot} t {unless_patched}
+            SELECT {hint} {columns} FROM {snapshot} t {unless_patched}
             UNION ALL
             SELECT {columns} FROM ({self._changes_sql(patches)}) WHERE NOT _cleared"""
 
     def _fold_patches(self) -> None:
         contents = self._contents()
-        patch_bytes = sum(size_in_bytes(self.spark, patch) for patch in contents.patches)
-        if patch_bytes >= _REWRITE_SHARE * size_in_bytes(self.spark, contents.snapshot):
-            self._write(self.read(), contents.next_version, "snapshot")
-        else:
+        patch_bytes = self._size(*contents.patches)
+        if self.keys and not contents.buckets and patch_bytes > BROADCAST_PATCH_BYTES:
+            self._write_organised(contents)
+        elif len(contents.patches) <= self.max_patches:
+            return
+        elif patch_bytes < _REWRITE_SHARE * self._size(contents.snapshot):
             changes = self.spark.sql(self._changes_sql("{patches}"), patches=self._read_patches(contents))
             self._write(changes, contents.next_version, "rollup")
+        elif contents.buckets:
+            self._write_organised(contents)
+        else:
+            self._write(self.read(), contents.next_version, "snapshot")
+
+    def _writer(self, rows: DataFrame, folder: str) -> DataFrameWriter:
+        _own_folders.claim(self.spark, folder)
+        # Some clusters turn the marker off, and without it the folder would never count.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return writer.format("parquet").option("path", absolute_path(self.spark, folder))
 
     def _write(self, rows: DataFrame, version: int, kind: str, count: str = "count(*)") -> int:
         observation = Observation()
         rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
-        writer = rows.observe(observation, F.expr(f"{count} AS rows")).write
-        # Some clusters turn the marker off, and without it the folder would never count.
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}")
+        self._writer(rows.observe(observation, F.expr(f"{count} AS rows")), f"{self.path}/{version:010d}-{kind}").save()
         return observation.get["rows"]
 
+    def _write_organised(self, contents: _Contents) -> None:
+        size = self._size(contents.snapshot, *contents.patches)
+        buckets = min(max(core_count(self.spark), size // _BUCKET_BYTES), _MAX_BUCKETS)
+        folder = f"{self.path}/{contents.next_version:010d}-snapshot-{buckets}"
+        spread = f"pmod(xxhash64(spark_partition_id(), *), {_NULL_HASHES})"
+        hashed = f"if({self._is_keyless}, {spread}, xxhash64({self._key_list})) AS _hash"
+        month = [f"(year({day}) - 1970) * 12 + month({day}) - 1 AS _month"] if (day := self.dated_by) else []
+        writer = self._writer(self.read().selectExpr("*", hashed, *month).repartition(buckets, "_hash"), folder)
+        writer = writer.partitionBy("_month") if month else writer
+        writer.bucketBy(buckets, "_hash").sortBy("_hash").saveAsTable(self._catalog_name(folder))
+
+    def _catalog_name(self, folder: str) -> str:
+        return f"default.snapshot_{hashlib.md5(absolute_path(self.spark, folder).encode()).hexdigest()}"
+
+    def _registered(self, contents: _Contents) -> str:
+        """The catalog table of an organised snapshot. Spark learns of buckets only from the catalog."""
+        name = self._catalog_name(contents.snapshot)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {name} ({self.schema}, _hash bigint) USING parquet
+                {"PARTITIONED BY (_month int)" if self.dated_by else ""}
+                CLUSTERED BY (_hash) SORTED BY (_hash) INTO {contents.buckets} BUCKETS
+                LOCATION '{absolute_path(self.spark, contents.snapshot)}'""")
+        if self.dated_by and self.spark.sql(f"SHOW PARTITIONS {name}").isEmpty():
+            self.spark.catalog.recoverPartitions(name)
+        return name
+
+    def _after_writing(self) -> None:
+        """Publish, and remove the folders of this application that have been superseded for `retention`."""
+        self.publish()
+        now = time.monotonic()
+        for folder in filter(_own_folders.holds, self.superseded_folders()):
+            if now - _superseded_since.setdefault(folder, now) >= self.retention.total_seconds():
+                if _buckets(folder):
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(folder)}")
+                _own_folders.remove(self.spark, folder)
+                del _superseded_since[folder]
+
     def _folders(self) -> list[str]:
         return sorted(filter(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path)))
 
     def _contents(self) -> _Contents:
         """Look back from the newest folder as far as the last complete snapshot."""
-        folders, snapshot, patches, version = self._folders(), self.adopted, [], 0
+        folders, snapshot, buckets, patches, version = self._folders(), self.adopted, 0, [], 0
         for name in reversed(folders):
-            folder, is_snapshot = f"{self.path}/{name}", name.endswith("snapshot")
+            folder, is_snapshot = f"{self.path}/{name}", "snapshot" in name
             is_rolled_up = not is_snapshot and bool(patches) and patches[-1].endswith("rollup")
             if is_rolled_up or not path_exists(self.spark, f"{folder}/_SUCCESS"):
                 continue
             version = version or _number(name)
             if is_snapshot:
-                snapshot = folder
+                snapshot, buckets = folder, _buckets(folder)
                 break
             patches.append(folder)
         if patches and not snapshot:
             raise FileNotFoundError(f"The table at {self.path} has patches but no snapshot. Was it adopted?")
-        return _Contents(snapshot, patches, version, max(map(_number, folders), default=0) + 1)
+        return _Contents(snapshot, buckets, patches, version, max(map(_number, folders), default=0) + 1)
 
 
 def _number(folder_name: str) -> int:
     return int(_FOLDER_NAME.fullmatch(folder_name)[1])
 
 
+def _buckets(folder: str) -> int:
+    return int(_FOLDER_NAME.fullmatch(folder.rpartition("/")[2])[2] or 0)
+
+
+def _among(number: str, values: Sequence[int]) -> Column:
+    return F.expr(f"{number} IN ({', '.join(map(str, values))})") if values else F.lit(False)
+
+
 @cache
 def column_types(schema: str) -> dict[str, str]:
     """The names and types in a DDL schema."""

@@ -24,6 +24,7 @@ from seismicspark import catalog, schemas
 from seismicspark.functions.times import epoch_ms
 from seismicspark.operators import graph, linkage, proximity, skew
 from seismicspark.session import setting
+from seismicspark.sources import tables
 from seismicspark.sources.tables import StoredTable
 
 TABLE_SCHEMAS = {
@@ -47,10 +48,10 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: str = schemas.RAW_E
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
+def write_folder(folder: Path, **rows: Iterable[dict]) -> str:
     """A data folder with the given tables; the others are empty."""
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -92,6 +93,7 @@ def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
         mock.patch.multiple(skew, ROWS_PER_PART=5, BROADCAST_ROWS=20),
         mock.patch.multiple(graph, EDGES_PER_TASK=40),
         mock.patch.multiple(proximity, LEAF_ROWS=12, PAIRS_PER_CORE=0, ROWS_PER_PART=25),
+        mock.patch.multiple(tables, BROADCAST_PATCH_BYTES=0, PRUNED_FROM_BYTES=0),
         mock.patch.multiple(linkage, DIRECT_COMPARISONS=4),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
@@ -139,6 +141,10 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def haversine_km(latitude_a, longitude_a, latitude_b, longitude_b) -> np.ndarray:
     north_a, north_b, east = np.radians(latitude_a), np.radians(latitude_b), np.radians(longitude_a - longitude_b)
     inner = np.sin((north_a - north_b) / 2) ** 2 + np.cos(north_a) * np.cos(north_b) * np.sin(east / 2) ** 2

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,8 +10,9 @@ from pyspark.errors import SparkRuntimeException
 
 from seismicspark import session
 from seismicspark.operators.upsert import BadKeysError, upsert
+from seismicspark.sources import tables
 from seismicspark.sources.tables import StoredTable
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 SCHEMA = "net string, code string, value int"
 
@@ -94,6 +97,54 @@ def test_an_adopted_table_is_neither_copied_nor_changed(spark, table, tmp_path):
     assert spark.read.parquet(f"{table.path}/*").count() == 1
 
 
+def _shuffles_snapshot(rows) -> bool:
+    """Whether an exchange stands anywhere above the first scan of the plan, which is that of the snapshot."""
+    return "Exchange" in executed_plan(rows).partition("FileScan")[0]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, tables.BROADCAST_PATCH_BYTES])
+def test_reading_never_shuffles_the_snapshot(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_PATCH_BYTES", broadcast_bytes)
+    table = replace(table, name="unshuffled_table")
+    table.overwrite(batch(spark, *[(None, None, n) for n in range(50)], ("a", None, 1), (None, "a", 1), ("b", "x", 1)))
+    table.merge(batch(spark, ("b", "x", 2)))
+    table.merge(batch(spark, ("a", None, 3), (None, None, 3)))
+    with session.setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        for rows in (table.read(), spark.table(table.name)):
+            assert not _shuffles_snapshot(rows)
+            assert rows_of(rows) == [(None, None, 3), (None, "a", 1), ("a", None, 3), ("b", "x", 2)]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_an_organised_table_reads_only_the_months_or_buckets_asked_for(spark, table):
+    table = replace(table, dated_by="date_from_unix_date(value)")
+    table.overwrite(batch(spark, *[("a", str(day), day) for day in range(-10, 50)], (None, None, None)))
+    table.organise()
+    table.merge(batch(spark, ("a", "40", 0), ("a", "1", 41)))
+    # As in a new session whose catalog does not last.
+    for name in [entry.name for entry in spark.catalog.listTables("default", "snapshot_*")]:
+        spark.sql(f"DROP TABLE {name}")
+
+    on_days = table.read_days([-1, 40, 41])
+    assert rows_of(on_days, "code") == [("-1",), ("1",), ("41",)]
+    assert re.search(r"PartitionFilters: \[_month#\d+ IN \(-1,1\)", executed_plan(on_days))
+    with session.setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
+        assert "SelectedBucketsCount: 1 out of" in executed_plan(table.read_keys(batch(spark, ("a", "7")), 1))
+    for count in (3, 10**6):
+        by_key = table.read_keys(batch(spark, ("a", "7"), ("a", "40"), (None, None)), count)
+        assert rows_of(by_key, "code", "value") == [(None, None), ("40", 0), ("7", 7)]
+
+
+def test_folders_of_this_application_expire_and_no_others(spark, table):
+    table = replace(table, max_patches=3, retention=timedelta(0))
+    inherited = f"{table.path}/0000000001-snapshot"
+    batch(spark, ("a", "x", 0)).write.parquet(inherited)
+    for value in range(50):
+        table.merge(batch(spark, ("a", "x", value)))
+        assert len(list(Path(table.path).iterdir())) <= 5
+    assert rows_of(table.read()) == [("a", "x", 49)] and table.superseded_folders() == [inherited]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(session.CHECKPOINT_DIR) in file for file in files)
