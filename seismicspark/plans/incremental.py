@@ -1,4 +1,4 @@
-"""Bringing stored models up to date after an upsert, writing only what the batch touches.
+"""Bringing stored models up to date after an upsert, reading and writing only what the batch touches.
 
 Each refresh needs the rows that the batch replaces. The table that holds them is therefore written last:
 until then, running the same batch again works out the same changes.
@@ -6,95 +6,112 @@ until then, running the same batch again works out the same changes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import first_that_applies, present
-from seismicspark.functions.times import utc_date
 from seismicspark.models import dimensions, facts
 from seismicspark.models.staging import stage_events
-from seismicspark.operators.skew import join_null_safe
+from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import require_unique_keys
-from seismicspark.session import materialize, materialize_counted, run_together
-from seismicspark.sources.tables import StoredTable
+from seismicspark.session import materialize, materialize_counted, materialize_measured, run_together
+from seismicspark.sources.tables import StoredTable, column_types
 from seismicspark.sources.warehouse import Warehouse
 
+COUNTED_DIMENSIONS = {"dim_location": dimensions.location_dimension, "dim_source": dimensions.source_dimension}
 
-class _Revision:
-    """What upserting a stored batch by id does to a table of raw or of staged events."""
-
-    def __init__(self, before: DataFrame, batch: DataFrame, is_staged: bool):
-        self.before, self._ids, self._is_staged = before, batch.select("id"), is_staged
-        replaced = self._staged(before.join(self._ids, "id", "left_semi")).withColumn("is_added", F.lit(False))
-        touched = materialize(stage_events(batch).withColumn("is_added", F.lit(True)).unionByName(replaced))
-        self.added = touched.where("is_added").drop("is_added")
-        self.replaced = touched.where("NOT is_added").drop("is_added")
-        counted = facts.counted_events(touched).where(present("event_time"))
-        self.days = materialize(counted.selectExpr("date(event_time) AS event_date").distinct())
-
-    def unchanged(self, events: DataFrame) -> DataFrame:
-        return events.join(self._ids, "id", "left_anti")
 
-    def on_days(self, rows: DataFrame) -> DataFrame:
-        """The rows of the days that an event leaves or joins, which are no more than the calendar has."""
-        return rows.join(F.broadcast(self.days), "event_date", "left_semi")
-
-    def events_of_touched_days(self) -> DataFrame:
-        """All staged events of those days, as they are after the upsert."""
-        day = F.expr("date(event_time)") if self._is_staged else utc_date("time")
-        neighbours = self.unchanged(self.on_days(self.before.withColumn("event_date", day))).drop("event_date")
-        return self._staged(neighbours).unionByName(self.added)
-
-    def _staged(self, rows: DataFrame) -> DataFrame:
-        """Raw rows are staged only once they are picked out, as reading coordinates is the costly part."""
-        return rows if self._is_staged else stage_events(rows)
+class _Revision:
+    """What upserting a stored batch of `count` rows by id does to a table of raw or of staged events."""
+
+    def __init__(self, table: StoredTable, batch: DataFrame, count: int, is_staged: bool):
+        # Raw rows are staged only once they are picked out, as reading coordinates is the costly part.
+        staged = (lambda rows: rows) if is_staged else stage_events
+        table.organise()
+        replaced = staged(table.read_keys(batch, count)).withColumn("change", F.lit(-1))
+        day = F.when(present("id", "mag"), F.expr("unix_date(date(event_time))"))
+        self.touched, (self.touched_count, self.days) = materialize_measured(
+            stage_events(batch).withColumn("change", F.lit(1)).unionByName(replaced),
+            F.struct(F.count("*"), F.collect_set(day)),
+        )
+        self.added = self.touched.where("change > 0").drop("change")
+        neighbours = look_up(table.read_days(self.days), batch.select("id"), count, ["id"], "left_anti")
+        self._events_of_days = staged(neighbours).unionByName(self.added)
+
+    def refresh_daily_stats(self, stats: StoredTable) -> None:
+        """Recompute the days that an event leaves or joins whole, as one event can move every rank of its day."""
+        days = facts.counted_events(self.touched).selectExpr("date(event_time) AS event_date").dropna().distinct()
+        stats.merge(facts.daily_stats(self._events_of_days), cleared=days)
+
+
+def use_counts(warehouse: Warehouse, dimension: str) -> StoredTable:
+    """How many staged events use each member of a dimension, so that no scan is needed to see if one is still used.
+
+    A row also holds its `last_change` and the version of staging that this was `applied_to`, which makes it safe to
+    apply a batch again.
+    """
+    table = warehouse[dimension]
+    member = ", ".join(f"{key} {column_types(table.schema)[key]}" for key in table.keys)
+    schema = f"{member}, uses bigint, last_change bigint, applied_to bigint"
+    return warehouse.bookkeeping(f"{dimension}_uses", schema, table.keys)
 
 
-def _refresh_daily_stats(stats: StoredTable, revision: _Revision) -> None:
-    """Recompute the touched days whole, as one event can move every rank of its day."""
-    stats.merge(facts.daily_stats(revision.events_of_touched_days()), cleared=revision.days)
+def recount_uses(counts: StoredTable, staged: DataFrame) -> None:
+    counts.overwrite(staged.groupBy(*counts.keys).agg(F.count("*").alias("uses")))
 
 
-def _refresh_dimension(table: StoredTable, model: Callable[[DataFrame], DataFrame], revision: _Revision) -> None:
-    """Write the batch's members. The other events are read only to see if a member that it left is still used."""
-    members = revision.added.select(*table.keys).distinct()
-    vacated, vacated_count = materialize_counted(
-        join_null_safe(revision.replaced.select(*table.keys).distinct(), members, table.keys, "left_anti")
+def _refresh_dimension(warehouse: Warehouse, dimension: str, revision: _Revision) -> None:
+    staging, counts = warehouse["stg_earthquakes"], use_counts(warehouse, dimension)
+    if not counts.exists():
+        recount_uses(counts, staging.read())
+    counts.organise()
+    version, keys = staging.version(), counts.keys
+    before = counts.read_keys(revision.touched, revision.touched_count).selectExpr(
+        *keys, f"if(applied_to = {version}, uses - last_change, uses) AS uses", "0 AS change"
     )
-    if vacated_count:
-        users = revision.unchanged(join_null_safe(revision.before, vacated, table.keys, "left_semi"))
-        members = members.union(users.select(*table.keys))
-    table.merge(model(members), cleared=vacated)
-
+    after = before.union(revision.touched.selectExpr(*keys, "change", "change")).groupBy(*keys).agg(
+        F.sum("uses").alias("uses"), F.sum("change").alias("last_change"), F.lit(version).alias("applied_to")
+    )
+    after = materialize(after.where("last_change <> 0"))
+    members = COUNTED_DIMENSIONS[dimension](after.where("uses > 0"))
+    run_together(warehouse.spark, partial(counts.merge, after), partial(warehouse[dimension].merge, members, after))
 
-def refresh_models(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Apply stored raw rows with unique ids to staging and the marts, with the result of a full rebuild.
 
-    The calendar depends on no event and is left to the daily build.
-    """
+def refresh_models(warehouse: Warehouse, batch: DataFrame, count: int) -> None:
+    """Apply `count` stored raw rows with unique ids to staging and the marts, with the result of a full rebuild."""
     staging = warehouse["stg_earthquakes"]
-    revision = _Revision(staging.read(), batch, is_staged=True)
+    revision = _Revision(staging, batch, count, is_staged=True)
     run_together(
         warehouse.spark,
-        partial(_refresh_dimension, warehouse["dim_location"], dimensions.location_dimension, revision),
-        partial(_refresh_dimension, warehouse["dim_source"], dimensions.source_dimension, revision),
+        *[partial(_refresh_dimension, warehouse, dimension, revision) for dimension in COUNTED_DIMENSIONS],
         partial(warehouse["fact_earthquakes"].merge, facts.event_facts(revision.added), cleared=revision.added),
-        partial(_refresh_daily_stats, warehouse["fct_earthquake_daily_stats"], revision),
+        partial(revision.refresh_daily_stats, warehouse["fct_earthquake_daily_stats"]),
     )
     staging.merge(revision.added)
 
 
+def extend_calendar(warehouse: Warehouse, run_date: date) -> None:
+    """Add the days before `run_date` that the calendar still lacks."""
+    calendar = warehouse["dim_date"]
+    last_day = calendar.read().agg(F.max("date_day")).first()[0]
+    start = last_day + timedelta(days=1) if last_day else dimensions.CALENDAR_START
+    if start < run_date:
+        calendar.merge(dimensions.date_dimension(warehouse.spark, run_date, start))
+
+
 def upsert_with_daily_stats(raw: StoredTable, stats: StoredTable, batch: DataFrame) -> DataFrame:
     """Upsert `batch` into `raw`, keep its daily statistics in step, and return the statistics that changed."""
-    batch = materialize(batch)
+    batch, count = materialize_counted(batch)
     require_unique_keys(batch, ["id"])
-    revision, before = _Revision(raw.read(), batch, is_staged=False), stats.read()
-    _refresh_daily_stats(stats, revision)
+    revision = _Revision(raw, batch, count, is_staged=False)
+    stats.organise()
+    before = stats.read_days(revision.days)
+    revision.refresh_daily_stats(stats)
     raw.merge(batch)
-    return changed_rows(revision.on_days(before), revision.on_days(stats.read()), facts.DAILY_KEY)
+    return changed_rows(before, stats.read_days(revision.days), facts.DAILY_KEY)
 
 
 def changed_rows(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:

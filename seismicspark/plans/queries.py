@@ -22,7 +22,7 @@ from seismicspark.sources.database import DatabaseTable, embedded_database
 from seismicspark.sources.datasets import DEFAULT_RUN_DATE
 from seismicspark.sources.feed import FeedRequest
 from seismicspark.sources.tables import StoredTable, conform
-from seismicspark.sources.warehouse import RAW_TABLE, Warehouse, raw_table
+from seismicspark.sources.warehouse import RAW_TABLE, Warehouse, daily_stats_table, raw_table
 
 _CURRENT_SOLUTIONS = "net string, code string, id string, mag double, time bigint, updated bigint, status string"
 
@@ -101,7 +101,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_R
 def incremental_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily statistics that change when each event's last delivery is upserted into the stored events."""
     raw = _working_copy(spark, data_dir)
-    stats = StoredTable(spark, scratch_folder(spark, "daily-stats"), schemas.DAILY_STATS, ["event_date"])
+    stats = daily_stats_table(spark, scratch_folder(spark, "daily-stats"))
     stats.overwrite(facts.daily_stats(stage_events(raw.read())))
     batch = deliveries.latest_rows(datasets.feed_features(spark, data_dir))
     return incremental.upsert_with_daily_stats(raw, stats, batch)

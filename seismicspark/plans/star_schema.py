@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seismicspark.models import star
 from seismicspark.models.staging import stage_events
+from seismicspark.plans.incremental import COUNTED_DIMENSIONS, recount_uses, use_counts
 from seismicspark.session import run_together
 from seismicspark.sources.warehouse import RAW_TABLE, TABLES, Warehouse
 
@@ -27,6 +28,8 @@ def build(warehouse: Warehouse, run_date: date, raw_name: str | None = None) ->
 
     def store(mart: str) -> None:
         warehouse[mart].overwrite(builders[mart]())
+        if mart in COUNTED_DIMENSIONS and (counts := use_counts(warehouse, mart)).exists():
+            recount_uses(counts, staging.read())
 
     run_together(spark, *[partial(store, mart) for mart in builders])
 

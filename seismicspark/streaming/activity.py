@@ -1,12 +1,14 @@
 """Live activity figures in which each event counts once, by one of its deliveries.
 
 A delivery can take an event out of a group, and a maximum cannot be undone by subtraction. These jobs
-therefore keep a few columns of each event, and compute afresh just the groups that a batch touches.
+therefore keep a few columns of each event, by month, and add up afresh just the slots of time that a batch touches.
+Groups are made from the subtotals of slots, whose number does not grow with that of the events in them.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,64 +16,94 @@ from pyspark.sql import functions as F
 from seismicspark.functions.columns import present
 from seismicspark.functions.coordinates import on_globe
 from seismicspark.functions.text import region_of
-from seismicspark.functions.times import HOUR_MS, utc_time
+from seismicspark.functions.times import HOUR_MS, utc_date_sql, utc_time
 from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import first_per_key, last_per_key
-from seismicspark.session import materialize, materialize_counted
+from seismicspark.session import materialize_counted, materialize_measured
 from seismicspark.sources.deliveries import ARRIVAL, delivered_events
-from seismicspark.sources.tables import StoredTable
+from seismicspark.sources.tables import StoredTable, column_types
 from seismicspark.streaming.job import DeliveryJob
 
 _EVENT = "id string, received_at timestamp_ntz, delivery_id bigint, mag double, time bigint"
+_SUBTOTAL = "slot bigint, first bigint, last bigint, events bigint, mag double"
 
 
 class _GroupedEvents(DeliveryJob):
-    """Keeps one row per event in `events`, and the figures that follow from them in `groups`."""
+    """Keeps one row per event in `events`, subtotals per place and slot of time in `slots`, and the `groups`."""
 
-    events: StoredTable
     groups: StoredTable
+    required: Sequence[str]
+    """What an event must have, besides a place, to count."""
+    groups_per_slot = 1
+
+    def __init__(self, spark: SparkSession, folder: str, place: str, slot_ms: int):
+        super().__init__(spark, folder)
+        self.place, self.slot_ms = list(column_types(place)), slot_ms
+        self._slot = f"floor(time / {slot_ms})"
+        slot_date = utc_date_sql(f"{self._slot} * {slot_ms}")
+        self.events = self.table("events", f"{_EVENT}, {place}", ["id"], dated_by=slot_date)
+        self.slots = self.table("slots", f"{place}, {_SUBTOTAL}", [*self.place, "slot"])
 
     @abstractmethod
     def placement(self) -> list[Column]:
-        """The columns that are kept of a delivery besides its id, arrival, magnitude and time."""
+        """The columns that tell a delivery's place."""
 
     @abstractmethod
     def choose(self, deliveries: DataFrame) -> DataFrame:
         """The one delivery by which each event counts."""
 
-    @abstractmethod
-    def subtotals(self, events: DataFrame) -> DataFrame:
-        """Aggregates of the events that count, with the keys of the groups that they belong to."""
+    def in_groups(self, slots: DataFrame) -> DataFrame:
+        """Each slot with the key of every group that it belongs to."""
+        return slots
 
     @abstractmethod
     def totals(self, subtotals: DataFrame) -> DataFrame:
         """The stored rows of the groups whose subtotals are given in full."""
 
     def apply(self, batch: DataFrame) -> None:
-        known, keys = self.events.read(), self.groups.keys
         arrived = delivered_events(batch).select("id", *ARRIVAL, "mag", "time", *self.placement())
         arrived, id_count = materialize_counted(self.choose(arrived))
         if not id_count:
             return
-        contenders = materialize(look_up(known, arrived.select("id"), id_count, ["id"], "left_semi").union(arrived))
-        fresh = self.choose(contenders)
-        current = look_up(known, arrived.select("id"), id_count, ["id"], "left_anti").union(fresh)
-        touched = self.subtotals(contenders).select(*keys).distinct()
-        self.groups.merge(self.totals(self.subtotals(current).join(touched, keys, "left_semi")), cleared=touched)
-        # Written last: until then, a repeat of the batch still sees which groups its events left.
+        self.events.organise()
+        contenders, days = materialize_measured(
+            self.events.read_keys(arrived, id_count).union(arrived),
+            F.expr(f"collect_set(unix_date({self.events.dated_by}))"),
+        )
+        fresh, touched = self.choose(contenders), self._in_slots(contenders).select(*self.slots.keys).distinct()
+        unchanged = look_up(self.events.read_days(days), arrived.select("id"), id_count, ["id"], "left_anti")
+        members = look_up(self._in_slots(unchanged.union(fresh)), touched, 2 * id_count, self.slots.keys, "left_semi")
+        subtotals = members.groupBy(*self.slots.keys).agg(
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.count("*").alias("events"),
+            F.max("mag").alias("mag"),
+        )
+        self.slots.merge(subtotals, cleared=touched)
+
+        groups = self.in_groups(touched).select(*self.groups.keys).distinct()
+        group_count = 2 * id_count * self.groups_per_slot
+        whole = look_up(self.in_groups(self.slots.read()), groups, group_count, self.groups.keys, "left_semi")
+        self.groups.merge(self.totals(whole), cleared=groups)
+        # Written last: until then, a repeat of the batch still sees which slots its events left.
         self.events.merge(fresh)
 
     def result(self) -> DataFrame:
         return self.groups.read()
 
+    def _in_slots(self, events: DataFrame) -> DataFrame:
+        """The events that count, with their `slot`."""
+        return events.where(present(*self.required, *self.place)).withColumn("slot", F.expr(self._slot))
+
 
 class RegionWindows(_GroupedEvents):
     """Each region's events in sliding windows of event time, by their last delivery."""
 
+    required = ("time", "mag")
+
     def __init__(self, spark: SparkSession, folder: str, step_hours: int = 6, steps_per_window: int = 4):
-        super().__init__(spark, folder)
-        self.step_ms, self.steps_per_window = step_hours * HOUR_MS, steps_per_window
-        self.events = self.table("events", f"{_EVENT}, region string", ["id"])
+        super().__init__(spark, folder, "region string", step_hours * HOUR_MS)
+        self.groups_per_slot = steps_per_window
         self.groups = self.table(
             "windows",
             "region string, window_start timestamp_ntz, event_count bigint, max_magnitude double",
@@ -84,14 +116,9 @@ class RegionWindows(_GroupedEvents):
     def choose(self, deliveries: DataFrame) -> DataFrame:
         return last_per_key(deliveries, ["id"], ARRIVAL)
 
-    def subtotals(self, events: DataFrame) -> DataFrame:
-        return (
-            events.where(present("mag", "time", "region"))
-            .groupBy("region", F.floor(F.col("time") / self.step_ms).alias("step"))
-            .agg(F.count("*").alias("events"), F.max("mag").alias("mag"))
-            .withColumn("steps_back", F.explode(F.sequence(F.lit(0), F.lit(self.steps_per_window - 1))))
-            .withColumn("window_start", utc_time((F.col("step") - F.col("steps_back")) * self.step_ms))
-        )
+    def in_groups(self, slots: DataFrame) -> DataFrame:
+        windows = slots.withColumn("steps_back", F.explode(F.sequence(F.lit(0), F.lit(self.groups_per_slot - 1))))
+        return windows.withColumn("window_start", utc_time((F.col("slot") - F.col("steps_back")) * self.slot_ms))
 
     def totals(self, subtotals: DataFrame) -> DataFrame:
         return subtotals.groupBy(*self.groups.keys).agg(
@@ -102,10 +129,12 @@ class RegionWindows(_GroupedEvents):
 class SwarmSessions(_GroupedEvents):
     """Runs of events in a one-degree cell with pauses of under `pause_hours`, by each event's first delivery."""
 
+    required = ("time",)
+
     def __init__(self, spark: SparkSession, folder: str, pause_hours: int = 6, min_events: int = 3):
-        super().__init__(spark, folder)
-        self.pause_ms, self.min_events = pause_hours * HOUR_MS, min_events
-        self.events = self.table("events", f"{_EVENT}, cell_y int, cell_x int", ["id"])
+        # No pause fits into a slot as long as itself, so even the busiest cell needs only one row per slot.
+        super().__init__(spark, folder, "cell_y int, cell_x int", pause_hours * HOUR_MS)
+        self.min_events = min_events
         self.groups = self.table(
             "sessions",
             "cell_y int, cell_x int, first_time timestamp_ntz, last_time timestamp_ntz, "
@@ -120,23 +149,10 @@ class SwarmSessions(_GroupedEvents):
     def choose(self, deliveries: DataFrame) -> DataFrame:
         return first_per_key(deliveries, ["id"], ARRIVAL)
 
-    def subtotals(self, events: DataFrame) -> DataFrame:
-        """No pause fits into a slot as long as itself, so even the busiest cell needs only one row per slot."""
-        return (
-            events.where(present("time", *self.groups.keys))
-            .groupBy(*self.groups.keys, F.floor(F.col("time") / self.pause_ms).alias("slot"))
-            .agg(
-                F.min("time").alias("first"),
-                F.max("time").alias("last"),
-                F.count("*").alias("events"),
-                F.max("mag").alias("mag"),
-            )
-        )
-
     def totals(self, subtotals: DataFrame) -> DataFrame:
         slots = Window.partitionBy(*self.groups.keys).orderBy("slot")
         return (
-            subtotals.withColumn("after_pause", F.col("first") - F.lag("last").over(slots) >= self.pause_ms)
+            subtotals.withColumn("after_pause", F.col("first") - F.lag("last").over(slots) >= self.slot_ms)
             .withColumn("session", F.count_if("after_pause").over(slots))
             .groupBy(*self.groups.keys, "session")
             .agg(

@@ -49,9 +49,10 @@ class SiteAlerts(DeliveryJob):
         hits = pairs_within(reports, self.sites, self.radius_km).select(
             *keys, *ARRIVAL, F.col("mag").alias("magnitude"), distance_m().alias("distance_m")
         )
-        known = look_up(self.alerts.read(), reports.select("id").distinct(), report_count, ["id"], "left_semi")
-        known = known.withColumnRenamed("alerted_at", "received_at")
-        new = unless_outranked(first_per_key(hits, keys, ARRIVAL), known, keys, winner="first")
+        hits, hit_count = materialize_counted(first_per_key(hits, keys, ARRIVAL))
+        self.alerts.organise()
+        known = self.alerts.read_keys(hits, hit_count).withColumnRenamed("alerted_at", "received_at")
+        new = unless_outranked(hits, known, keys, winner="first")
         self.alerts.merge(new.withColumnRenamed("received_at", "alerted_at"))
 
     def result(self) -> DataFrame:
@@ -61,20 +62,17 @@ class SiteAlerts(DeliveryJob):
 class MagnitudeNotices(DeliveryJob):
     """A notice for each event's first magnitude, and whenever it is `drift` or more from the last announced.
 
-    An event is taken up again from its last notice before the batch. If files landed out of order, the
-    deliveries already seen after that point are gone through again, and their notices put right.
+    An event is taken up again from its last notice, which is looked up by id. Only if files landed out of order are
+    its earlier notices read: the deliveries already seen after that point are gone through again, and put right.
     """
 
     def __init__(self, spark: SparkSession, folder: str, drift: float = 0.3):
         super().__init__(spark, folder)
         self.drift = drift
         self._readings = ArrivalLog(spark, f"{folder}/readings", "id string, magnitude double")
-        self.notices = self.table(
-            "notices",
-            "id string, notice int, delivery_id bigint, received_at timestamp_ntz, "
-            "magnitude double, previous_magnitude double",
-            ["id", "notice"],
-        )
+        notice = "id string, notice int, delivery_id bigint, received_at timestamp_ntz, magnitude double"
+        self.notices = self.table("notices", f"{notice}, previous_magnitude double", ["id", "notice"])
+        self._last_notices = self.table("last_notices", notice, ["id"])
 
     def apply(self, batch: DataFrame) -> None:
         sized = delivered_events(batch).where(present("mag"))
@@ -91,7 +89,14 @@ class MagnitudeNotices(DeliveryJob):
         arrival, notice = F.struct(*ARRIVAL), F.col("notice")
         starts = readings.groupBy("id").agg(F.min(arrival).alias("start"))
         is_settled = arrival < F.col("start")
-        announced = materialize(look_up(self.notices.read(), starts, count, ["id"]))
+        if self.notices.exists() and not self._last_notices.exists():
+            self._last_notices.overwrite(last_per_key(self.notices.read(), ["id"], ARRIVAL))
+        self._last_notices.organise()
+        announced, unsettled = materialize_measured(
+            look_up(self._last_notices.read_keys(readings, count), starts, count, ["id"]), F.count_if(~is_settled)
+        )
+        if unsettled:
+            announced = materialize(look_up(self.notices.read(), starts, count, ["id"]))
         last_settled = last_per_key(announced.where(is_settled).select(*readings.columns, notice), ["id"], ARRIVAL)
         reopened = look_up(seen, starts, count, ["id"]).where(~is_settled).select(*readings.columns)
         series = readings.union(reopened).distinct().unionByName(last_settled, allowMissingColumns=True)
@@ -102,6 +107,8 @@ class MagnitudeNotices(DeliveryJob):
         )
         new = kept.rows.where(notice.isNull()).withColumn("notice", F.col("number"))
         self.notices.merge(new, cleared=announced.where(~is_settled))
+        # Written last: until then, a repeat of the batch starts from the same notices.
+        self._last_notices.merge(last_per_key(kept.rows.withColumn("notice", F.col("number")), ["id"], ARRIVAL))
 
     def result(self) -> DataFrame:
         return self.notices.read()

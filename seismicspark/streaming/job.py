@@ -20,6 +20,8 @@ from seismicspark.sources.tables import StoredTable
 
 BYTES_PER_BATCH = 16 * 2**30
 
+# By default Spark skips a file that is a week older than the newest one it has seen. This is 100,000 years.
+_ANY_AGE = "36500000d"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -49,8 +51,8 @@ class DeliveryJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str], dated_by: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by=dated_by)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         """The part of the job that is a streaming transformation."""
@@ -79,7 +81,8 @@ class DeliveryJob(ABC):
 
         The first start fixes the stream's number of `partitions`, by default the session's, for good.
         """
-        source = self.spark.readStream.schema(schemas.DELIVERIES).option("maxBytesPerTrigger", bytes_per_batch)
+        source = self.spark.readStream.schema(schemas.DELIVERIES)
+        source = source.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(source.parquet(landing))

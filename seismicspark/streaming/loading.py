@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismicspark.plans.incremental import refresh_models
-from seismicspark.session import materialize, materialize_measured, run_together
+from seismicspark.functions.times import utc_now
+from seismicspark.plans.incremental import extend_calendar, refresh_models
+from seismicspark.session import materialize_counted, materialize_measured, run_together
 from seismicspark.sources import geojson
 from seismicspark.sources.deliveries import ARRIVAL, latest_rows
 from seismicspark.sources.tables import StoredTable
@@ -53,17 +56,26 @@ class RawTableLoader(DeliveryJob):
 
 
 class MartRefresher(RawTableLoader):
-    """Loads the raw table of a built warehouse and keeps staging and the marts equal to a full rebuild."""
+    """Loads the raw table of a built warehouse and keeps staging and the marts equal to a full rebuild.
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse):
+    That rebuild is the one on `run_date`, or if there is none on the day of each batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, run_date: date | None = None):
         super().__init__(spark, folder, warehouse[RAW_TABLE])
         if self.raw.exists() and not warehouse["stg_earthquakes"].exists():
             raise ValueError(f"Build the warehouse at {warehouse.root} before streaming into it.")
-        self.warehouse = warehouse
+        self.warehouse, self.run_date = warehouse, run_date
+        self._extend_calendar = cache(partial(extend_calendar, warehouse))
 
     def load(self, rows: DataFrame) -> None:
-        rows = materialize(rows)
-        run_together(self.spark, lambda: self.raw.merge(rows), lambda: refresh_models(self.warehouse, rows))
+        rows, count = materialize_counted(rows)
+        run_together(
+            self.spark,
+            partial(self.raw.merge, rows),
+            partial(refresh_models, self.warehouse, rows, count),
+            partial(self._extend_calendar, self.run_date or utc_now().date()),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse["fct_earthquake_daily_stats"].read()

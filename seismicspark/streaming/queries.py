@@ -28,7 +28,7 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str, run_date: date = DE
     """The daily statistics of a warehouse that is built from the stored events and then kept up to date."""
     warehouse = Warehouse.temporary(spark, table_path(data_dir, "stored_earthquakes"))
     star_schema.build(warehouse, run_date)
-    job = MartRefresher(spark, scratch_folder(spark, "stream"), warehouse)
+    job = MartRefresher(spark, scratch_folder(spark, "stream"), warehouse, run_date)
     return newest_and_busiest_first(job.replay(feed_features(spark, data_dir)))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import date
 from pathlib import Path
 
@@ -25,7 +27,6 @@ from seismicspark.streaming.alerts import MagnitudeNotices, OverdueReviews, Site
 from seismicspark.streaming.loading import MartRefresher, RawTableLoader
 from seismicspark.streaming.monitor import QualityMonitor
 from tests.support import (
-    Stopped,
     arrow_table,
     assert_same_rows,
     delivery,
@@ -47,10 +48,15 @@ JOBS = {
 
 
 def land(folder: Path, *deliveries: dict) -> str:
-    """Add one file to the landing folder under `folder`, and return that folder."""
+    """Add one file to the landing folder under `folder`, and return that folder.
+
+    Each file is dated a year before the last, like an archive that is moved in late with its times kept.
+    """
     landing = folder / "landing"
     landing.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(deliveries, schemas.DELIVERIES), landing / f"{len(list(landing.iterdir()))}.parquet")
+    number = len(list(landing.iterdir()))
+    pq.write_table(arrow_table(deliveries, schemas.DELIVERIES), landing / f"{number}.parquet")
+    os.utime(landing / f"{number}.parquet", (time.time() - number * 365 * 86_400,) * 2)
     return str(landing)
 
 
@@ -98,17 +104,21 @@ def test_the_monitor_counts_a_copy_once_across_a_failure(spark, tmp_path):
     assert rows_of(job.result(), "net", "deliveries", "invalid", "bad_magnitude") == [(None, 2, 1, 1)]
 
 
-def test_refreshed_marts_equal_a_full_rebuild_despite_stops(spark, tmp_path):
+@pytest.mark.parametrize(("stopped_at", "is_huge"), [("dim_source", False), ("stg_earthquakes", True)])
+def test_refreshed_marts_equal_a_full_rebuild_despite_stops(spark, tmp_path, request, stopped_at, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
     warehouse, run_date = Warehouse.temporary(spark), date(2000, 1, 5)
     stored = [event("moved", (1.0, 1.0, 1.0), net="gone", time=0), event("unsized", (), code="c"), event("kept", ())]
     warehouse[RAW_TABLE].overwrite(frame(spark, stored))
-    star_schema.build(warehouse, run_date)
-    job = MartRefresher(spark, str(tmp_path), warehouse)
+    star_schema.build(warehouse, date(2000, 1, 3))
+    job = MartRefresher(spark, str(tmp_path), warehouse, run_date)
+    job.catch_up(land(tmp_path))
     deliveries = [delivery(1, "moved", time=DAY_MS), delivery(2, "unsized", mag=None), delivery(3, None)]
-    changes = frame(spark, deliveries, schemas.DELIVERIES)
-    with stopped_before_writing("dim_source"), pytest.raises(Stopped):
-        job.apply(changes)
-    job.apply(changes)
+    landing = land(tmp_path, *deliveries)
+    with stopped_before_writing(stopped_at), pytest.raises(StreamingQueryException):
+        job.catch_up(landing)
+    job.catch_up(landing)
 
     staged = stage_events(warehouse[RAW_TABLE].read())
     assert rows_of(staged, "id", "mag", "depth") == [("kept", 2.0, None), ("moved", 2.0, 5.0), ("unsized", None, 5.0)]
@@ -117,6 +127,7 @@ def test_refreshed_marts_equal_a_full_rebuild_despite_stops(spark, tmp_path):
     assert rows_of(job.skipped.read(), "delivery_id", "problem") == [(3, "missing_id")]
 
 
+@pytest.mark.usefixtures("as_if_huge")
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = SwarmSessions(spark, str(tmp_path))
     job.catch_up(land(tmp_path, *[delivery(hour, f"e{hour}", time=hour * HOUR_MS) for hour in (0, 1, 2, 8, 9, 10)]))
