@@ -82,22 +82,26 @@ def _existing(table: StoredTable) -> DataFrame:
     return table.read()
 
 
-def _report_ingest(report: ingest.IngestReport) -> int:
+def _ingest(spark: SparkSession, options: Options) -> int:
+    """Upsert the feed into a database or a folder. Exits with 1 if a response was rejected; the others are loaded."""
+    table = _database_table(spark, options) if options.url else raw_table(spark, options.raw)
+    report = ingest.ingest(_responses(spark, options), table, _request(options))
     print(f"extracted {report.rows_extracted}, affected {report.rows_affected}, rejected {report.rejections}")
     return 1 if report.rejections else 0
 
 
-def _ingest(spark: SparkSession, options: Options) -> int:
-    """Upsert the feed into the raw table. Exits with 1 if a response was rejected; the others are loaded."""
-    return _report_ingest(ingest.ingest(_responses(spark, options), raw_table(spark, options.raw), _request(options)))
+def _backfill(spark: SparkSession, options: Options) -> int:
+    """Fetch all of a period despite the feed's limit, and upsert it. Exits with 1 if one millisecond exceeds that."""
+    request = _request(options)
 
+    def ask(slices: DataFrame) -> DataFrame:
+        return feed.fetch(backfill.slice_requests(slices, options.endpoint, request), options.timeout, options.tasks)
 
-def _backfill(spark: SparkSession, options: Options) -> int:
-    """Fetch the raw table's whole history again, in time slices that fit the feed's limit, and upsert it."""
-    table, request = raw_table(spark, options.raw), _request(options)
-    slices = backfill.time_slices(_existing(table), request.min_magnitude, request.limit or FeedRequest.limit)
-    urls = backfill.slice_requests(slices, options.endpoint, request)
-    return _report_ingest(ingest.ingest(feed.fetch(urls, request.timeout_seconds, options.tasks), table, request))
+    report = backfill.recover(raw_table(spark, options.raw), ask, request, options.start, options.end)
+    print(f"affected {report.rows_affected} in {report.requests} requests")
+    for (millisecond,) in report.crowded.toLocalIterator():
+        print(f"the answer for millisecond {millisecond} was full")
+    return 0 if report.crowded.isEmpty() else 1
 
 
 def _reload(spark: SparkSession, options: Options) -> None:
@@ -114,9 +118,13 @@ def _load_database(spark: SparkSession, options: Options) -> None:
 
 def _replicate(spark: SparkSession, options: Options) -> None:
     """Copy the raw table into the warehouse, from a database or from a folder."""
-    source = _database_table(spark, options).read() if options.url else _existing(raw_table(spark, options.raw))
-    copy = replication.sync_new_rows if options.new_rows_only else replication.replicate
-    print(f"copied {copy(source, Warehouse(spark, options.warehouse))}")
+    source = _database_table(spark, options) if options.url else _existing(raw_table(spark, options.raw))
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.new_rows_only:
+        copied = replication.sync_new_rows(source, warehouse)
+    else:
+        copied = replication.replicate(source.read() if options.url else source, warehouse)
+    print(f"copied {copied}")
 
 
 def _build(spark: SparkSession, options: Options) -> None:
@@ -143,11 +151,20 @@ def _quarantine(spark: SparkSession, options: Options) -> None:
     )
 
 
-def _refresh(spark: SparkSession, options: Options) -> None:
-    """The whole daily run: ingest, replicate and build. After a stop it goes on where it was."""
+def _refresh(spark: SparkSession, options: Options) -> int:
+    """The daily run: ingest, replicate and build, going on after a stop. Exits with 1 if a response was rejected."""
     operational, warehouse = raw_table(spark, options.raw), Warehouse(spark, options.warehouse)
-    stages = run_daily(_responses(spark, options), operational, warehouse, options.run_date, _request(options))
-    print(f"ran {', '.join(stages) or 'nothing'}")
+    report = run_daily(_responses(spark, options), operational, warehouse, options.run_date, _request(options))
+    print(f"ran {', '.join(report.stages) or 'nothing'}, rejected {report.rejections}")
+    return 1 if report.rejections else 0
+
+
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders of the warehouse's tables that no new reader needs, for a clean-up job to remove."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in TABLES:
+        for folder in warehouse[table].superseded_folders():
+            print(folder)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -191,6 +208,13 @@ def _add_connection(command: argparse.ArgumentParser) -> None:
     command.add_argument("--connections", type=int, default=Database.connections)
 
 
+def _add_operational_table(command: argparse.ArgumentParser) -> None:
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("--url", help="JDBC URL")
+    place.add_argument("--raw", metavar="PATH", help=_PATHS["raw"])
+    _add_connection(command)
+
+
 def _add_run_date(command: argparse.ArgumentParser) -> None:
     command.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today in UTC")
 
@@ -214,12 +238,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_feed(command)
     _add_run_date(command)
 
-    _add_feed(add("ingest", _ingest, "raw"))
+    command = add("ingest", _ingest)
+    _add_feed(command)
+    _add_operational_table(command)
+
     _add_feed(add("reload", _reload, "snapshots"))
 
     command = add("backfill", _backfill, "raw")
     command.add_argument("--endpoint", required=True, metavar="URL", help="the event service to ask")
     command.add_argument("--tasks", type=int, default=4, help="how many tasks may ask it at once")
+    command.add_argument("--start", type=datetime.fromisoformat, default=datetime.min, help="default: the earliest")
+    command.add_argument("--end", type=datetime.fromisoformat, default=datetime.max, help="default: the latest")
     _add_request(command)
 
     command = add("load-database", _load_database, "deliveries")
@@ -227,11 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_connection(command)
 
     command = add("replicate", _replicate, "warehouse")
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--url", help="JDBC URL")
-    source.add_argument("--raw", metavar="PATH", help=_PATHS["raw"])
     command.add_argument("--new-rows-only", action="store_true", help="sync from the stored cursor")
-    _add_connection(command)
+    _add_operational_table(command)
 
     command = add("build", _build, "warehouse")
     command.add_argument("--raw-name", help="a catalog table to read instead of the warehouse's raw table")
@@ -239,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_as_of(add("check", _check, "warehouse"))
     _add_as_of(add("quarantine", _quarantine, "warehouse", "clean", "faulty"))
+    add("superseded", _superseded, "warehouse")
 
     jobs = add("stream", _stream).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job, needed) in _STREAMS.items():

@@ -1,7 +1,9 @@
-"""Planning a backfill. The feed caps each answer, so history has to be asked for in slices that fit."""
+"""Backfilling. The feed caps each answer, so history has to be asked for in slices that fit."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -10,8 +12,11 @@ from pyspark.sql import functions as F
 
 from seismicspark.functions.times import epoch_ms, utc_time
 from seismicspark.operators.skew import look_up
-from seismicspark.session import materialize_measured
-from seismicspark.sources.feed import FeedRequest
+from seismicspark.operators.upsert import last_per_key
+from seismicspark.session import materialize, materialize_counted, materialize_measured
+from seismicspark.sources import feed, geojson
+from seismicspark.sources.feed import POLL_ORDER, FeedError, FeedRequest
+from seismicspark.sources.tables import StoredTable
 
 # History is the 2^49 milliseconds around 1970. A slice's level is the base-2 logarithm of its width.
 _ROOT_LEVEL = 49
@@ -20,6 +25,9 @@ _START_MS = -(2**48)
 # One pass over the events settles each range of levels: down to three days, to 16 seconds, to a millisecond.
 _PASSES = [(_ROOT_LEVEL, 28), (27, 14), (13, 0)]
 
+# What a full answer left out is asked for in slices that widen by this factor as they go back in time.
+_WIDENING = 1.5
+
 
 def _final_slices(buckets: DataFrame, coarsest: int, finest: int, limit: int) -> DataFrame:
     """From event counts at the `finest` level, the slices that fit although their parent does not."""
@@ -71,3 +79,66 @@ def slice_requests(slices: DataFrame, endpoint: str, request: FeedRequest = Feed
     period = [F.lit("&starttime="), moment(F.col("start_ms")), F.lit("&endtime="), moment(F.col("end_ms") - 1)]
     url = F.concat(F.lit(request.url(endpoint)), *period)
     return slices.select(F.col("start_ms").alias("response_id"), url.alias("request_url"))
+
+
+@dataclass(frozen=True)
+class BackfillReport:
+    rows_affected: int
+    requests: int
+    crowded: DataFrame
+    """The `start_ms` of each single millisecond whose answer was full, so that no request can get the rest of it."""
+
+
+def recover(
+    table: StoredTable,
+    ask: Callable[[DataFrame], DataFrame],
+    request: FeedRequest = FeedRequest(),
+    start: datetime = datetime.min,
+    end: datetime = datetime.max,
+) -> BackfillReport:
+    """Upsert all that the feed holds from `start` through `end`, whatever `table` has or lacks of that time.
+
+    `ask` turns slices (`start_ms`, `end_ms`) into responses whose `response_id` is the `start_ms`. Each round asks side
+    by side for all that the full answers of the one before left out. A failed request raises `FeedError`, and as the
+    table is written once, at the end, a stopped backfill can simply be run again.
+    """
+    slices = table.spark.range(1).selectExpr(f"{epoch_ms(start)}L AS start_ms", f"{epoch_ms(end) + 1}L AS end_ms")
+    rounds, requests, pending = [], 0, 1
+    is_full = F.lit(False) if request.limit is None else F.array_size("features") >= request.limit
+    while pending:
+        answers = feed.validate(materialize(ask(slices))).join(slices, F.col("response_id") == F.col("start_ms"))
+        answers, failure = materialize_measured(
+            answers.withColumn("features", request.select(F.col("features"), ties_by_id=True)),
+            F.expr("min(if(verdict <> 'ok', concat_ws(' from ', verdict, request_url), NULL))"),
+        )
+        if failure:
+            raise FeedError(f"Nothing was backfilled, as a request failed: {failure}")
+        rounds.append(answers)
+        requests += pending
+        slices, pending = materialize_counted(_left_out(answers.where(is_full & F.expr("end_ms - start_ms > 1"))))
+
+    answers = reduce(DataFrame.union, rounds)
+    latest = last_per_key(geojson.unnest_features(answers, *POLL_ORDER), ["id"], POLL_ORDER)
+    crowded = answers.where(is_full & F.expr("end_ms - start_ms = 1")).select("start_ms")
+    return BackfillReport(table.merge(geojson.flatten(latest)), requests, crowded)
+
+
+def _left_out(full_answers: DataFrame) -> DataFrame:
+    """Slices for the millisecond of each answer's oldest event, and for the rest of its slice before that.
+
+    The first of the latter is as long as the older half of the answer took, so that it will most likely fit.
+    """
+    times = "features.properties.time"
+    gaps = full_answers.selectExpr(
+        "start_ms",
+        f"least(greatest(array_min({times}), start_ms), end_ms - 1) AS oldest",
+        f"greatest(get({times}, int(size(features) / 2)) - array_min({times}), 1) AS stride",
+    )
+    steps = f"int(log({_WIDENING}, 1 + (oldest - start_ms) / stride * {_WIDENING - 1})) + 1"
+
+    def edge(step: str) -> str:
+        return f"greatest(oldest - bigint(stride * (pow({_WIDENING}, {step}) - 1) / {_WIDENING - 1}), start_ms)"
+
+    earlier = gaps.withColumn("step", F.expr(f"explode(sequence(0, {steps}))"))
+    earlier = earlier.selectExpr(edge("step + 1"), edge("step"))
+    return gaps.selectExpr("oldest AS start_ms", "oldest + 1 AS end_ms").union(earlier).where("start_ms < end_ms")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seismicspark.operators.skew import salted_join
 from seismicspark.plans import star_schema
-from seismicspark.plans.ingest import ingest
+from seismicspark.plans.ingest import PollLog, ingest
 from seismicspark.plans.replication import replicate
 from seismicspark.sources.feed import FeedRequest
 from seismicspark.sources.tables import StoredTable
@@ -22,17 +23,26 @@ log = logging.getLogger(__name__)
 _SEEN_RESPONSES = "response_id bigint, request_url string, verdict string, extracted bigint"
 
 
+@dataclass(frozen=True)
+class RunReport:
+    stages: list[str]
+    """The stages that had something to do."""
+    rejections: dict[str, int]
+    """The number of responses, new to this run, that were rejected for each reason."""
+
+
 def run_daily(
     responses: DataFrame,
     operational: StoredTable,
     warehouse: Warehouse,
     run_date: date,
     request: FeedRequest = FeedRequest(),
-) -> list[str]:
-    """Ingest `responses` into `operational`, replicate that and rebuild the models; returns the stages run.
+) -> RunReport:
+    """Ingest `responses` into `operational`, replicate that and rebuild the models.
 
     The warehouse records which responses were dealt with, and from which version of its input each later
-    stage last finished. A run that is started again therefore goes on where it stopped.
+    stage last finished. A run that is started again therefore goes on where it stopped, and it does not
+    matter how the responses are divided between runs.
     """
     spark, stages_run = warehouse.spark, []
     seen = warehouse.bookkeeping("seen_responses", _SEEN_RESPONSES, ["response_id"])
@@ -49,7 +59,7 @@ def run_daily(
 
     if seen.exists():
         responses = salted_join(responses, seen.read(), ["response_id"], "left_anti")
-    report = ingest(responses, operational, request)
+    report = ingest(responses, operational, request, PollLog(spark, f"{warehouse.root}/bookkeeping/polls"))
     if not report.verdicts.isEmpty():
         seen.merge(report.verdicts)
         stages_run.append("ingest")
@@ -58,4 +68,4 @@ def run_daily(
     run_once("replicate", source_version, lambda: replicate(operational.read(), warehouse))
     raw_version = f"version {warehouse[RAW_TABLE].version()} on {run_date}"
     run_once("build", raw_version, lambda: star_schema.build(warehouse, run_date))
-    return stages_run
+    return RunReport(stages_run, report.rejections)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismicspark import schemas
 from seismicspark.functions.coordinates import position_columns
 from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import last_per_key
-from seismicspark.session import materialize, materialize_counted
+from seismicspark.session import materialize, materialize_counted, run_together
 from seismicspark.sources import feed, geojson
+from seismicspark.sources.database import DatabaseTable
 from seismicspark.sources.feed import POLL_ORDER, FeedRequest
 from seismicspark.sources.tables import StoredTable
 
@@ -39,27 +42,59 @@ def requested_features(
     return materialize(validated.withColumn("features", selected))
 
 
-def ingest(responses: DataFrame, table: StoredTable, request: FeedRequest = FeedRequest()) -> IngestReport:
+class PollLog:
+    """Which polls have brought each event, so that a response that turns up late cannot undo a later one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "id string, fetched_at timestamp_ntz, response_id bigint, fetched_on date"
+        self._table = StoredTable(spark, path, schema, sorted_by="fetched_on")
+
+    def add(self, features: DataFrame) -> None:
+        self._table.merge(features.withColumn("fetched_on", F.expr("date(fetched_at)")))
+
+    def unless_outranked(self, features: DataFrame, earliest: datetime) -> DataFrame:
+        """The `features`, all fetched from `earliest` on, whose event no later poll has brought."""
+        if not self._table.exists():
+            return features
+        poll = f"struct({', '.join(POLL_ORDER)})"
+        recent = self._table.read().where(F.col("fetched_on") >= earliest.date())
+        rivals = recent.groupBy(F.col("id").alias("rival")).agg(F.expr(f"max({poll}) AS rival_poll"))
+        return features.join(rivals, F.expr(f"id = rival AND rival_poll > {poll}"), "left_anti")
+
+
+def ingest(
+    responses: DataFrame,
+    table: StoredTable | DatabaseTable,
+    request: FeedRequest = FeedRequest(),
+    polls: PollLog | None = None,
+) -> IngestReport:
     """Upsert the requested features of all good responses into `table`, in one write.
 
     The result is that of loading the responses one by one in the order in which they were fetched: an event
     takes all its values from the last response that holds it, even if an earlier one was more up to date.
+    With a log of `polls`, that holds across calls too, whichever responses each of them is given.
     """
     loads = requested_features(responses, request)
     extracted = F.coalesce(F.array_size("features.id"), F.lit(0)).alias("extracted")
     verdicts = loads.select("response_id", "request_url", "verdict", extracted)
-    totals = verdicts.groupBy("verdict").agg(F.count("*").alias("responses"), F.sum("extracted").alias("rows"))
-    totals = totals.collect()
+    totals = loads.select("verdict", "fetched_at", extracted).groupBy("verdict").agg(
+        F.count("*").alias("responses"), F.sum("extracted").alias("rows"), F.min("fetched_at").alias("earliest")
+    ).collect()
     rejections = {total.verdict: total.responses for total in totals if total.verdict != "ok"}
     rows_extracted, rows_affected = sum(total.rows for total in totals), 0
 
     if rows_extracted:
-        latest = last_per_key(geojson.unnest_features(loads, *POLL_ORDER), ["id"], POLL_ORDER)
-        rows_affected = table.merge(geojson.flatten(latest))
+        features = geojson.unnest_features(loads, *POLL_ORDER)
+        latest, logging_steps = last_per_key(features, ["id"], POLL_ORDER), []
+        if polls:
+            latest = polls.unless_outranked(latest, min(total.earliest for total in totals))
+            logging_steps = [partial(polls.add, features)]
+        load = table.upsert if isinstance(table, DatabaseTable) else table.merge
+        rows_affected, *_ = run_together(table.spark, partial(load, geojson.flatten(latest)), *logging_steps)
     table.create_if_absent()
     if rejections:
         log.warning("Rejected responses: %s", rejections)
-    log.info("Extracted %d rows, which affected %d rows of %s", rows_extracted, rows_affected, table.path)
+    log.info("Extracted %d rows, which affected %d rows", rows_extracted, rows_affected)
     return IngestReport(verdicts, rejections, rows_extracted, rows_affected)
 
 

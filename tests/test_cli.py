@@ -7,9 +7,9 @@ import pytest
 
 from seismicspark import schemas
 from seismicspark.cli import main
-from seismicspark.sources.database import embedded_database
+from seismicspark.sources.database import DatabaseTable, embedded_database
 from seismicspark.sources.feed import FeedRequest
-from seismicspark.sources.warehouse import raw_table
+from seismicspark.sources.warehouse import RAW_TABLE, raw_table
 from tests.support import arrow_table, delivery, feature, response, rows_of, write_folder
 
 
@@ -34,6 +34,20 @@ def test_a_rejected_response_shows_in_the_exit_code(spark, tmp_path):
     assert rows_of(raw_table(spark, f"{data}/raw").read(), "id") == [("b",)]
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_failed_fetch_fails_the_daily_run(tmp_path):
+    data = write_folder(tmp_path, feed_responses=[response(1, None, status=503)])
+    tables = ["--raw", f"{data}/raw", "--warehouse", f"{data}/warehouse"]
+    assert main(["refresh", "--responses", f"{data}/feed_responses.parquet", *tables]) == 1
+
+
+def test_the_feed_is_ingested_straight_into_a_database(spark, tmp_path):
+    (tmp_path / FeedRequest().url("service")).write_text(json.dumps({"features": [feature("a")]}))
+    with embedded_database(spark) as database:
+        assert main(["ingest", "--endpoint", f"{tmp_path.as_uri()}/service", "--url", database.url]) == 0
+        assert rows_of(DatabaseTable(spark, database, RAW_TABLE, schemas.RAW_EVENTS, ["id"]).read(), "id") == [("a",)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_mistyped_source_does_not_empty_the_warehouse(tmp_path):
     with pytest.raises(SystemExit, match="no table"):

@@ -10,9 +10,9 @@ from seismicspark.models import facts
 from seismicspark.models.staging import stage_events
 from seismicspark.plans import backfill, incremental, ingest, replication
 from seismicspark.plans.daily_run import run_daily
-from seismicspark.sources.feed import FeedRequest
+from seismicspark.sources.feed import FeedError, FeedRequest
 from seismicspark.sources.tables import StoredTable
-from seismicspark.sources.warehouse import RAW_TABLE, Warehouse, raw_table
+from seismicspark.sources.warehouse import RAW_TABLE, Warehouse, daily_stats_table, raw_table
 from tests.support import Stopped, event, feature, frame, response, rows_of, stopped_before_writing
 
 RUN_DATE = date(2024, 2, 1)
@@ -77,13 +77,14 @@ def test_a_stopped_daily_run_goes_on_where_it_was(spark, tmp_path):
         with stopped_before_writing(table), pytest.raises(Stopped):
             run_daily(responses, operational, warehouse, RUN_DATE)
         assert not stats.exists()
-    assert run_daily(responses, operational, warehouse, RUN_DATE) == ["build"]
-    assert run_daily(responses, operational, warehouse, RUN_DATE) == []
+    assert run_daily(responses, operational, warehouse, RUN_DATE).stages == ["build"]
+    assert run_daily(responses, operational, warehouse, RUN_DATE).stages == []
     assert (operational.version(), warehouse[RAW_TABLE].version(), stats.version()) == (1, 1, 1)
     assert rows_of(spark.table(stats.name), "event_count", "activity_score") == [(2, 5.0)]
 
-    more = responses.union(polls(spark, response(3, [feature("c")])))
-    assert run_daily(more, operational, warehouse, RUN_DATE) == ["ingest", "replicate", "build"]
+    late = response(0, [feature("a", mag=9.0), feature("c")])
+    more = responses.union(polls(spark, late))
+    assert run_daily(more, operational, warehouse, RUN_DATE).stages == ["ingest", "replicate", "build"]
     assert rows_of(spark.table(stats.name), "event_count", "activity_score") == [(3, 7.0)]
 
 
@@ -93,7 +94,7 @@ def test_an_incremental_refresh_writes_only_the_days_it_touches(spark, tmp_path)
     days = {"untouched": 0, "moved": 1, "neighbour": 2, "unsized": 3}
     stored = [event(name, here, time=day * DAY_MS) for name, day in days.items()]
     raw.overwrite(frame(spark, [*stored, event("outranked", there, time=2 * DAY_MS)]))
-    stats = StoredTable(spark, str(tmp_path / "stats"), schemas.DAILY_STATS, ["event_date"])
+    stats = daily_stats_table(spark, str(tmp_path / "stats"))
     stats.overwrite(facts.daily_stats(stage_events(raw.read())))
 
     batch = frame(spark, [event("moved", here, time=2 * DAY_MS), event("unsized", mag=None)])
@@ -128,3 +129,35 @@ def test_backfill_requests_do_not_overlap(spark):
     slices = spark.sql("SELECT 0L AS start_ms, 1024L AS end_ms")
     url = backfill.slice_requests(slices, "https://feed.example/query").first().request_url
     assert url.endswith("&limit=1000&starttime=1970-01-01T00:00:00&endtime=1970-01-01T00:00:01.023")
+
+
+def _capped_feed(spark, times: list[int], limit: int):
+    """Answers each slice with its newest events, as the service does."""
+    newest_first = sorted(enumerate(times), key=lambda entry: -entry[1])
+
+    def answer(start_ms: int, end_ms: int) -> dict:
+        features = [feature(f"e{number}", time=time) for number, time in newest_first if start_ms <= time < end_ms]
+        return {**response(0, features[:limit]), "response_id": start_ms}
+
+    return lambda slices: polls(spark, *[answer(*bounds) for bounds in slices.collect()])
+
+
+def test_a_backfill_recovers_outages_and_overfull_slices(spark, tmp_path):
+    burst, crowd = [50 * DAY_MS + number // 3 for number in range(2_500)], [70 * DAY_MS] * 1_001
+    times = [*burst, *range(0, 100 * DAY_MS, DAY_MS // 10 + 1), -(2**41), 2**46, *crowd]
+    table = raw_table(spark, str(tmp_path))
+    table.overwrite(frame(spark, [event("e0", mag=9.0), event("unknown to the feed")]))
+    report = backfill.recover(table, _capped_feed(spark, times, 1_000))
+    recovered = [f"e{number}" for number in range(len(times) - 1)]
+    assert rows_of(table.read(), "id", "mag") == sorted((key, 2.0) for key in [*recovered, "unknown to the feed"])
+    assert rows_of(report.crowded) == [(70 * DAY_MS,)]
+
+
+def test_a_failed_request_is_not_taken_for_an_empty_slice(spark, tmp_path):
+    def refuse(slices):
+        return polls(spark, {**response(0, [], status=503), "response_id": slices.first().start_ms})
+
+    table = raw_table(spark, str(tmp_path))
+    with pytest.raises(FeedError, match="http_error"):
+        backfill.recover(table, refuse)
+    assert not table.exists()
