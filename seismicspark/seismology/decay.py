@@ -21,7 +21,23 @@ _OMORI_OFFSET_DAYS = 0.05
 _EXPONENT_RANGE = (0.1, 3.0)
 _BISECTIONS = 48
 
-_DELAY_MS = f"(mean_time - probe_time + {_OMORI_OFFSET_DAYS * DAY_MS})"
+# The logarithm of a delay is taken from its parabola about the middle of a step this wide, to within 5e-8.
+_LOG_STEP = 0.01
+
+
+def _delay_days(time: str) -> str:
+    return f"(double({time} - probe_time) / {DAY_MS} + {_OMORI_OFFSET_DAYS}D)"
+
+
+def _log_step_middle(time: str) -> str:
+    return f"((floor(ln({_delay_days(time)}) / {_LOG_STEP}D) + 0.5D) * {_LOG_STEP}D)"
+
+
+def _mean_log_delay() -> str:
+    """For followers within one step. It needs just their mean and variance, so a box gives the sum of its points."""
+    middle = _log_step_middle("mean_time")
+    excess = f"({_delay_days('mean_time')} / exp({middle}) - 1)"
+    return f"{middle} + {excess} - (pow({excess}, 2) + time_variance / pow({DAY_MS} * exp({middle}), 2)) / 2"
 
 
 def _omori_exponent(mean_log_delay: Column, days: float) -> Column:
@@ -39,13 +55,13 @@ def _omori_exponent(mean_log_delay: Column, days: float) -> Column:
         expected = F.when(F.abs(slope) < 1e-4, 0.5 + slope / 12).otherwise(-1 / F.expm1(-slope) - 1 / slope)
         return exponent + F.signum(expected - observed) * (highest - lowest) / F.pow(2, number + 1)
 
-    return F.round(F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit((lowest + highest) / 2), step), 12)
+    return F.round(F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit((lowest + highest) / 2), step), 8)
 
 
 def _followers(radius_km: float, first: str, last: str) -> Search:
     """The search for smaller events nearby between two times, as their number and the moments of their times.
 
-    A box whose delays differ by under 1% is not opened: its mean and variance give the mean log delay to 1e-7.
+    A box whose delays all lie within one step is not opened.
     """
     nearby = within(radius_km, ["followers", "mean_time", "time_variance"])
     all_follow = f"max_mag < probe_mag AND min_time >= {first} AND max_time <= {last}"
@@ -56,7 +72,7 @@ def _followers(radius_km: float, first: str, last: str) -> Search:
         matches=F.expr(f"mag < probe_mag AND time BETWEEN {first} AND {last}") & nearby.matches,
         may_match=F.expr(f"min_mag < probe_mag AND max_time >= {first} AND min_time <= {last}") & nearby.may_match,
         summary=[*map(F.expr, moments), *extents(["time", "mag"])],
-        settled=F.expr(f"{all_follow} AND max_time - min_time < 0.01 * {_DELAY_MS}") & is_inside,
+        settled=F.expr(f"{all_follow} AND {_log_step_middle('min_time')} = {_log_step_middle('max_time')}") & is_inside,
         kept_apart=["size_class"],
         space_split=2,
         time_split=64,
@@ -85,11 +101,10 @@ def decay_fits(
     shocks = as_probes(points.where(is_strong).select(*shock).distinct())
 
     grid, period = Grid([4 * radius_km], [days * DAY_MS]), ("probe_time + 1", f"probe_time + {days * DAY_MS}")
-    log_delay = f"ln({_DELAY_MS} / {DAY_MS}) - time_variance / (2 * {_DELAY_MS} * {_DELAY_MS})"
     fits = (
         search(grid, grid.cover(shocks, radius_km, period), grid.place(candidates), _followers(radius_km, *period))
         .groupBy(*shocks.columns)
-        .agg(F.sum("followers"), F.expr(f"sum(followers * ({log_delay})) / sum(followers)"))
+        .agg(F.sum("followers"), F.expr(f"sum(followers * ({_mean_log_delay()})) / sum(followers)"))
         .toDF(*shock, "follower_count", "mean_log_delay")
         .where(F.col("follower_count") >= min_followers)
         .withColumn("decay_exponent", _omori_exponent(F.col("mean_log_delay"), days))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from seismicspark.functions.sphere import point_columns
 from seismicspark.functions.text import is_any_case
 from seismicspark.functions.times import DAY_MS, epoch_ms, utc_month
 
-# This share of the events may carry stray times from before the catalog really begins.
-_STRAY_SHARE = 0.01
+# This share of the events may date from before the catalog was kept without a break.
+_HISTORIC_SHARE = 0.01
 
 
 def timed_points(events: DataFrame) -> DataFrame:
@@ -28,10 +29,8 @@ def timed_points(events: DataFrame) -> DataFrame:
 class Period:
     start_ms: int
     end_ms: int
-
-    @property
-    def days(self) -> float:
-        return max(self.end_ms - self.start_ms, 1) / DAY_MS
+    days: float
+    """The length of unbroken recording that the period is worth, by which a rate divides."""
 
     @property
     def years(self) -> float:
@@ -39,14 +38,19 @@ class Period:
 
 
 def observed_earthquakes(events: DataFrame, as_of: date) -> tuple[DataFrame, Period]:
-    """The `timed_points` of natural earthquakes while the catalog was being kept, and that period.
+    """The `timed_points` of all natural earthquakes before `as_of`, and the period that they cover.
 
-    A rate divides by the period, and a single event misdated by decades must not stretch it. It therefore
-    starts with the month by whose end a hundredth of the earthquakes had happened.
+    Catalogs begin with a thin scatter of historic events, whose decades must not dilute the rates. So the pace of
+    recording is measured from the month by whose end a hundredth of the earthquakes had happened, and the earlier ones
+    add as much time as they would have taken at that pace.
     """
     end_ms = epoch_ms(as_of)
     earthquakes = events.where(is_any_case("type", "earthquake") & plausible_magnitude() & (F.col("time") < end_ms))
-    months = earthquakes.select(F.unix_date(utc_month("time")).alias("month"))
-    first_day = months.selectExpr(f"int(percentile_disc({_STRAY_SHARE}) WITHIN GROUP (ORDER BY month))").first()[0]
-    period = Period(end_ms if first_day is None else first_day * DAY_MS, end_ms)
-    return timed_points(earthquakes.where(F.col("time") >= period.start_ms)), period
+    by_month = earthquakes.groupBy(F.unix_date(utc_month("time"))).agg(F.count("*"), F.min("time"))
+    # There are no more of these rows than the calendar has months.
+    if not (months := sorted(by_month.collect())):
+        return timed_points(earthquakes), Period(end_ms, end_ms, days=1.0)
+    first_days, counts, first_times = np.array(months).T
+    steady = np.searchsorted(np.cumsum(counts), _HISTORIC_SHARE * counts.sum())
+    days = (end_ms / DAY_MS - first_days[steady]) * counts.sum() / counts[steady:].sum()
+    return timed_points(earthquakes), Period(int(first_times[0]), end_ms, float(days))

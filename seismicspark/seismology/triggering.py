@@ -2,193 +2,229 @@
 
 The rate of earthquakes at a place and time is a steady background plus a contribution from every earlier
 earthquake. As in Marsan and Lengliné (2008), that contribution is a histogram rather than a formula: an
-earthquake of a magnitude class has some expected number of offspring in each range of delays, spread evenly
-over the map cell around it at each of three sizes.
+earthquake of a magnitude class has some expected number of offspring in each range of delays, spread evenly over
+each of four neighbourhoods. Three are blocks of three by three map cells around it, and the last is the globe.
 
-The background has a level for every 2° cell, and a further one for each smaller cell that is active month after
+The background has a level for every 2° tile, and a further one for each smaller cell that is active month after
 month. Without those, a fault or a geothermal field could only be explained as triggering itself for ever.
 
-All that the likelihood needs of an event is how many possible parents it has in each class, cell size and
+All that the likelihood needs of an event is how many possible parents it has in each class, neighbourhood and
 delay. Those are differences of running counts, so no pair of events is ever formed. The fit is by
-expectation-maximisation, with one pass over these counts per step.
+expectation-maximisation, with one pass over these counts per step; the background stays in a table.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from datetime import date
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import clamp
 from seismicspark.functions.coordinates import map_cell
 from seismicspark.functions.sphere import EARTH_RADIUS_KM
 from seismicspark.functions.times import DAY_MS, utc_month, utc_time
-from seismicspark.operators.ordered import ordered_groups, running_sum, top
+from seismicspark.operators.ordered import ordered_groups, running_sum
+from seismicspark.operators.skew import look_up
 from seismicspark.seismology.selections import Period, observed_earthquakes
-from seismicspark.session import materialize
+from seismicspark.session import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# The edges of the histogram: where each magnitude class but the lowest starts, cell sizes, and delays.
+# The edges of the histogram: where each magnitude class but the lowest starts, the cells of the blocks, and delays.
 CLASS_MAGNITUDES = (3, 4, 5, 6, 7)
-CELL_DEGREES = (0.0625, 0.25, 1.0)
+CELL_DEGREES = (0.03125, 0.125, 1.0)
 DELAY_DAYS = (0, 0.1, 1, 10, 100)
-BACKGROUND_DEGREES = 2
+# The cells that can have a background level, each inside the next. Every tile of the last size has one.
+ZONE_DEGREES = (0.0625, 0.25, 1.0, 2.0)
 
-# A small cell has a background level of its own if it was active in this many months and is among this many of
-# the most persistent. The events of all other cells still count, under the levels of the cells around them.
 _PERSISTENT_MONTHS = 6
-_PERSISTENT_CELLS = 200_000
+# Longer delays cannot be told from the background, so Omori's law stands in: each further factor of ten, up to the
+# age of the catalog, has this share of the offspring of the one before.
+_TAIL_SHARE = 0.3
 
-_CLASSES = len(CLASS_MAGNITUDES) + 1
-_KERNEL_SHAPE = (len(CELL_DEGREES), len(DELAY_DAYS) - 1, _CLASSES)
-_KERNEL_SIZE = math.prod(_KERNEL_SHAPE)
-_MAP_ROWS, _MAP_COLUMNS = 180 // BACKGROUND_DEGREES, 360 // BACKGROUND_DEGREES
-# Zones are numbered from 0: the 2° cells, this stand-in for a cell without a level, and the persistent cells.
-_NO_ZONE = _MAP_ROWS * _MAP_COLUMNS
+_CLASSES, _SCALES, _ZONES = len(CLASS_MAGNITUDES) + 1, len(CELL_DEGREES) + 1, range(len(ZONE_DEGREES))
 
 
 @dataclass(frozen=True)
-class TriggeringModel:
-    period: Period
+class Kernel:
+    delay_days: tuple[float, ...]
     offspring: np.ndarray
-    """An earthquake's expected number of direct offspring, by cell size, delay and its magnitude class."""
-    background: np.ndarray
-    """The expected number of untriggered earthquakes over the period, for each background zone."""
+    """An earthquake's expected number of direct offspring, by neighbourhood, delay and its magnitude class."""
 
-    def rates(self, events: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Per km² and day at each event: the rate due to each of its zones, and that due to each histogram bin."""
+    def rates(self, events: pa.RecordBatch) -> np.ndarray:
+        """Per km² and day at each event, the rate due to each bin of the histogram."""
         latitude = events["latitude"].to_numpy()
-        areas = np.stack([cell_area_km2(latitude, size) for size in (*CELL_DEGREES, BACKGROUND_DEGREES)], axis=1)
-        zones = _zones_of(events)
-        steady = np.where(zones == _NO_ZONE, 0, self.background[zones]) / areas / self.period.days
-        earlier = events["earlier"].flatten().to_numpy().reshape(-1, len(CELL_DEGREES), len(DELAY_DAYS), _CLASSES)
-        density = -np.diff(earlier, axis=2) / areas[:, :-1, None, None] / np.diff(DELAY_DAYS)[:, None]
-        return steady, (density * self.offspring).reshape(-1, _KERNEL_SIZE)
-
+        globe = np.full(len(latitude), 4 * math.pi * EARTH_RADIUS_KM**2)
+        areas = np.stack([*[cell_area_km2(latitude, size, margin=1) for size in CELL_DEGREES], globe], axis=1)
+        earlier = events["earlier"].flatten().to_numpy().reshape(-1, *self.offspring.shape)
+        density = -np.diff(earlier, axis=2, append=0) / areas[:, :, None, None] / np.diff(self.delay_days)[:, None]
+        return (density * self.offspring).reshape(len(latitude), -1)
 
-def _zones_of(events: pa.RecordBatch) -> np.ndarray:
-    return events["zones"].flatten().to_numpy().reshape(-1, len(CELL_DEGREES) + 1)
 
+@dataclass(frozen=True)
+class TriggeringModel:
+    kernel: Kernel
+    background: DataFrame
+    """For each `patch`, the smallest kind of zone: the zones around it, their areas and rates per km² and day."""
+    patch_count: int
 
-def cell_area_km2(latitude: np.ndarray, degrees: float) -> np.ndarray:
-    south = np.minimum(np.floor(latitude / degrees) * degrees, 90 - degrees)
-    height = np.sin(np.radians(south + degrees)) - np.sin(np.radians(south))
-    return EARTH_RADIUS_KM**2 * math.radians(degrees) * height
+    def with_background(self, events: DataFrame) -> DataFrame:
+        steady = self.background.select("patch", sum(F.col(f"rate_{zone}") for zone in _ZONES).alias("steady"))
+        return look_up(events, steady, self.patch_count, ["patch"])
 
 
-def _cells() -> list[Column]:
-    """An event's map cell at each size."""
-    return [F.struct(F.lit(scale).alias("scale"), *map_cell(degrees)) for scale, degrees in enumerate(CELL_DEGREES)]
+def cell_area_km2(latitude: np.ndarray, degrees: float, margin: int = 0) -> np.ndarray:
+    """The area of the map cell at each latitude, with a `margin` of that many cells all round."""
+    south = np.minimum(np.floor(latitude / degrees) * degrees, 90 - degrees)
+    edges = np.sin(np.radians(np.clip([south - margin * degrees, south + (margin + 1) * degrees], -90, 90)))
+    return EARTH_RADIUS_KM**2 * math.radians((2 * margin + 1) * degrees) * (edges[1] - edges[0])
 
 
-def _with_zones(events: DataFrame) -> DataFrame:
-    """Add `zones`: the background zone of each of an event's `_cells`, and that of its 2° cell."""
-    active = events.select(F.explode(F.array(*_cells())).alias("cell"), utc_month("time")).distinct()
-    months = active.groupBy("cell").count().where(F.col("count") >= _PERSISTENT_MONTHS)
-    persistent = materialize(top(months, _PERSISTENT_CELLS, "place", F.desc("count"), "cell").select("cell", "place"))
-    zoned = events
-    for scale, cell in enumerate(_cells()):
-        places = F.broadcast(persistent.toDF("cell", f"place_{scale}"))
-        zoned = zoned.withColumn("cell", cell).join(places, "cell", "left")
-    row, column = map_cell(BACKGROUND_DEGREES)
-    zones = [F.expr(f"{_NO_ZONE} + coalesce(place_{scale}, 0)") for scale in range(len(CELL_DEGREES))]
-    zones.append((row + _MAP_ROWS // 2) * _MAP_COLUMNS + column + _MAP_COLUMNS // 2)
-    return zoned.select(*events.columns, F.array(*zones).alias("zones"))
+def delay_edges(period: Period) -> tuple[float, ...]:
+    """`DELAY_DAYS`, continued until no two events of the period are further apart."""
+    edges = DELAY_DAYS
+    while edges[-1] * DAY_MS < period.end_ms - period.start_ms:
+        edges += (10 * edges[-1],)
+    return edges
 
 
-def count_parents(earthquakes: DataFrame) -> DataFrame:
-    """Add `zones`, and `earlier`: by cell size, delay edge and class, the cell's events older than that edge."""
+def count_parents(earthquakes: DataFrame, period: Period) -> DataFrame:
+    """Add `patch`, and `earlier`: by neighbourhood, delay edge but the last, and class, the events older than that."""
     size_class = sum((F.col("mag") >= magnitude).cast("int") for magnitude in CLASS_MAGNITUDES)
     events = earthquakes.select("id", "mag", "time", "latitude", "longitude", size_class.alias("size_class"))
     events = materialize(events.withColumn("number", F.monotonically_increasing_id()))
 
-    # On each of its cells' timelines an event leaves one mark and, before it, one reading per delay edge.
-    mark = len(DELAY_DAYS)
-    delays_ms = F.lit([round(days * DAY_MS) for days in DELAY_DAYS] + [0])
-    timelines = (
-        events.select("number", "time", "size_class", F.inline(F.array(*_cells())))
-        .select("*", F.posexplode(delays_ms).alias("edge", "delay"))
-        .withColumn("time", F.col("time") - F.col("delay"))
-        .drop("delay")
-    )
-    counts = {
-        f"class_{index}": running_sum(((F.col("edge") == mark) & (F.col("size_class") == index)).cast("long"))
-        for index in range(_CLASSES)
-    }
-    readings = ordered_groups(timelines, ["scale", "cell_y", "cell_x"], ["time", "edge", "number"]).scan(**counts)
-    reading = F.struct("scale", "edge", F.array(*counts).alias("counts"))
+    # An event leaves a mark on the timeline of each cell around it, and takes a reading per delay edge from its own.
+    cells = [F.struct(F.lit(round(360 / size)).alias("columns"), *map_cell(size)) for size in CELL_DEGREES]
+    globe = F.expr("named_struct('columns', 1, 'cell_y', 0, 'cell_x', 0)")
+    placed = events.select("number", "time", "size_class", F.inline(F.array(*cells, globe)))
+    delays_ms = [round(days * DAY_MS) for days in delay_edges(period)[:-1]]
+    readings = placed.select("*", F.posexplode(F.lit(delays_ms)).alias("edge", "delay"))
+    readings = readings.withColumns({"time": F.col("time") - F.col("delay"), "size_class": F.lit(-1)}).drop("delay")
+    around = "explode(if(columns > 1, sequence({0} - 1, {0} + 1), array(0)))"
+    marks = placed.withColumn("cell_y", F.expr(around.format("cell_y")))
+    marks = marks.withColumn("cell_x", F.expr(around.format("cell_x")))
+    marks = marks.withColumns({"cell_x": F.expr("int(pmod(cell_x + columns div 2, columns) - columns div 2)")})
+    timelines = readings.unionByName(marks.withColumn("edge", F.lit(len(delays_ms))))
+
+    counts = {f"class_{index}": running_sum((F.col("size_class") == index).cast("long")) for index in range(_CLASSES)}
+    scanned = ordered_groups(timelines, ["columns", "cell_y", "cell_x"], ["time", "edge", "number"]).scan(**counts)
+    reading = F.struct(-F.col("columns"), "edge", F.array(*counts).alias("counts"))
     earlier = (
-        readings.rows.where(F.col("edge") != mark)
+        scanned.rows.where(F.col("edge") < len(delays_ms))
         .groupBy("number")
         .agg(F.flatten(F.sort_array(F.collect_list(reading))["counts"]).alias("earlier"))
     )
-    return materialize(_with_zones(events).join(earlier, "number").drop("number"))
+    return materialize(events.withColumn("patch", _zone(ZONE_DEGREES[0])).join(earlier, "number").drop("number"))
+
 
+def _zone(degrees: float) -> Column:
+    """A number from 0 for each map cell."""
+    row, column = map_cell(degrees)
+    return (row + round(90 / degrees)).cast("long") * round(360 / degrees) + column + round(180 / degrees)
 
-def _summed(events: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all batches of the vector that `measure` gives for one."""
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, batches), np.zeros(size))
-        (filled,) = total.nonzero()
-        yield pa.record_batch({"index": filled, "value": total[filled]})
+def _over_zone(zone: int) -> WindowSpec:
+    """The patches of a zone, of which even a tile has no more than 1,024."""
+    return Window.partitionBy(f"zone_{_ZONES[-1]}", f"zone_{zone}")
 
-    entries = events.mapInArrow(per_task, "index bigint, value double").groupBy("index").sum("value").toArrow()
-    return np.bincount(entries[0].to_numpy(), entries[1].to_numpy(), size).astype(float)
+
+def _first_background(events: DataFrame, period: Period) -> DataFrame:
+    """The background to start from, under which each event is shared evenly among the sizes of zone."""
+    zones = {f"zone_{zone}": _zone(degrees) for zone, degrees in enumerate(ZONE_DEGREES)}
+    patches = events.groupBy("patch").agg(
+        *[F.min(name).alias(name) for name in ("latitude", "longitude")],
+        F.count("*").alias("events"),
+        F.collect_set(utc_month("time")).alias("months"),
+    )
+    columns = {}
+    for zone, degrees in enumerate(ZONE_DEGREES):
+        south, step = F.radians(map_cell(degrees)[0] * degrees), math.radians(degrees)
+        area = columns[f"area_{zone}"] = EARTH_RADIUS_KM**2 * step * (F.sin(south + step) - F.sin(south))
+        rate = F.sum("events").over(_over_zone(zone)) / len(ZONE_DEGREES) / area / period.days
+        months = F.size(F.array_distinct(F.flatten(F.collect_list("months").over(_over_zone(zone)))))
+        columns[f"rate_{zone}"] = rate if zone == _ZONES[-1] else rate * (months >= _PERSISTENT_MONTHS).cast("int")
+    by_tile = patches.withColumns(zones).repartition(f"zone_{_ZONES[-1]}")
+    return by_tile.withColumns(columns).select("patch", *zones, *columns)
 
 
 def _parents_at_risk(events: DataFrame, period: Period) -> np.ndarray:
     """By delay and class, the number of possible parents, each by the share of that delay within the period."""
     days_left = (period.end_ms - F.col("time")) / DAY_MS
-    shares = [F.sum(clamp((days_left - start) / (end - start), 0, 1)) for start, end in pairwise(DELAY_DAYS)]
-    at_risk = np.zeros(_KERNEL_SHAPE[1:])
+    shares = [F.sum(clamp((days_left - start) / (end - start), 0, 1)) for start, end in pairwise(delay_edges(period))]
+    at_risk = np.zeros((len(shares), _CLASSES))
     for size_class, *by_delay in events.groupBy("size_class").agg(*shares).collect():
         at_risk[:, size_class] = by_delay
     return at_risk
 
 
-def _improve(model: TriggeringModel, events: DataFrame, at_risk: np.ndarray) -> tuple[TriggeringModel, float]:
-    """One step: share each event out among its causes. Also returns `model`'s log-likelihood per event."""
+def _offspring(children: np.ndarray, at_risk: np.ndarray) -> np.ndarray:
+    """Children per parent. The last fitted delay and the tail after it are estimated together."""
+    last, offspring = len(DELAY_DAYS) - 2, children / np.maximum(at_risk, 1e-12)
+    tail = _TAIL_SHARE ** np.arange(len(at_risk) - last)[:, None]
+    exposure = np.maximum((tail * at_risk[last:]).sum(axis=0), 1e-12)
+    offspring[:, last:] = tail * children[:, last:].sum(axis=1, keepdims=True) / exposure
+    return offspring
 
-    def share_out(batch: pa.RecordBatch) -> np.ndarray:
-        steady, triggered = model.rates(batch)
-        rate = steady.sum(axis=1) + triggered.sum(axis=1)
-        untriggered = np.bincount(_zones_of(batch).ravel(), (steady / rate[:, None]).ravel(), len(model.background))
-        return np.concatenate([[len(rate), np.log(rate).sum()], (1 / rate) @ triggered, untriggered])
 
-    needed = events.select("latitude", "zones", "earlier")
-    totals = _summed(needed, share_out, 2 + _KERNEL_SIZE + len(model.background))
-    (count, log_rates), children, untriggered = np.split(totals, [2, 2 + _KERNEL_SIZE])
-    expected = model.background.sum() + (model.offspring * at_risk).sum()
-    offspring = children.reshape(_KERNEL_SHAPE) / np.maximum(at_risk, 1e-12)
-    return TriggeringModel(model.period, offspring, untriggered), (log_rates - expected) / max(count, 1)
+def _improve(
+    model: TriggeringModel, events: DataFrame, at_risk: np.ndarray, days: float
+) -> tuple[TriggeringModel, float]:
+    """One step: share each event out among its causes. Also returns the mean log rate at the events under `model`."""
+    kernel = model.kernel
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each event's inverse rate under its patch, and the kernel's totals under negative numbers."""
+        for batch in batches:
+            triggered = kernel.rates(batch)
+            rate = batch["steady"].to_numpy() + triggered.sum(axis=1)
+            totals = np.concatenate([[len(rate), np.log(rate).sum()], (1 / rate) @ triggered])
+            keys = np.append(batch["patch"].to_numpy(), np.arange(-len(totals), 0))
+            yield pa.record_batch({"patch": keys, "total": np.append(1 / rate, totals)})
+
+    needed = model.with_background(events.select("patch", "latitude", "earlier"))
+    sums = needed.mapInArrow(share_out, "patch long, total double").groupBy("patch").agg(F.sum("total").alias("total"))
+    rates = {
+        f"rate_{zone}": F.col(f"rate_{zone}") * F.sum("total").over(_over_zone(zone)) / F.col(f"area_{zone}") / days
+        for zone in _ZONES
+    }
+    background, totals = materialize_measured(
+        sums.join(model.background, "patch", "left").repartition(f"zone_{_ZONES[-1]}").withColumns(rates),
+        F.expr("to_json(sort_array(collect_list(if(patch < 0, (patch, total), NULL))).total)"),
+    )
+    event_count, log_rates, *children = json.loads(totals)
+    offspring = _offspring(np.reshape(children, kernel.offspring.shape), at_risk)
+    improved = TriggeringModel(
+        replace(kernel, offspring=offspring), background.where("patch >= 0").drop("total"), model.patch_count
+    )
+    return improved, log_rates / event_count
 
 
-def fit(events: DataFrame, period: Period, tolerance: float = 1e-3, max_steps: int = 100) -> TriggeringModel:
-    """Fit to the result of `count_parents`, until a step gains less log-likelihood per event than `tolerance`."""
+def fit(events: DataFrame, period: Period, tolerance: float = 1e-3) -> TriggeringModel:
+    """Fit to the result of `count_parents`, until a step gains less log-likelihood per event than `tolerance`.
+
+    After any step the model expects as many events as there are, so the mean log rate measures the likelihood.
+    """
     at_risk = _parents_at_risk(events, period)
-    per_zone = events.select(F.explode(F.array_remove("zones", _NO_ZONE)).alias("zone")).groupBy("zone").count()
-    zones, counts = (column.to_numpy() for column in per_zone.toArrow().columns)
-    # To start with, an event is shared evenly among its zones, and has a tenth of an offspring.
-    background = np.bincount(zones, counts, _NO_ZONE + 1) / (len(CELL_DEGREES) + 1)
-    model = TriggeringModel(period, np.full(_KERNEL_SHAPE, 0.1 * _CLASSES / _KERNEL_SIZE), background)
-    best = -math.inf
-    for step in range(max_steps):
-        model, likelihood = _improve(model, events, at_risk)
-        log.info("Step %d: log-likelihood %.5f per event", step, likelihood)
-        if likelihood - best < tolerance:
-            return model
+    # To start with, an event has about a tenth of an offspring.
+    offspring = _offspring(np.full((_SCALES, 1, 1), 0.1 / _SCALES / len(at_risk)) * at_risk, at_risk)
+    background, patch_count = materialize_counted(_first_background(events, period))
+    model, best = TriggeringModel(Kernel(delay_edges(period), offspring), background, patch_count), -math.inf
+    for step in count() if patch_count else ():
+        model, likelihood = _improve(model, events, at_risk, period.days)
+        log.info("Step %d: mean log rate %.5f", step, likelihood)
+        if step > 1 and likelihood - best < tolerance:
+            break
         best = likelihood
-    log.warning("The fit was still improving after %d steps", max_steps)
     return model
 
 
@@ -197,23 +233,24 @@ def score(model: TriggeringModel, events: DataFrame) -> DataFrame:
 
     `background_rate` is in earthquakes per year and 10,000 km².
     """
+    kernel = model.kernel
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            background, triggered = (rates.sum(axis=1) for rates in model.rates(batch))
-            offspring = model.offspring.sum(axis=(0, 1))[batch["size_class"].to_numpy()]
+            background, triggered = batch["steady"].to_numpy(), kernel.rates(batch).sum(axis=1)
+            offspring = kernel.offspring.sum(axis=(0, 1))[batch["size_class"].to_numpy()]
             scores = [background * 365.25 * 10_000, triggered / (background + triggered), offspring]
             yield pa.record_batch([*batch.select(kept).columns, *scores], [*kept, *added])
 
     kept = ["id", "magnitude", "event_time", "latitude", "longitude"]
     added = ["background_rate", "triggered_probability", "expected_offspring"]
-    events = events.withColumns({"magnitude": F.col("mag"), "event_time": utc_time("time")})
+    events = model.with_background(events).withColumns({"magnitude": F.col("mag"), "event_time": utc_time("time")})
     schema = events.select(*kept, *[F.lit(None).cast("double").alias(name) for name in added]).schema
     return events.mapInArrow(score_batches, schema)
 
 
 def fit_and_score(events: DataFrame, as_of: date) -> DataFrame:
-    """Fit the model to the natural earthquakes before `as_of`, and `score` them."""
+    """Fit the model to all natural earthquakes before `as_of`, and `score` each of them."""
     earthquakes, period = observed_earthquakes(events, as_of)
-    counted = count_parents(earthquakes)
+    counted = count_parents(earthquakes, period)
     return score(fit(counted, period), counted)

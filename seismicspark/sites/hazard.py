@@ -1,8 +1,10 @@
 """Probabilistic seismic hazard at building sites, after Cornell (1968), from gridded seismicity.
 
-Independent earthquakes are taken to recur as a Poisson process where they have been seen, with magnitudes
-that follow a truncated Gutenberg-Richter law. Faults and soil play no part, so the curves are for comparing
-candidate sites and do not replace a site study.
+Independent earthquakes are taken to recur as a Poisson process where they have been seen. Two views of their size have
+equal weight: that magnitudes follow a truncated Gutenberg-Richter law scaled to each place's count, and that every
+earthquake comes again as it was. The first finds the hazard of places with many small events, and the second that of a
+great one in a quiet place. Faults and soil play no part, so the curves are for comparing candidate sites and do not
+replace a site study.
 """
 
 from __future__ import annotations
@@ -19,107 +21,157 @@ from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import clamp
 from seismicspark.functions.coordinates import EPICENTRE, MAX_DEPTH_KM, map_cell, on_globe
-from seismicspark.functions.sphere import POINT, distance_km
-from seismicspark.operators.neighbours import pairs_within
-from seismicspark.operators.proximity import cell_of
+from seismicspark.functions.sphere import EARTH_RADIUS_KM, POINT, PROBE, distance_km
+from seismicspark.operators.neighbours import within
+from seismicspark.operators.proximity import Grid, cell_of, search
 from seismicspark.seismology import aftershocks
 from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.session import materialize, materialize_measured
 from seismicspark.sites.positions import for_each_site, site_probes
 
-# The magnitudes that a source can produce and that matter to a building.
-MIN_MAGNITUDE, MAX_MAGNITUDE = 4.0, 8.0
-MAX_DISTANCE_KM = 300
+# The least magnitude that matters to a building.
+MIN_MAGNITUDE = 4.0
+# In place of a source's magnitude in tenths: it has every magnitude, as often as the Gutenberg-Richter law says.
+ANY_SIZE = 0
 
+_RECURRENCE_WEIGHT = 0.5
 _SOURCE_SIDE_KM = 10
-_COMPLETENESS_DEGREES = 10
+# Completeness is read from the smallest of these areas that has enough events: a 10° tile, a 30° tile, the globe.
+_TILE_DEGREES, _TILES_ACROSS = 10, (1, 3, 36)
+_EVENTS_FOR_COMPLETENESS = 50
 _USUAL_DEPTH_KM = 10.0
 # A small catalog leans on the worldwide b-value of 1 as if it had this many more events that show it.
 _PRIOR_EVENTS = 25
 # Distances are binned by the natural logarithm of (1 + kilometres), in steps of this size.
 _DISTANCE_STEP = 0.01
+_REACH_GRID = Grid([200, 800, 3_200, 12_800])
 
 
 @dataclass(frozen=True)
 class SourceModel:
     sources: DataFrame
-    """Points with a `depth` and their `annual_rate` of earthquakes from `MIN_MAGNITUDE` up."""
+    """Points with a `depth`, a magnitude in `tenths` or `ANY_SIZE`, and their `annual_rate` from `MIN_MAGNITUDE` up."""
     b_value: float
+    max_magnitude: float
 
 
-def fit_sources(events: DataFrame, as_of: date) -> SourceModel:
-    """Turn the declustered catalog into rates on a 10 km grid.
+def fit_sources(events: DataFrame, as_of: date, max_magnitude: float | None = None) -> SourceModel:
+    """Turn the whole declustered catalog into rates on a 10 km grid.
 
-    Networks see down to different magnitudes, so each 10° tile counts only events from its fullest tenth of a
-    magnitude up. One maximum-likelihood b-value (Aki, 1965) scales these counts to `MIN_MAGNITUDE`.
+    Networks see down to different magnitudes, so the law is scaled to the events from each area's fullest tenth of a
+    magnitude up, with one maximum-likelihood b-value (Aki, 1965). It ends at `max_magnitude`: by default half a unit
+    above the greatest earthquake seen, and not below 8.
     """
     earthquakes, period = observed_earthquakes(events, as_of)
-    tile, tenths = ["cell_y", "cell_x"], F.col("tenths")
-    mainshocks = materialize(
+    tenths, place = F.col("tenths"), [F.avg(name).alias(name) for name in (*POINT, "depth")]
+    mainshocks, greatest = materialize_measured(
         aftershocks.independent_events(earthquakes).select(
             *POINT,
-            *map_cell(_COMPLETENESS_DEGREES),
+            *map_cell(_TILE_DEGREES),
+            cell_of(POINT, _SOURCE_SIDE_KM).alias("source"),
             F.floor(F.col("mag") * 10 + 0.5).alias("tenths"),
             clamp(F.coalesce("depth", F.lit(_USUAL_DEPTH_KM)), 0, MAX_DEPTH_KM).alias("depth"),
-        )
-    )
-    completeness = (
-        mainshocks.groupBy(*tile, tenths)
-        .count()
-        .groupBy(*tile)
-        .agg(F.min_by(tenths, F.struct(-F.col("count"), tenths)).alias("lowest"))
+        ),
+        F.max(tenths),
     )
     # There are 648 tiles.
-    complete = mainshocks.join(F.broadcast(completeness), tile).where(tenths >= F.col("lowest"))
+    complete = mainshocks.join(F.broadcast(_completeness(mainshocks)), ["cell_y", "cell_x"]).where("tenths >= lowest")
     threshold = (F.col("lowest") - 0.5) / 10
-    cells = complete.groupBy(cell_of(POINT, _SOURCE_SIDE_KM).alias("source"), "lowest").agg(
-        F.count("*").alias("events"),
-        F.sum(tenths / 10 - threshold).alias("excess"),
-        *[F.avg(name).alias(name) for name in (*POINT, "depth")],
+    cells = complete.groupBy("source", "lowest").agg(
+        F.count("*").alias("events"), F.sum(tenths / 10 - threshold).alias("excess"), *place
     )
     cells, (count, excess) = materialize_measured(cells, F.struct(F.sum("events"), F.sum("excess")))
 
     log10_e = math.log10(math.e)
     b_value = log10_e * ((count or 0) + _PRIOR_EVENTS) / ((excess or 0) + _PRIOR_EVENTS * log10_e)
-    rate = F.col("events") / period.years * F.pow(10.0, -b_value * (MIN_MAGNITUDE - threshold))
-    return SourceModel(cells.select(*POINT, "depth", rate.alias("annual_rate")), b_value)
+    scaled = F.col("events") * F.pow(10.0, -b_value * (MIN_MAGNITUDE - threshold)) * (1 - _RECURRENCE_WEIGHT)
+    by_law = cells.select(*POINT, "depth", F.lit(ANY_SIZE).alias("tenths"), scaled.alias("events"))
+    as_seen = mainshocks.where(tenths >= 10 * MIN_MAGNITUDE).groupBy("source", "tenths")
+    as_seen = as_seen.agg((F.count("*") * _RECURRENCE_WEIGHT).alias("events"), *place).drop("source")
+    sources = by_law.unionByName(as_seen).withColumn("annual_rate", F.col("events") / period.years).drop("events")
+    return SourceModel(sources, b_value, max_magnitude or max(8.0, (greatest or 0) / 10 + 0.5))
+
+
+def _completeness(mainshocks: DataFrame) -> DataFrame:
+    """The `lowest` tenth of a magnitude that counts in each tile; `MIN_MAGNITUDE` if the whole catalog is too small."""
+    histogram = mainshocks.groupBy("cell_y", "cell_x", "tenths").count()
+    histogram = histogram.withColumn("across", F.explode(F.lit(list(_TILES_ACROSS))))
+    histogram = histogram.withColumn("area", F.expr("array(across, (cell_y + 9) div across, (cell_x + 18) div across)"))
+    fullest = (
+        histogram.groupBy("area", "tenths")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("area")
+        .agg(F.expr(f"if(sum(count) >= {_EVENTS_FOR_COMPLETENESS}, min_by(tenths, (-count, tenths)), NULL) AS fullest"))
+    )
+    nearest = "min_by(fullest, if(fullest IS NULL, NULL, across))"
+    lowest = F.expr(f"coalesce({nearest}, {round(10 * MIN_MAGNITUDE)}) AS lowest")
+    return histogram.join(fullest, "area").groupBy("cell_y", "cell_x").agg(lowest)
 
 
-def exceedance_chance(intensity: float, hypocentral_km: np.ndarray, b_value: float) -> np.ndarray:
-    """The chance that one earthquake of a source at each distance shakes a site beyond `intensity`.
+def exceedance_chance(intensity: float, hypocentral_km: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:
+    """By magnitude and distance, the chance that one earthquake shakes a site beyond `intensity`.
 
     Modified Mercalli intensity is normal about the hypocentral-distance equation of Allen, Wald and Worden
     (2012), whose coefficients these are.
     """
-    edges = np.linspace(MIN_MAGNITUDE, MAX_MAGNITUDE, 41)
-    shares = -np.diff(10 ** (-b_value * edges))
-    magnitude, distance = (edges[:-1] + edges[1:]) / 2, hypocentral_km[:, None]
-
+    magnitude, distance = magnitudes[:, None], hypocentral_km
     saturation_km = -0.209 + 2.042 * np.exp(magnitude - 5)
     mean = 2.085 + 1.428 * magnitude - 1.402 * np.log(np.hypot(distance, saturation_km))
     mean += 0.078 * np.log(np.maximum(distance, 50) / 50)
     deviation = 0.82 + 0.37 / (1 + (distance / 22.9) ** 2)
-    beyond = np.vectorize(math.erfc, otypes=[float])((intensity - mean) / (deviation * math.sqrt(2))) / 2
-    return beyond @ (shares / shares.sum())
+    return np.vectorize(math.erfc, otypes=[float])((intensity - mean) / (deviation * math.sqrt(2))) / 2
+
+
+def source_chance(model: SourceModel, tenths: int, intensity: float, hypocentral_km: np.ndarray) -> np.ndarray:
+    """`exceedance_chance` for one earthquake of a source at each distance."""
+    if tenths != ANY_SIZE:
+        return exceedance_chance(intensity, hypocentral_km, np.array([tenths / 10]))[0]
+    edges = np.linspace(MIN_MAGNITUDE, model.max_magnitude, 51)
+    shares = -np.diff(10 ** (-model.b_value * edges))
+    return shares / shares.sum() @ exceedance_chance(intensity, hypocentral_km, (edges[:-1] + edges[1:]) / 2)
+
+
+def _chance_table(model: SourceModel, sizes: Sequence[int], intensities: Sequence[int]) -> pa.Table:
+    """The `source_chance` of each intensity, by at most 62 sizes (`tenths`) and 1,000 distances (`bin`)."""
+    bins = np.arange(math.ceil(math.log1p(math.pi * EARTH_RADIUS_KM + MAX_DEPTH_KM) / _DISTANCE_STEP))
+    bin_km = np.expm1((bins + 0.5) * _DISTANCE_STEP)
+    chances = {
+        str(level): np.concatenate([source_chance(model, tenths, level, bin_km) for tenths in sizes])
+        for level in intensities
+    }
+    return pa.table({"tenths": np.repeat(sizes, len(bins)), "bin": np.tile(bins, len(sizes)), **chances})
 
 
 def hazard_curves(
-    sites: DataFrame, model: SourceModel, intensities: Sequence[int] = (5, 6, 7, 8, 9), life_years: float = 50
+    sites: DataFrame,
+    model: SourceModel,
+    intensities: Sequence[int] = (5, 6, 7, 8, 9),
+    life_years: float = 50,
+    negligible_chance: float = 1e-5,
 ) -> DataFrame:
-    """Per valid site and intensity, how often a year it is exceeded and the chance of that within the life."""
-    bins = np.arange(math.ceil(math.log1p(MAX_DISTANCE_KM + MAX_DEPTH_KM) / _DISTANCE_STEP))
-    bin_km = np.expm1((bins + 0.5) * _DISTANCE_STEP)
-    chances = {str(level): exceedance_chance(level, bin_km, model.b_value) for level in intensities}
-    by_distance = F.broadcast(sites.sparkSession.createDataFrame(pa.table({"bin": bins, **chances})))
+    """Per valid site and intensity, how often a year it is exceeded and the chance of that within the life.
 
+    A source reaches as far as one of its earthquakes exceeds the lowest intensity with `negligible_chance`, which for a
+    great one is round the globe. So no rate is short by more than that times the rate of all sources together.
+    """
+    sources, levels = materialize(model.sources), list(map(str, intensities))
+    sizes = {ANY_SIZE, *[row.tenths for row in sources.select("tenths").distinct().collect()]}
+    chances = sites.sparkSession.createDataFrame(_chance_table(model, sorted(sizes), intensities))
+    chances = chances.where(F.col(str(min(intensities))) >= negligible_chance)
+    reaches = chances.groupBy("tenths").agg(F.expm1((F.max("bin") + 1) * _DISTANCE_STEP).alias("reach_km"))
+
+    # The sources do the asking, as each has a reach of its own.
+    askers = sources.withColumnsRenamed(dict(zip(POINT, PROBE))).join(F.broadcast(reaches), "tenths")
+    positions = site_probes(sites).withColumnsRenamed(dict(zip(PROBE, POINT)))
+    covering = _REACH_GRID.cover(materialize(askers), f"least(reach_km, {2 * EARTH_RADIUS_KM}D)")
     rates = (
-        pairs_within(site_probes(sites), model.sources, MAX_DISTANCE_KM)
+        search(_REACH_GRID, covering, _REACH_GRID.place(positions), within(F.col("reach_km"), positions.columns))
         .withColumn("bin", F.floor(F.log1p(F.hypot(distance_km(), "depth")) / _DISTANCE_STEP))
-        .join(by_distance, "bin")
+        .join(F.broadcast(chances), ["tenths", "bin"])
         .groupBy(*EPICENTRE)
-        .agg(*[F.sum(F.col("annual_rate") * F.col(level)).alias(level) for level in chances])
+        .agg(*[F.sum(F.col("annual_rate") * F.col(level)).alias(level) for level in levels])
     )
-    curves = for_each_site(sites.where(on_globe()), rates, "left").unpivot("site_id", list(chances), "level", "rate")
+    curves = for_each_site(sites.where(on_globe()), rates, "left").unpivot("site_id", levels, "level", "rate")
     rate = F.coalesce("rate", F.lit(0.0))
     return curves.select(
         "site_id",

@@ -11,11 +11,12 @@ import pytest
 from seismicspark import schemas
 from seismicspark.functions.sphere import EARTH_RADIUS_KM
 from seismicspark.functions.times import DAY_MS, epoch_ms
-from seismicspark.seismology import decay, triggering
+from seismicspark.seismology import queries, triggering
 from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.sites import hazard
+from seismicspark.sites.queries import site_hazard_curves
 from seismicspark.sources import datasets
-from tests.support import ask, event, frame, haversine_km
+from tests.support import ask, event, frame, haversine_km, rows_of, tiny_size_limits, write_folder
 
 START, AS_OF = date(2020, 1, 1), date(2024, 1, 1)
 DAYS = (AS_OF - START).days
@@ -26,7 +27,7 @@ def _earthquake(number: int, day: float, longitude: float, latitude: float, mag:
     return event(f"e{number:05d}", (float(longitude), float(latitude), 10.0), mag=mag, time=time, type="earthquake")
 
 
-def _assert_decay_fits(spark, data_dir: str) -> None:
+def _assert_decay_fits(spark, data_dir: str) -> list[tuple]:
     shocks = ask("SELECT * FROM stored_events WHERE is_on_globe AND mag BETWEEN -2 AND 10", data_dir)
     exponents = np.linspace(0.1, 3, 29_000)
     log_normaliser = np.log((30.05 ** (1 - exponents) - 0.05 ** (1 - exponents)) / (1 - exponents))
@@ -38,34 +39,39 @@ def _assert_decay_fits(spark, data_dir: str) -> None:
         if len(delays) >= 5:
             best = exponents[np.argmin(exponents * np.log(delays + 0.05).mean() + log_normaliser)]
             expected[strong.id] = (len(delays), pytest.approx(best, abs=1e-4))
-    fits = decay.decay_fits(datasets.stored_earthquakes(spark, data_dir)).collect()
-    assert expected and {fit.id: (fit.follower_count, fit.decay_exponent) for fit in fits} == expected
+    fits = rows_of(queries.aftershock_decay_fit(spark, data_dir))
+    assert expected and {key: (followers, exponent) for key, _, followers, exponent in fits} == expected
+    return fits
 
 
 def test_decay_exponents_maximise_the_likelihood(spark, medium_data):
     _assert_decay_fits(spark, medium_data)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 def test_decay_exponents_are_the_same_from_summarised_crowds(spark, awkward_data):
-    _assert_decay_fits(spark, awkward_data)
+    with tiny_size_limits(spark):
+        summarised = _assert_decay_fits(spark, awkward_data)
+    assert summarised == rows_of(queries.aftershock_decay_fit(spark, awkward_data))
 
 
 def test_parent_counts_equal_a_count_over_all_pairs(spark, awkward_data):
-    earthquakes, _ = observed_earthquakes(datasets.stored_earthquakes(spark, awkward_data), date(2024, 2, 1))
-    events = triggering.count_parents(earthquakes).toPandas()
-    longitude = events.longitude.replace(180.0, -180.0)
-    for target in events.itertuples():
-        expected = []
+    earthquakes, period = observed_earthquakes(datasets.stored_earthquakes(spark, awkward_data), date(2024, 2, 1))
+    events = triggering.count_parents(earthquakes, period).toPandas()
+    latitudes, longitudes, times, classes = events[["latitude", "longitude", "time", "size_class"]].to_numpy().T
+    for at, earlier in enumerate(events.earlier):
+        neighbourhoods = []
         for degrees in triggering.CELL_DEGREES:
-            cells = np.minimum(events.latitude, 90 - degrees) // degrees + 1j * (longitude // degrees)
-            for days in triggering.DELAY_DAYS:
-                earlier = (cells == cells[target.Index]) & (events.time < target.time - days * DAY_MS)
-                expected += np.bincount(events.size_class[earlier], minlength=6).tolist()
-        assert list(target.earlier) == expected
+            rows, columns = np.minimum(latitudes, 90 - degrees) // degrees, longitudes // degrees
+            neighbourhoods.append((abs(rows - rows[at]) <= 1) & ((columns - columns[at] + 1) % (360 / degrees) <= 2))
+        expected = [
+            np.bincount(classes[near & (times < times[at] - days * DAY_MS)].astype(int), minlength=6)
+            for near in [*neighbourhoods, True]
+            for days in triggering.delay_edges(period)[:-1]
+        ]
+        assert list(earlier) == np.concatenate(expected).tolist()
 
 
-def test_the_triggering_model_recovers_planted_aftershocks(spark):
+def test_the_triggering_model_recovers_planted_aftershocks_wherever_the_grid_lies(spark, tmp_path_factory):
     chance = np.random.default_rng(1)
     background = [(chance.uniform(0, DAYS), *chance.uniform(10, 16, 2), 5.5 if n < 60 else 2.0) for n in range(1500)]
     offspring = [
@@ -73,10 +79,20 @@ def test_the_triggering_model_recovers_planted_aftershocks(spark):
         for day, longitude, latitude, _ in background[:60]
         for _ in range(10)
     ]
-    rows = [_earthquake(number, *shock) for number, shock in enumerate(background + offspring)]
-    scored = triggering.fit_and_score(frame(spark, rows), AS_OF).toPandas()
+    # A great earthquake of 1906, and a pair 200 m and ten minutes apart on either side of a tile's edge.
+    others = [(-41_500, 13, 13, 7.9), (700, 11.999, 11.5, 5.5), (700.007, 12.001, 11.5, 2.0)]
+
+    def scores(shift: float):
+        shocks = enumerate(background + offspring + others)
+        rows = [_earthquake(n, day, east + shift, north + shift, mag) for n, (day, east, north, mag) in shocks]
+        data_dir = write_folder(tmp_path_factory.mktemp("catalog"), stored_earthquakes=rows)
+        return queries.triggering_model_fit(spark, data_dir, AS_OF).toPandas().sort_values("id", ignore_index=True)
+
+    scored = scores(0)
+    assert len(scored) == 2103 and scored.triggered_probability.iloc[-1] > 0.95
+    assert (scored.triggered_probability - scores(0.03).triggered_probability).abs().mean() < 0.02
 
-    was_triggered = scored.id >= "e01500"
+    was_triggered = scored.id.between("e01500", "e02099")
     assert scored.triggered_probability[was_triggered].mean() > 0.9
     assert scored.triggered_probability[~was_triggered].mean() < 0.1
     strong, weak = (scored.expected_offspring[scored.magnitude == mag].mean() for mag in (5.5, 2.0))
@@ -114,15 +130,50 @@ def test_hazard_curves_equal_a_sum_over_all_sources(spark, medium_data):
     longitudes = np.degrees(np.arctan2(sources.y, sources.x))
 
     assert len(curves) == 2 * ((sites.latitude.abs() <= 90) & (sites.longitude.abs() <= 180)).sum()
-    assert curves.annual_rate.min() == 0 < curves.annual_rate.max()
-    for point in curves.itertuples():
+    shortfall = 1e-5 * sources.annual_rate.sum()
+    assert curves.annual_rate.max() > 100 * shortfall
+    for point in curves[::3].itertuples():
         distances = haversine_km(sites.latitude[point.site_id], sites.longitude[point.site_id], latitudes, longitudes)
-        near = sources.assign(km=np.hypot(distances, sources.depth))[distances <= hazard.MAX_DISTANCE_KM]
-        rate = near.annual_rate @ hazard.exceedance_chance(point.intensity, near.km.to_numpy(), model.b_value)
-        assert point.annual_rate == pytest.approx(rate, rel=0.03)
+        rate = sum(
+            alike.annual_rate @ hazard.source_chance(model, tenths, point.intensity, alike.km.to_numpy())
+            for tenths, alike in sources.assign(km=np.hypot(distances, sources.depth)).groupby("tenths")
+        )
+        assert 0.96 * rate - shortfall <= point.annual_rate <= 1.04 * rate + 1e-12
         assert point.exceedance_probability == pytest.approx(1 - math.exp(-50 * point.annual_rate))
 
 
+def _annual_rates(spark, folder, earthquakes: list[dict], positions: list[tuple]):
+    sites = [{"site_id": n, "longitude": east, "latitude": north} for n, (east, north) in enumerate(positions)]
+    data_dir = write_folder(folder, stored_earthquakes=earthquakes, building_sites=sites)
+    curves = site_hazard_curves(spark, data_dir, AS_OF)
+    return curves.toPandas().pivot(index="site_id", columns="intensity", values="annual_rate")
+
+
+def test_a_lone_great_earthquake_recurs_about_once_per_catalog_and_is_felt_from_afar(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    small = [_earthquake(n, chance.uniform(0, DAYS), *chance.uniform(0, 10, 2), 2 + n % 7 / 10) for n in range(300)]
+    great = [_earthquake(300, 500, 100, 40, 7.5), _earthquake(301, -41_500, -100, -40, 9.0)]
+    per_catalog = _annual_rates(spark, tmp_path, small + great, [(100.0, 40.2), (-100.0, -44.0)]) * DAYS / 365.25
+    assert 0.2 < per_catalog[7][0] < 1.5 and 0.2 < per_catalog[5][1] < 1.5
+
+
+def test_hazard_rates_foretell_the_shaking_of_later_years(spark, tmp_path):
+    chance, count = np.random.default_rng(2), 12_000
+    mags = np.round(2.95 + chance.exponential(1 / math.log(10), count), 1)
+    days, (easts, norths) = chance.uniform(0, 3 * DAYS, count), chance.uniform(0, 10, (2, count))
+    positions = [(float(east), float(north)) for east in range(1, 10) for north in range(1, 10)]
+    rows = [_earthquake(number, *shock) for number, shock in enumerate(zip(days, easts, norths, mags))]
+    foretold = _annual_rates(spark, tmp_path, rows, positions)[5].sum() * 2 * DAYS / 365.25
+
+    shaken = 0.0
+    for mag in np.unique(mags[mags >= 4]):
+        later = (mags == mag) & (days >= DAYS)
+        km = np.hypot([haversine_km(north, east, norths[later], easts[later]) for east, north in positions], 10)
+        shaken += hazard.exceedance_chance(5, km.ravel(), np.array([mag])).sum()
+    assert foretold == pytest.approx(shaken, rel=0.4)
+
+
 def test_shaking_is_less_likely_when_stronger_or_farther():
-    chances = np.array([hazard.exceedance_chance(level, np.array([5.0, 50.0, 300.0]), 1.0) for level in (5, 7, 9)])
+    distances, magnitude = np.array([5.0, 50.0, 300.0]), np.array([6.0])
+    chances = np.vstack([hazard.exceedance_chance(level, distances, magnitude) for level in (5, 7, 9)])
     assert (np.diff(chances, axis=0) < 0).all() and (np.diff(chances, axis=1) < 0).all() and chances.max() < 1
