@@ -15,7 +15,6 @@ from seismicspark.session import materialize
 # The candidate models: how many weeks the usual level is taken over, and how much of a departure lasts.
 _LEVEL_WEEKS = (5, 13, 25)
 _PERSISTENCE = (0.0, 0.1, 0.2, 0.3, 0.5, 0.7)
-_TUNING_WEEKS = 52
 
 
 def _forecast(level_weeks: int, persistence: float) -> Column:
@@ -23,36 +22,35 @@ def _forecast(level_weeks: int, persistence: float) -> Column:
 
 
 def _weekly_series(events: DataFrame, cutoff: date, weeks: int) -> DataFrame:
-    """A row per known region and `week` counted from `cutoff`, with its count and what came before it."""
-    first_week = -_TUNING_WEEKS - max(_LEVEL_WEEKS)
-    week = F.floor((F.col("time") - epoch_ms(cutoff)) / (7 * DAY_MS))
-    counts = (
-        in_regions(events.where(F.col("time") < epoch_ms(cutoff) + weeks * 7 * DAY_MS))
-        # Older events share one extra week; they show only that the region was known.
-        .groupBy("region", F.greatest(week, F.lit(first_week - 1)).cast("int").alias("week"))
-        .count()
-        .groupBy("region")
-        .agg(F.expr("map_from_entries(collect_list((week, count))) AS counts"))
-        .where("array_min(map_keys(counts)) < 0")
+    """Rows per known region and `week` counted from `cutoff`, with its count and what came before it.
+
+    An earlier week is left out only if it and all that a candidate looks back on are empty, so that none errs on it.
+    """
+    week, memory = F.floor((F.col("time") - epoch_ms(cutoff)) / (7 * DAY_MS)).cast("int"), max(_LEVEL_WEEKS)
+    in_time = in_regions(events.where(F.col("time") < epoch_ms(cutoff) + weeks * 7 * DAY_MS))
+    counts = in_time.groupBy("region", week.alias("week")).count()
+    counts = counts.withColumn("first_week", F.min("week").over(Window.partitionBy("region"))).where("first_week < 0")
+    remembered = counts.withColumn("age", F.expr(f"explode(sequence(0, {memory}))"))
+    asked = counts.where("week = first_week").selectExpr("region", f"explode(sequence(0, {weeks - 1}))", "0", "0")
+    by_age = [f"sum(if(age = {age}, count, 0))" for age in range(memory + 1)]
+    series = (
+        remembered.selectExpr("region", "week + age AS week", "age", "count")
+        .union(asked)
+        .where(F.col("week") < weeks)
+        .groupBy("region", "week")
+        .agg(F.expr(f"array({', '.join(by_age)}) AS counts"))
     )
-    series = counts.withColumn("week", F.explode(F.sequence(F.lit(first_week), F.lit(weeks - 1)))).select(
-        "region", "week", F.coalesce(F.try_element_at("counts", "week"), F.lit(0)).alias("actual_count")
+    medians = [f"sort_array(slice(counts, 2, {length}))[{length // 2}] AS median_{length}" for length in _LEVEL_WEEKS]
+    return materialize(
+        series.selectExpr("region", "week", "counts[0] AS actual_count", "counts[1] AS previous_count", *medians)
     )
-    order = Window.partitionBy("region").orderBy("week")
-
-    def median(length: int) -> Column:
-        return F.get(F.sort_array(F.collect_list("actual_count").over(order.rowsBetween(-length, -1))), length // 2)
-
-    medians = {f"median_{length}": median(length) for length in _LEVEL_WEEKS}
-    series = series.withColumns({"previous_count": F.lag("actual_count").over(order), **medians})
-    return materialize(series.where(F.col("week") >= -_TUNING_WEEKS))
 
 
 def weekly_forecasts(events: DataFrame, cutoff: date, weeks: int = 12) -> DataFrame:
     """Forecast each of the `weeks` from `cutoff` on, from the weeks before it, for the regions known by then.
 
     A forecast is the region's usual level, a median that aftershock bursts do not move, plus a share of last
-    week's departure from it. The candidate with the least absolute error in the year before `cutoff` is used.
+    week's departure from it. The candidate with the least absolute error in all weeks before `cutoff` is used.
     """
     series, week = _weekly_series(events, cutoff, weeks), F.col("week")
     candidates = list(product(_LEVEL_WEEKS, _PERSISTENCE))

@@ -12,20 +12,21 @@ from seismicspark.functions.measures import plausible_magnitude
 from seismicspark.functions.text import is_any_case
 from seismicspark.functions.times import utc_literal
 from seismicspark.learning.linear import fit_value
-from seismicspark.operators.skew import salted_join
+from seismicspark.operators.skew import look_up, salted_join
 from seismicspark.seismology.identity import other_names
-from seismicspark.session import materialize
+from seismicspark.session import materialize, materialize_counted
 from seismicspark.sources.deliveries import ARRIVAL
 
-# A network or method gets a correction of its own if it is among this many commonest and has enough reviews.
-_OWN_CORRECTIONS = 50
-_MIN_REVIEWS = 10
+# A correction is shrunk as if there had also been this many reviews that changed nothing.
+_NEUTRAL_REVIEWS = 2
 
 
-def _indicators(training: DataFrame, category: str) -> list[Column]:
-    counts = training.where(present(category)).groupBy(category).count().where(F.col("count") >= _MIN_REVIEWS)
-    commonest = counts.orderBy(F.desc("count"), category).take(_OWN_CORRECTIONS)
-    return [F.col(category).eqNullSafe(row[category]).cast("double") for row in commonest]
+def _with_group_corrections(events: DataFrame, group: Column) -> DataFrame:
+    """Add to each event's `correction` the mean error that is left in the training rows of its `group`."""
+    events, error = events.withColumn("group", group), F.expr("known_at_cutoff - mag - correction")
+    offset = F.coalesce(F.sum(error), F.lit(0.0)) / (F.count(error) + _NEUTRAL_REVIEWS)
+    joined = look_up(events, *materialize_counted(events.groupBy("group").agg(offset.alias("offset"))), ["group"])
+    return joined.withColumn("correction", F.expr("correction + offset")).drop("group", "offset")
 
 
 def _optional(measure: Column) -> list[Column]:
@@ -54,12 +55,14 @@ def corrected_magnitudes(delivered: DataFrame, cutoff: date) -> DataFrame:
         .select("id", "first.*", "reviewed_magnitude", "known_at_cutoff")
         .where(is_any_case("status", "automatic"))
     )
-    training, mag = events.where(present("known_at_cutoff")), F.col("mag")
-    station_gap = F.when(F.col("gap").between(0, 360), F.col("gap") / 360)
-    features = [mag, *_optional(station_gap), *_indicators(training, "method"), *_indicators(training, "net")]
-    correction = fit_value(training, features, F.col("known_at_cutoff") - mag, default=0.0)
+    events, mag = events.withColumn("correction", F.lit(0.0)), F.col("mag")
+    for group in (["method"], ["net"], ["method", "net"]):
+        events = _with_group_corrections(events, F.struct(*group))
+    corrected, station_gap = mag + F.col("correction"), F.when(F.col("gap").between(0, 360), F.col("gap") / 360)
+    training, features = events.where(present("known_at_cutoff")), [mag, F.col("correction"), *_optional(station_gap)]
+    predicted = corrected + fit_value(training, features, F.col("known_at_cutoff") - corrected, default=0.0)
     return events.where(~is_earlier).select(
-        "id", mag.alias("automatic_magnitude"), "reviewed_magnitude", (mag + correction).alias("predicted_magnitude")
+        "id", mag.alias("automatic_magnitude"), "reviewed_magnitude", predicted.alias("predicted_magnitude")
     )
 
 

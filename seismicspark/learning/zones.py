@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +11,9 @@ from seismicspark.functions.sphere import EARTH_RADIUS_KM, POINT, point_columns
 from seismicspark.operators.proximity import cell_of
 from seismicspark.session import materialize_counted
 
-log = logging.getLogger(__name__)
-
 _SUMMARY_SIDE_KM = 400
 _STARTS, _SUMMARY_STEPS = 8, 15
 _SETTLED_SHIFT = 0.002
-_MAX_REFINEMENTS = 100
 
 
 def _nearest_zone(centres: np.ndarray) -> Column:
@@ -54,15 +49,13 @@ def _starting_centres(cells: np.ndarray, weights: np.ndarray, zones: int, seed:
 
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps over all points, until each centre is next to the mean of the points nearest to it."""
-    for _ in range(_MAX_REFINEMENTS):
+    while True:
         means = centres.copy()
         for zone, *mean in points.groupBy(_nearest_zone(centres)).avg(*POINT).collect():
             means[zone] = mean
         if np.linalg.norm(means - centres, axis=1).max() <= _SETTLED_SHIFT:
             return centres
         centres = means
-    log.warning("The zones were still moving after %d steps", _MAX_REFINEMENTS)
-    return centres
 
 
 def learn_zones(events: DataFrame, zones: int = 20, seed: int = 1) -> DataFrame:

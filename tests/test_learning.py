@@ -130,3 +130,24 @@ def test_forecasts_cover_exactly_the_regions_known_at_the_cutoff(spark):
     forecasts = forecast.weekly_forecasts(frame(spark, [*steady, *others, event("e", place="X", time=None)]), cutoff, 2)
     expected = [("Dormant", 0, 0, 0.0)] * 2 + [("Steady", 7, 7, 7.0)] * 2
     assert rows_of(forecasts, "region", "actual_count", "previous_count", "forecast_count") == expected
+
+
+def test_the_rarest_of_many_networks_gets_its_own_correction(spark):
+    deliveries = []
+    for number, net in enumerate([f"n{number % 60}" for number in range(720)] + ["rare"] * 9):
+        hours, bias = -1 if number < 728 else 1, 0.8 * (net == "rare")
+        deliveries += [
+            delivery(2 * number, f"e{number}", hours=hours, mag=2 + number % 5 + bias, status="automatic", net=net),
+            delivery(2 * number + 1, f"e{number}", hours=hours, mag=2.0 + number % 5, status="reviewed"),
+        ]
+    delivered = delivered_events(frame(spark, deliveries, schemas.DELIVERIES))
+    (row,) = magnitudes.corrected_magnitudes(delivered, date(2024, 1, 1)).collect()
+    assert abs(row.predicted_magnitude - row.reviewed_magnitude) < 0.05
+
+
+def test_the_forecast_is_tuned_on_history_of_any_age(spark):
+    # Only a slow rise ten years ago shows that a departure from the usual level lasts.
+    cutoff = date(2023, 11, 6)
+    weeks = [week - 520 for week in range(40) for _ in range(week)] + [-1] * 10
+    events = frame(spark, [event("e", place="X", time=epoch_ms(cutoff) + week * 7 * DAY_MS) for week in weeks])
+    assert rows_of(forecast.weekly_forecasts(events, cutoff, 1), "forecast_count") == [(7.0,)]
