@@ -5,6 +5,8 @@ Each row is handled alone and nothing is shuffled, so repeated rows and other co
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,17 +20,7 @@ from seismicspark.llm.word_cache import WordCache, with_end_id
 
 def encode(model: PieceModel, text: Column | str = "text", add_end: bool = True) -> Column:
     """The ids of a whole text, followed by the end id if `add_end`. A null or empty text has no others."""
-    cache = once_per_worker(lambda: WordCache(PrefixTableEncoder(model).encode))
-    end_id = model.end_id
-
-    def encode_pieces(texts: pa.Array) -> pa.Array:
-        ids = cache().encode(texts)
-        return with_end_id(ids, end_id) if add_end else ids
-
-    text = F.replace(text_or_empty(text), F.lit(SPACE_MARK), F.lit(" "))
-    if model.adds_space:
-        text = F.concat_ws(" ", F.lit(""), F.nullif(text, F.lit("")))
-    return slicewise(encode_pieces, "array<int>")(text)
+    return slicewise(_encoder(model, add_end), "array<int>")(_normalised(model, text))
 
 
 def decode(model: PieceModel, ids: Column | str = "ids") -> Column:
@@ -37,9 +29,39 @@ def decode(model: PieceModel, ids: Column | str = "ids") -> Column:
     Control ids give nothing, and a byte that is no part of a whole character gives U+FFFD. An id that is null or not in
     the vocabulary fails the job.
     """
+    return slicewise(_decoder(model), "string")(ids)
+
+
+def round_trip(model: PieceModel, text: Column | str = "text", add_end: bool = True) -> Column:
+    """A struct of a text's `ids` and of what they give when `decoded`, from one Python worker in place of two."""
+    encode_pieces, decode_pieces = _encoder(model, add_end), _decoder(model)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encode_pieces(texts)
+        return pa.StructArray.from_arrays([ids, decode_pieces(ids)], ["ids", "decoded"])
+
+    return slicewise(encode_and_decode, "ids array<int>, decoded string")(_normalised(model, text))
+
+
+def _normalised(model: PieceModel, text: Column | str) -> Column:
+    text = F.replace(text_or_empty(text), F.lit(SPACE_MARK), F.lit(" "))
+    return F.concat_ws(" ", F.lit(""), F.nullif(text, F.lit(""))) if model.adds_space else text
+
+
+def _encoder(model: PieceModel, add_end: bool) -> Callable[[pa.Array], pa.Array]:
+    cache, end_id = once_per_worker(lambda: WordCache(PrefixTableEncoder(model).encode)), model.end_id
+
+    def encode_pieces(texts: pa.Array) -> pa.Array:
+        ids = cache().encode(texts)
+        return with_end_id(ids, end_id) if add_end else ids
+
+    return encode_pieces
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     decoder = once_per_worker(lambda: PieceDecoder(model))
 
     def decode_pieces(id_lists: pa.Array) -> pa.Array:
         return decoder().decode(id_lists)
 
-    return slicewise(decode_pieces, "string")(ids)
+    return decode_pieces

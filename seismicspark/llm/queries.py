@@ -96,8 +96,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = PieceModel.read(tables.tokenizer_file(tables.PIECE_MODEL, tokenizer_dir))
-    encoded = tables.documents(spark, data_dir).select("doc_id", pieces.encode(model).alias("ids"))
-    return encoded.withColumn("decoded", pieces.decode(model)).selectExpr(
+    encoded = tables.documents(spark, data_dir).select("doc_id", pieces.round_trip(model).alias("both"))
+    return encoded.select("doc_id", "both.*").selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 2 << 20
 
 
 def once_per_worker(build: Callable[[], Any]) -> Callable[[], Any]:

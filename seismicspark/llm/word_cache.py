@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from seismicspark.llm.tasks import byte_ranges, from_byte_ranges
 
-CACHED_WORDS = 400_000
-CACHED_BYTES = 8 << 20
+CACHE_BYTES = 16 << 20
 
 # The last two UTF-8 bytes of each white space character beyond ASCII, as one number. The last of them is U+3000.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -43,18 +43,25 @@ class WordCache:
         starts[text_offsets] = True
         word_offsets = np.flatnonzero(starts)
 
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, from_byte_ranges(data, word_offsets)]).dictionary_encode()
-        words, ids = coded.dictionary, self._ids
-        if len(words) > known:
-            ids = pa.concat_arrays([ids, self._encode_words(words[known:])])
-        room = min(CACHED_WORDS, np.searchsorted(byte_ranges(words)[1], CACHED_BYTES, side="right") - 1)
-        self._words, self._ids = words[:room], ids[:room]
-
-        by_word = ids.take(coded.indices[known:])
+        coded = from_byte_ranges(data, word_offsets).dictionary_encode()
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         first_words = np.searchsorted(word_offsets, text_offsets)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct `words`. They are the smaller side, so they are hashed and the cache is run past them."""
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        ids, unknown = self._ids, np.flatnonzero(entries < 0)
+        if len(unknown):
+            entries[unknown] = len(ids) + np.arange(len(unknown))
+            new_words = words.take(unknown)
+            ids = pa.concat_arrays([ids, self._encode_words(new_words)])
+            if self._words.nbytes + new_words.nbytes + ids.nbytes <= CACHE_BYTES:
+                self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(entries)
+
 
 def with_end_id(id_lists: pa.ListArray, end_id: int) -> pa.ListArray:
     """Append `end_id` to each list."""

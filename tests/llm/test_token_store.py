@@ -53,7 +53,7 @@ def test_equal_keys_are_refused():
 
 
 def test_encoding_word_by_word_changes_no_id(tokenizer_file, encode, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHED_WORDS", 50)
+    monkeypatch.setattr(word_cache, "CACHE_BYTES", 100_000)
     cache = word_cache.WordCache(byte_level.ByteLevelEncoder(byte_level.read_definition(tokenizer_file)).encode)
     draw = random.Random(0)
     parts = [*"    \n\n\t\r\x1c\x85\xa0 　a1.'é漢🙂", "'s", "the", "<|endoftext|>"]
