@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismicspark.llm.documents import group_key, id_order, row_hash
+from seismicspark.llm.documents import group_key, row_hash
 from seismicspark.operators.ordered import group_sum, ordered_groups, running_sum
 from seismicspark.operators.skew import salted_join
 from seismicspark.session import materialize, materialize_counted
@@ -27,15 +27,15 @@ def interleave(docs: DataFrame, shards: int, by: str = "source", seed: int = 0)
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    rows = docs.select(
-        F.struct("*").alias("row"), group_key(by).alias("stratum"), id_order(row_hash(docs.dtypes)).alias("identity")
-    )
-    draw = F.xxhash64(F.lit(seed), F.coalesce("identity.doc_id", "identity.tie_break"))
+    content = row_hash(docs.dtypes)
+    identity = F.concat_ws("/", "doc_id", content).alias("identity")
+    draw = F.xxhash64(F.lit(seed), F.coalesce("doc_id", content)).alias("draw")
     tickets, count = materialize_counted(
-        rows.select("stratum", draw.alias("draw"), "identity", F.monotonically_increasing_id().alias("copy"))
+        docs.select(group_key(by).alias("stratum"), draw, identity, F.monotonically_increasing_id().alias("copy"))
     )
-    slots = _cut(_positions(tickets, seed), count, shards)
-    placed = salted_join(materialize(slots), rows.select("identity", "row").dropDuplicates(["identity"]), ["identity"])
+    slots = materialize(_cut(_positions(tickets, seed), count, shards))
+    distinct_rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+    placed = salted_join(slots, distinct_rows, ["identity"])
     own_columns = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
     return placed.select(*own_columns, "shard", "slot")
 
