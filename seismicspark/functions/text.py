@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Marks the end of a JSON text. It is drawn anew in each process, so no text can have been made to imitate it.
+END_MARK = uuid.uuid4().hex
+
 
 def region_of(place: str = "place") -> Column:
     """What follows the last comma of a place, without outer spaces. Null if nothing does."""
@@ -35,5 +39,5 @@ def strict_json(text: str) -> str:
     Spark's JSON readers stop after the first value and ignore the rest. Reading the text as the first of two
     array elements makes them look at all of it.
     """
-    pair = f"""try_parse_json('[' || {text} || ',"end"]')"""
-    return f"if(try_variant_get({pair}, '$[1]', 'string') = 'end', try_variant_get({pair}, '$[0]'), NULL)"
+    pair = f"""try_parse_json('[' || {text} || ',"{END_MARK}"]')"""
+    return f"if(try_variant_get({pair}, '$[1]', 'string') = '{END_MARK}', try_variant_get({pair}, '$[0]'), NULL)"

@@ -42,7 +42,7 @@ def property_inventory(responses: DataFrame) -> DataFrame:
 
     The ingest drops a property that is not `known`, so this is where a renamed or new one shows.
     """
-    documents = feed.parse_responses(responses.distinct(), "properties map<string, variant>")
+    documents = feed.parse_responses(feed.without_copies(responses), "properties map<string, variant>")
     members = documents.select(*POLL_ORDER, F.explode("features.properties").alias("properties")).select(
         *POLL_ORDER, F.explode("properties").alias("property", "value")
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from seismicspark import schemas
 from seismicspark.functions.columns import descending, first_that_applies
 from seismicspark.functions.times import utc_now
-from seismicspark.session import core_count, materialize_measured
+from seismicspark.operators.skew import look_up
+from seismicspark.session import core_count, estimated_bytes, materialize_counted, materialize_measured
 from seismicspark.sources import geojson
 from seismicspark.sources.files import read_file, write_files
 
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 # Responses take effect in this order. Rows that tie in it are copies of each other.
 POLL_ORDER = ["fetched_at", "response_id"]
 
+SHUFFLED_WHOLE_BYTES = 256 << 20
+
 _REQUESTS_PER_TASK = 4
 _RESPONSES_PER_BATCH = 64
 _RECORDED_STATUS = re.compile(rb"HTTP/1\.1 (\d*)\r\n\r\n")
@@ -73,10 +76,22 @@ def parse_responses(responses: DataFrame, feature_schema: str = schemas.FEATURE)
     return parsed.withColumn("problem", F.coalesce(transport, "problem"))
 
 
+def without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. Of a large table only the bodies whose `response_id` repeats are shuffled.
+
+    A small one is shuffled whole, which also spreads its few files over all cores for parsing.
+    """
+    if estimated_bytes(responses) <= SHUFFLED_WHOLE_BYTES:
+        return responses.distinct()
+    repeated, count = materialize_counted(responses.groupBy("response_id").count().where("count > 1").drop("count"))
+    single, copies = [look_up(responses, repeated, count, ["response_id"], how) for how in ("left_anti", "left_semi")]
+    return single.union(copies.distinct())
+
+
 def validate(responses: DataFrame, feature_schema: str = schemas.FEATURE) -> DataFrame:
     """Parse responses and add each one's `verdict`: 'ok', or the first reason to reject it whole.
 
-    Copies of a response are dropped first. Shuffling a body costs far less than parsing it.
+    Copies of a response are dropped first, so `responses` may be read more than once.
     """
     features, ids = F.col("features"), F.col("features.id")
     content = first_that_applies(
@@ -87,7 +102,7 @@ def validate(responses: DataFrame, feature_schema: str = schemas.FEATURE) -> Dat
         },
         otherwise="ok",
     )
-    parsed = parse_responses(responses.distinct(), feature_schema)
+    parsed = parse_responses(without_copies(responses), feature_schema)
     return parsed.withColumn("verdict", F.coalesce("problem", content)).drop("problem")
 
 
@@ -111,8 +126,9 @@ def _get(url: str, timeout_seconds: float) -> tuple[int | None, bytes]:
 def fetch(urls: DataFrame, timeout_seconds: float, tasks: int | None = None) -> DataFrame:
     """Request each row's `request_url`, giving rows of `schemas.RESPONSES` with an `error` text.
 
-    A request without any answer has a null status. Each of `tasks`, by default one per core, makes a few
-    requests at a time, so their number sets the load on the feed. Store the result before using it twice.
+    A request without any answer has a null status, and a body that is not UTF-8 is null. Each of `tasks`, by default
+    one per core, makes a few requests at a time, so their number sets the load on the feed. Store the result before
+    using it twice.
     """
 
     def poll(url: str) -> tuple:
@@ -121,7 +137,10 @@ def fetch(urls: DataFrame, timeout_seconds: float, tasks: int | None = None) ->
             status, content = _get(url, timeout_seconds)
         except (OSError, ValueError, http.client.HTTPException) as error:
             return started, None, None, f"{type(error).__name__}: {error}"
-        return started, status, content.decode(errors="replace"), None
+        try:
+            return started, status, content.decode(), None
+        except UnicodeDecodeError as error:
+            return started, status, None, f"The body is damaged: {error}"
 
     def poll_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:

@@ -41,5 +41,5 @@ def write_files(documents: DataFrame, folder: str) -> None:
                 files.move(unfinished, f"{path}/{document['name']}")
             yield batch.select(["name"])
 
-    spread = documents.select("name", "text").distinct().repartition(core_count(documents.sparkSession), "name")
+    spread = documents.select("name", "text").repartition(core_count(documents.sparkSession), "name").distinct()
     spread.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismicspark import schemas
 from seismicspark.functions.columns import first_that_applies, once, present
 from seismicspark.functions.coordinates import coordinates_text
-from seismicspark.functions.text import strict_json
+from seismicspark.functions.text import END_MARK, strict_json
 from seismicspark.session import core_count
 
 _STRICT_JSON = {
@@ -25,9 +25,9 @@ def with_features(documents: DataFrame, feature_schema: str = schemas.FEATURE) -
     no features at all. It is 'no_features' if the object lacks the array.
     """
     # The parser would ignore text after the document, unless a second array element has to follow it.
-    wrapped = F.expr("""'{"documents":[' || body || ',{}]}'""")
-    schema = f"documents array<struct<features array<struct<{feature_schema}>>>>, unexpected string"
-    as_declared = "_parsed.unexpected IS NULL AND array_size(_parsed.documents) = 2"
+    wrapped = F.expr(f"""'{{"documents":[' || body || ',{{"mark":"{END_MARK}"}}]}}'""")
+    schema = f"documents array<struct<features array<struct<{feature_schema}>>, mark string>>, unexpected string"
+    as_declared = f"_parsed.unexpected IS NULL AND get(_parsed.documents, 1).mark = '{END_MARK}'"
     features = "get(_parsed.documents, 0).features"
 
     # Only a document that departs from the schema is parsed again, to tell bad syntax from a bad type.

@@ -24,7 +24,7 @@ from seismicspark import catalog, schemas
 from seismicspark.functions.times import epoch_ms
 from seismicspark.operators import graph, linkage, proximity, skew
 from seismicspark.session import setting
-from seismicspark.sources import tables
+from seismicspark.sources import feed, tables
 from seismicspark.sources.tables import StoredTable
 
 TABLE_SCHEMAS = {
@@ -93,6 +93,7 @@ def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
         mock.patch.multiple(skew, ROWS_PER_PART=5, BROADCAST_ROWS=20),
         mock.patch.multiple(graph, EDGES_PER_TASK=40),
         mock.patch.multiple(proximity, LEAF_ROWS=12, PAIRS_PER_CORE=0, ROWS_PER_PART=25),
+        mock.patch.multiple(feed, SHUFFLED_WHOLE_BYTES=0),
         mock.patch.multiple(tables, BROADCAST_PATCH_BYTES=0, PRUNED_FROM_BYTES=0),
         mock.patch.multiple(linkage, DIRECT_COMPARISONS=4),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),

@@ -17,6 +17,7 @@ GOOD = json.dumps({"features": [feature("a")]})
 
 # Bodies that are deliberately damaged for the test, and the verdict that each deserves.
 BODIES = [
+    (GOOD + ",{}]}", "not_json"),
     (GOOD, "ok"),
     (json.dumps({"type": "FeatureCollection", "features": [feature("é")]}, indent=2) + "\n", "ok"),
     ('{"features": []}', "ok"),
@@ -104,6 +105,13 @@ def test_failed_fetches_are_reported_or_fail_the_run(spark, tmp_path):
         feed.extract(urls, fail_on_error=True)
 
 
+def test_a_body_that_is_not_utf_8_is_a_failed_fetch(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "damaged.json").write_bytes(GOOD.encode().replace(b'"a"', b'"\xff"'))
+    urls = spark.createDataFrame([(1, (tmp_path / "damaged.json").as_uri())], ["response_id", "request_url"])
+    assert "damaged" in feed.extract(urls).failures.first().error
+
+
 def test_a_web_request_passes_its_timeout_and_keeps_an_error_status(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO(f"{url} {timeout}".encode()))

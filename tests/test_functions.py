@@ -30,6 +30,7 @@ COORDINATE_TEXTS = {
     "[1, 2, 3] 4": NOTHING,
     "[1, 2, 3]]": NOTHING,
     "[1, 2, 3], [4]": NOTHING,
+    '[1,2,3],"end"': NOTHING,
     "[1, 2, 3,]": NOTHING,
     "[01, 2, 3]": NOTHING,
     "[NaN, 2, 3]": NOTHING,
