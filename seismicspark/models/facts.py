@@ -38,7 +38,8 @@ def event_facts(staged: DataFrame) -> DataFrame:
     return conform(counted_events(staged).withColumns(derived).withColumnsRenamed(measures), schemas.EVENT_FACTS)
 
 
-def _daily_groups(staged: DataFrame) -> DataFrame:
+def daily_groups(staged: DataFrame) -> DataFrame:
+    """`daily_stats` without the rank."""
     events = counted_events(staged).where(present("event_time"))
     location = [F.when(present(*LOCATION), F.col(name)).alias(name) for name in LOCATION]
     groups = events.groupBy(F.expr("date(event_time) AS event_date"), *location).agg(
@@ -64,7 +65,7 @@ def daily_stats(staged: DataFrame) -> DataFrame:
 
     Events whose triple is incomplete form one all-null group per day.
     """
-    ranked = rank_by_count(_daily_groups(staged), "event_date", "event_count", "daily_location_rank")
+    ranked = rank_by_count(daily_groups(staged), "event_date", "event_count", "daily_location_rank")
     return conform(ranked, schemas.DAILY_STATS)
 
 

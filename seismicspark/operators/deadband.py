@@ -11,8 +11,10 @@ from collections.abc import Iterable
 from dataclasses import replace
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,16 +89,17 @@ def deadband(groups: OrderedGroups, value: str, width: float) -> OrderedGroups:
 
     def filter_block(block: pa.Table) -> pa.Table:
         block = block.sort_by(sort_keys)
-        chosen, current, kept = [], None, None
-        names = zip(*[block[key].to_pylist() for key in keys])
-        readings = zip(names, block[value].to_pylist(), block["_kept"].to_pylist())
-        for index, (group, reading, start) in enumerate(readings):
-            if group != current:
-                current, kept = group, start
+        changes = [pc.not_equal(block[key][1:], block[key][:-1]).to_numpy() for key in keys]
+        opens = np.concatenate([[True], np.any(changes, axis=0), [True]])
+        # A reading that is all of its group needs no look.
+        chosen, kept = opens[:-1] & opens[1:] & block["_kept"].is_null().to_numpy(), None
+        undecided = np.flatnonzero(~chosen)
+        readings, starts = [block[name].take(undecided).to_pylist() for name in (value, "_kept")]
+        for index, reading, start in zip(undecided.tolist(), readings, starts):
+            kept = start if opens[index] else kept
             if _differs(reading, kept, width):
-                chosen.append(index)
-                kept = reading
-        return block.select(columns).take(pa.array(chosen, pa.int64()))
+                chosen[index], kept = True, reading
+        return block.select(columns).filter(chosen)
 
     rows = groups.one_block_per_task()
     if groups.block_count > 1:

@@ -13,8 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seismicspark.operators.skew import join_null_safe, look_up
-from seismicspark.session import materialize, materialize_counted, materialize_measured
+from seismicspark.operators.skew import join_null_safe
+from seismicspark.session import materialize, materialize_measured
 
 BLOCK = "_block"
 
@@ -192,8 +192,10 @@ def rank_by_count(rows: DataFrame, group: str, count: str, name: str) -> DataFra
 
     A rank depends only on how many rows have a greater count, so it is read off a histogram. Counts that add
     up to n take at most about sqrt(2n) different values, and no task has to sort a whole group.
+    Adaptive execution measures the histogram, and broadcasts it or else splits the join's large partitions.
     """
-    rows = materialize(rows)
+    # Spark prunes no column through a generator, so both branches read the same shuffle of `rows`.
+    rows = rows.select(F.inline(F.array(F.struct("*"))))
     histogram = rows.groupBy(group, count).agg(F.expr("count(*) AS _rows"))
     rank = f"sum(_rows) OVER (PARTITION BY {group} ORDER BY {count} DESC) - _rows + 1 AS {name}"
-    return look_up(rows, *materialize_counted(histogram.selectExpr(group, count, rank)), [group, count])
+    return rows.join(histogram.selectExpr(group, count, rank), [group, count], "left")

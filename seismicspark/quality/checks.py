@@ -85,12 +85,12 @@ def orphaned_values(children: DataFrame, parents: DataFrame, column: str) -> Dat
     return _occurrences(children, column).join(parents, column, "left_anti")
 
 
-def _result_rows(source: DataFrame, table: str, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """One report row per (check, column), all from a single aggregation of `source`."""
+def _result_rows(source: DataFrame, failures: Mapping[tuple[str, str, str], Column]) -> DataFrame:
+    """One report row per (table, check, column), all from a single aggregation of `source`."""
     counts = source.agg(*[count.alias(f"count_{index}") for index, count in enumerate(failures.values())])
     results = [
         f"'{table}', '{check}', '{column}', coalesce(count_{index}, 0)"
-        for index, (check, column) in enumerate(failures)
+        for index, (table, check, column) in enumerate(failures)
     ]
     return counts.selectExpr(
         f"stack({len(results)}, {', '.join(results)}) AS (table_name, check_name, column_name, failures)"
@@ -100,7 +100,7 @@ def _result_rows(source: DataFrame, table: str, failures: Mapping[tuple[str, str
 def report(tables: Tables, as_of: date | None = None) -> DataFrame:
     """Run all 29 checks and count the failures of each. A failing check stops nothing.
 
-    All row-by-row checks of a table share one scan of it.
+    All checks of a table share one scan of it, and one aggregate by its key, into which the fact's references go too.
     """
     ranges = {
         FACT: {check.column: check.fails for check in fact_value_checks(as_of)},
@@ -108,15 +108,19 @@ def report(tables: Tables, as_of: date | None = None) -> DataFrame:
     }
     parts = []
     for table in _ROW_NAMES:
-        row_checks = {("not_null", column): F.col(column).isNull() for column in _required_columns(table)}
-        row_checks |= {("range", column): fails for column, fails in ranges.get(table, {}).items()}
-        counts = {check: F.count_if(fails) for check, fails in row_checks.items()}
-        parts.append(_result_rows(tables[table], table, counts))
-    for table, key in PRIMARY_KEYS.items():
-        parts.append(_result_rows(repeated_values(tables[table], key), table, {("unique", key): F.count("*")}))
-    for key, dimension in FOREIGN_KEYS.items():
-        orphans = orphaned_values(tables[FACT], tables[dimension], key)
-        parts.append(_result_rows(orphans, FACT, {("relationships", key): F.sum("occurrences")}))
+        row_checks = {(table, "not_null", column): F.col(column).isNull() for column in _required_columns(table)}
+        row_checks |= {(table, "range", column): fails for column, fails in ranges.get(table, {}).items()}
+        flags = {f"fails_{index}": fails.cast("long") for index, fails in enumerate(row_checks.values())}
+        rows, failures = tables[table].withColumns(flags), dict(zip(row_checks, map(F.sum, flags)))
+        if key := PRIMARY_KEYS.get(table):
+            rows = rows.selectExpr(key, *flags, "1 AS holders", "0 AS referrers")
+            failures[table, "unique", key] = F.expr(f"count_if({key} IS NOT NULL AND holders > 1)")
+            if FOREIGN_KEYS.get(key) == table:
+                references = tables[FACT].where(present(key)).selectExpr(key, "0 AS holders", "1 AS referrers")
+                rows = rows.unionByName(references, allowMissingColumns=True)
+                failures[FACT, "relationships", key] = F.expr("sum(if(holders = 0, referrers, 0))")
+            rows = rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in (*flags, "holders", "referrers")])
+        parts.append(_result_rows(rows, failures))
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seismicspark import schemas
 from seismicspark.models import dimensions, facts, star
+from seismicspark.models.facts import daily_groups
 from seismicspark.models.staging import stage_events
 from seismicspark.quality import checks, feed_health, quarantine, rules
 from seismicspark.quality.profile import profile_columns
@@ -16,6 +17,7 @@ from seismicspark.quality.reconciliation import lag_by_network, reconcile
 from seismicspark.session import materialize, scratch_folder
 from seismicspark.sources import datasets
 from seismicspark.sources.datasets import DEFAULT_RUN_DATE
+from seismicspark.sources.feed import FeedRequest
 from seismicspark.sources.tables import StoredTable, conform
 
 
@@ -23,7 +25,10 @@ def _checked_tables(spark: SparkSession, data_dir: str, run_date: date) -> check
     raw = datasets.raw_earthquakes(spark, data_dir)
     # Staging is computed once for all checks, without the descriptive texts that none of them reads.
     staged = materialize(stage_events(raw).drop("title", "place", "magtype", "type", "status", "updated_time"))
-    return {"raw_earthquakes": raw, **star.marts(conform(staged, schemas.STAGED_EVENTS), run_date)}
+    staged = conform(staged, schemas.STAGED_EVENTS)
+    # No check reads the rank of the daily statistics.
+    unranked = {"fct_earthquake_daily_stats": daily_groups(staged)}
+    return {"raw_earthquakes": raw, **star.marts(staged, run_date), **unranked}
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -92,10 +97,10 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.property_inventory(datasets.feed_responses(spark, data_dir))
 
 
-def feed_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_truncation(spark: SparkSession, data_dir: str, request: FeedRequest = FeedRequest()) -> DataFrame:
     """How many events of each good poll the ingest's limit cuts off, and how many of those it loses for good."""
     responses = datasets.feed_responses(spark, data_dir)
-    return feed_health.truncation(responses, datasets.stored_earthquakes(spark, data_dir))
+    return feed_health.truncation(responses, datasets.stored_earthquakes(spark, data_dir), request)
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from seismicspark import catalog
+from tests.support import executed_plan
 
 
 @pytest.fixture
@@ -39,6 +40,13 @@ def test_scans_read_only_the_columns_they_need(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+def test_the_daily_rank_reads_the_events_once(spark, small_data):
+    stats = catalog.queries()["fct_earthquake_daily_stats"](spark, small_data)
+    stats.collect()
+    final_plan = executed_plan(stats).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_time_bounds_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time.*LessThan\(time", plan_of("calendar_rollup"))
 
