@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismicspark.session import materialize_counted
+
 ROWS_PER_PART = 100_000
 BROADCAST_ROWS = 200_000
 
@@ -55,11 +57,12 @@ def salted_join(
     """
     counted = rows if counted is None else counted
     sizes = counted.groupBy(*keys).agg(F.expr(part_count("count(*)", ROWS_PER_PART)).alias("_parts"))
-    hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_SALTED_KEYS).toArrow()
-    if not hottest.num_rows:
+    hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_SALTED_KEYS)
+    hottest, hot_count = materialize_counted(hottest)
+    if not hot_count:
         return rows.join(other, list(keys), how)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema))
+    hot = F.broadcast(hottest)
     hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     dealt = join_null_safe(rows, hot, keys, "left").withColumn("_part", part_number("_parts", hashable))
     repeated = join_null_safe(other, hot, keys, "left").withColumn("_part", every_part("_parts"))
