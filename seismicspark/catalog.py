@@ -36,5 +36,5 @@ def with_shared_tables(sql: str) -> str:
 
 def plain_sql(query: Query) -> str | None:
     """The SQL for `query`, or None if its result is an estimate or a model's output."""
-    source = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return with_shared_tables(source.read_text(encoding="utf-8")) if source.is_file() else None

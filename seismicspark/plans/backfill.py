@@ -98,12 +98,12 @@ def recover(
 ) -> BackfillReport:
     """Upsert all that the feed holds from `start` through `end`, whatever `table` has or lacks of that time.
 
-    `ask` turns slices (`start_ms`, `end_ms`) into responses whose `response_id` is the `start_ms`. Each round asks side
+    `ask` turns slices (`start_ms`, `end_ms`) into responses whose `response_id` is the `start_ms`. Each wave asks side
     by side for all that the full answers of the one before left out. A failed request raises `FeedError`, and as the
     table is written once, at the end, a stopped backfill can simply be run again.
     """
     slices = table.spark.range(1).selectExpr(f"{epoch_ms(start)}L AS start_ms", f"{epoch_ms(end) + 1}L AS end_ms")
-    rounds, requests, pending = [], 0, 1
+    waves, requests, pending = [], 0, 1
     is_full = F.lit(False) if request.limit is None else F.array_size("features") >= request.limit
     while pending:
         answers = feed.validate(materialize(ask(slices))).join(slices, F.col("response_id") == F.col("start_ms"))
@@ -113,11 +113,11 @@ def recover(
         )
         if failure:
             raise FeedError(f"Nothing was backfilled, as a request failed: {failure}")
-        rounds.append(answers)
+        waves.append(answers)
         requests += pending
         slices, pending = materialize_counted(_left_out(answers.where(is_full & F.expr("end_ms - start_ms > 1"))))
 
-    answers = reduce(DataFrame.union, rounds)
+    answers = reduce(DataFrame.union, waves)
     latest = last_per_key(geojson.unnest_features(answers, *POLL_ORDER), ["id"], POLL_ORDER)
     crowded = answers.where(is_full & F.expr("end_ms - start_ms = 1")).select("start_ms")
     return BackfillReport(table.merge(geojson.flatten(latest)), requests, crowded)
