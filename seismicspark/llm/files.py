@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from seismicspark.paths import absolute_path, list_folder
@@ -20,7 +21,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def _locate(path: str) -> tuple[FileSystem, str]:
     scheme, colon, rest = path.partition(":/")
     if not colon:
-        return FileSystem.from_uri(path)
+        return LocalFileSystem(), os.path.abspath(path)
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{quote(rest, safe='/:@')}")
 
 

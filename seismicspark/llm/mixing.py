@@ -92,7 +92,7 @@ def _draw(seed: int) -> Column:
 
 
 def _water_filled(sources: DataFrame, budget_share: float, max_epochs: float) -> Column:
-    """Each source's target. The `level` is the words that a unit of weight gets, and each round can only raise it."""
+    """Each source's target. The `level` is the words that a unit of weight gets, and each pass can only raise it."""
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
     level = 0.0
     while True:

@@ -56,7 +56,7 @@ def train(
     """Fit a model to the texts of at most `max_examples` of the `labels` (`doc_id`, `label`), where 1 is toxic.
 
     Spark counts every n-gram of the sample. The features are the `max_features` that tell the classes apart best,
-    provided that their G statistic reaches `min_evidence`. Only their presence in each example comes to the driver.
+    provided that their G statistic reaches `min_evidence`. Only their presence in each example is collected.
 
     If the examples are all of one class, every text scores as that class, and without any example as clean.
     `sample_examples` says what becomes of null and repeated labels.

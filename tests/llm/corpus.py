@@ -84,7 +84,3 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS, "pages": PAGES}.items():
         pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

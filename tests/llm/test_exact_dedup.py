@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismicspark.llm import bloom, exact_dedup
-from tests.llm.corpus import document, odd_documents, plan_of, prose, smallest_id, table, tally
+from tests.llm.corpus import document, odd_documents, prose, smallest_id, table, tally
+from tests.support import executed_plan
 
 SPACINGS = ["a b", "a  b", "a\tb", "a \r\n b", "a\x0b\x0cb", " a b", "a b ", "a b\n", "a b", "A b", "ab"]
 ROWS = [
@@ -41,7 +42,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = exact_dedup.drop_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert tally(kept, "doc_id", "digest") == Counter((row[0], "digest") for row in brute_force() if row[3])
-    assert plan_of(kept).count("Exchange") == 1
+    assert executed_plan(kept).count("Exchange") == 1
 
 
 def test_the_filter_holds_every_repeated_hash_and_few_others(spark):

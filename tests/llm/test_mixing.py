@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from seismicspark.llm import mixing, queries
-from tests.llm.corpus import document, odd_documents, plan_of, prose, table, tally, words_of
-from tests.support import frame, rows_of
+from tests.llm.corpus import document, odd_documents, prose, table, tally, words_of
+from tests.support import executed_plan, frame, rows_of
 
 
 def weights(spark, *pairs):
@@ -53,7 +53,7 @@ def test_the_sample_is_the_report_whatever_the_partitioning(spark, as_if_huge):
     assert tally(report, "doc_id", "size") == Counter((row["doc_id"], len(words_of(row["text"]))) for row in rows)
 
     sample = mixing.plan(table(spark, reversed(rows)).repartition(3), shares).sample(docs)
-    assert sample.dtypes == docs.dtypes and not re.search("Python|Arrow|Pandas", plan_of(sample))
+    assert sample.dtypes == docs.dtypes and not re.search("Python|Arrow|Pandas", executed_plan(sample))
     repeated = Counter((row.doc_id, "draw") for row in report for _ in range(row.repeats))
     assert tally(sample, "doc_id", "draw") == repeated
 

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from seismicspark.llm import queries, sharding
-from tests.llm.corpus import document, odd_documents, plan_of, table, tally, write_tables
-from tests.support import rows_of
+from tests.llm.corpus import document, odd_documents, table, tally, write_tables
+from tests.support import executed_plan, rows_of
 
 SOURCES = ["hot"] * 500 + ["warm"] * 211 + [None] * 80 + ["rare"] * 9
 ROWS = [*odd_documents(), *[document(n if n % 3 else 0, f"text {n % 2}", source) for n, source in enumerate(SOURCES)]]
@@ -17,7 +17,7 @@ ROWS = [*odd_documents(), *[document(n if n % 3 else 0, f"text {n % 2}", source)
 def test_shards_are_even_gapless_and_mixed_like_the_corpus(spark, as_if_huge):
     docs = table(spark, ROWS)
     result = sharding.interleave(docs.selectExpr("*", "'old' AS Shard"), 7)
-    assert result.columns == [*docs.columns, "shard", "slot"] and not re.search("Python|Arrow|Pandas", plan_of(result))
+    assert result.columns == [*docs.columns, "shard", "slot"] and not re.search("Python|Arrow|Pandas", executed_plan(result))
     placed, columns = result.collect(), ["doc_id", "text", "lang", "source"]
     assert tally(placed, *columns) == tally(ROWS, *columns)
 
