@@ -10,12 +10,12 @@ left, until the buckets are small; at the latest they are when too few bits rema
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.operators.skew import look_up, salted_join
@@ -37,8 +37,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segments: int = 2) -
     visitors = fingerprints.selectExpr("fingerprint AS a", "fingerprint AS guess", "0L AS mask")
     masks, found = [0], []
     while masks:
-        steps = _steps(fingerprints.sparkSession, masks, max_distance, segments)
-        members, visitors = _next_segment(members, visitors, steps)
+        members, visitors = _next_segment(members, visitors, _steps(masks, max_distance, segments))
         crowded = members.groupBy("mask", "key").count().where(F.col("count") > BUCKET_LIMIT).drop("count")
         crowded, (crowded_count, masks) = materialize_measured(crowded, F.expr("(count(*), collect_set(mask))"))
         if crowded_count:
@@ -52,29 +51,30 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segments: int = 2) -
     return reduce(DataFrame.union, found)
 
 
-def _next_segment(members: DataFrame, visitors: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _next_segment(members: DataFrame, visitors: DataFrame, steps: Column) -> tuple[DataFrame, DataFrame]:
     """Extend every bucket by each segment of its free bits. A bucket is the value `key` of the bits in `mask`.
 
     A visitor's `guess` is its fingerprint with the bits flipped that led it to the bucket. Two fingerprints would find
     each other by the same flips, so only the one that the first flip makes smaller goes on.
     """
-    extensions = F.broadcast(steps.where("spent = 0 AND flip = 0"))
-    members = members.join(extensions, "mask").selectExpr("b", "next_mask AS mask", "b & next_mask AS key")
-    flipped = visitors.withColumn("spent", F.expr("bit_count(a ^ guess)")).join(F.broadcast(steps), ["mask", "spent"])
-    return members, flipped.where("spent > 0 OR guess ^ flip <= guess").selectExpr(
-        "a", "guess ^ flip AS guess", "next_mask AS mask", "(guess ^ flip) & next_mask AS key"
-    )
-
-
-def _steps(spark: SparkSession, masks: Iterable[int], max_distance: int, segments: int) -> DataFrame:
-    """The flips to try from each mask, for each number of bits `spent` on flips so far. Only parameters decide them."""
-    steps = [
-        (mask, spent, mask | segment, flip)
-        for mask in masks
-        for spent in range(max_distance + 1 if mask else 1)
-        for segment, flip in _balls(mask, max_distance - spent, segments)
-    ]
-    return spark.createDataFrame(pa.table(list(zip(*steps)), names=["mask", "spent", "next_mask", "flip"]))
+    extended = members.select("b", F.explode(steps["next_masks"]).alias("mask"))
+    flipped = visitors.select("a", "guess", F.inline(steps["flips"][F.expr("bit_count(a ^ guess)")]))
+    flipped = flipped.where("a <> guess OR guess ^ flip <= guess").selectExpr("a", "guess ^ flip AS guess", "mask")
+    return extended.withColumn("key", F.expr("b & mask")), flipped.withColumn("key", F.expr("guess & mask"))
+
+
+def _steps(masks: list[int], max_distance: int, segments: int) -> Column:
+    """For a row's `mask`, the `next_masks`, and the `flips` to try in them by the number of bits flipped so far."""
+    steps = {}
+    for mask in masks:
+        distances_left = range(max_distance, -1, -1) if mask else [max_distance]
+        flips = [
+            [{"mask": mask | segment, "flip": flip} for segment, flip in _balls(mask, distance, segments)]
+            for distance in distances_left
+        ]
+        steps[mask] = {"next_masks": sorted({step["mask"] for step in flips[0]}), "flips": flips}
+    kind = "map<string, struct<next_masks: array<long>, flips: array<array<struct<mask: long, flip: long>>>>>"
+    return F.from_json(F.lit(json.dumps(steps)), kind)[F.col("mask").cast("string")]
 
 
 def _balls(mask: int, distance: int, segments: int) -> Iterator[tuple[int, int]]:
