@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.llm.tasks import once_per_worker, runs, scramble
+from seismicspark.operators import skew
 
 MAX_BYTES = 256 << 20
 
@@ -92,6 +93,15 @@ def build(rows: DataFrame, hashed: Column, row_count: int, times: int = 1, max_b
     return BloomFilter(np.frombuffer(b"".join(folds), np.uint8), np.array([8 * len(fold) for fold in folds]))
 
 
+def sparse_left_join(rows: DataFrame, table: DataFrame, table_rows: int, key: str) -> DataFrame:
+    """A left join that few of the `rows` match. If the stored `table` is too long to broadcast, only those shuffle."""
+    if table_rows <= skew.BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    may_match = build(table, F.xxhash64(key), table_rows).may_hold(F.xxhash64(key))
+    joined = skew.salted_join(rows.where(may_match), table, [key], "left")
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def _power_of_two(at_least: int) -> int:
     return 1 << (max(at_least, 8) - 1).bit_length()
 

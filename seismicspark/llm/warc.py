@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from seismicspark.llm.bloom import sparse_left_join
 from seismicspark.llm.files import new_folder, open_file, whole_file
 from seismicspark.llm.tasks import SLICE_SIZE
 from seismicspark.llm.warc_format import (
@@ -169,7 +170,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = pages.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.expr("max((page_id, url)) AS original"), F.expr("count(*) AS pages")).where("pages > 1")
-    joined = look_up(pages, *materialize_counted(repeated), ["content"], "left")
+    joined = sparse_left_join(pages, *materialize_counted(repeated), "content")
     return joined.selectExpr("page_id", "url", "payload", "sha1", "nullif(original, (page_id, url)) AS original")
 
 
@@ -218,10 +219,10 @@ def _page_record(
     http_header = _HTTP_HEADER % len(payload)
     if not original:
         return render_record(fields, http_header + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], sha1),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return render_record(fields | reference, http_header)
+    return render_record(fields | pointer, http_header)

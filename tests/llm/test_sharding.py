@@ -17,7 +17,8 @@ ROWS = [*odd_documents(), *[document(n if n % 3 else 0, f"text {n % 2}", source)
 def test_shards_are_even_gapless_and_mixed_like_the_corpus(spark, as_if_huge):
     docs = table(spark, ROWS)
     result = sharding.interleave(docs.selectExpr("*", "'old' AS Shard"), 7)
-    assert result.columns == [*docs.columns, "shard", "slot"] and not re.search("Python|Arrow|Pandas", executed_plan(result))
+    assert result.columns == [*docs.columns, "shard", "slot"]
+    assert not re.search("Python|Arrow|Pandas", executed_plan(result))
     placed, columns = result.collect(), ["doc_id", "text", "lang", "source"]
     assert tally(placed, *columns) == tally(ROWS, *columns)
 

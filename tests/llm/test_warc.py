@@ -6,6 +6,7 @@ import hashlib
 import io
 import struct
 from collections import Counter
+from unittest import mock
 
 import pytest
 import zstandard
@@ -13,6 +14,7 @@ from pyspark.errors import PythonException
 
 from seismicspark.llm import warc, warc_format
 from seismicspark.llm.warc_format import ArchiveError
+from seismicspark.operators import skew
 from tests.llm.corpus import PAGES, prose, table, tally
 from tests.support import rows_of
 
@@ -110,7 +112,8 @@ def test_odd_pages_come_back_whole(spark, as_if_huge, tmp_path):
         *[page(n, prose(n)) for n in range(100)],
     ]
     revisits = [page(n, large) for n in [None, *range(100, 200)]]
-    files = warc.write_archives(table(spark, responses + revisits, PAGES), str(tmp_path)).collect()
+    with mock.patch.object(skew, "BROADCAST_ROWS", 0):
+        files = warc.write_archives(table(spark, responses + revisits, PAGES), str(tmp_path)).collect()
     assert sum(file.pages for file in files) == len(responses + revisits)
     assert all(file.read_bytes().startswith(HEAD[:4]) for file in tmp_path.iterdir())
 
