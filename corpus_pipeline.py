@@ -7,7 +7,6 @@ columns that they were given. What each makes of null, empty and repeated rows i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seismicspark.llm import exact_dedup, mixing, pieces, simhash, tables, toxicity
 from seismicspark.llm.piece_model import PieceModel
@@ -37,10 +36,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `lang` and `source`, its SentencePiece `ids` with the end id, and their number."""
+    """Each row's SentencePiece `ids` with the end id, their number, and whether decoding them gives its text back."""
     model = PieceModel.read(tables.tokenizer_file(tables.PIECE_MODEL))
-    encoded = docs.select("doc_id", "lang", "source", pieces.encode(model).alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return docs.withColumn("coded", pieces.round_trip(model)).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "coded.ids",
+        "bigint(size(coded.ids)) AS n_tokens",
+        "coded.decoded = coalesce(text, '') AS is_lossless",
+    )
 
 
 STAGES = [
