@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.operators.skew import look_up
-from seismicspark.session import materialize_counted, materialize_measured
+from seismicspark.session import materialize_counted, materialize_measured, short_lived_intermediates
 
 EDGES_PER_TASK = 250_000
 
@@ -57,6 +57,14 @@ def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
     least a quarter of the nodes whatever the graph's shape, and usually nearly all of them.
     """
     edges, edge_count = _distinct_edges(edges)
+    if edge_count < EDGES_PER_TASK:
+        return _contract(edges, edge_count)
+    with short_lived_intermediates(edges.sparkSession) as keep:
+        labels, node_count = _contract(edges, edge_count)
+        return keep(labels), node_count
+
+
+def _contract(edges: DataFrame, edge_count: int) -> tuple[DataFrame, int]:
     contractions = []
     while True:
         tasks = edge_count // EDGES_PER_TASK + 1
@@ -88,6 +96,11 @@ def trace_forest(nodes: DataFrame) -> DataFrame:
     By pointer doubling. Before the step with a given stride, a node knows its ancestor that many generations
     up, or its root if that is nearer, and how many nodes lie fewer than that many generations below it.
     """
+    with short_lived_intermediates(nodes.sparkSession) as keep:
+        return keep(_double_pointers(nodes))
+
+
+def _double_pointers(nodes: DataFrame) -> DataFrame:
     walk = nodes.selectExpr(
         "node", "coalesce(parent, node) AS root", "bigint(parent IS NOT NULL) AS generation", "1L AS size"
     )

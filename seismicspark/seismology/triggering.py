@@ -35,7 +35,7 @@ from seismicspark.functions.times import DAY_MS, utc_month, utc_time
 from seismicspark.operators.ordered import ordered_groups, running_sum
 from seismicspark.operators.skew import look_up
 from seismicspark.seismology.selections import Period, observed_earthquakes
-from seismicspark.session import materialize, materialize_counted, materialize_measured
+from seismicspark.session import materialize, materialize_counted, materialize_measured, short_lived_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -252,5 +252,6 @@ def score(model: TriggeringModel, events: DataFrame) -> DataFrame:
 def fit_and_score(events: DataFrame, as_of: date) -> DataFrame:
     """Fit the model to all natural earthquakes before `as_of`, and `score` each of them."""
     earthquakes, period = observed_earthquakes(events, as_of)
-    counted = count_parents(earthquakes, period)
-    return score(fit(counted, period), counted)
+    with short_lived_intermediates(events.sparkSession) as keep:
+        counted = count_parents(earthquakes, period)
+        return keep(score(fit(counted, period), counted))

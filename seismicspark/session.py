@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -76,12 +77,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Have what is materialized in a block removed at its end. Without this a stream would fill the storage."""
+def short_lived_intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Have what is materialized in a block removed at its end. Without this a stream or loop would fill the storage.
+
+    The block gets a `materialize` for the results that are to outlast it.
+    """
     with folder_for_block(spark, _shared_folder(spark), "steps") as folder:
+        keep = partial(copy_context().run, materialize)
         token = _block_folder.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _block_folder.reset(token)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ def _faults() -> dict[str, Column]:
     }
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thins out copies before the shuffle, which the state store's deduplication does not do."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class QualityMonitor(DeliveryJob):
     """Counts the deliveries that fail each check, per day of arrival and network. Copies count once.
 
@@ -49,7 +58,8 @@ class QualityMonitor(DeliveryJob):
             *[fails.alias(name) for name, fails in faults.items()],
         )
         return (
-            checked.dropDuplicates(["delivery_id"])
+            checked.mapInArrow(_distinct_per_batch, checked.schema.toNullable())
+            .dropDuplicates(["delivery_id"])
             .groupBy(*_KEYS)
             .agg(F.count("*").alias("deliveries"), *[F.count_if(name).alias(name) for name in faults])
         )
