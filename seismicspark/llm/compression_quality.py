@@ -2,6 +2,9 @@
 
 One dictionary is trained on good texts and one on bad texts. The bytes that the good one saves over the bad one, per
 byte of text, become a probability by Platt scaling on examples that neither dictionary has seen.
+
+A score depends on the text alone, so repeated rows score alike and no other column matters, whatever its name or value.
+A null text scores as an empty one, every byte of a very long one counts, and an empty table gives no rows.
 """
 
 from __future__ import annotations

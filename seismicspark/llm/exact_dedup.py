@@ -7,6 +7,8 @@ costs time and never a document.
 Texts are equal if they are identical once each run of ASCII white space is a single space; nothing is trimmed. Null
 equals empty. Of equal texts the row with the smallest id stays, a null id only if there is no other, and just one row
 if that id repeats.
+
+Texts of any length are compared whole, and an empty table gives no rows. Other columns may have any name.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ the whole epochs of its target. The fraction that is left is filled with whole d
 A source without a weight gets nothing, and so does one without words. Null and empty texts have size 0, and otherwise
 repeat with their source. Rows with the same id and text are taken or left together. The result depends on the rows and
 the seed, never on their order or partitioning, and no text is shuffled unless there are too many sources to broadcast.
+
+Null is a source like any other. A very long text is never cut, even if its source then misses the target. An empty
+table gives no rows, and other columns may have any name.
 """
 
 from __future__ import annotations

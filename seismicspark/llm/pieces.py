@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding as column functions, with the results of that library for merge-type models.
 
-Each row is handled alone and nothing is shuffled, so repeated rows and other columns make no difference.
+Each row is handled alone and nothing is shuffled, so repeated rows and other columns make no difference. Texts of
+any length are encoded whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""Rejecting documents whose statistics are outliers among those of their language and source."""
+"""Rejecting documents whose statistics are outliers among those of their language and source.
+
+Every row gets a verdict, repeated rows the same one. A null language or source is one like any other, and a null id is
+passed on. Texts of any length are measured whole, an empty table gives no rows, and other columns are ignored.
+"""
 
 from __future__ import annotations
 

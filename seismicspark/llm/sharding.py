@@ -6,6 +6,9 @@ whose row counts are at most one apart.
 
 Every row gets a slot, whatever is null in it, and repeated rows get one each. Ties are settled by the rows' content, so
 the result does not depend on their order or partitioning. With fewer rows than shards, some shards stay empty.
+
+Null is a source like any other, and a text counts as one row whether it is empty or very long. An empty table gives no
+rows, and other columns may have any name.
 """
 
 from __future__ import annotations

@@ -5,6 +5,8 @@ connect. Copies share a fingerprint and enter the search as one, so no group is
 
 Null, empty and blank texts have the fingerprint zero, and are linked like any other. A group is named after its
 smallest id, which is null only if all of its ids are. That row stays; if the id repeats, just one of its rows does.
+
+Texts of any length are hashed whole, and an empty table gives no rows. Other columns may have any name.
 """
 
 from __future__ import annotations

@@ -8,6 +8,9 @@
 
 A key is a `doc_id` and a `copy` number, which is 0 unless the id repeats. Null is an id like any other and comes last.
 Rows with one id are ordered by a hash of their text. A null or empty text holds just the end id.
+
+A text of any length lies whole in one shard. An empty table gives a store without documents, and other columns are
+ignored.
 """
 
 from __future__ import annotations

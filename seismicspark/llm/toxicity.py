@@ -2,6 +2,9 @@
 
 This is the model of Wang and Manning (2012), with logistic loss so that its scores are probabilities. A feature is
 the presence of an n-gram, times the log of how much more often toxic texts hold it than clean ones.
+
+A score depends on the text alone, so repeated rows score alike and no other column matters, whatever its name or value.
+A null text scores as an empty one, a very long one is searched to its end, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Reading and writing Zstandard WARC archives, each file by one task and one record at a time."""
+"""Reading and writing Zstandard WARC archives, each file by one task and one record at a time.
+
+A page of any length is one record, and an empty table gives no files.
+"""
 
 from __future__ import annotations
 
