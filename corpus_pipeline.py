@@ -1,7 +1,11 @@
 """From raw documents to token ids: drop toxic texts, copies and near copies, mix the sources, and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
-columns that they were given. What each makes of null, empty and repeated rows is stated in its operator's module.
+columns that they were given.
+
+Null texts count as empty, and of all empty and blank ones a single row reaches the mixing. Of repeated rows one stays,
+and ties go to the smallest id, with null last. A null source is mixed like any other. Texts are never cut, further
+columns may have any name, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
