@@ -65,6 +65,8 @@ class _GroupedEvents(DeliveryJob):
         arrived, id_count = materialize_counted(self.choose(arrived))
         if not id_count:
             return
+        if self.events.exists() and not self.slots.exists():
+            self.slots.overwrite(self._subtotals(self._in_slots(self.events.read())))
         self.events.organise()
         contenders, days = materialize_measured(
             self.events.read_keys(arrived, id_count).union(arrived),
@@ -73,13 +75,7 @@ class _GroupedEvents(DeliveryJob):
         fresh, touched = self.choose(contenders), self._in_slots(contenders).select(*self.slots.keys).distinct()
         unchanged = look_up(self.events.read_days(days), arrived.select("id"), id_count, ["id"], "left_anti")
         members = look_up(self._in_slots(unchanged.union(fresh)), touched, 2 * id_count, self.slots.keys, "left_semi")
-        subtotals = members.groupBy(*self.slots.keys).agg(
-            F.min("time").alias("first"),
-            F.max("time").alias("last"),
-            F.count("*").alias("events"),
-            F.max("mag").alias("mag"),
-        )
-        self.slots.merge(subtotals, cleared=touched)
+        self.slots.merge(self._subtotals(members), cleared=touched)
 
         groups = self.in_groups(touched).select(*self.groups.keys).distinct()
         group_count = 2 * id_count * self.groups_per_slot
@@ -95,6 +91,14 @@ class _GroupedEvents(DeliveryJob):
         """The events that count, with their `slot`."""
         return events.where(present(*self.required, *self.place)).withColumn("slot", F.expr(self._slot))
 
+    def _subtotals(self, members: DataFrame) -> DataFrame:
+        return members.groupBy(*self.slots.keys).agg(
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.count("*").alias("events"),
+            F.max("mag").alias("mag"),
+        )
+
 
 class RegionWindows(_GroupedEvents):
     """Each region's events in sliding windows of event time, by their last delivery."""
