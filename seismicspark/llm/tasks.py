@@ -48,6 +48,8 @@ def slicewise(function: Callable[[pa.Array], pa.Array], result_type: str) -> Cal
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+        # The worker lives on, and should not sit on memory that the executor's next stage may need.
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
