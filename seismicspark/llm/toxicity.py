@@ -1,7 +1,8 @@
 """A linear toxicity classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
 This is the model of Wang and Manning (2012), with logistic loss so that its scores are probabilities. A feature is
-the presence of an n-gram, times the log of how much more often toxic texts hold it than clean ones.
+the binary logarithm of one more than an n-gram's count, times the log of how much more often toxic texts hold it than
+clean ones. Counts tell a text that keeps insulting from one in which a harmless word happens to look like an insult.
 
 A score depends on the text alone, so repeated rows score alike and no other column matters, whatever its name or value.
 A null text scores as an empty one, a very long one is searched to its end, and an empty table gives no rows.
@@ -10,8 +11,10 @@ A null text scores as an empty one, a very long one is searched to its end, and
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -30,18 +33,19 @@ _WORD = r"[\p{L}\p{M}\p{N}]{1,32}"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What the presence of each n-gram adds to the log odds. A space in an n-gram is the edge of a word."""
+    """What the first occurrence of each n-gram adds to the log odds. A space in an n-gram is the edge of a word."""
 
     weights: dict[str, float]
     intercept: float
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty one gets that of the intercept."""
-        find = _finder(list(self.weights))
+        count = _counter(list(self.weights))
         weights, intercept = np.array(list(self.weights.values())), self.intercept
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(probability(np.array([weights[found].sum() for found in find(texts)]) + intercept))
+            evidence = [(weights[list(found)] * _damped(list(found.values()))).sum() for found in count(texts)]
+            return pa.array(probability(np.array(evidence) + intercept))
 
         return slicewise(toxicity, "double")(_spaced(text))
 
@@ -53,13 +57,14 @@ def train(
     max_features: int = 8_192,
     gram_lengths: Sequence[int] = range(3, 13),
     min_evidence: float = 15.0,
-    penalty: float = 0.5,
+    penalty: float = 5.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most `max_examples` of the `labels` (`doc_id`, `label`), where 1 is toxic.
 
-    Spark counts every n-gram of the sample. The features are the `max_features` that tell the classes apart best,
-    provided that their G statistic reaches `min_evidence`. Only their presence in each example is collected.
+    Spark counts every n-gram of the sample. The features are the `max_features` that most clearly lean to the toxic
+    side, provided that their G statistic reaches `min_evidence`. Only their counts in each example are collected.
+    Both classes weigh the same in the fit, so scores do not depend on how rare toxic texts are among the labelled ones.
 
     If the examples are all of one class, every text scores as that class, and without any example as clean.
     `sample_examples` says what becomes of null and repeated labels.
@@ -69,10 +74,11 @@ def train(
         return ToxicityModel({}, math.inf if examples.positives else -math.inf)
 
     grams = _telling_grams(examples, gram_lengths, min_evidence, max_features)
-    rows, columns, is_toxic = _presence(examples, grams)
+    rows, columns, counts, is_toxic = _occurrences(examples, grams)
     ratios = log_count_ratios(columns, is_toxic[rows], len(grams), examples)
-    features = SparseMatrix(rows, columns, ratios[columns], (len(is_toxic), len(grams)))
-    coefficients, intercept = fit_logistic(features, is_toxic, penalty)
+    features = SparseMatrix(rows, columns, ratios[columns] * _damped(counts), (len(is_toxic), len(grams)))
+    importance = np.where(is_toxic, examples.negatives / examples.positives, 1.0)
+    coefficients, intercept = fit_logistic(features, is_toxic, penalty, importance)
     return ToxicityModel(dict(zip(grams, (coefficients * ratios).tolist())), intercept)
 
 
@@ -88,6 +94,10 @@ def log_count_ratios(grams: np.ndarray, in_toxic: np.ndarray, gram_count: int, e
     return np.log((toxic + 1) / (examples.positives + 2)) - np.log((clean + 1) / (examples.negatives + 2))
 
 
+def _damped(counts: Sequence[int] | np.ndarray) -> np.ndarray:
+    return np.log2(np.add(counts, 1.0))
+
+
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(_WORD), 0)
 
@@ -97,7 +107,7 @@ def _spaced(text: Column | str) -> Column:
 
 
 def _telling_grams(examples: Examples, lengths: Sequence[int], min_evidence: float, limit: int) -> list[str]:
-    """The n-grams whose counts differ most between the classes. Each different word is taken apart only once."""
+    """The n-grams that are most in excess in the toxic examples. Each different word is taken apart only once."""
     counts = examples.rows.select("label", F.explode(F.array_distinct(_words("text"))).alias("word"))
     counts = counts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     words, totals = materialize_measured(counts, F.expr("named_struct('toxic', sum(toxic), 'clean', sum(clean))"))
@@ -111,13 +121,14 @@ def _telling_grams(examples: Examples, lengths: Sequence[int], min_evidence: flo
         expected = (F.col("toxic") + F.col("clean")) * (shares[name] / sum(shares.values()))
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
 
-    telling = grams.withColumn("evidence", 2 * (surprise("toxic") + surprise("clean")))
+    leaning = grams.where(F.col("toxic") / shares["toxic"] > F.col("clean") / shares["clean"])
+    telling = leaning.withColumn("evidence", 2 * (surprise("toxic") + surprise("clean")))
     best = telling.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "gram").limit(limit)
     return sorted(best.toArrow()["gram"].to_pylist())
 
 
-def _finder(grams: list[str]) -> Callable[[pa.Array], list[list[int]]]:
-    """A function for tasks, which lists for each text the positions in `grams` of those that it holds."""
+def _counter(grams: list[str]) -> Callable[[pa.Array], Iterator[Counter[int]]]:
+    """A function for tasks, which counts the `grams` in one text after another, by their position in that list."""
 
     def build() -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -128,21 +139,22 @@ def _finder(grams: list[str]) -> Callable[[pa.Array], list[list[int]]]:
 
     shared = once_per_worker(build)
 
-    def find(texts: pa.Array) -> list[list[int]]:
+    def count(texts: pa.Array) -> Iterator[Counter[int]]:
         matches = shared().iter if len(shared()) else lambda text: ()
-        return [sorted({position for _, position in matches(text)}) for text in texts.to_pylist()]
+        return (Counter(map(itemgetter(1), matches(text))) for text in texts.to_pylist())
 
-    return find
+    return count
 
 
-def _presence(examples: Examples, grams: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The example and the n-gram of every presence, and whether each example is toxic."""
-    find = _finder(grams)
+def _occurrences(examples: Examples, grams: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The example, the n-gram and the value of every count that is not zero, and whether each example is toxic."""
+    count = _counter(grams)
 
-    def grams_held(texts: pa.Array) -> pa.Array:
-        return pa.array(find(texts), pa.list_(pa.int32()))
+    def gram_counts(texts: pa.Array) -> pa.Array:
+        return pa.array([list(found.items()) for found in count(texts)], pa.map_(pa.int32(), pa.int32()))
 
-    held = slicewise(grams_held, "array<int>")(_spaced("text"))
-    table = examples.rows.select("doc_id", "label", held.alias("grams")).toArrow().sort_by("doc_id")
+    counted = slicewise(gram_counts, "map<int, int>")(_spaced("text"))
+    table = examples.rows.select("doc_id", "label", F.map_entries(counted).alias("grams")).toArrow().sort_by("doc_id")
     found = table["grams"].combine_chunks()
-    return found.value_parent_indices().to_numpy(), found.flatten().to_numpy(), table["label"].to_numpy() == 1
+    columns, counts = [field.to_numpy() for field in found.flatten().flatten()]
+    return found.value_parent_indices().to_numpy(), columns, counts, table["label"].to_numpy() == 1

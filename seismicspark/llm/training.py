@@ -85,22 +85,24 @@ class SparseMatrix:
         return np.append(np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1]), by_row.sum())
 
 
-def fit_logistic(features: SparseMatrix, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    features: SparseMatrix, targets: np.ndarray, penalty: float, importance: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
     """The weights and intercept of least log loss plus `penalty` / 2 times the squared weights, by Newton's method.
 
-    `targets` lie between 0 and 1, and are neither all 0 nor all 1.
+    `targets` lie between 0 and 1, and are neither all 0 nor all 1. Each row's loss counts `importance` times.
     """
     penalties = np.append(np.full(features.shape[1], penalty), 0.0)
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features.affine(weights)
-        return np.sum(np.logaddexp(0.0, log_odds) - targets * log_odds) + penalties @ weights**2 / 2
+        return np.sum(importance * (np.logaddexp(0.0, log_odds) - targets * log_odds)) + penalties @ weights**2 / 2
 
     weights = np.zeros(len(penalties))
     while True:
         fitted = probability(features.affine(weights))
-        gradient = features.transposed(fitted - targets) + penalties * weights
-        curvature = fitted * (1 - fitted)
+        gradient = features.transposed(importance * (fitted - targets)) + penalties * weights
+        curvature = importance * fitted * (1 - fitted)
         step = _solve(lambda v: features.transposed(curvature * features.affine(v)) + penalties * v, gradient)
         if gradient @ step <= 1e-9 * len(targets):
             return weights[:-1], float(weights[-1])

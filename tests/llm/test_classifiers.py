@@ -62,6 +62,17 @@ def test_an_insult_is_found_anywhere_in_any_case(spark, toxicity_model):
     assert clean < 0.5 <= min(toxic)
 
 
+def test_a_word_that_clean_texts_also_use_counts_by_how_often_it_comes(spark):
+    def mentioning(seed: int, times: int) -> str:
+        return prose(seed) + " zorgwit" * times
+
+    rows = [document(n, mentioning(n, 4 if n % 8 == 0 else n % 2)) for n in range(480)]
+    marks = labels(spark, [(n, int(n % 8 == 0)) for n in range(480)])
+    model = toxicity.train(table(spark, rows), marks, min_evidence=10)
+    never, once, often = scores(spark, model, [mentioning(999, times) for times in (0, 1, 4)])
+    assert never < once < 0.5 < often
+
+
 def test_dropping_toxic_rows_leaves_all_others_as_they_are(spark, toxicity_model):
     docs = table(spark, [*odd_documents(), document(1, insulting(1)), document(None, insulting(2))])
     kept = toxicity.drop_toxic(docs, toxicity_model)
@@ -117,3 +128,14 @@ def test_logistic_regression_recovers_planted_weights():
     features = training.SparseMatrix(*np.nonzero(dense), dense.ravel(), dense.shape)
     weights, intercept = training.fit_logistic(features, outcomes, penalty=0.1)
     assert [*weights, intercept] == pytest.approx([2.0, -1.0, 0.0, 0.5], abs=0.08)
+
+
+def test_the_importance_of_a_row_acts_like_repeating_it():
+    def fit(values: np.ndarray, outcomes: np.ndarray, importance: np.ndarray | float) -> list[float]:
+        features = training.SparseMatrix(*np.nonzero(values[:, None]), values, (len(values), 1))
+        weights, intercept = training.fit_logistic(features, outcomes, 0.1, importance)
+        return [*weights, intercept]
+
+    values, outcomes, times = np.array([-2.0, -1.0, 1.0, 2.0]), np.array([0, 1, 0, 1]), np.array([1, 5, 2, 3])
+    repeated = fit(values.repeat(times), outcomes.repeat(times), 1.0)
+    assert fit(values, outcomes, times) == pytest.approx(repeated, abs=1e-3)
