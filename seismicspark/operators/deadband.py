@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismicspark.operators.ordered import BLOCK, OrderedGroups
@@ -90,12 +90,9 @@ def deadband(groups: OrderedGroups, value: str, width: float) -> OrderedGroups:
     def filter_block(block: pa.Table) -> pa.Table:
         block = block.sort_by(sort_keys)
         changes = [pc.not_equal(block[key][1:], block[key][:-1]).to_numpy() for key in keys]
-        opens = np.concatenate([[True], np.any(changes, axis=0), [True]])
-        # A reading that is all of its group needs no look.
-        chosen, kept = opens[:-1] & opens[1:] & block["_kept"].is_null().to_numpy(), None
-        undecided = np.flatnonzero(~chosen)
-        readings, starts = [block[name].take(undecided).to_pylist() for name in (value, "_kept")]
-        for index, reading, start in zip(undecided.tolist(), readings, starts):
+        opens = np.append(True, np.any(changes, axis=0))
+        chosen, kept = np.zeros(len(block), bool), None
+        for index, (reading, start) in enumerate(zip(block[value].to_pylist(), block["_kept"].to_pylist())):
             kept = start if opens[index] else kept
             if _differs(reading, kept, width):
                 chosen[index], kept = True, reading
@@ -106,5 +103,8 @@ def deadband(groups: OrderedGroups, value: str, width: float) -> OrderedGroups:
         rows = rows.join(F.broadcast(_starting_values(groups, value, width)), [BLOCK, *keys], "left")
     else:
         rows = rows.withColumn("_kept", F.lit(None).cast("double"))
-    kept_rows = materialize(rows.groupBy(BLOCK).applyInArrow(filter_block, groups.blocks.schema))
+    # A reading that is all of its group is kept without leaving the JVM.
+    rows = rows.withColumn("_alone", (F.count("*").over(Window.partitionBy(BLOCK, *keys)) == 1) & F.isnull("_kept"))
+    filtered = rows.where("NOT _alone").groupBy(BLOCK).applyInArrow(filter_block, groups.blocks.schema)
+    kept_rows = materialize(filtered.union(rows.where("_alone").select(columns)))
     return replace(groups, blocks=kept_rows, is_laid_out=False)
