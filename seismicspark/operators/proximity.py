@@ -67,10 +67,12 @@ class Grid:
 
     sides_km: Sequence[float]
     spans_ms: Sequence[int] = ()
+    layers: Sequence[str] = ()
+    """Columns of both sides in which two rows must agree to meet."""
 
     @property
     def keys(self) -> list[str]:
-        return ["cell", "slot"] if self.spans_ms else ["cell"]
+        return ["cell", "slot", *self.layers] if self.spans_ms else ["cell", *self.layers]
 
     def place(
         self, rows: DataFrame, point: Sequence[str] = POINT, time: str = "time", band: str | None = None

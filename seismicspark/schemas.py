@@ -49,6 +49,8 @@ DELIVERIES = f"delivery_id bigint, received_at timestamp_ntz, {FEATURE}"
 
 SITES = "site_id bigint, project_id bigint, site_name string, latitude double, longitude double"
 
+SITE_DESIGNS = "site_id bigint, soil_class string, design_life_years int"
+
 FEED_SNAPSHOTS = (
     f"request_url string, response_id bigint, id string, {_FLAT_PROPERTIES}, "
     "longitude double, latitude double, depth double"

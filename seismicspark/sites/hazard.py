@@ -3,8 +3,8 @@
 Independent earthquakes are taken to recur as a Poisson process where they have been seen. Two views of their size have
 equal weight: that magnitudes follow a truncated Gutenberg-Richter law scaled to each place's count, and that every
 earthquake comes again as it was. The first finds the hazard of places with many small events, and the second that of a
-great one in a quiet place. Faults and soil play no part, so the curves are for comparing candidate sites and do not
-replace a site study.
+great one in a quiet place. Faults play no part and soil counts only by its class, so the curves are for comparing
+candidate sites and do not replace a site study.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from seismicspark.operators.proximity import Grid, cell_of, search
 from seismicspark.seismology import aftershocks
 from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.session import materialize, materialize_measured
+from seismicspark.sites.designs import USUAL_SOIL, added_intensity, with_designs
 from seismicspark.sites.positions import for_each_site, site_probes
 
 # The least magnitude that matters to a building.
@@ -44,7 +46,8 @@ _USUAL_DEPTH_KM = 10.0
 _PRIOR_EVENTS = 25
 # Distances are binned by the natural logarithm of (1 + kilometres), in steps of this size.
 _DISTANCE_STEP = 0.01
-_REACH_GRID = Grid([200, 800, 3_200, 12_800])
+_SOIL = ["soil_class"]
+_REACH_GRID = Grid([200, 800, 3_200, 12_800], layers=_SOIL)
 
 
 @dataclass(frozen=True)
@@ -131,52 +134,60 @@ def source_chance(model: SourceModel, tenths: int, intensity: float, hypocentral
     return shares / shares.sum() @ exceedance_chance(intensity, hypocentral_km, (edges[:-1] + edges[1:]) / 2)
 
 
-def _chance_table(model: SourceModel, sizes: Sequence[int], intensities: Sequence[int]) -> pa.Table:
-    """The `source_chance` of each intensity, by at most 62 sizes (`tenths`) and 1,000 distances (`bin`)."""
+def _chance_table(model: SourceModel, sizes: Sequence[int], intensities: Sequence[int], soil_class: str) -> pa.Table:
+    """The `source_chance` of each intensity on one soil, by at most 62 sizes (`tenths`) and 1,000 distances (`bin`)."""
     bins = np.arange(math.ceil(math.log1p(math.pi * EARTH_RADIUS_KM + MAX_DEPTH_KM) / _DISTANCE_STEP))
-    bin_km = np.expm1((bins + 0.5) * _DISTANCE_STEP)
+    bin_km, added = np.expm1((bins + 0.5) * _DISTANCE_STEP), added_intensity(soil_class)
     chances = {
-        str(level): np.concatenate([source_chance(model, tenths, level, bin_km) for tenths in sizes])
+        str(level): np.concatenate([source_chance(model, tenths, level - added, bin_km) for tenths in sizes])
         for level in intensities
     }
-    return pa.table({"tenths": np.repeat(sizes, len(bins)), "bin": np.tile(bins, len(sizes)), **chances})
+    table = pa.table({"tenths": np.repeat(sizes, len(bins)), "bin": np.tile(bins, len(sizes)), **chances})
+    return table.append_column("soil_class", pa.repeat(soil_class, len(table)))
 
 
 def hazard_curves(
     sites: DataFrame,
     model: SourceModel,
+    designs: DataFrame | None = None,
     intensities: Sequence[int] = (5, 6, 7, 8, 9),
-    life_years: float = 50,
     negligible_chance: float = 1e-5,
 ) -> DataFrame:
-    """Per valid site and intensity, how often a year it is exceeded and the chance of that within the life.
+    """Per valid site and intensity, how often a year its ground exceeds it, and the chance of that within its life.
+
+    `with_designs` says which soil and life a site is taken to have; both are in the result.
 
     A source reaches as far as one of its earthquakes exceeds the lowest intensity with `negligible_chance`, which for a
     great one is round the globe. So no rate is short by more than that times the rate of all sources together.
     """
     sources, levels = materialize(model.sources), list(map(str, intensities))
-    sizes = {ANY_SIZE, *[row.tenths for row in sources.select("tenths").distinct().collect()]}
-    chances = sites.sparkSession.createDataFrame(_chance_table(model, sorted(sizes), intensities))
-    chances = chances.where(F.col(str(min(intensities))) >= negligible_chance)
-    reaches = chances.groupBy("tenths").agg(F.expm1((F.max("bin") + 1) * _DISTANCE_STEP).alias("reach_km"))
-
-    # The sources do the asking, as each has a reach of its own.
+    sites = with_designs(sites.where(on_globe()).select("site_id", *EPICENTRE), designs)
+    sites, soils = materialize_measured(sites, F.collect_set("soil_class"))
+    sizes = sorted({ANY_SIZE, *[row.tenths for row in sources.select("tenths").distinct().collect()]})
+    chances = pa.concat_tables([_chance_table(model, sizes, intensities, soil) for soil in soils or [USUAL_SOIL]])
+    chances = chances.filter(pc.field(str(min(intensities))) >= negligible_chance)
+    chances = sites.sparkSession.createDataFrame(chances)
+    reaches = chances.groupBy("tenths", *_SOIL).agg(F.expm1((F.max("bin") + 1) * _DISTANCE_STEP).alias("reach_km"))
+
+    # The sources do the asking, as each has a reach of its own, which is longer on softer soil.
     askers = sources.withColumnsRenamed(dict(zip(POINT, PROBE))).join(F.broadcast(reaches), "tenths")
-    positions = site_probes(sites).withColumnsRenamed(dict(zip(PROBE, POINT)))
+    positions = site_probes(sites, _SOIL).withColumnsRenamed(dict(zip(PROBE, POINT)))
     covering = _REACH_GRID.cover(materialize(askers), f"least(reach_km, {2 * EARTH_RADIUS_KM}D)")
     rates = (
         search(_REACH_GRID, covering, _REACH_GRID.place(positions), within(F.col("reach_km"), positions.columns))
         .withColumn("bin", F.floor(F.log1p(F.hypot(distance_km(), "depth")) / _DISTANCE_STEP))
-        .join(F.broadcast(chances), ["tenths", "bin"])
-        .groupBy(*EPICENTRE)
+        .join(F.broadcast(chances), ["tenths", "bin", *_SOIL])
+        .groupBy(*EPICENTRE, *_SOIL)
         .agg(*[F.sum(F.col("annual_rate") * F.col(level)).alias(level) for level in levels])
     )
-    curves = for_each_site(sites.where(on_globe()), rates, "left").unpivot("site_id", levels, "level", "rate")
+    design = [*_SOIL, "design_life_years"]
+    curves = for_each_site(sites, rates, "left", _SOIL).unpivot(["site_id", *design], levels, "level", "rate")
     rate = F.coalesce("rate", F.lit(0.0))
     return curves.select(
         "site_id",
         F.col("level").cast("int").alias("intensity"),
         rate.alias("annual_rate"),
-        (0.0 - F.expm1(-life_years * rate)).alias("exceedance_probability"),
+        (0.0 - F.expm1(-rate * F.col("design_life_years"))).alias("exceedance_probability"),
         F.try_divide(F.lit(1.0), rate).alias("return_period_years"),
+        *design,
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from seismicspark.functions.coordinates import EPICENTRE, on_globe
@@ -9,11 +11,11 @@ from seismicspark.functions.sphere import PROBE, point_columns
 from seismicspark.operators.skew import salted_join
 
 
-def site_probes(sites: DataFrame) -> DataFrame:
-    """One probe for each different valid position of `sites`."""
-    return sites.where(on_globe()).select(*EPICENTRE).distinct().select(*EPICENTRE, *point_columns(PROBE))
+def site_probes(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One probe for each different valid position of `sites`, and for each value there of the columns `by`."""
+    return sites.where(on_globe()).select(*EPICENTRE, *by).distinct().select("*", *point_columns(PROBE))
 
 
-def for_each_site(sites: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
+def for_each_site(sites: DataFrame, answers: DataFrame, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
     """Join what was found for the `site_probes` back to the sites."""
-    return salted_join(sites, answers, EPICENTRE, how)
+    return salted_join(sites, answers, [*EPICENTRE, *by], how)

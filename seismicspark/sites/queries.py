@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seismicspark.sites import exposure, hazard, impact
-from seismicspark.sources.datasets import DEFAULT_RUN_DATE, building_sites, raw_earthquakes, stored_earthquakes
+from seismicspark.sources.datasets import (
+    DEFAULT_RUN_DATE,
+    building_sites,
+    raw_earthquakes,
+    site_designs,
+    stored_earthquakes,
+)
 
 
 def site_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +42,6 @@ def event_site_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_hazard_curves(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The chance that shaking at each site exceeds intensities V to IX within 50 years."""
+    """The chance that shaking on each site's soil exceeds intensities V to IX within the life of its building."""
     model = hazard.fit_sources(stored_earthquakes(spark, data_dir), as_of)
-    return hazard.hazard_curves(building_sites(spark, data_dir), model)
+    return hazard.hazard_curves(building_sites(spark, data_dir), model, site_designs(spark, data_dir))

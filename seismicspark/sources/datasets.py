@@ -1,4 +1,4 @@
-"""The five input tables of a data folder, each a Parquet file or folder called `<table>.parquet`."""
+"""The input tables of a data folder, each a Parquet file or folder called `<table>.parquet`."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seismicspark import schemas
+from seismicspark.paths import path_exists
 
 # Queries over a data folder report as of the start of this day, in UTC, unless they are given another.
 DEFAULT_RUN_DATE = date(2024, 2, 1)
@@ -43,3 +44,10 @@ def raw_earthquakes(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate building sites, one row each."""
     return _read(spark, data_dir, "building_sites", schemas.SITES)
+
+
+def site_designs(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The ground and the planned life of the building, in at most one row per site; None if the folder lacks them."""
+    if not path_exists(spark, table_path(data_dir, "site_designs")):
+        return None
+    return _read(spark, data_dir, "site_designs", schemas.SITE_DESIGNS)

@@ -33,6 +33,7 @@ TABLE_SCHEMAS = {
     "stored_earthquakes": schemas.RAW_EVENTS,
     "raw_earthquakes": schemas.RAW_EVENTS,
     "building_sites": schemas.SITES,
+    "site_designs": schemas.SITE_DESIGNS,
 }
 
 NEW_YEAR = datetime(2024, 1, 1)

@@ -14,6 +14,7 @@ from seismicspark.functions.times import DAY_MS, epoch_ms
 from seismicspark.seismology import queries, triggering
 from seismicspark.seismology.selections import observed_earthquakes
 from seismicspark.sites import hazard
+from seismicspark.sites.designs import added_intensity, with_designs
 from seismicspark.sites.queries import site_hazard_curves
 from seismicspark.sources import datasets
 from tests.support import ask, event, frame, haversine_km, rows_of, tiny_size_limits, write_folder
@@ -124,7 +125,7 @@ def test_hazard_curves_equal_a_sum_over_all_sources(spark, medium_data):
     sites = datasets.building_sites(spark, medium_data)
     sites = sites.union(frame(spark, [{"site_id": -1, "latitude": 90.0, "longitude": 180.0}], schemas.SITES))
     model = hazard.fit_sources(datasets.stored_earthquakes(spark, medium_data), date(2024, 2, 1))
-    curves = hazard.hazard_curves(sites, model, intensities=(5, 8)).toPandas()
+    curves = hazard.hazard_curves(sites, model, datasets.site_designs(spark, medium_data), (5, 8)).toPandas()
     sources, sites = model.sources.toPandas(), sites.toPandas().set_index("site_id")
     latitudes = np.degrees(np.arcsin(sources.z / EARTH_RADIUS_KM))
     longitudes = np.degrees(np.arctan2(sources.y, sources.x))
@@ -134,12 +135,37 @@ def test_hazard_curves_equal_a_sum_over_all_sources(spark, medium_data):
     assert curves.annual_rate.max() > 100 * shortfall
     for point in curves[::3].itertuples():
         distances = haversine_km(sites.latitude[point.site_id], sites.longitude[point.site_id], latitudes, longitudes)
+        on_usual_soil = point.intensity - added_intensity(point.soil_class)
         rate = sum(
-            alike.annual_rate @ hazard.source_chance(model, tenths, point.intensity, alike.km.to_numpy())
+            alike.annual_rate @ hazard.source_chance(model, tenths, on_usual_soil, alike.km.to_numpy())
             for tenths, alike in sources.assign(km=np.hypot(distances, sources.depth)).groupby("tenths")
         )
         assert 0.96 * rate - shortfall <= point.annual_rate <= 1.04 * rate + 1e-12
-        assert point.exceedance_probability == pytest.approx(1 - math.exp(-50 * point.annual_rate))
+        assert point.exceedance_probability == pytest.approx(1 - math.exp(-point.design_life_years * point.annual_rate))
+
+
+def test_hazard_follows_the_soil_and_the_life_of_each_building(spark, tmp_path):
+    given = [("A", 50), (" b ", 50), ("C", 50), ("d", 50), ("E", 50), ("C", 100), ("clay", 0), ("", -5), (None, None)]
+    designs = [{"site_id": n, "soil_class": soil, "design_life_years": life} for n, (soil, life) in enumerate(given)]
+    data_dir = write_folder(
+        tmp_path,
+        stored_earthquakes=[_earthquake(n, 100 * n, 10 * n, 0, 5.0) for n in range(10)],
+        building_sites=[{"site_id": n, "longitude": 10.0, "latitude": 0.3} for n in range(10)],
+        site_designs=[*designs, {"site_id": 99, "soil_class": "E", "design_life_years": 1}],
+    )
+    curves = site_hazard_curves(spark, data_dir, AS_OF).where("intensity = 7").orderBy("site_id").toPandas()
+    assert "".join(curves.soil_class) == "ABCDECCCCC"
+    assert curves.design_life_years.tolist() == [50] * 5 + [100] + [50] * 4
+    chances = curves.exceedance_probability
+    assert 0.01 < chances[2] < 0.5 and (np.diff(chances[:5]) > 0).all()
+    assert chances[5] == pytest.approx(1 - (1 - chances[2]) ** 2)
+    assert chances[6:].tolist() == pytest.approx([chances[2]] * 4)
+
+
+def test_without_designs_every_site_has_the_usual_soil_and_life(spark, tmp_path):
+    sites = frame(spark, [{"site_id": 1}], schemas.SITES)
+    designed = with_designs(sites, datasets.site_designs(spark, str(tmp_path)))
+    assert rows_of(designed, "soil_class", "design_life_years") == [("C", 50)] and added_intensity("C") == 0
 
 
 def _annual_rates(spark, folder, earthquakes: list[dict], positions: list[tuple]):
