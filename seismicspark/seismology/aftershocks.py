@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismicspark.functions.measures import plausible_magnitude
@@ -11,37 +11,60 @@ from seismicspark.functions.times import DAY_MS
 from seismicspark.operators.graph import trace_forest
 from seismicspark.operators.neighbours import best_ranked
 from seismicspark.operators.ordered import with_ordinal
-from seismicspark.operators.proximity import Grid
+from seismicspark.operators.proximity import Grid, cell_of
 from seismicspark.operators.skew import salted_join
 from seismicspark.seismology.selections import timed_points
 from seismicspark.session import materialize
 
 # Three bands that suit the aftershock windows of magnitudes up to about 2.1, up to 4.3, and beyond.
 _WINDOW_GRID = Grid([80, 140, 340], [4 * DAY_MS, 64 * DAY_MS, 512 * DAY_MS])
+_WINDOW_KM = "pow(10, 0.1238 * mag + 0.983)"
+_WINDOW_DAYS = "pow(10, if(mag >= 6.5, 0.032 * mag + 2.7389, 0.5409 * mag - 0.547))"
+
+# The windows of this many of the greatest events are tried first, as they hold most aftershocks.
+LIKELY_MAINSHOCKS = 10_000
+_LIKELY_GRID = Grid([160], [256 * DAY_MS])
+_SWARM_KM, _SWARM_MS = 15, 2 * DAY_MS
 
 
 def _chord_to(prefix: str) -> Column:
     return chord_between(PROBE, [f"{prefix}{axis}" for axis in POINT])
 
 
-def _mainshock_ranks(ranked: DataFrame) -> DataFrame:
-    """For each event in the window of a greater, earlier one (Gardner and Knopoff, 1974), the best such rank."""
-    radius_km = "pow(10, 0.1238 * mag + 0.983)"
-    days = "pow(10, if(mag >= 6.5, 0.032 * mag + 2.7389, 0.5409 * mag - 0.547))"
-    shocks = ranked.select("rank", "mag", "time", *POINT)
-    windows = shocks.withColumns(
-        {"chord": chord_km(F.expr(radius_km)), "until": F.expr(f"time + floor({days} * {DAY_MS})")}
-    )
+def _windows(shocks: DataFrame) -> DataFrame:
+    """Add how far and `until` when each event's aftershock window (Gardner and Knopoff, 1974) reaches."""
+    until = F.expr(f"time + floor({_WINDOW_DAYS} * {DAY_MS})")
+    return shocks.withColumns({"chord": chord_km(F.expr(_WINDOW_KM)), "until": until})
+
+
+def _covers(its: str) -> Column:
+    is_inside = _chord_to(its) <= F.col(f"{its}chord")
+    return F.expr(f"{its}mag > probe_mag AND {its}time < probe_time AND probe_time <= {its}until") & is_inside
 
-    def covers(its: str) -> Column:
-        is_inside = _chord_to(its) <= F.col(f"{its}chord")
-        return F.expr(f"{its}mag > probe_mag AND {its}time < probe_time AND probe_time <= {its}until") & is_inside
 
+def _mainshock_ranks(ranked: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    """For each event, or each of the `probes`, in the window of a greater, earlier event, the best such rank."""
+    shocks = ranked.select("rank", "mag", "time", *POINT)
     may_cover = F.expr("best.mag > probe_mag AND min_time < probe_time AND probe_time <= max_until")
     may_cover &= chord_to_box() <= F.col("best.chord")
-    probes = _WINDOW_GRID.place(as_probes(shocks), PROBE, "probe_time")
-    points = _WINDOW_GRID.cover(windows, radius_km, ("time", "until"), POINT)
-    return best_ranked(_WINDOW_GRID, probes, points, covers, may_cover, ["time", "until"])
+    probes = _WINDOW_GRID.place(as_probes(shocks) if probes is None else probes, PROBE, "probe_time")
+    points = _WINDOW_GRID.cover(_windows(shocks), _WINDOW_KM, ("time", "until"), POINT)
+    return best_ranked(_WINDOW_GRID, probes, points, _covers, may_cover, ["time", "until"])
+
+
+def _possibly_independent(ranked: DataFrame) -> DataFrame:
+    """As probes, the events that neither a likely mainshock nor the greatest event of their swarm so far covers."""
+    shocks, grid = ranked.select("rank", "mag", "time", *POINT), _LIKELY_GRID
+    likely = grid.cover(_windows(shocks.orderBy("rank").limit(LIKELY_MAINSHOCKS)), _WINDOW_KM, ("time", "until"), POINT)
+    probes = as_probes(shocks)
+    placed = grid.place(probes, PROBE, "probe_time").withColumnsRenamed({key: f"probe_{key}" for key in grid.keys})
+    is_covered = F.expr("probe_cell = cell AND probe_slot = slot") & _covers("")
+    rest = placed.join(F.broadcast(likely), is_covered, "left_anti").select(*probes.columns).toDF(*shocks.columns)
+
+    swarm = Window.partitionBy(cell_of(POINT, _SWARM_KM), F.floor(F.col("time") / _SWARM_MS)).orderBy("time")
+    leader = F.min(F.struct(*shocks.columns, "chord", "until")).over(swarm.rowsBetween(Window.unboundedPreceding, 0))
+    led = _windows(rest).select(*shocks.columns, leader).toDF(*probes.columns, "leader")
+    return materialize(led.where(~_covers("leader.")).drop("leader"))
 
 
 def _ranked_by_size(points: DataFrame) -> DataFrame:
@@ -51,8 +74,9 @@ def _ranked_by_size(points: DataFrame) -> DataFrame:
 def independent_events(points: DataFrame) -> DataFrame:
     """The `timed_points`, all of plausible magnitude, that lie in no other's aftershock window."""
     ranked = _ranked_by_size(points)
-    covered = _mainshock_ranks(ranked).select(F.col("probe_rank").alias("rank"))
-    return ranked.join(covered, "rank", "left_anti").drop("rank")
+    probes = _possibly_independent(ranked)
+    independent = probes.join(_mainshock_ranks(ranked, probes), "probe_rank", "left_anti")
+    return ranked.join(independent.select(F.col("probe_rank").alias("rank")), "rank", "left_semi").drop("rank")
 
 
 def decluster(events: DataFrame) -> DataFrame:

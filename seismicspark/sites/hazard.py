@@ -15,26 +15,29 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismicspark.functions.columns import clamp
 from seismicspark.functions.coordinates import EPICENTRE, MAX_DEPTH_KM, map_cell, on_globe
-from seismicspark.functions.sphere import EARTH_RADIUS_KM, POINT, PROBE, distance_km
-from seismicspark.operators.neighbours import within
-from seismicspark.operators.proximity import Grid, cell_of, search
+from seismicspark.functions.sphere import EARTH_RADIUS_KM, POINT, PROBE, chord_km, chord_to_box, extents
+from seismicspark.operators.proximity import cell_of
+from seismicspark.operators.skew import every_part, part_count
 from seismicspark.seismology import aftershocks
 from seismicspark.seismology.selections import observed_earthquakes
-from seismicspark.session import materialize, materialize_measured
+from seismicspark.session import core_count, materialize, materialize_measured
 from seismicspark.sites.designs import USUAL_SOIL, added_intensity, with_designs
+from seismicspark.sites.distance_bins import BINS, STEP, DistanceBins
 from seismicspark.sites.positions import for_each_site, site_probes
 
 # The least magnitude that matters to a building.
 MIN_MAGNITUDE = 4.0
 # In place of a source's magnitude in tenths: it has every magnitude, as often as the Gutenberg-Richter law says.
 ANY_SIZE = 0
+# About as many site positions and sources as a task holds at a time.
+SITES_PER_BLOCK = 2_000
+SOURCES_PER_BLOCK = 30_000
 
 _RECURRENCE_WEIGHT = 0.5
 _SOURCE_SIDE_KM = 10
@@ -44,10 +47,12 @@ _EVENTS_FOR_COMPLETENESS = 50
 _USUAL_DEPTH_KM = 10.0
 # A small catalog leans on the worldwide b-value of 1 as if it had this many more events that show it.
 _PRIOR_EVENTS = 25
-# Distances are binned by the natural logarithm of (1 + kilometres), in steps of this size.
-_DISTANCE_STEP = 0.01
 _SOIL = ["soil_class"]
-_REACH_GRID = Grid([200, 800, 3_200, 12_800], layers=_SOIL)
+# Sources are sent to the cubes of sites that they reach, of which there are at most 64.
+_REGION_SIDE_KM = 3_200
+_BLOCK = ["region", "site_part", "source_part"]
+_PAIRS_PER_TASK = 500_000_000
+_PROBES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -134,16 +139,73 @@ def source_chance(model: SourceModel, tenths: int, intensity: float, hypocentral
     return shares / shares.sum() @ exceedance_chance(intensity, hypocentral_km, (edges[:-1] + edges[1:]) / 2)
 
 
-def _chance_table(model: SourceModel, sizes: Sequence[int], intensities: Sequence[int], soil_class: str) -> pa.Table:
-    """The `source_chance` of each intensity on one soil, by at most 62 sizes (`tenths`) and 1,000 distances (`bin`)."""
-    bins = np.arange(math.ceil(math.log1p(math.pi * EARTH_RADIUS_KM + MAX_DEPTH_KM) / _DISTANCE_STEP))
-    bin_km, added = np.expm1((bins + 0.5) * _DISTANCE_STEP), added_intensity(soil_class)
-    chances = {
-        str(level): np.concatenate([source_chance(model, tenths, level - added, bin_km) for tenths in sizes])
-        for level in intensities
-    }
-    table = pa.table({"tenths": np.repeat(sizes, len(bins)), "bin": np.tile(bins, len(sizes)), **chances})
-    return table.append_column("soil_class", pa.repeat(soil_class, len(table)))
+def _chance_table(
+    model: SourceModel, sizes: Sequence[int], intensities: Sequence[int], soil_class: str, negligible_chance: float
+) -> np.ndarray:
+    """The `source_chance` on one soil by size (at most 62), distance bin and intensity; zero where it is negligible."""
+    bin_km, added = np.expm1((np.arange(BINS) + 0.5) * STEP), added_intensity(soil_class)
+    by_level = [[source_chance(model, tenths, level - added, bin_km) for tenths in sizes] for level in intensities]
+    chances = np.stack(by_level, axis=2)
+    return chances * (chances[:, :, [np.argmin(intensities)]] >= negligible_chance)
+
+
+def _reaches(chances: np.ndarray) -> np.ndarray:
+    """For each size in a `_chance_table`, the chord beyond which all its chances are zero."""
+    bins = (chances.any(axis=2) * np.arange(1, BINS + 1)).max(axis=1)
+    return np.array([chord_km(km) for km in np.expm1(bins * STEP)])
+
+
+def _rates_at(probes: np.ndarray, sources: pd.DataFrame, chances: np.ndarray, binning: DistanceBins) -> np.ndarray:
+    """By probe and intensity, the rate due to `sources`, which are sorted by their `size` in the table of `chances`."""
+    points, sizes = sources[list(POINT)].to_numpy(), sources["size"].to_numpy()
+    gaps = points - points.clip(probes.min(axis=0), probes.max(axis=0))
+    near = np.linalg.norm(gaps, axis=1) <= _reaches(chances)[sizes]
+    points, sizes = points[near], sizes[near]
+    squared_depths, annual_rates = sources["depth"].to_numpy()[near] ** 2, sources["annual_rate"].to_numpy()[near]
+    # A probe times this is the cosine of the angle that `distance_km` measures.
+    directions = np.ascontiguousarray(2 * points.T / (EARTH_RADIUS_KM**2 + (points * points).sum(axis=1)))
+
+    # Most sources in reach are of `ANY_SIZE`, which comes first, and are added up by bin before the table is read.
+    alike = sizes.searchsorted(1)
+    first_rows, table = sizes[alike:] * BINS, chances.reshape(-1, chances.shape[2])
+    rates = np.empty((len(probes), table.shape[1]))
+    for start in range(0, len(probes), _PROBES_AT_ONCE):
+        for at, cosines in enumerate(probes[start : start + _PROBES_AT_ONCE] @ directions, start):
+            bins = binning.of(1 - cosines, squared_depths)
+            rates[at] = np.bincount(bins[:alike], annual_rates[:alike], BINS) @ chances[0]
+            rates[at] += annual_rates[alike:] @ table.take(first_rows + bins[alike:], axis=0)
+    return rates
+
+
+def _in_blocks(positions: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides into blocks of bounded size, so that a position meets each source within `reach` of it once."""
+
+    def part(parts: str, columns: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.col(parts)).cast("int")
+
+    positions = positions.withColumn("region", cell_of(PROBE, _REGION_SIDE_KM))
+    regions = positions.withColumnsRenamed(dict(zip(PROBE, POINT))).groupBy("region")
+    regions = materialize(regions.agg(F.expr(part_count("count(*)", SITES_PER_BLOCK)).alias("site_parts"), *extents()))
+    reaching = (
+        sources.withColumns(dict(zip(PROBE, map(F.col, POINT))))
+        .join(F.broadcast(regions), chord_to_box() <= F.col("reach"))
+        .select(*sources.columns, "region", "site_parts")
+    )
+    source_parts = F.expr(part_count("count(*)", SOURCES_PER_BLOCK)).alias("source_parts")
+    parts, block_count = materialize_measured(
+        reaching.groupBy("region", "site_parts").agg(source_parts), F.expr("sum(site_parts * source_parts)")
+    )
+    positions = positions.join(F.broadcast(parts), "region").withColumn("site_part", part("site_parts", PROBE))
+    positions = positions.withColumn("source_part", every_part("source_parts"))
+    reaching = reaching.join(F.broadcast(parts), ["region", "site_parts"])
+    reaching = reaching.withColumn("source_part", part("source_parts", sources.columns))
+    reaching = reaching.withColumn("site_part", every_part("site_parts")).drop("reach")
+
+    # Spark sizes tasks by their input bytes, which gives too few to work that mostly compares.
+    most_pairs = (block_count or 0) * SITES_PER_BLOCK * SOURCES_PER_BLOCK
+    tasks = max(core_count(sources.sparkSession), most_pairs // _PAIRS_PER_TASK)
+    sides = [side.drop("site_parts", "source_parts") for side in (positions, reaching)]
+    return tuple(side.repartition(tasks, *_BLOCK) for side in sides)
 
 
 def hazard_curves(
@@ -160,25 +222,33 @@ def hazard_curves(
     A source reaches as far as one of its earthquakes exceeds the lowest intensity with `negligible_chance`, which for a
     great one is round the globe. So no rate is short by more than that times the rate of all sources together.
     """
-    sources, levels = materialize(model.sources), list(map(str, intensities))
+    sources, sizes = materialize_measured(model.sources, F.collect_set("tenths"))
+    sizes, levels = sorted({ANY_SIZE, *sizes}), list(map(str, intensities))
     sites = with_designs(sites.where(on_globe()).select("site_id", *EPICENTRE), designs)
     sites, soils = materialize_measured(sites, F.collect_set("soil_class"))
-    sizes = sorted({ANY_SIZE, *[row.tenths for row in sources.select("tenths").distinct().collect()]})
-    chances = pa.concat_tables([_chance_table(model, sizes, intensities, soil) for soil in soils or [USUAL_SOIL]])
-    chances = chances.filter(pc.field(str(min(intensities))) >= negligible_chance)
-    chances = sites.sparkSession.createDataFrame(chances)
-    reaches = chances.groupBy("tenths", *_SOIL).agg(F.expm1((F.max("bin") + 1) * _DISTANCE_STEP).alias("reach_km"))
-
-    # The sources do the asking, as each has a reach of its own, which is longer on softer soil.
-    askers = sources.withColumnsRenamed(dict(zip(POINT, PROBE))).join(F.broadcast(reaches), "tenths")
-    positions = site_probes(sites, _SOIL).withColumnsRenamed(dict(zip(PROBE, POINT)))
-    covering = _REACH_GRID.cover(materialize(askers), f"least(reach_km, {2 * EARTH_RADIUS_KM}D)")
+    tables = {soil: _chance_table(model, sizes, intensities, soil, negligible_chance) for soil in soils or [USUAL_SOIL]}
+    chances = sites.sparkSession.sparkContext.broadcast(tables)
+
+    def add_up(probes: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        block, binning = block.sort_values("size"), DistanceBins()
+        points, totals = probes[list(PROBE)].to_numpy(), np.zeros((len(probes), len(levels)))
+        for soil, rows in probes.groupby("soil_class").indices.items():
+            totals[rows] = _rates_at(points[rows], block, chances.value[soil], binning)
+        return probes[[*EPICENTRE, *_SOIL]].assign(**dict(zip(levels, totals.T)))
+
+    size = (F.array_position(F.lit(sizes), F.col("tenths")) - 1).cast("int")
+    farthest = F.lit(np.max([_reaches(table) for table in tables.values()], axis=0).tolist())[size]
+    positions, sources = _in_blocks(
+        materialize(site_probes(sites, _SOIL)),
+        sources.select(*POINT, "depth", "annual_rate", size.alias("size"), farthest.alias("reach")),
+    )
+    schema = sites.select(*EPICENTRE, *_SOIL, *[F.lit(0.0).alias(level) for level in levels]).schema
     rates = (
-        search(_REACH_GRID, covering, _REACH_GRID.place(positions), within(F.col("reach_km"), positions.columns))
-        .withColumn("bin", F.floor(F.log1p(F.hypot(distance_km(), "depth")) / _DISTANCE_STEP))
-        .join(F.broadcast(chances), ["tenths", "bin", *_SOIL])
+        positions.groupBy(*_BLOCK)
+        .cogroup(sources.groupBy(*_BLOCK))
+        .applyInPandas(add_up, schema)
         .groupBy(*EPICENTRE, *_SOIL)
-        .agg(*[F.sum(F.col("annual_rate") * F.col(level)).alias(level) for level in levels])
+        .agg(*[F.sum(level).alias(level) for level in levels])
     )
     design = [*_SOIL, "design_life_years"]
     curves = for_each_site(sites, rates, "left", _SOIL).unpivot(["site_id", *design], levels, "level", "rate")
