@@ -10,7 +10,8 @@ month. Without those, a fault or a geothermal field could only be explained as t
 
 All that the likelihood needs of an event is how many possible parents it has in each class, neighbourhood and
 delay. Those are differences of running counts, so no pair of events is ever formed. The fit is by
-expectation-maximisation, with one pass over these counts per step; the background stays in a table.
+expectation-maximisation, with one pass over these counts per step. They stay where they are stored, and the
+background, which is a table too, is brought to them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,16 @@ from seismicspark.functions.columns import clamp
 from seismicspark.functions.coordinates import map_cell
 from seismicspark.functions.sphere import EARTH_RADIUS_KM
 from seismicspark.functions.times import DAY_MS, utc_month, utc_time
-from seismicspark.operators.ordered import ordered_groups, running_sum
-from seismicspark.operators.skew import look_up
 from seismicspark.seismology.selections import Period, observed_earthquakes
-from seismicspark.session import materialize, materialize_counted, materialize_measured, short_lived_intermediates
+from seismicspark.seismology.timelines import TILE_OF_BLOCK, Census, unpack
+from seismicspark.session import (
+    core_count,
+    materialize,
+    materialize_bucketed,
+    materialize_counted,
+    materialize_measured,
+    short_lived_intermediates,
+)
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +57,10 @@ _PERSISTENT_MONTHS = 6
 # Longer delays cannot be told from the background, so Omori's law stands in: each further factor of ten, up to the
 # age of the catalog, has this share of the offspring of the one before.
 _TAIL_SHARE = 0.3
+_EVENTS_PER_TASK = 100_000
 
 _CLASSES, _SCALES, _ZONES = len(CLASS_MAGNITUDES) + 1, len(CELL_DEGREES) + 1, range(len(ZONE_DEGREES))
+_PATCH_COLUMNS = round(360 / ZONE_DEGREES[0])
 
 
 @dataclass(frozen=True)
@@ -65,7 +74,7 @@ class Kernel:
         latitude = events["latitude"].to_numpy()
         globe = np.full(len(latitude), 4 * math.pi * EARTH_RADIUS_KM**2)
         areas = np.stack([*[cell_area_km2(latitude, size, margin=1) for size in CELL_DEGREES], globe], axis=1)
-        earlier = events["earlier"].flatten().to_numpy().reshape(-1, *self.offspring.shape)
+        earlier = unpack(events["packed"], self.offspring.size).reshape(-1, *self.offspring.shape)
         density = -np.diff(earlier, axis=2, append=0) / areas[:, :, None, None] / np.diff(self.delay_days)[:, None]
         return (density * self.offspring).reshape(len(latitude), -1)
 
@@ -74,12 +83,16 @@ class Kernel:
 class TriggeringModel:
     kernel: Kernel
     background: DataFrame
-    """For each `patch`, the smallest kind of zone: the zones around it, their areas and rates per km² and day."""
-    patch_count: int
+    """For each `patch`, the smallest kind of zone: the rates per km² and day of the zones around it."""
+    blocks: DataFrame
+    """The `block`s in which the events are stored, and the `tile` of each."""
 
     def with_background(self, events: DataFrame) -> DataFrame:
-        steady = self.background.select("patch", sum(F.col(f"rate_{zone}") for zone in _ZONES).alias("steady"))
-        return look_up(events, steady, self.patch_count, ["patch"])
+        """Add `steady`. The join is on the block alone, so the events are not shuffled."""
+        steady = F.struct("patch", sum(F.col(f"rate_{zone}") for zone in _ZONES))
+        tiles = self.background.groupBy(_tile()).agg(F.map_from_entries(F.collect_list(steady)).alias("steady"))
+        levels = self.blocks.join(tiles.hint("shuffle_hash"), "tile").drop("tile")
+        return events.join(levels.hint("shuffle_hash"), "block").withColumn("steady", F.expr("steady[patch]"))
 
 
 def cell_area_km2(latitude: np.ndarray, degrees: float, margin: int = 0) -> np.ndarray:
@@ -98,63 +111,81 @@ def delay_edges(period: Period) -> tuple[float, ...]:
 
 
 def count_parents(earthquakes: DataFrame, period: Period) -> DataFrame:
-    """Add `patch`, and `earlier`: by neighbourhood, delay edge but the last, and class, the events older than that."""
+    """Add `earlier`: by neighbourhood, delay edge but the last, and class, the events older than that.
+
+    Also adds the same counts as they are stored (`packed`), each event's `patch`, and the `block` that it is stored in.
+    """
     size_class = sum((F.col("mag") >= magnitude).cast("int") for magnitude in CLASS_MAGNITUDES)
     events = earthquakes.select("id", "mag", "time", "latitude", "longitude", size_class.alias("size_class"))
-    events = materialize(events.withColumn("number", F.monotonically_increasing_id()))
+    events, event_count = materialize_counted(events)
+    tasks = max(core_count(events.sparkSession), event_count // _EVENTS_PER_TASK)
 
-    # An event leaves a mark on the timeline of each cell around it, and takes a reading per delay edge from its own.
-    cells = [F.struct(F.lit(round(360 / size)).alias("columns"), *map_cell(size)) for size in CELL_DEGREES]
-    globe = F.expr("named_struct('columns', 1, 'cell_y', 0, 'cell_x', 0)")
-    placed = events.select("number", "time", "size_class", F.inline(F.array(*cells, globe)))
     delays_ms = [round(days * DAY_MS) for days in delay_edges(period)[:-1]]
-    readings = placed.select("*", F.posexplode(F.lit(delays_ms)).alias("edge", "delay"))
-    readings = readings.withColumns({"time": F.col("time") - F.col("delay"), "size_class": F.lit(-1)}).drop("delay")
-    around = "explode(if(columns > 1, sequence({0} - 1, {0} + 1), array(0)))"
-    marks = placed.withColumn("cell_y", F.expr(around.format("cell_y")))
-    marks = marks.withColumn("cell_x", F.expr(around.format("cell_x")))
-    marks = marks.withColumns({"cell_x": F.expr("int(pmod(cell_x + columns div 2, columns) - columns div 2)")})
-    timelines = readings.unionByName(marks.withColumn("edge", F.lit(len(delays_ms))))
-
-    counts = {f"class_{index}": running_sum((F.col("size_class") == index).cast("long")) for index in range(_CLASSES)}
-    scanned = ordered_groups(timelines, ["columns", "cell_y", "cell_x"], ["time", "edge", "number"]).scan(**counts)
-    reading = F.struct(-F.col("columns"), "edge", F.array(*counts).alias("counts"))
-    earlier = (
-        scanned.rows.where(F.col("edge") < len(delays_ms))
-        .groupBy("number")
-        .agg(F.flatten(F.sort_array(F.collect_list(reading))["counts"]).alias("earlier"))
-    )
-    return materialize(events.withColumn("patch", _zone(ZONE_DEGREES[0])).join(earlier, "number").drop("number"))
+    globe = Census(delays_ms, period.end_ms, _CLASSES, np.min_scalar_type(event_count))
+    anywhere = events.withColumns(dict.fromkeys(["tile", "row", "column"], F.lit(0)))
+    counted = globe.count(anywhere.withColumn("packed", F.lit(b"")), anywhere, tasks)
+
+    finest, widest = CELL_DEGREES[0], CELL_DEGREES[-1]
+    nearby = replace(globe, columns=round(360 / finest), scales=[round(size / finest) for size in CELL_DEGREES])
+    cell = dict(zip(["row", "column"], _grid_place(finest)))
+    (row, column), side, columns = _grid_place(widest), round(ZONE_DEGREES[-1] / widest), round(360 / widest)
+    around = [
+        F.floor((row + north) / side) * (columns // side) + F.floor(F.pmod(column + east, F.lit(columns)) / side)
+        for north, east in product((-1, 0, 1), repeat=2)
+    ]
+    marks = events.withColumns(cell).withColumn("tile", F.explode(F.array_distinct(F.array(*around))))
+    row, column = _grid_place(ZONE_DEGREES[0])
+    counted = counted.drop("block").withColumns({**cell, "patch": row.cast("long") * _PATCH_COLUMNS + column})
+    counted = nearby.count(counted.withColumn("tile", _tile()), marks.where("tile >= 0"), tasks)
+    length = _SCALES * len(delays_ms) * _CLASSES
+
+    @F.arrow_udf("array<bigint>")
+    def as_array(packed: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(packed) + 1) * length, unpack(packed, length).ravel())
+
+    return materialize_bucketed(counted.drop(*cell), tasks, "block").withColumn("earlier", as_array("packed"))
+
+
+def _grid_place(degrees: float) -> tuple[Column, Column]:
+    """The row and the column, both from 0, of an event's map cell."""
+    row, column = map_cell(degrees)
+    return row + round(90 / degrees), column + round(180 / degrees)
 
 
-def _zone(degrees: float) -> Column:
-    """A number from 0 for each map cell."""
-    row, column = map_cell(degrees)
-    return (row + round(90 / degrees)).cast("long") * round(360 / degrees) + column + round(180 / degrees)
+def _zone_place(zone: int) -> tuple[Column, Column]:
+    """The row and the column, both from 0, of the zone around a `patch`."""
+    side = round(ZONE_DEGREES[zone] / ZONE_DEGREES[0])
+    return F.expr(f"patch div {_PATCH_COLUMNS * side}"), F.expr(f"(patch % {_PATCH_COLUMNS}) div {side}")
+
+
+def _tile() -> Column:
+    """A number from 0 for the largest zone around a `patch`."""
+    row, column = _zone_place(_ZONES[-1])
+    return (row * round(360 / ZONE_DEGREES[-1]) + column).alias("tile")
+
+
+def _zone_area(zone: int) -> Column:
+    degrees = ZONE_DEGREES[zone]
+    south, step = F.radians(_zone_place(zone)[0] * degrees - 90), math.radians(degrees)
+    return EARTH_RADIUS_KM**2 * step * (F.sin(south + step) - F.sin(south))
 
 
 def _over_zone(zone: int) -> WindowSpec:
     """The patches of a zone, of which even a tile has no more than 1,024."""
-    return Window.partitionBy(f"zone_{_ZONES[-1]}", f"zone_{zone}")
+    return Window.partitionBy("tile", *_zone_place(zone))
 
 
 def _first_background(events: DataFrame, period: Period) -> DataFrame:
     """The background to start from, under which each event is shared evenly among the sizes of zone."""
-    zones = {f"zone_{zone}": _zone(degrees) for zone, degrees in enumerate(ZONE_DEGREES)}
     patches = events.groupBy("patch").agg(
-        *[F.min(name).alias(name) for name in ("latitude", "longitude")],
-        F.count("*").alias("events"),
-        F.collect_set(utc_month("time")).alias("months"),
+        F.count("*").alias("events"), F.collect_set(utc_month("time")).alias("months")
     )
     columns = {}
-    for zone, degrees in enumerate(ZONE_DEGREES):
-        south, step = F.radians(map_cell(degrees)[0] * degrees), math.radians(degrees)
-        area = columns[f"area_{zone}"] = EARTH_RADIUS_KM**2 * step * (F.sin(south + step) - F.sin(south))
-        rate = F.sum("events").over(_over_zone(zone)) / len(ZONE_DEGREES) / area / period.days
+    for zone in _ZONES:
+        rate = F.sum("events").over(_over_zone(zone)) / len(ZONE_DEGREES) / _zone_area(zone) / period.days
         months = F.size(F.array_distinct(F.flatten(F.collect_list("months").over(_over_zone(zone)))))
         columns[f"rate_{zone}"] = rate if zone == _ZONES[-1] else rate * (months >= _PERSISTENT_MONTHS).cast("int")
-    by_tile = patches.withColumns(zones).repartition(f"zone_{_ZONES[-1]}")
-    return by_tile.withColumns(columns).select("patch", *zones, *columns)
+    return patches.select("*", _tile()).repartition("tile").withColumns(columns).select("patch", *columns)
 
 
 def _parents_at_risk(events: DataFrame, period: Period) -> np.ndarray:
@@ -191,20 +222,21 @@ def _improve(
             keys = np.append(batch["patch"].to_numpy(), np.arange(-len(totals), 0))
             yield pa.record_batch({"patch": keys, "total": np.append(1 / rate, totals)})
 
-    needed = model.with_background(events.select("patch", "latitude", "earlier"))
+    needed = model.with_background(events).select("patch", "latitude", "packed", "steady")
     sums = needed.mapInArrow(share_out, "patch long, total double").groupBy("patch").agg(F.sum("total").alias("total"))
     rates = {
-        f"rate_{zone}": F.col(f"rate_{zone}") * F.sum("total").over(_over_zone(zone)) / F.col(f"area_{zone}") / days
+        f"rate_{zone}": F.col(f"rate_{zone}") * F.sum("total").over(_over_zone(zone)) / _zone_area(zone) / days
         for zone in _ZONES
     }
+    patches = sums.join(model.background.hint("merge"), "patch", "left").select("*", _tile())
     background, totals = materialize_measured(
-        sums.join(model.background, "patch", "left").repartition(f"zone_{_ZONES[-1]}").withColumns(rates),
+        patches.repartition("tile").withColumns(rates).drop("tile"),
         F.expr("to_json(sort_array(collect_list(if(patch < 0, (patch, total), NULL))).total)"),
     )
     event_count, log_rates, *children = json.loads(totals)
     offspring = _offspring(np.reshape(children, kernel.offspring.shape), at_risk)
     improved = TriggeringModel(
-        replace(kernel, offspring=offspring), background.where("patch >= 0").drop("total"), model.patch_count
+        replace(kernel, offspring=offspring), background.where("patch >= 0").drop("total"), model.blocks
     )
     return improved, log_rates / event_count
 
@@ -218,7 +250,8 @@ def fit(events: DataFrame, period: Period, tolerance: float = 1e-3) -> Triggerin
     # To start with, an event has about a tenth of an offspring.
     offspring = _offspring(np.full((_SCALES, 1, 1), 0.1 / _SCALES / len(at_risk)) * at_risk, at_risk)
     background, patch_count = materialize_counted(_first_background(events, period))
-    model, best = TriggeringModel(Kernel(delay_edges(period), offspring), background, patch_count), -math.inf
+    blocks = materialize(events.select("block").distinct().selectExpr("block", f"{TILE_OF_BLOCK} AS tile"))
+    model, best = TriggeringModel(Kernel(delay_edges(period), offspring), background, blocks), -math.inf
     for step in count() if patch_count else ():
         model, likelihood = _improve(model, events, at_risk, period.days)
         log.info("Step %d: mean log rate %.5f", step, likelihood)
@@ -231,7 +264,7 @@ def fit(events: DataFrame, period: Period, tolerance: float = 1e-3) -> Triggerin
 def score(model: TriggeringModel, events: DataFrame) -> DataFrame:
     """Each event's chance of having been triggered, its expected offspring, and the background rate there.
 
-    `background_rate` is in earthquakes per year and 10,000 km².
+    `events` are those that the model was fitted to. `background_rate` is in earthquakes per year and 10,000 km².
     """
     kernel = model.kernel
 
@@ -246,7 +279,7 @@ def score(model: TriggeringModel, events: DataFrame) -> DataFrame:
     added = ["background_rate", "triggered_probability", "expected_offspring"]
     events = model.with_background(events).withColumns({"magnitude": F.col("mag"), "event_time": utc_time("time")})
     schema = events.select(*kept, *[F.lit(None).cast("double").alias(name) for name in added]).schema
-    return events.mapInArrow(score_batches, schema)
+    return events.select(*kept, "size_class", "packed", "steady").mapInArrow(score_batches, schema)
 
 
 def fit_and_score(events: DataFrame, as_of: date) -> DataFrame:

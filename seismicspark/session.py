@@ -97,11 +97,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table cuts the lineage as a checkpoint does, and also gives later steps column pruning and a
     true size to plan their joins with.
     """
-    path = f"{_block_folder.get() or scratch_folder(rows.sparkSession, 'step')}/{uuid.uuid4().hex}"
+    path = _new_step_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, buckets: int, key: str) -> DataFrame:
+    """`materialize` wide rows that are dealt to `buckets` tasks by `key`, so that no join on it shuffles them again."""
+    spark, name = rows.sparkSession, f"default.step_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").options(path=_new_step_path(spark), compression="zstd")
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    # Spark learns of buckets only from the catalog. The DataFrame keeps them, and the files stay, when the name goes.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _new_step_path(spark: SparkSession) -> str:
+    return f"{_block_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of the aggregate `measure`, taken during the same pass."""
     observation = Observation()
