@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from seismicspark.functions.columns import first_that_applies, present
 from seismicspark.models import dimensions, facts
 from seismicspark.models.staging import stage_events
-from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import require_unique_keys
 from seismicspark.session import materialize, materialize_counted, materialize_measured, run_together
 from seismicspark.sources.tables import StoredTable, column_types
@@ -30,7 +29,7 @@ class _Revision:
     def __init__(self, table: StoredTable, batch: DataFrame, count: int, is_staged: bool):
         # Raw rows are staged only once they are picked out, as reading coordinates is the costly part.
         staged = (lambda rows: rows) if is_staged else stage_events
-        table.organise()
+        table.organise(count)
         replaced = staged(table.read_keys(batch, count)).withColumn("change", F.lit(-1))
         day = F.when(present("id", "mag"), F.expr("unix_date(date(event_time))"))
         self.touched, (self.touched_count, self.days) = materialize_measured(
@@ -38,7 +37,7 @@ class _Revision:
             F.struct(F.count("*"), F.collect_set(day)),
         )
         self.added = self.touched.where("change > 0").drop("change")
-        neighbours = look_up(table.read_days(self.days), batch.select("id"), count, ["id"], "left_anti")
+        neighbours = table.read_days(self.days, without=batch, count=count)
         self._events_of_days = staged(neighbours).unionByName(self.added)
 
     def refresh_daily_stats(self, stats: StoredTable) -> None:
@@ -67,7 +66,7 @@ def _refresh_dimension(warehouse: Warehouse, dimension: str, revision: _Revision
     staging, counts = warehouse["stg_earthquakes"], use_counts(warehouse, dimension)
     if not counts.exists():
         recount_uses(counts, staging.read())
-    counts.organise()
+    counts.organise(revision.touched_count)
     version, keys = staging.version(), counts.keys
     before = counts.read_keys(revision.touched, revision.touched_count).selectExpr(
         *keys, f"if(applied_to = {version}, uses - last_change, uses) AS uses", "0 AS change"

@@ -7,6 +7,8 @@ write to a table.
 
 Reading does not shuffle the snapshot. While the patches are small, their keys are broadcast. Once they are not,
 the table is organised: written again in buckets by key, and in partitions by month if its rows have a date.
+That is put off during bulk changes, which touch every bucket anyway. A sieve of the changed keys then sets the other
+rows aside, so that little more than the changed ones is shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seismicspark.operators.skew import look_up
+from seismicspark.operators import skew
+from seismicspark.operators.sieve import sifted, sifted_sql
 from seismicspark.paths import OwnFolders, absolute_path, list_folder, path_exists, size_in_bytes
 from seismicspark.session import core_count
 
@@ -32,6 +35,10 @@ from seismicspark.session import core_count
 BROADCAST_PATCH_BYTES = 16 << 20
 # A smaller snapshot is read whole in less time than it takes to list partitions.
 PRUNED_FROM_BYTES = 256 << 20
+# A bulk change has at least this many rows, and this share of the snapshot's.
+BULK_ROWS, BULK_SHARE = 10_000, 0.01
+# Larger patches than this in all would let too many rows through the sieve.
+SIFTED_PATCH_BYTES = 2 << 30
 
 # A "rollup" is a patch that stands for all patches before it. An organised snapshot's name ends in its bucket count.
 _FOLDER_NAME = re.compile(r"(\d{10})-(?:patch|rollup|snapshot(?:-(\d+))?)")
@@ -43,6 +50,8 @@ _BUCKET_BYTES, _MAX_BUCKETS = 2 << 30, 100_000
 _NULL_HASHES = 4_096
 # Up to this many keys are listed in a filter, which lets Spark skip the other buckets.
 _LISTED_KEYS = 1_000
+# A sieve is made for as many keys as the patches have rows of this size.
+_PATCH_ROW_BYTES = 32
 
 _own_folders = OwnFolders()
 _superseded_since: dict[str, float] = {}
@@ -89,24 +98,32 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result. Empty if it was never written."""
-        return self._read(self._contents())
+        contents = self._contents()
+        return self._patched(contents, self._read_snapshot(contents))
+
+    def read_days(self, days: Sequence[int], without: DataFrame | None = None, count: int = 0) -> DataFrame:
+        """The rows of some days, counted from 1970, but for those with the key of one of `count` stored rows `without`.
 
-    def read_days(self, days: Sequence[int]) -> DataFrame:
-        """The rows of some days, counted from 1970. Of an organised table only their months are read."""
+        Of an organised table only the months of those days are read.
+        """
         months = np.unique(np.array(days, "datetime64[D]").astype("datetime64[M]")).astype(int).tolist()
-        rows = self._read(self._contents(), _among("_month", months))
+        contents = self._contents()
+        rows = self._patched(contents, self._read_snapshot(contents, _among("_month", months)), without, count)
         return rows.where(_among(f"unix_date({self.dated_by})", days))
 
     def read_keys(self, wanted: DataFrame, count: int) -> DataFrame:
-        """The rows with the key of one of at most `count` stored rows. No organised snapshot is shuffled for this."""
+        """The rows with the key of one of at most `count` stored rows. No whole snapshot is shuffled for this."""
         contents, key = self._contents(), F.struct(*self.keys).alias("_key")
+        wanted = conform(wanted.select(*self.keys), self.schema)
         listed = hashes = None
         if contents.buckets:
             hashes = wanted.selectExpr(self._all_hashes_sql).distinct()
             if count <= _LISTED_KEYS:
                 listed, hashes = _among("_hash", [row[0] for row in hashes.collect()]), None
-        candidates = self._read(contents, listed, hashes).select("*", key)
-        return look_up(candidates, wanted.select(key), count, ["_key"], "left_semi").drop("_key")
+        candidates, keys = self._patched(contents, self._read_snapshot(contents, listed, hashes)), wanted.select(key)
+        if count > skew.BROADCAST_ROWS and not contents.buckets:
+            candidates, keys = sifted(candidates, wanted, count, self.keys), keys.distinct().hint("merge")
+        return skew.look_up(candidates.select("*", key), keys, count, ["_key"], "left_semi").drop("_key")
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -130,14 +147,18 @@ class StoredTable:
             patch = patch.unionByName(marks, allowMissingColumns=True)
         patch = conform(patch.selectExpr("*", f"{contents.next_version}L AS _version"), self._patch_schema)
         written = self._write(patch, contents.next_version, "patch", "count_if(NOT _cleared)")
-        self._fold_patches()
+        self._fold_patches(written)
         self._after_writing()
         return written
 
-    def organise(self) -> None:
-        """Prepare a large table for `read_days` and `read_keys`. A small or an organised one is left as it is."""
+    def organise(self, count: int = 0) -> None:
+        """Prepare a large table for `read_days` and `read_keys`, unless these serve a bulk change of `count` rows.
+
+        A small or an organised table is left as it is.
+        """
         contents = self._contents()
-        if contents.snapshot and not contents.buckets and self._size(contents.snapshot) >= PRUNED_FROM_BYTES:
+        is_due = contents.snapshot and not contents.buckets and self._size(contents.snapshot) >= PRUNED_FROM_BYTES
+        if is_due and not self._is_bulk(contents, count):
             self._write_organised(contents)
             self._after_writing()
 
@@ -169,6 +190,11 @@ class StoredTable:
     def _is_keyless(self) -> str:
         return " AND ".join(f"`{key}` IS NULL" for key in self.keys)
 
+    @property
+    def _is_keyed_by_day(self) -> bool:
+        """Such a table has no more keys than the calendar has days."""
+        return list(self.keys) == [self.dated_by]
+
     @property
     def _all_hashes_sql(self) -> str:
         """One row for each `_hash` that rows with a key can have in an organised snapshot."""
@@ -178,22 +204,40 @@ class StoredTable:
     def _size(self, *folders: str) -> int:
         return sum(size_in_bytes(self.spark, folder) for folder in folders)
 
-    def _read(self, contents: _Contents, needed: Column | None = None, hashes: DataFrame | None = None) -> DataFrame:
-        """The current rows. Those of an organised snapshot are left out unless `needed` and among the `hashes`."""
+    def _is_bulk(self, contents: _Contents, count: int) -> bool:
+        return count >= BULK_ROWS and count >= BULK_SHARE * self._read_snapshot(contents).count()
+
+    def _has_few_changed_keys(self, contents: _Contents) -> bool:
+        return self._is_keyed_by_day or self._size(*contents.patches) <= BROADCAST_PATCH_BYTES
+
+    def _read_snapshot(
+        self, contents: _Contents, needed: Column | None = None, hashes: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of an organised snapshot are left out unless `needed` and among the `hashes`."""
         if not contents.snapshot:
             return conform(self.spark.range(0), self.schema).limit(0)
-        if contents.buckets:
-            snapshot = self.spark.table(self._registered(contents))
-            snapshot = snapshot if needed is None else snapshot.where(needed)
-            snapshot = snapshot if hashes is None else snapshot.join(hashes, "_hash", "left_semi")
-        else:
-            snapshot = self.spark.read.schema(self.schema).parquet(contents.snapshot)
-        if not contents.patches:
+        if not contents.buckets:
+            return self.spark.read.schema(self.schema).parquet(contents.snapshot)
+        snapshot = self.spark.table(self._registered(contents))
+        snapshot = snapshot if needed is None else snapshot.where(needed)
+        return snapshot if hashes is None else snapshot.join(hashes, "_hash", "left_semi")
+
+    def _patched(
+        self, contents: _Contents, snapshot: DataFrame, without: DataFrame | None = None, count: int = 0
+    ) -> DataFrame:
+        """The current rows, as if a further patch had cleared the keys of the `count` rows `without`."""
+        if not contents.snapshot or (not contents.patches and without is None):
             return conform(snapshot, self.schema)
-        query = self._current_sql(contents, "{snapshot}", "{patches}")
-        return self.spark.sql(query, snapshot=snapshot, patches=self._read_patches(contents))
+        patches = self._read_patches(contents)
+        if without is not None:
+            marks = without.selectExpr(*self.keys, "true AS _cleared", f"{contents.next_version}L AS _version")
+            patches = patches.union(conform(marks, self._patch_schema))
+        query = self._current_sql(contents, "{snapshot}", "{patches}", count)
+        return self.spark.sql(query, snapshot=snapshot, patches=patches)
 
     def _read_patches(self, contents: _Contents) -> DataFrame:
+        if not contents.patches:
+            return conform(self.spark.range(0), self._patch_schema).limit(0)
         return self.spark.read.schema(self._patch_schema).parquet(*contents.patches)
 
     def _newest_sql(self, patches: str) -> str:
@@ -206,32 +250,40 @@ class StoredTable:
         if not self.keys:
             return f"SELECT * FROM {patches}"
         is_newest = f"{self._same_key_sql()} AND t._version = newest._version"
-        return f"SELECT * FROM {patches} t SEMI JOIN ({self._newest_sql(patches)}) newest ON {is_newest}"
+        hint = "/*+ BROADCAST(newest) */" if self._is_keyed_by_day else ""
+        return f"SELECT {hint} * FROM {patches} t SEMI JOIN ({self._newest_sql(patches)}) newest ON {is_newest}"
 
-    def _current_sql(self, contents: _Contents, snapshot: str, patches: str) -> str:
+    def _current_sql(self, contents: _Contents, snapshot: str, patches: str, further_keys: int = 0) -> str:
         columns = ", ".join(f"`{name}`" for name in column_types(self.schema))
-        if not contents.patches:
+        if not contents.patches and not further_keys:
             return f"SELECT {columns} FROM {snapshot}"
-        hint, newest, same_key = "", self._newest_sql(patches), self._same_key_sql()
+        hint, newest, same_key, untouched = "", self._newest_sql(patches), self._same_key_sql(), ""
         if contents.buckets:
             in_buckets = f"/*+ REPARTITION({contents.buckets}, _hash) */"
             newest = f"SELECT {in_buckets} * FROM (SELECT *, {self._all_hashes_sql} FROM ({newest}))"
             # Spark would make `<=>` a further join key, and then shuffle the snapshot by it.
             equal = self._same_key_sql("(t.`{0}` = newest.`{0}` OR coalesce(t.`{0}`, newest.`{0}`) IS NULL)")
             same_key = f"t._hash = newest._hash AND {equal}"
-        elif self.keys and self._size(*contents.patches) <= BROADCAST_PATCH_BYTES:
+        elif self.keys and further_keys <= skew.BROADCAST_ROWS and self._has_few_changed_keys(contents):
             hint = "/*+ BROADCAST(newest) */"
+        elif self.keys:
+            count = further_keys + self._size(*contents.patches) // _PATCH_ROW_BYTES
+            untouched = f"SELECT {columns} FROM ({sifted_sql(snapshot, patches, count, self.keys, 'ANTI')}) UNION ALL"
+            hint, snapshot = "/*+ MERGE(newest) */", f"({sifted_sql(snapshot, patches, count, self.keys)})"
         unless_patched = f"ANTI JOIN ({newest}) newest ON {same_key}" if self.keys else ""
         return f"""
+            {untouched}
             SELECT {hint} {columns} FROM {snapshot} t {unless_patched}
             UNION ALL
             SELECT {columns} FROM ({self._changes_sql(patches)}) WHERE NOT _cleared"""
 
-    def _fold_patches(self) -> None:
+    def _fold_patches(self, written: int) -> None:
         contents = self._contents()
         patch_bytes = self._size(*contents.patches)
-        if self.keys and not contents.buckets and patch_bytes > BROADCAST_PATCH_BYTES:
-            self._write_organised(contents)
+        if self.keys and not contents.buckets and not self._has_few_changed_keys(contents):
+            can_wait = len(contents.patches) <= self.max_patches and patch_bytes <= SIFTED_PATCH_BYTES
+            if not (can_wait and self._is_bulk(contents, written)):
+                self._write_organised(contents)
         elif len(contents.patches) <= self.max_patches:
             return
         elif patch_bytes < _REWRITE_SHARE * self._size(contents.snapshot):
