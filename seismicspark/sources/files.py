@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from seismicspark.session import core_count
+from seismicspark.session import core_count, estimated_bytes
+
+_BYTES_PER_TASK, _MAX_TASKS = 16 << 20, 10_000
 
 
 def _open_file_system(url: str) -> tuple[FileSystem, str]:
@@ -41,5 +43,6 @@ def write_files(documents: DataFrame, folder: str) -> None:
                 files.move(unfinished, f"{path}/{document['name']}")
             yield batch.select(["name"])
 
-    spread = documents.select("name", "text").repartition(core_count(documents.sparkSession), "name").distinct()
+    tasks = max(core_count(documents.sparkSession), min(estimated_bytes(documents) // _BYTES_PER_TASK, _MAX_TASKS))
+    spread = documents.select("name", "text").repartition(tasks, "name").distinct()
     spread.mapInArrow(write, "name string").write.format("noop").mode("append").save()

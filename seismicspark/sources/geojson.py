@@ -9,7 +9,12 @@ from seismicspark import schemas
 from seismicspark.functions.columns import first_that_applies, once, present
 from seismicspark.functions.coordinates import coordinates_text
 from seismicspark.functions.text import END_MARK, strict_json
-from seismicspark.session import core_count
+from seismicspark.session import materialize, setting
+
+# A task reads files up to this size in all, or a single larger one.
+BYTES_PER_TASK = 32 << 20
+# By default Spark counts 4 MB for opening a file, and so plans a task for every few however tiny they are.
+_OPENING_BYTES = 16 << 10
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,10 +51,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under `folder`, with its `path` and the columns of `with_features`.
 
     A file is one document, however many lines it has. Spark does not list files of zero bytes.
+    The files are parsed once, during this call.
     """
-    # Spark plans a task for every few dozen files however small they are, and most documents are tiny.
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).coalesce(2 * core_count(spark))
-    return with_features(files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    documents = with_features(files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", BYTES_PER_TASK),
+        setting(spark, "spark.sql.files.openCostInBytes", _OPENING_BYTES),
+    ):
+        return materialize(documents)
 
 
 def unnest_features(documents: DataFrame, *kept: Column | str, features: Column | str = "features") -> DataFrame:

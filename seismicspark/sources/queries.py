@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seismicspark.functions.coordinates import position_columns, with_position
 from seismicspark.functions.times import utc_time
 from seismicspark.operators.ordered import top
-from seismicspark.session import materialize_measured, scratch_folder
+from seismicspark.session import scratch_folder
 from seismicspark.sources import datasets, feed, geojson
 from seismicspark.sources.feed import FeedRequest
 from seismicspark.sources.files import write_files
@@ -40,10 +40,8 @@ def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     name, text = F.concat("response_id", F.lit(".geojson")), F.concat("body", F.lit("\n"))
     write_files(bodies.select(name.alias("name"), text.alias("text")), archive)
 
-    documents, unreadable = materialize_measured(
-        geojson.read_documents(spark, archive),
-        F.struct(F.count("problem").alias("files"), F.min_by("path", "problem").alias("example")),
-    )
+    documents = geojson.read_documents(spark, archive)
+    unreadable = documents.agg(F.count("problem").alias("files"), F.min_by("path", "problem").alias("example")).first()
     if unreadable["files"]:
         log.warning("%d files hold no feature collection, such as %s", *unreadable)
     response_id = F.regexp_extract("path", r"(-?\d+)\.geojson$", 1).cast("long").alias("response_id")

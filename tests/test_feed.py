@@ -132,3 +132,12 @@ def test_unreadable_files_of_an_archive_are_named(spark, tmp_path):
         "cut.geojson": "not_json",
     }
     assert rows_of(geojson.unnest_features(documents), "position", "id") == [(0, "a")]
+
+
+def test_a_larger_archive_is_read_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(geojson, "BYTES_PER_TASK", 250_000)
+    for number in range(40):
+        (tmp_path / f"{number}.geojson").write_text(GOOD + " " * 100_000)
+    documents = geojson.read_documents(spark, str(tmp_path))
+    per_task = documents.groupBy("_metadata.file_path").count()
+    assert rows_of(per_task, "count") == [(2,)] * 20
