@@ -17,6 +17,7 @@ from seismicspark.functions.columns import present
 from seismicspark.functions.coordinates import on_globe
 from seismicspark.functions.text import region_of
 from seismicspark.functions.times import HOUR_MS, utc_date_sql, utc_time
+from seismicspark.operators.sieve import sifted
 from seismicspark.operators.skew import look_up
 from seismicspark.operators.upsert import first_per_key, last_per_key
 from seismicspark.session import materialize_counted, materialize_measured
@@ -67,18 +68,19 @@ class _GroupedEvents(DeliveryJob):
             return
         if self.events.exists() and not self.slots.exists():
             self.slots.overwrite(self._subtotals(self._in_slots(self.events.read())))
-        self.events.organise()
+        self.events.organise(id_count)
         contenders, days = materialize_measured(
             self.events.read_keys(arrived, id_count).union(arrived),
             F.expr(f"collect_set(unix_date({self.events.dated_by}))"),
         )
-        fresh, touched = self.choose(contenders), self._in_slots(contenders).select(*self.slots.keys).distinct()
-        unchanged = look_up(self.events.read_days(days), arrived.select("id"), id_count, ["id"], "left_anti")
-        members = look_up(self._in_slots(unchanged.union(fresh)), touched, 2 * id_count, self.slots.keys, "left_semi")
-        self.slots.merge(self._subtotals(members), cleared=touched)
-
-        groups = self.in_groups(touched).select(*self.groups.keys).distinct()
-        group_count = 2 * id_count * self.groups_per_slot
+        touched, slot_count = materialize_counted(self._in_slots(contenders).select(*self.slots.keys).distinct())
+        fresh, unchanged = self.choose(contenders), self.events.read_days(days, without=arrived, count=id_count)
+        # Only a sieve of the touched slots goes through the driver. What it lets by is dropped once it is added up.
+        members = sifted(self._in_slots(unchanged.union(fresh)), touched, slot_count, self.slots.keys)
+        subtotals = self._subtotals(members).join(touched.hint("merge"), self.slots.keys, "left_semi")
+        self.slots.merge(subtotals, cleared=touched)
+
+        groups, group_count = materialize_counted(self.in_groups(touched).select(*self.groups.keys).distinct())
         whole = look_up(self.in_groups(self.slots.read()), groups, group_count, self.groups.keys, "left_semi")
         self.groups.merge(self.totals(whole), cleared=groups)
         # Written last: until then, a repeat of the batch still sees which slots its events left.

@@ -20,6 +20,7 @@ from seismicspark.models.staging import stage_events
 from seismicspark.plans import star_schema
 from seismicspark.session import CHECKPOINT_DIR
 from seismicspark.sources import datasets
+from seismicspark.sources.tables import StoredTable
 from seismicspark.sources.warehouse import RAW_TABLE, Warehouse, raw_table
 from seismicspark.streaming import queries
 from seismicspark.streaming.activity import RegionWindows, SwarmSessions
@@ -31,6 +32,7 @@ from tests.support import (
     assert_same_rows,
     delivery,
     event,
+    executed_plan,
     frame,
     rows_of,
     run_sql,
@@ -136,6 +138,24 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert rows_of(job.result(), "event_count") == [(7,)]
 
 
+def test_a_batch_does_not_send_its_slots_through_the_driver(spark, tmp_path, monkeypatch):
+    job, plans, merge = SwarmSessions(spark, str(tmp_path)), {}, StoredTable.merge
+
+    def deliveries(*hours: int):
+        return frame(spark, [delivery(hour, f"e{hour}", time=hour * HOUR_MS) for hour in hours], schemas.DELIVERIES)
+
+    def record_plan(table: StoredTable, rows, cleared=None) -> int:
+        plans[table.path] = executed_plan(rows)
+        return merge(table, rows, cleared)
+
+    job.apply(deliveries(0, 1, 13))
+    monkeypatch.setattr(StoredTable, "merge", record_plan)
+    job.apply(deliveries(2, 7))
+    assert "BroadcastHashJoin [cell_y" not in plans[job.slots.path]
+    assert rows_of(job.slots.read(), "slot", "events") == [(0, 3), (1, 1), (2, 1)]
+    assert rows_of(job.result(), "event_count") == [(4,)]
+
+
 def test_an_event_becomes_overdue_when_the_arrivals_pass_its_deadline(spark, tmp_path):
     job = OverdueReviews(spark, str(tmp_path))
     opened = [delivery(number, name, hours=0, status="automatic") for number, name in enumerate(["late", "in time"])]
