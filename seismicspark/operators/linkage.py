@@ -49,7 +49,8 @@ class Linkage:
 
     def clique(self) -> Column:
         """The name of a point's clique."""
-        return F.concat_ws(":", cell_of(POINT, self._side_km), self._period())
+        cell = cell_of(POINT, self._side_km)
+        return F.concat_ws(":", cell, self._period()) if self.gap_ms else cell
 
     def links(self, points: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) between the cliques that are linked. `points` has a stored `clique` column."""
@@ -66,14 +67,30 @@ class Linkage:
             if not open_count:
                 return reduce(DataFrame.union, found)
 
-            undecided = outcome.where("NOT linked").join(found[-1].distinct(), ["a", "b"], "left_anti")
+            undecided = outcome.where("NOT linked")
+            if depth > 1:
+                undecided = undecided.join(found[-1].distinct(), ["a", "b"], "left_anti")
+            if hardest <= DIRECT_COMPARISONS:
+                return reduce(DataFrame.union, found, self._compare(undecided.select(*_PAIR), open_count, points))
+
             involved = undecided.selectExpr("explode(array(a, b)) AS clique").distinct()
             points = look_up(points, involved, 2 * open_count, ["clique"], "left_semi")
-            by_position = hardest <= DIRECT_COMPARISONS or depth > _MAX_DEPTH
-            finer = POINT if by_position else [cell_of(POINT, self._side_km / _SPLIT**depth)]
+            finer = POINT if depth > _MAX_DEPTH else [cell_of(POINT, self._side_km / _SPLIT**depth)]
             points = materialize(points.withColumns({"whole": F.col("part"), "part": F.concat_ws(":", *finer)}))
             pairs = self._pairs_of_parts(undecided, points)
 
+    def _compare(self, pairs: DataFrame, pair_count: int, points: DataFrame) -> DataFrame:
+        """The links among pairs of small parts. A part travels as one array, which is unpacked after the joins."""
+        keys = ["clique", "part"]
+        involved = pairs.selectExpr("stack(2, a, a_part, b, b_part) AS (clique, part)").distinct()
+        parts = look_up(points, involved, 2 * pair_count, keys, "left_semi").groupBy(*keys)
+        parts = parts.agg(F.collect_list(F.struct("time", *POINT)).alias("points"))
+        for side in "ab":
+            pairs = pairs.join(_side(parts, side).hint("merge"), [side, f"{side}_part"])
+        for side in "ab":
+            pairs = pairs.withColumn(f"{side}_point", F.explode(f"{side}_points"))
+        return pairs.where(self._linked("a_point", "b_point")).select("a", "b")
+
     def _summaries(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each group's box, and its first and last point in time."""
         moment = F.struct(self._time().alias("time"), *POINT)
@@ -105,12 +122,12 @@ class Linkage:
 
     def _surely_linked(self) -> Column:
         """Whether the first or last point of one side is linked to the first or last of the other."""
+        return any_of(starmap(self._linked, product(["a_last", "a_first"], ["b_first", "b_last"])))
 
-        def linked(a: str, b: str) -> Column:
-            chord = chord_between([f"{a}.{axis}" for axis in POINT], [f"{b}.{axis}" for axis in POINT])
-            return F.expr(f"{b}.time - {a}.time <= {self.gap_ms or 0}") & (chord <= chord_km(self.radius_km))
-
-        return any_of(starmap(linked, product(["a_last", "a_first"], ["b_first", "b_last"])))
+    def _linked(self, a: str, b: str) -> Column:
+        """Whether a point of the earlier clique is linked to one of the later."""
+        chord = chord_between([f"{a}.{axis}" for axis in POINT], [f"{b}.{axis}" for axis in POINT])
+        return F.expr(f"{b}.time - {a}.time <= {self.gap_ms or 0}") & (chord <= chord_km(self.radius_km))
 
 
 def _side(summaries: DataFrame, side: str) -> DataFrame:

@@ -35,9 +35,12 @@ def within(radius_km: float | Column, values: Sequence[str]) -> Search:
     return Search(values, matches=chord_between() <= chord, may_match=chord_to_box() <= chord)
 
 
-def pairs_within(probes: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
-    """One row, with the columns of both, for each probe and each point within `radius_km` of it."""
-    grid = Grid([2 * radius_km])
+def pairs_within(probes: DataFrame, points: DataFrame, radius_km: float, cell_radii: float = 2) -> DataFrame:
+    """One row, with the columns of both, for each probe and each point within `radius_km` of it.
+
+    A grid cell is `cell_radii` radii wide. Wider cells repeat each probe less often and compare it with more points.
+    """
+    grid = Grid([cell_radii * radius_km])
     return search(grid, grid.cover(probes, radius_km), grid.place(points), within(radius_km, points.columns))
 
 
@@ -47,6 +50,7 @@ def totals_within(
     radius_km: float,
     totals: dict[str, Callable[[str], Column]],
     by: Sequence[str] = (),
+    cell_radii: float = 2,
 ) -> DataFrame:
     """Per probe with a point within `radius_km`, and per `by`, the `totals` over those points.
 
@@ -60,7 +64,7 @@ def totals_within(
         settled=chord_across_box() <= chord_km(radius_km),
         kept_apart=by,
     )
-    grid = Grid([2 * radius_km])
+    grid = Grid([cell_radii * radius_km])
     found = search(grid, grid.cover(probes, radius_km), grid.place(points), wanted)
     return found.groupBy(*probes.columns, *by).agg(*aggregates)
 

@@ -15,6 +15,9 @@ from seismicspark.operators.skew import look_up
 from seismicspark.seismology.selections import timed_points
 from seismicspark.session import materialize, materialize_counted
 
+# Scattered positions have few others nearby, so wide cells cost them few comparisons and save over half their copies.
+_FRINGE_CELL_RADII = 4
+
 
 def sequences(events: DataFrame, radius_km: float = 20, max_gap_ms: int = DAY_MS) -> DataFrame:
     """One row per chain of two or more events in which each link is close in both space and time."""
@@ -50,7 +53,8 @@ def _fringe(positions: DataFrame, position_count: int, radius_km: float, min_nei
     cliques = positions.groupBy("clique").agg(F.sum("events").alias("events"))
     thin = cliques.where(F.col("events") < min_neighbours).select("clique")
     doubtful = materialize(look_up(positions, thin, position_count, ["clique"], "left_semi").select(*POINT))
-    counted = totals_within(as_probes(doubtful), positions.select(*POINT, "events"), radius_km, {"events": F.sum})
+    weighted = positions.select(*POINT, "events")
+    counted = totals_within(as_probes(doubtful), weighted, radius_km, {"events": F.sum}, cell_radii=_FRINGE_CELL_RADII)
     return materialize(counted.where(F.col("events") < min_neighbours).select(*PROBE).toDF(*POINT))
 
 
@@ -70,11 +74,14 @@ def density_clusters(events: DataFrame, radius_km: float = 5, min_neighbours: in
     fringe = _fringe(positions, position_count, radius_km, min_neighbours)
 
     core = materialize(positions.join(fringe, position, "left_anti"))
-    core = with_component(core, "clique", linkage.links(core))
-    names = core.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    core = materialize(look_up(core, names, position_count, ["component"]).select(*POINT, "cluster_id"))
+    cliques, clique_count = materialize_counted(core.groupBy("clique").agg(F.min("first_id").alias("first_id")))
+    cliques = materialize(with_component(cliques, "clique", linkage.links(core)))
+    names = cliques.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
+    named = look_up(cliques, names, clique_count, ["component"]).select("clique", "cluster_id")
+    core = materialize(look_up(core, named, clique_count, ["clique"]).select(*POINT, "cluster_id"))
 
-    touched = pairs_within(as_probes(fringe), core, radius_km).groupBy(*PROBE).agg(F.min("cluster_id"))
+    touched = pairs_within(as_probes(fringe), core, radius_km, _FRINGE_CELL_RADII)
+    touched = touched.groupBy(*PROBE).agg(F.min("cluster_id"))
     clustered = core.withColumn("role", F.lit("core")).union(touched.withColumn("role", F.lit("border")))
     return look_up(epicentres, clustered, position_count, position, "left").select(
         "id", F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id"
