@@ -106,7 +106,7 @@ def upsert_with_daily_stats(raw: StoredTable, stats: StoredTable, batch: DataFra
     batch, count = materialize_counted(batch)
     require_unique_keys(batch, ["id"])
     revision = _Revision(raw, batch, count, is_staged=False)
-    stats.organise()
+    stats.organise(count)
     before = stats.read_days(revision.days)
     revision.refresh_daily_stats(stats)
     raw.merge(batch)

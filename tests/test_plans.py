@@ -110,6 +110,20 @@ def test_an_incremental_refresh_writes_only_the_days_it_touches(spark, tmp_path)
     assert spark.read.parquet(f"{stats.path}/*-patch").where("event_date = '1970-01-01'").isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_bulk_batch_updates_daily_stats_without_rewriting_a_table(spark, tmp_path):
+    def events(numbers: range, days: int):
+        return frame(spark, [event(f"e{n}", (n % 7, 1, 1), time=n % days * DAY_MS) for n in numbers])
+
+    raw, stats = raw_table(spark, str(tmp_path / "raw")), daily_stats_table(spark, str(tmp_path / "stats"))
+    raw.overwrite(events(range(20_000), 9))
+    stats.overwrite(facts.daily_stats(stage_events(raw.read())))
+    incremental.upsert_with_daily_stats(raw, stats, events(range(15_000, 25_000), 11))
+    expected = events(range(15_000), 9).union(events(range(15_000, 25_000), 11))
+    assert rows_of(stats.read()) == rows_of(facts.daily_stats(stage_events(expected)))
+    assert not list(tmp_path.glob("*/*-snapshot-*"))
+
+
 def _halved(times: list[int], start: int, end: int, limit: int, splits: int = 0) -> list[tuple]:
     inside = [time for time in times if start <= time < end]
     if len(inside) <= limit or end - start == 1:
