@@ -89,6 +89,8 @@ class TriggeringModel:
 
     def with_background(self, events: DataFrame) -> DataFrame:
         """Add `steady`. The join is on the block alone, so the events are not shuffled."""
+        # Unpacking the counts would hide from Spark that the events are stored by block.
+        events = events.drop("earlier")
         steady = F.struct("patch", sum(F.col(f"rate_{zone}") for zone in _ZONES))
         tiles = self.background.groupBy(_tile()).agg(F.map_from_entries(F.collect_list(steady)).alias("steady"))
         levels = self.blocks.join(tiles.hint("shuffle_hash"), "tile").drop("tile")
